@@ -54,7 +54,7 @@ def cold_weather_effect(
     Both are null where the likelihood has no single finite peak.
     """
     series = stage(_trust_series(days, tables, lags), "trust-series")
-    # The peak is finite unless all patients came on their trust's coldest days, or all on its warmest.
+    # There is no peak if all patients came on their trust's coldest days, or all on its warmest.
     has_peak = F.bool_or("used_above_coldest") & F.bool_or("used_below_warmest")
     totals = series.groupBy("lag_days").agg(F.sum("examples"), F.count("*"), has_peak).collect()
     sizes = {lag: (examples, trusts) for lag, examples, trusts, _ in totals}

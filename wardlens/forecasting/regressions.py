@@ -13,7 +13,7 @@ from wardlens.views.search import with_flu_interest
 
 MIN_FLU_EXAMPLES = 10
 
-# Two regressors count as one if they leave less than this share of each other's variance unexplained.
+# Two regressors count as one if they explain all but this share of each other's variance.
 _COLLINEAR = 1e-12
 
 

@@ -7,10 +7,10 @@ forecast assumes a normal winter and leaves it out.
 """
 
 import sys
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,16 +54,17 @@ _BELLS = 26
 # Half the width of an 80% band, in standard deviations.
 _BAND_DEVIATIONS = 1.2816
 
+_PARTS = ["trend", *_EFFECTS]
 _FIT_SCHEMA = f"""
-    org_key bigint, demand string, days_ahead int, trend double,
-    {", ".join(f"{effect} double" for effect in _EFFECTS)}, deviation double
+    org_key bigint, demand string, deviation double,
+    {", ".join(f"{part} array<double>" for part in _PARTS)}
 """
 
 
 def next_winter(last_reported: date) -> tuple[date, date]:
     """The first and last day of the first December to February that begins after a date."""
     year = last_reported.year + (last_reported.month == 12)
-    return date(year, 12, 1), date.fromordinal(date(year + 1, 3, 1).toordinal() - 1)
+    return date(year, 12, 1), date(year + 1, 3, 1) - timedelta(days=1)
 
 
 def winter_demand(tables: Tables, period: tuple[date, date] | None = None) -> DataFrame:
@@ -73,7 +74,8 @@ def winter_demand(tables: Tables, period: tuple[date, date] | None = None) -> Da
     of a trust, and negative counts are taken for errors and ignored.
     """
     if period is None:
-        period = next_winter(tables["fact_daily"].agg(F.max("report_date")).first()[0] or date.today())
+        last_reported = tables["fact_daily"].agg(F.max("report_date")).first()[0]
+        period = next_winter(last_reported or date.today())
     first_day, last_day = period
 
     days = with_city_days(trust_days(tables), tables, _unusual_warmth(tables["weather"]))
@@ -85,13 +87,18 @@ def winter_demand(tables: Tables, period: tuple[date, date] | None = None) -> Da
         *[F.zeroifnull(anomaly).alias(anomaly) for anomaly in _ANOMALIES],
     )
     future = np.arange(np.datetime64(first_day), np.datetime64(last_day) + 1)
-    parts = history.groupBy("org_key").applyInPandas(
+    fits = history.groupBy("org_key").applyInArrow(
         lambda trust: _forecast_trust(trust, future), _FIT_SCHEMA
     )
+    parts = (
+        fits.join(tables["dim_org"], "org_key")
+        .select("*", F.posexplode(F.arrays_zip(*_PARTS)).alias("days_ahead", "parts"))
+        .withColumns({part: F.col("parts")[part] for part in _PARTS})
+    )
 
     expected = sum(map(F.col, _EFFECTS), F.col("trend"))
     margin = F.col("deviation") * _BAND_DEVIATIONS
-    return parts.join(tables["dim_org"], "org_key").select(
+    return parts.select(
         "org_key",
         "trust_code",
         "region_name",
@@ -120,34 +127,36 @@ def _unusual_searches(trends: DataFrame) -> DataFrame:
     )
 
 
-def _forecast_trust(trust: pd.DataFrame, future: np.ndarray) -> pd.DataFrame:
+def _forecast_trust(trust: pa.Table, future: np.ndarray) -> pa.Table:
+    """A row per kind of demand that the trust reports, with each part as an array over the days."""
     dates = np.concatenate([trust["day"].to_numpy().astype("datetime64[D]"), future])
-    anomalies = np.pad(trust[_ANOMALIES].to_numpy(), [(0, len(future)), (0, 0)])
-    terms = {**_calendar_terms(dates), "anomalies": anomalies}
-    term_of_column = np.repeat(list(terms), [columns.shape[1] for columns in terms.values()])
-    penalties = np.diag([_PENALTIES[term] for term in term_of_column])
-    past, ahead = np.split(np.hstack(list(terms.values())), [len(trust)])
+    anomalies = np.column_stack([trust[anomaly].to_numpy() for anomaly in _ANOMALIES])
+    terms = {**_calendar_terms(dates), "anomalies": np.pad(anomalies, [(0, len(future)), (0, 0)])}
+    widths = [columns.shape[1] for columns in terms.values()]
+    term_of_column = np.repeat(list(terms), widths)
+    penalties = np.diag(np.repeat([_PENALTIES[term] for term in terms], widths))
+    past, ahead = np.split(np.hstack(list(terms.values())), [trust.num_rows])
 
     forecasts = []
     for demand, column in DEMANDS.items():
-        is_valid = trust[column].to_numpy() >= 0
-        if not is_valid.any():
+        reported = trust[column].to_numpy()
+        design, beds = past[reported >= 0], reported[reported >= 0]
+        if not beds.size:
             continue
-        design, beds = past[is_valid], trust[column].to_numpy()[is_valid]
         weights = np.linalg.solve(design.T @ design + penalties, design.T @ beds)
         part = {term: ahead @ (weights * (term_of_column == term)) for term in terms}
-        # Neither a winter's timing nor its height repeats exactly, so the band spans the whole
-        # past variation rather than just the residuals.
-        forecast = {
-            "org_key": trust["org_key"].iat[0],
-            "demand": demand,
-            "days_ahead": np.arange(len(future), dtype="int32"),
-            "trend": part["level"] + part["growth"],
-            **{effect: part[effect] for effect in _EFFECTS},
-            "deviation": beds.std(),
-        }
-        forecasts.append(pd.DataFrame(forecast))
-    return pd.concat(forecasts)
+        forecasts.append(
+            {
+                "org_key": trust["org_key"][0].as_py(),
+                "demand": demand,
+                # Neither a winter's timing nor its height repeats exactly, so the band spans the
+                # whole past variation rather than just the residuals.
+                "deviation": beds.std(),
+                "trend": part["level"] + part["growth"],
+                **{effect: part[effect] for effect in _EFFECTS},
+            }
+        )
+    return pa.Table.from_pylist(forecasts)
 
 
 def _calendar_terms(dates: np.ndarray) -> dict[str, np.ndarray]:

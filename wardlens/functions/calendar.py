@@ -57,15 +57,6 @@ def days_from(start: Column | str, days: int) -> Column:
     return F.array(*[F.date_add(start, offset) for offset in range(days)])
 
 
-def hour_start(timestamp: str) -> Column:
-    """The first instant of a zoneless timestamp's clock hour.
-
-    ``date_trunc`` would pass through the session's time zone and move the hour skipped in spring.
-    """
-    midnight = F.col(timestamp).cast("date").cast("timestamp_ntz")
-    return midnight + F.make_dt_interval(F.lit(0), F.hour(timestamp))
-
-
 def delay_days(arrived_at: Column, date: str) -> Column:
     """Calendar days from the date that a report describes to the date it arrived."""
     return F.datediff(arrived_at.cast("date"), date)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 _DECIMAL = r"\A *[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 _COUNT = r"\A[0-9]{1,9}\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_DATE_KEY = r"\A([0-9]{4})([0-9]{2})([0-9]{2})\z"
 _OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 
 # A quote is special only at the start of a field, where it may enclose commas and line breaks.
@@ -37,9 +36,12 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
-def parse_date_key(key: Column) -> Column:
-    """A real date written as yyyyMMdd, or already as yyyy-MM-dd."""
-    return parse_iso_date(F.regexp_replace(key.cast("string"), _DATE_KEY, "$1-$2-$3"))
+def is_date_key(key: Column) -> Column:
+    """Whether a whole number has eight digits that, read as yyyyMMdd, name a real day."""
+    year, month, day = F.floor(key / 10_000), F.floor(key / 100) % 100, key % 100
+    names_month = year.between(1000, 9999) & month.between(1, 12)
+    first_of_month = F.when(names_month, F.make_date(year, month, F.lit(1)))
+    return F.coalesce(day.between(1, F.dayofmonth(F.last_day(first_of_month))), F.lit(False))
 
 
 def strip_white_space(text: Column) -> Column:

@@ -59,7 +59,7 @@ def clean_extract(bed_extract: DataFrame, metric_map: DataFrame) -> DataFrame:
 
 
 def reconcile(bed_extract: DataFrame, metric_map: DataFrame) -> DataFrame:
-    """Per file, how many rows each cleaning rule took. A row counts under the first that applies."""
+    """Per file, the rows that each cleaning rule took; a row counts under the first to apply."""
     rows = flag_orphans(trim_identity(bed_extract), metric_map, "metric", "is_unmapped")
     rows = coerce_numeric(rows, "raw_value", "value", drop_nulls=False)
     fates = {

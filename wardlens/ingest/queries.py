@@ -1,4 +1,4 @@
-"""Ingestion queries over a folder of tables. Without ``output_dir``, jobs write to scratch space."""
+"""Ingestion from a folder of tables. Without ``output_dir``, jobs write to scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

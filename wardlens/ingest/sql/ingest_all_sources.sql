@@ -6,7 +6,8 @@ SELECT extract_date, feed,
        min(record_date) AS first_date,
        max(record_date) AS last_date,
        coalesce(
-           list_sort(list(DISTINCT subject) FILTER (feed = 'search' AND r.file_path IS NOT NULL)), []
+           list_sort(list(DISTINCT subject) FILTER (feed = 'search' AND r.file_path IS NOT NULL)),
+           []
        ) AS keywords,
        CASE
            WHEN records > 0 THEN 'OK'

@@ -22,8 +22,9 @@ entries AS (
     WHERE date_field IS NOT NULL AND volume_field IS NOT NULL
 )
 SELECT file_path, extract_date,
-       CASE WHEN regexp_full_match(date_text, '\d{4}-\d\d-\d\d') THEN try_cast(date_text AS DATE) END
-           AS week_start,
+       CASE WHEN regexp_full_match(date_text, '\d{4}-\d\d-\d\d')
+           THEN try_cast(date_text AS DATE)
+       END AS week_start,
        CASE WHEN regexp_full_match(volume_text, '\d{1,9}') THEN volume_text::INTEGER END
            AS search_volume,
        subject AS keyword

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.session import shuffle_partitions
-from wardlens.sources.scratch import stage
+
+# A row of a ``skewed_like`` table that has this column stands for that many rows.
+WEIGHT = "row_weight"
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -50,7 +52,7 @@ def join_salted(
     nothing, and are spread over all tasks.
 
     Finding the hot keys takes a pass over the key columns of ``rows``. To spare it, give
-    ``skewed_like``: a smaller table with some of those columns in about the same proportions.
+    ``skewed_like``: a cheaper table with some of those columns in about the same proportions.
     It affects only the balance of the tasks, never the result.
     """
     if how not in ("left", "inner"):
@@ -75,11 +77,13 @@ def join_salted(
 
 def _hot_keys(rows: DataFrame, keys: list[str], tasks: int) -> DataFrame:
     """The keys holding more than 1 / ``tasks`` of the rows, so fewer than ``tasks`` of them."""
-    counts_and_total = rows.groupingSets([keys, []], *keys).agg(F.count("*").alias("_rows"))
-    largest = stage(counts_and_total.orderBy(F.desc("_rows")).limit(tasks), "hot-keys")
-    total = largest.agg(F.max("_rows")).scalar()
-    shards = F.ceil(F.try_divide(F.col("_rows") * tasks, total)).alias("_shards")
-    return largest.dropna(subset=keys).select(*keys, shards).where(F.col("_shards") > 1)
+    size = F.sum(WEIGHT) if WEIGHT in rows.columns else F.count("*")
+    sizes_and_total = rows.groupingSets([keys, []], *keys).agg(size.alias("_rows"))
+    largest = sizes_and_total.orderBy(F.desc("_rows")).limit(tasks).toArrow()
+    total = max(largest["_rows"].to_pylist(), default=1)
+    shards = F.ceil(F.try_divide(F.col("_rows") * tasks, F.lit(total))).alias("_shards")
+    candidates = rows.sparkSession.createDataFrame(largest, sizes_and_total.schema)
+    return candidates.dropna(subset=keys).select(*keys, shards).where(F.col("_shards") > 1)
 
 
 def join_by_date(rows: DataFrame, daily: DataFrame, date: str, how: str = "left") -> DataFrame:

@@ -18,7 +18,8 @@ def running_total(
     """Add the sum of ``value`` over the row and all earlier rows of its group.
 
     A window would sort each group in one task. Here the rows are cut into ordered blocks that
-    are summed side by side, and only one subtotal per block meets in a task.
+    are summed side by side, and only one subtotal per block meets in a task. ``order`` must be
+    unique within a group.
     """
     blocks = rows.repartitionByRange(*by, *order).withColumn("_block", F.spark_partition_id())
     # Block boundaries can differ between evaluations, so both uses must read the same one.

@@ -14,7 +14,7 @@ from wardlens.session import run_together
 from wardlens.sources.files import read_landing_folder, read_workbook_folder
 from wardlens.sources.formats import write_parquet, write_table
 from wardlens.sources.tables import TableFolder, Tables
-from wardlens.views.dashboard import CAPACITY_VIEW, publish_dashboard, store_capacity
+from wardlens.views import dashboard
 from wardlens.warehouse.star import write_star_schema
 
 REPORT = "daily_system_pressure"
@@ -71,14 +71,13 @@ class EndToEndRun:
         run_audit(self._warehouse(), self._folder("quality"))
 
     def build_views(self) -> None:
-        """Save the capacity view."""
-        store_capacity(self._warehouse(), self._folder("views"))
+        """Save the tables behind the views."""
+        dashboard.store_sources(self._warehouse(), self._folder("views"))
 
     def report(self) -> None:
         """Publish the views in this session, and save the daily system report."""
-        publish_dashboard(self._saved("views", CAPACITY_VIEW))
-        overview = daily_overview(self._spark.table(CAPACITY_VIEW))
-        write_table(overview, self._folder("reports"), REPORT)
+        views = dashboard.publish(self._spark, self._folder("views"))
+        write_table(daily_overview(views[dashboard.CAPACITY]), self._folder("reports"), REPORT)
 
     def _load_context(self, feed: Feed, table: str) -> None:
         """Snapshot every download. Each repeats the history, so the newest run alone is current."""

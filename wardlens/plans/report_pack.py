@@ -11,49 +11,48 @@ from wardlens.operators.reshape import stack
 from wardlens.reports import regions, signals, system, trusts
 from wardlens.session import run_together
 from wardlens.sources.formats import write_parquet
-from wardlens.sources.scratch import stage
 from wardlens.sources.tables import Tables
-from wardlens.views.dashboard import publish_dashboard, store_capacity
-from wardlens.views.days import region_days
+from wardlens.views import dashboard
+from wardlens.views.dashboard import CAPACITY, REGIONS
 
 
 @dataclass(frozen=True)
 class Report:
-    """A report of the pack, the grain it is built from, and the column that is summed to check it."""
+    """A report, the saved table it is built from, and the column that is summed to check it."""
 
     name: str
     build: Callable[[DataFrame], DataFrame]
-    grain: str
+    source: str
     control_column: str
 
 
 REPORTS = (
-    Report("daily_system_pressure", system.daily_overview, "trust", "system_occupied_beds"),
-    Report("weekly_region_ranking", regions.weekly_ranking, "region", "total_high_pressure_days"),
-    Report("trust_vs_region", trusts.against_region, "trust", "trust_occupancy"),
-    Report("early_warning_signals", signals.early_warnings, "region", "total_flu_patients"),
-    Report("temperature_impact", signals.demand_by_temperature, "region", "observation_count"),
-    Report("week_over_week", system.weekly_change, "region", "total_weekly_occupied"),
+    Report("daily_system_pressure", system.daily_overview, CAPACITY, "system_occupied_beds"),
+    Report("weekly_region_ranking", regions.weekly_ranking, REGIONS, "total_high_pressure_days"),
+    Report("trust_vs_region", trusts.against_region, CAPACITY, "trust_occupancy"),
+    Report("early_warning_signals", signals.early_warnings, REGIONS, "total_flu_patients"),
+    Report("temperature_impact", signals.demand_by_temperature, REGIONS, "observation_count"),
+    Report("week_over_week", system.weekly_change, REGIONS, "total_weekly_occupied"),
 )
 
 
-def write_report_pack(tables: Tables, output_dir: str) -> DataFrame:
-    """Build the views, replace each report's folder, and return the pack's saved ``manifest``.
+def write_report_pack(tables: Tables, output_dir: str, database: str | None = None) -> DataFrame:
+    """Publish the views, replace each report's folder, and return the pack's saved ``manifest``.
 
     The facts are scanned once. The manifest has each report's rows and a control total, both
     counted from the written files.
     """
-    capacity = store_capacity(tables, output_dir)
-    publish_dashboard(capacity)
-    days = {"trust": capacity, "region": stage(region_days(capacity), "region-days")}
+    spark = tables["fact_daily"].sparkSession
+    sources = dashboard.store_sources(tables, output_dir)
+    dashboard.publish(spark, output_dir, database)
 
     def write(report: Report) -> DataFrame:
-        rows = report.build(days[report.grain])
+        rows = report.build(sources[report.source])
         return write_parquet(rows, f"{output_dir}/{report.name}.parquet").agg(
             F.lit(report.name).alias("report"),
             F.count("*").alias("row_count"),
             F.sum(report.control_column).cast("double").alias("control_total"),
         )
 
-    entries = run_together(capacity.sparkSession, [partial(write, report) for report in REPORTS])
+    entries = run_together(spark, [partial(write, report) for report in REPORTS])
     return write_parquet(stack(entries), f"{output_dir}/manifest.parquet")

@@ -50,8 +50,8 @@ def count_orphans(tables: Tables) -> DataFrame:
     def tally(row_counts: DataFrame, columns: list[str]) -> DataFrame:
         # The rows are counted per key first, so these joins have no hot key.
         for column in columns:
-            known = _dimension_keys(tables, column).distinct()
-            row_counts = row_counts.join(known.withColumn(f"has_{column}", F.lit(1)), column, "left")
+            known = _dimension_keys(tables, column).distinct().withColumn(f"has_{column}", F.lit(1))
+            row_counts = row_counts.join(known, column, "left")
         findings = (
             {
                 "table_name": fact,
@@ -69,7 +69,7 @@ def count_orphans(tables: Tables) -> DataFrame:
 
 
 def count_nulls_and_negatives(fact_daily: DataFrame) -> DataFrame:
-    """Per fact, the rows in which a required measure is missing and those in which one is below 0."""
+    """Per fact, the rows that lack a required measure and those in which one is below 0."""
     value = F.col("metric_value")
     groups = all_facts_at_once(
         fact_daily,
@@ -155,22 +155,22 @@ def code_name_conflicts(dim_org: DataFrame) -> DataFrame:
 
 def nulls_per_region(fact_daily: DataFrame) -> DataFrame:
     """The null values of each region that has any, most first."""
-    return _count_nulls(fact_daily, "Nulls by Region", F.col("region_name"), "region_name", above=0)
+    return _count_nulls(fact_daily, "Nulls by Region", "region_name", above=0)
 
 
 def null_heavy_days(fact_daily: DataFrame, above: int = NULL_HEAVY_DAY) -> DataFrame:
     """The days with more than ``above`` null values, most first."""
-    date_text = F.col("report_date").cast("string")
-    return _count_nulls(fact_daily, "Nulls by Date", date_text, "date_str", above)
+    dated = fact_daily.withColumn("date_str", F.col("report_date").cast("string"))
+    return _count_nulls(dated, "Nulls by Date", "date_str", above)
 
 
-def _count_nulls(fact_daily: DataFrame, title: str, key: Column, name: str, above: int) -> DataFrame:
+def _count_nulls(fact_daily: DataFrame, title: str, key: str, above: int) -> DataFrame:
     return (
         fact_daily.where(F.col("metric_value").isNull())
-        .groupBy(F.lit(title).alias("analysis_type"), key.alias(name))
+        .groupBy(F.lit(title).alias("analysis_type"), key)
         .agg(F.count("*").alias("null_count"))
         .where(F.col("null_count") > above)
-        .orderBy(F.desc("null_count"), name)
+        .orderBy(F.desc("null_count"), key)
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardlens.functions.parsing import parse_date_key
+from wardlens.functions.parsing import is_date_key, parse_count, parse_iso_date
 from wardlens.operators.ordering import number_rows
 from wardlens.operators.quantiles import describe
 from wardlens.operators.reshape import aggregate_to_rows, stack
@@ -53,17 +53,15 @@ def column_profile(tables: Tables) -> DataFrame:
 def date_column_profile(tables: Tables, name_pattern: str = "date|^week_start$") -> DataFrame:
     """The type of each column named like a date, and how many of its values aren't real dates.
 
-    A number or text is a date if it reads as yyyyMMdd or yyyy-MM-dd.
+    An integer is a date if it reads as yyyyMMdd; text may also read as yyyy-MM-dd.
     """
 
     def profile(table: str, field: T.StructField) -> dict[str, object]:
-        values = _column(field)
-        dates = values if isinstance(field.dataType, _TIME_TYPES) else parse_date_key(values)
         return {
             "table_name": table,
             "column_name": field.name,
             **_type_and_counts(field),
-            "invalid_count": F.count(values) - F.count(dates),
+            "invalid_count": F.count(_column(field)) - F.count_if(_holds_date(field)),
         }
 
     profiles = []
@@ -180,6 +178,15 @@ def _column(field: T.StructField) -> Column:
     return F.col("`{}`".format(field.name.replace("`", "``")))
 
 
+def _holds_date(field: T.StructField) -> Column:
+    if isinstance(field.dataType, _TIME_TYPES):
+        return _column(field).isNotNull()
+    if isinstance(field.dataType, T.IntegralType):
+        return is_date_key(_column(field))
+    text = _column(field).cast("string")
+    return parse_iso_date(text).isNotNull() | is_date_key(parse_count(text))
+
+
 def _type_and_counts(field: T.StructField) -> dict[str, object]:
     return {
         "data_type": field.dataType.simpleString(),

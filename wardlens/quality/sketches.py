@@ -20,7 +20,7 @@ _QUANTILE_ACCURACY = 1000
 
 
 def metric_profile(fact_daily: DataFrame) -> DataFrame:
-    """Per metric: its exact rows and date range, and its estimated trusts, regions and trust-days."""
+    """Per metric: exact rows and date range, and estimated trusts, regions and trust-days."""
     region = F.when(F.col("region_name").isNotNull(), F.xxhash64("region_name"))
     members = {
         "approx_trusts": F.xxhash64("trust_code"),
@@ -67,11 +67,8 @@ def pressure_reach(summaries: DataFrame) -> DataFrame:
         "approx_trusts_7_days": calendar.rangeBetween(1 - DAYS_PER_WEEK, 0),
         "approx_trusts_to_date": calendar.rangeBetween(Window.unboundedPreceding, 0),
     }
-    return summaries.select(
-        "report_date",
-        "pressured_trust_days",
-        *[F.theta_sketch_estimate(_merged().over(span)).alias(name) for name, span in spans.items()],
-    )
+    reach = {name: F.theta_sketch_estimate(_merged().over(span)) for name, span in spans.items()}
+    return summaries.withColumns(reach).drop("pressured_trusts")
 
 
 def pressure_reach_between(summaries: DataFrame, first: date, last: date) -> DataFrame:

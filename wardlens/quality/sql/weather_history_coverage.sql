@@ -17,6 +17,7 @@ SELECT city,
        min(obs_date) FILTER (copies IS NULL) AS first_missing_date,
        max(gap) AS longest_gap
 FROM (
-    SELECT *, count(*) FILTER (copies IS NULL) OVER (PARTITION BY city, days_so_far) AS gap FROM grid
+    SELECT *, count(*) FILTER (copies IS NULL) OVER (PARTITION BY city, days_so_far) AS gap
+    FROM grid
 )
 GROUP BY city

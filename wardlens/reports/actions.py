@@ -26,7 +26,8 @@ def regional_alerts(regions: DataFrame) -> DataFrame:
         ("cold_under_5", temperature, COLD_DAY_C, temperature < COLD_DAY_C),
     ]
     tested = records(dict(zip(["alert", "observed", "threshold", "holds"], rule)) for rule in rules)
-    return in_known_region(regions).select(*REGION_DAY, F.inline(tested)).where("holds").drop("holds")
+    outcomes = in_known_region(regions).select(*REGION_DAY, F.inline(tested))
+    return outcomes.where("holds").drop("holds")
 
 
 def cold_snaps(weather: DataFrame, region_city: DataFrame, below: float = COLD_DAY_C) -> DataFrame:

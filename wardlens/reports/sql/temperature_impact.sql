@@ -1,6 +1,11 @@
-SELECT ['< 0°C (Freezing)', '0-5°C (Very Cold)', '5-10°C (Cold)', '10-15°C (Mild)', '> 15°C (Warm)'][
-           1 + len(list_filter([0, 5, 10, 15], lambda edge: region_temp_mean >= edge))
-       ] AS temperature_band,
+-- Demand per temperature band; the limits are degrees Celsius and the labels those shown to users.
+SELECT CASE
+           WHEN region_temp_mean < 0 THEN '< 0°C (Freezing)'
+           WHEN region_temp_mean < 5 THEN '0-5°C (Very Cold)'
+           WHEN region_temp_mean < 10 THEN '5-10°C (Cold)'
+           WHEN region_temp_mean < 15 THEN '10-15°C (Mild)'
+           ELSE '> 15°C (Warm)'
+       END AS temperature_band,
        count(*) AS observation_count,
        avg(cc_patients) AS avg_cc_patients,
        avg(flu_patients) AS avg_flu_patients,

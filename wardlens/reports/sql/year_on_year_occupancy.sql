@@ -8,5 +8,6 @@ SELECT later.report_date, later.region_name,
            THEN 100 * (sum(later.ga_beds_occupied) / sum(earlier.ga_beds_occupied) - 1)
        END AS occupied_pct_change
 FROM days later
-JOIN days earlier ON earlier.org_key = later.org_key AND earlier.report_date = later.report_date - 364
+JOIN days earlier
+    ON earlier.org_key = later.org_key AND earlier.report_date = later.report_date - 364
 GROUP BY later.report_date, later.region_name

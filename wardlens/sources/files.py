@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.parsing import parse_iso_date
 from wardlens.sources import filesystem
-from wardlens.sources.tables import literal_table
+from wardlens.sources.tables import FILES_PER_BATCH, literal_table
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LANDING_LAYOUT = r"\A([^/]+)/([^/]+)/([^/]+)/"
@@ -42,13 +42,11 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_landing_folder(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A landing folder as a stream. Files must appear whole, and empty ones go unnoticed."""
-    reader = spark.readStream.schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    scan = reader.format("binaryFile").load(folder)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    scan = reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
     return _as_landed(_relative_files(scan, filesystem.qualified(spark, folder)))
 
 
@@ -56,9 +54,12 @@ def spread_files(files: DataFrame) -> DataFrame:
     """Share a table of files among all cores, unless its scan already has enough tasks.
 
     Decoding costs far more per byte than reading, so Spark's own splits can be too coarse.
+    Neighbouring paths stay together, so that a task writes to few dated folders.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file_path")
+    if files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartitionByRange(cores, "file_path")
 
 
 def _plain_path(uri: str) -> str:

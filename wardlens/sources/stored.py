@@ -11,12 +11,14 @@ from wardlens.sources.formats import cluster_by, replace_partitions
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_UNNUMBERED = "update"
+
 
 class StoredTable:
     """A table with one writer, whose updates rewrite only the partitions they touch.
 
     Swapping partitions isn't atomic, so an update first saves their new content under
-    ``_pending``. If the job stops during the swap, opening the table completes it from there.
+    ``_pending``. If the job stops during the swap, the next write completes it from there.
 
     The partition column must have few values, such as days, months or hash buckets, and no nulls.
     """
@@ -27,7 +29,6 @@ class StoredTable:
         self._schema = StructType.fromDDL(schema)
         self._partition = partition
         filesystem.make_folder(spark, path)
-        self._complete_interrupted_update()
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """The stored rows: all, or only those of the given partitions."""
@@ -40,8 +41,8 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace whole partitions with rows that don't depend on what is stored."""
-        arranged = cluster_by(rows.select(self._schema.names), [self._partition])
-        replace_partitions(arranged, self._path, [self._partition])
+        self.recover()
+        self._swap_in(rows)
 
     def merge(self, changes: DataFrame, reduce: Transform, batch_id: int | None = None) -> list:
         """Fold rows into the table, and return the partitions that they belong to.
@@ -64,31 +65,34 @@ class StoredTable:
 
     def update(self, partitions: Sequence, revise: Transform, batch_id: int | None = None) -> None:
         """Rewrite partitions with ``revise`` of their stored rows, which must empty none."""
-        label = "update" if batch_id is None else f"batch-{batch_id}"
-        if not partitions or self._is_applied(label):
+        self.recover()
+        label = _UNNUMBERED if batch_id is None else f"batch-{batch_id}"
+        if not partitions or filesystem.exists(self._spark, f"{self._path}/_applied/{label}"):
             return
         pending = f"{self._path}/_pending"
         with filesystem.new_folder_until_done(self._spark, pending, label) as folder:
             revised = revise(self.read(partitions)).select(self._schema.names)
             revised.write.parquet(f"{folder}/rows")
             filesystem.touch(self._spark, f"{folder}/ready")
-            self._apply(folder, label)
-
-    def _apply(self, folder: str, label: str) -> None:
-        self.replace(self._read(f"{folder}/rows"))
-        if label != "update":
-            filesystem.touch(self._spark, f"{self._path}/_applied/{label}")
-        filesystem.touch(self._spark, f"{folder}/done")
+            self._complete(folder, label)
 
-    def _complete_interrupted_update(self) -> None:
+    def recover(self) -> None:
+        """Complete an update that stopped midway. Call it before deriving changes from ``read``."""
         for name in filesystem.list_names(self._spark, f"{self._path}/_pending"):
             folder = f"{self._path}/_pending/{name}"
             markers = filesystem.list_names(self._spark, folder)
             if "ready" in markers and "done" not in markers:
-                self._apply(folder, label=name.partition(".")[0])
+                self._complete(folder, label=name.partition(".")[0])
 
-    def _is_applied(self, label: str) -> bool:
-        return filesystem.exists(self._spark, f"{self._path}/_applied/{label}")
+    def _complete(self, folder: str, label: str) -> None:
+        self._swap_in(self._read(f"{folder}/rows"))
+        if label != _UNNUMBERED:
+            filesystem.touch(self._spark, f"{self._path}/_applied/{label}")
+        filesystem.touch(self._spark, f"{folder}/done")
+
+    def _swap_in(self, rows: DataFrame) -> None:
+        arranged = cluster_by(rows.select(self._schema.names), [self._partition])
+        replace_partitions(arranged, self._path, [self._partition])
 
     def _read(self, path: str) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(path).select(self._schema.names)

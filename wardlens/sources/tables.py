@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wardlens.sources import filesystem
 from wardlens.sources.schemas import SCHEMAS
 
 Tables = Mapping[str, DataFrame]
 
+# A backlog is streamed in batches of this many files, so a stop never costs more than one of them.
+FILES_PER_BATCH = 10_000
+
 
 class TableFolder(Mapping[str, DataFrame]):
     """The tables of a folder by name, opened on first use with their declared schemas.
@@ -38,11 +42,10 @@ class TableFolder(Mapping[str, DataFrame]):
         """The named tables with the columns and types that their files really have."""
         return {name: self._spark.read.parquet(self._path(name)) for name in names}
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A table as a stream that picks up each of its files once."""
         reader = self._spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source insists on a folder unless its path is a pattern, hence the braces.
         return reader.parquet(self._path(f"{{{name}}}"))
 
@@ -61,3 +64,24 @@ def publish_views(views: Tables) -> None:
     """Make each DataFrame available to SQL under its name, replacing any earlier definition."""
     for name, view in views.items():
         view.createOrReplaceTempView(name)
+
+
+def publish_stored(
+    spark: SparkSession,
+    name: str,
+    path: str,
+    columns: Sequence[str] = ("*",),
+    database: str | None = None,
+) -> DataFrame:
+    """Name SQL ``columns`` of a Parquet table as a view, replacing any earlier definition.
+
+    The view belongs to this session or, given a ``database``, to the catalog that other sessions
+    and dashboards share. It lists the files anew for each query, so it follows later rewrites.
+    """
+    view = f"{database}.{name}" if database else name
+    source = filesystem.qualified(spark, path).replace("`", "``")
+    spark.sql(
+        f"CREATE OR REPLACE {'' if database else 'TEMPORARY'} VIEW {view} "
+        f"AS SELECT {', '.join(columns)} FROM parquet.`{source}`"
+    )
+    return spark.table(view)

@@ -41,6 +41,8 @@ _ENTRIES_PER_BATCH = 50_000
 _BUILT_IN_DATE_FORMATS = {"14", "15", "16", "17", "22"}
 # Quoted text, escapes, padding and bracketed colours or locales say nothing about a format's kind.
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
+# XML can't hold most control characters, so they are stored like _x000D_.
+_ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-F]|005F)_")
 
 # What a damaged archive, part or cell can raise.
 _DAMAGE = (
@@ -153,7 +155,8 @@ class _Workbook:
 
 def _joined_runs(string: ElementTree.Element) -> str:
     pieces = string.findall("{*}t") + string.findall("{*}r/{*}t")
-    return "".join(piece.text or "" for piece in pieces)
+    text = "".join(piece.text or "" for piece in pieces)
+    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 
 def _date_styles(styles: ElementTree.Element) -> set[str]:

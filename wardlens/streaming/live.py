@@ -1,12 +1,14 @@
 """What all live tables have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlens.sources.formats import cluster_by, replace_partitions
+from wardlens.sources.formats import replace_partitions
 from wardlens.sources.stored import StoredTable
 
 
@@ -45,9 +47,9 @@ class LiveTable(ABC):
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Apply everything that has arrived since the last run, and return the table."""
-        self.start(stream).awaitTermination()
+    def follow(self, stream: DataFrame, interval: str | None = None) -> DataFrame:
+        """Like ``start``, but wait until the stream ends or is stopped, and return the table."""
+        self.start(stream, interval).awaitTermination()
         return self.read()
 
     def table(self, name: str, schema: str, partition: str) -> StoredTable:
@@ -56,5 +58,15 @@ class LiveTable(ABC):
 
     def append_once(self, name: str, rows: DataFrame, partition: str, batch_id: int) -> None:
         """Append a batch in folders of its own, which a replay replaces rather than doubles."""
-        tagged = cluster_by(rows, [partition]).withColumn("batch_id", F.lit(batch_id))
+        tagged = rows.withColumn("batch_id", F.lit(batch_id))
         replace_partitions(tagged, f"{self.folder}/{name}", [partition, "batch_id"])
+
+
+def dates_in(batch: DataFrame, column: str) -> list[date]:
+    """The distinct dates of a column; the calendar keeps the list short."""
+    return [row[0] for row in batch.select(column).distinct().collect()]
+
+
+def months_of(dates: Iterable[date]) -> list[date]:
+    """The first day of each month in which the dates lie."""
+    return sorted({day.replace(day=1) for day in dates})

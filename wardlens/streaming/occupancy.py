@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from wardlens.functions.calendar import DAYS_PER_WEEK
 from wardlens.functions.rates import label_above
 from wardlens.operators.joins import join_lookup
-from wardlens.operators.reshape import stack
+from wardlens.operators.reshape import largest_per_label, stack
 from wardlens.sources.scratch import cached, stage
 from wardlens.sources.tables import Tables
-from wardlens.streaming.live import LiveTable
+from wardlens.streaming.live import LiveTable, dates_in, months_of
 from wardlens.thresholds import ALERT_RATE, COLD_DAY_C, HIGH_PRESSURE_RATE
 from wardlens.views.context import trust_cities
 from wardlens.views.days import (
@@ -52,7 +52,8 @@ class RegionalPressure(LiveTable):
         return stream.where(F.col("org_key").isNotNull()).select(_REPORT_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        dates = self._beds.merge(pivot_metrics(batch), _largest_beds)
+        with cached(_largest_beds_reported(batch)) as beds:
+            dates = self._beds.merge(beds, _largest_beds)
         days = with_occupancy(self._beds.read(dates).join(self._dim_org, "org_key"))
         names = {"ga_beds_open": "region_beds_open", "ga_beds_occupied": "region_beds_occupied"}
         self._regions.replace(region_days(days).withColumnsRenamed(names))
@@ -86,16 +87,18 @@ class TrafficLights(LiveTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         def revise(stored: DataFrame) -> DataFrame:
             remembered = stored.select("org_key", F.inline("recent_days"))
-            return self._summarize(_largest_beds(stack([remembered, pivot_metrics(batch)])))
+            return self._summarize(_largest_beds(stack([remembered, beds])))
 
-        self._status.update(self._status.partitions_of(batch.select(self._bucket())), revise)
+        with cached(_largest_beds_reported(batch)) as beds:
+            self._status.update(self._status.partitions_of(beds.select(self._bucket())), revise)
 
     def read(self) -> DataFrame:
         return self._status.read().where(F.col("light").isNotNull()).drop("bucket", "recent_days")
 
     def _summarize(self, beds: DataFrame) -> DataFrame:
         rate, age = F.when(is_usable(), F.col("ga_occupancy_rate")), F.col("age")
-        newest = F.max(F.when(is_usable(), F.col("report_date"))).over(Window.partitionBy("org_key"))
+        usable_date = F.when(is_usable(), F.col("report_date"))
+        newest = F.max(usable_date).over(Window.partitionBy("org_key"))
         today, yesterday = (F.max(F.when(age == days, rate)) for days in (0, 1))
         return (
             with_occupancy(beds)
@@ -149,22 +152,22 @@ class ColdPressureAlerts(LiveTable):
         return stream.where(is_relevant).select(*_REPORT_COLUMNS, "city", "obs_date", "temp_mean")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        readings = batch.where(F.col("temp_mean").isNotNull()).withColumns(
-            {
-                "total": F.col("temp_mean"),
-                "readings": F.lit(1),
-                "obs_month": F.trunc("obs_date", "month"),
-            }
+        # One pass reduces both feeds: reports to trust-days, and weather readings to city-days.
+        reduced = batch.groupBy(*TRUST_DAY, "city", "obs_date").agg(
+            *largest_per_label("metric_name", "metric_value", GA_MEASURES),
+            F.sum("temp_mean").alias("total"),
+            F.count("temp_mean").alias("readings"),
+            F.trunc("obs_date", "month").alias("obs_month"),
+            F.coalesce("report_date", "obs_date").alias("day"),
         )
-        self._temperatures.merge(readings, self._add_up, batch_id)
-        self._beds.merge(pivot_metrics(ga_reports(batch)), _largest_beds)
-
-        touched = batch.select(F.coalesce("report_date", "obs_date").alias("report_date"))
-        dates = self._alerts.partitions_of(touched)
-        months = sorted({day.replace(day=1) for day in dates})
+        with cached(reduced) as days:
+            self._temperatures.merge(days.where(F.isnotnull("city")), self._add_up, batch_id)
+            self._beds.merge(days.where(F.isnotnull("org_key")), _largest_beds)
+            dates = dates_in(days, "day")
 
         def revise(stored: DataFrame) -> DataFrame:
-            standing = self._standing(self._beds.read(dates), self._temperatures.read(months))
+            temperatures = self._temperatures.read(months_of(dates))
+            standing = self._standing(self._beds.read(dates), temperatures)
             withdrawn = stored.join(standing, TRUST_DAY, "left_anti")
             return stack([standing, withdrawn.withColumn("is_standing", F.lit(False))])
 
@@ -194,5 +197,9 @@ class ColdPressureAlerts(LiveTable):
         )
 
 
+def _largest_beds_reported(reports: DataFrame) -> DataFrame:
+    return pivot_metrics(reports).select(*TRUST_DAY, *GA_MEASURES)
+
+
 def _largest_beds(beds: DataFrame) -> DataFrame:
     return beds.groupBy(*TRUST_DAY).agg(*[F.max(measure).alias(measure) for measure in GA_MEASURES])

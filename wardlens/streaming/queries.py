@@ -2,6 +2,7 @@
 
 Each reads its input as a stream until nothing new is left, and returns the table as it stands.
 Run again with the same ``output_dir``, it takes in only the files that have arrived since.
+With an ``interval``, such as "1 minute", it keeps following the stream until it is stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,60 +15,61 @@ from wardlens.streaming.weather import LandedWeather
 
 
 def stream_latest_readings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Each trust's newest figures, kept current as reports and corrections arrive."""
     live = LatestReadings(spark, output_dir or scratch_dir(spark, "latest-readings"))
-    return live.catch_up(TableFolder(spark, data_dir).stream("fact_daily"))
+    return live.follow(TableFolder(spark, data_dir).stream("fact_daily"), interval)
 
 
 def stream_enriched_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Each arriving report once, with its trust's name, temperature and flu search interest."""
     tables = TableFolder(spark, data_dir)
     live = EnrichedReports(spark, output_dir or scratch_dir(spark, "enriched-reports"), tables)
-    return live.catch_up(tables.stream("fact_daily"))
+    return live.follow(tables.stream("fact_daily"), interval)
 
 
 def stream_arrival_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """The report feed's volume, missing values and late rows, hour by hour."""
     live = ArrivalMonitor(spark, output_dir or scratch_dir(spark, "arrivals"))
-    return live.catch_up(TableFolder(spark, data_dir).stream("fact_daily"))
+    return live.follow(TableFolder(spark, data_dir).stream("fact_daily"), interval)
 
 
 def stream_regional_pressure(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """The live regional dashboard, with past days revised by late and corrected reports."""
     tables = TableFolder(spark, data_dir)
     live = RegionalPressure(spark, output_dir or scratch_dir(spark, "regions"), tables["dim_org"])
-    return live.catch_up(tables.stream("fact_daily"))
+    return live.follow(tables.stream("fact_daily"), interval)
 
 
 def stream_trust_traffic_lights(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """A live traffic light and seven-day mean for every trust."""
     tables = TableFolder(spark, data_dir)
     live = TrafficLights(spark, output_dir or scratch_dir(spark, "lights"), tables["dim_org"])
-    return live.catch_up(tables.stream("fact_daily"))
+    return live.follow(tables.stream("fact_daily"), interval)
 
 
 def stream_cold_pressure_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Standing alerts for trusts above 92% on a day below 5°C, from both live feeds."""
     tables = TableFolder(spark, data_dir)
     live = ColdPressureAlerts(spark, output_dir or scratch_dir(spark, "cold-alerts"), tables)
-    return live.catch_up(live.both_feeds(tables.stream("fact_daily"), tables.stream("weather")))
+    feeds = live.both_feeds(tables.stream("fact_daily"), tables.stream("weather"))
+    return live.follow(feeds, interval)
 
 
 def stream_landed_weather(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Load weather responses as they land, each once, and keep a ledger of what came in."""
     live = LandedWeather(spark, output_dir or scratch_dir(spark, "landed-weather"))
-    return live.catch_up(TableFolder(spark, data_dir).stream("landed_files"))
+    return live.follow(TableFolder(spark, data_dir).stream("landed_files"), interval)

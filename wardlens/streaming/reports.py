@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.calendar import delay_days, hour_start
-from wardlens.operators.joins import join_lookup
-from wardlens.operators.reshape import keep_greatest
+from wardlens.functions.calendar import delay_days
+from wardlens.operators.reshape import keep_greatest, stack
 from wardlens.sources.scratch import cached, stage
 from wardlens.sources.tables import Tables
-from wardlens.streaming.live import LiveTable
+from wardlens.streaming.live import LiveTable, dates_in, months_of
 from wardlens.thresholds import ON_TIME_DAYS
-from wardlens.views.context import city_days, trust_cities
+from wardlens.views.context import city_days, locate_reports, trust_cities
 from wardlens.views.search import with_flu_interest
 
 
@@ -41,41 +40,47 @@ class LatestReadings(LiveTable):
 
 
 class EnrichedReports(LiveTable):
-    """Each distinct report once, with its trust's name, the local temperature and flu searches."""
+    """Each distinct report once, with its trust's name, the local temperature and flu searches.
+
+    The context tables are read as they are when the job starts. An appended row is never revised.
+    """
 
     REPORT = ("report_date", "org_key", "trust_code", "metric_name", "metric_value", "reported_at")
     SCHEMA = """
         report_date date, org_key bigint, trust_code string, metric_name string,
         metric_value double, reported_at timestamp_ntz, trust_name string, region_name string,
-        temp_mean double, trend_cold_flu int, batch_id bigint
+        temp_mean double, trend_cold_flu int, report_month date, batch_id bigint
     """
 
     def __init__(self, spark: SparkSession, folder: str, tables: Tables):
         super().__init__(spark, folder)
-        self._appended = self.table("enriched_reports", self.SCHEMA, "report_date")
+        self._appended = self.table("enriched_reports", self.SCHEMA, "report_month")
         self._trusts = stage(trust_cities(tables).drop("trust_code"), "trust-cities")
-        self._temperatures = city_days(tables["weather"]).select(
-            "city", F.col("obs_date").alias("report_date"), "temp_mean"
-        )
+        self._temperatures = city_days(tables["weather"]).drop("rain_sum")
         self._trends = tables["trends"]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self.REPORT)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        same_days = self._appended.read(self._appended.partitions_of(batch))
-        seen = same_days.where(F.col("batch_id") < batch_id).select(*self.REPORT)
-        # Resent copies collapse before the join, so that they can't swamp one of its tasks.
-        fresh = batch.distinct().alias("fresh")
-        is_same = [F.col(f"fresh.{name}").eqNullSafe(seen[name]) for name in self.REPORT]
-        with cached(fresh.join(seen, is_same, "left_anti")) as reports:
-            rows = join_lookup(reports, self._trusts, ["org_key"])
-            rows = join_lookup(rows, self._temperatures, ["city", "report_date"]).drop("city")
-            rows = with_flu_interest(rows, self._trends, "trend_cold_flu")
-            self.append_once("enriched_reports", rows, "report_date", batch_id)
+        dates = dates_in(batch, "report_date")
+        earlier = self._appended.read(months_of(dates)).where(
+            F.col("report_date").isin(dates) & (F.col("batch_id") < batch_id)
+        )
+        # One aggregate drops both the copies within the batch and those appended before it.
+        fresh = (
+            stack([batch, earlier.select(*self.REPORT, "batch_id")])
+            .groupBy(*self.REPORT)
+            .agg(F.count("batch_id").alias("times_appended"))
+            .where(F.col("times_appended") == 0)
+            .select(*self.REPORT, F.trunc("report_date", "month").alias("report_month"))
+        )
+        rows = locate_reports(fresh, self._trusts, self._temperatures, skewed_like=batch)
+        rows = with_flu_interest(rows, self._trends, "trend_cold_flu")
+        self.append_once("enriched_reports", rows, "report_month", batch_id)
 
     def read(self) -> DataFrame:
-        return self._appended.read().drop("batch_id")
+        return self._appended.read().drop("report_month", "batch_id")
 
 
 class ArrivalMonitor(LiveTable):
@@ -95,16 +100,25 @@ class ArrivalMonitor(LiveTable):
         return stream.select("reported_at", "report_date", "region_name", "metric_value")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        delay = delay_days(F.col("reported_at"), "report_date")
-        hours = batch.groupBy(hour_start("reported_at").alias("hour_start"), "region_name").agg(
-            F.count("*").alias("rows_received"),
-            F.count_if(F.col("metric_value").isNull()).alias("null_values"),
-            F.count_if(F.col("metric_value") < 0).alias("negative_values"),
-            F.count_if(delay > ON_TIME_DAYS).alias("late_rows"),
-            F.max(delay).alias("max_delay_days"),
+        hour = F.window("reported_at", "1 hour")
+        delay = delay_days(F.col("window.start"), "report_date")
+        hours = (
+            batch.groupBy(hour, "region_name", "report_date")
+            .agg(
+                F.count("*").alias("rows_received"),
+                F.count_if(F.col("metric_value").isNull()).alias("null_values"),
+                F.count_if(F.col("metric_value") < 0).alias("negative_values"),
+            )
+            .withColumns(
+                {
+                    "hour_start": F.col("window.start"),
+                    "late_rows": F.when(delay > ON_TIME_DAYS, F.col("rows_received")).otherwise(0),
+                    "max_delay_days": delay,
+                    "arrival_week": F.trunc(F.col("window.start").cast("date"), "week"),
+                }
+            )
         )
-        week = F.trunc(F.col("hour_start").cast("date"), "week")
-        with cached(hours.withColumn("arrival_week", week)) as changes:
+        with cached(hours) as changes:
             self._hours.merge(changes, self._add_up, batch_id)
 
     def read(self) -> DataFrame:

@@ -57,8 +57,8 @@ class LandedWeather(LiveTable):
             )
 
     def read(self) -> DataFrame:
-        mean = F.try_divide("temp_total", "temp_readings")
-        return self._ledger.read().withColumn("mean_temp_c", mean).drop("temp_total", "temp_readings")
+        sums = ["temp_total", "temp_readings"]
+        return self._ledger.read().withColumn("mean_temp_c", F.try_divide(*sums)).drop(*sums)
 
     def _add_up(self, entries: DataFrame) -> DataFrame:
         return entries.groupBy("city", "extract_date").agg(

@@ -7,7 +7,7 @@ multiply a trust-day, and missing context never drops one.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.joins import join_by_date, join_lookup
+from wardlens.operators.joins import WEIGHT, join_by_date, join_lookup
 from wardlens.sources.tables import Tables
 from wardlens.views import search
 
@@ -37,6 +37,21 @@ def with_city_days(
     return joined.drop("city")
 
 
+def locate_reports(
+    reports: DataFrame, trusts: DataFrame, daily: DataFrame, skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """Add ``trust_cities`` and their ``daily`` weather to single reports; orphans stay.
+
+    Unlike trust-days, reports pile up on trusts that send often. One count per ``org_key`` shows
+    the hot trusts and the hot cities alike.
+    """
+    counted = reports if skewed_like is None else skewed_like
+    volumes = counted.groupBy("org_key").agg(F.count("*").alias(WEIGHT)).join(trusts, "org_key")
+    located = join_lookup(reports, trusts, ["org_key"], skewed_like=volumes)
+    lookup = daily.withColumnRenamed("obs_date", "report_date")
+    return join_lookup(located, lookup, ["city", "report_date"], skewed_like=volumes).drop("city")
+
+
 def with_temperature(
     rows: DataFrame, tables: Tables, name: str, on: str = "report_date"
 ) -> DataFrame:

@@ -1,84 +1,102 @@
-"""The three views that dashboards read, under the names their users know."""
+"""The three views that dashboards read, under the names their users know.
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+Each is a projection of one of two saved tables: the capacity view, and its sums per region-day.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.session import run_together
 from wardlens.sources.formats import write_parquet
-from wardlens.sources.tables import Tables, publish_views
+from wardlens.sources.tables import Tables, publish_stored
 from wardlens.views.capacity import capacity_view
 from wardlens.views.days import REGION_DAY, region_days
 
-CAPACITY_VIEW = "capacity_features"
-TRUST_VIEW = "hospital_capacity"
+CAPACITY = "capacity_features"
+REGIONS = "region_days"
 
-# Columns of the capacity view, and what the dashboards call them.
-_TRUST_COLUMNS = {
-    "ga_beds_open": "beds_open_general_acute",
-    "ga_beds_occupied": "beds_occupied_general_acute",
-    "ga_occupancy_rate": "occupancy_rate_general_acute",
-    "is_high_pressure_event": "flag_high_pressure_event",
-    "ga_occupancy_7day_avg": "occupancy_rate_7day_avg",
-    "cc_beds_open": "beds_open_critical_care",
-    "cc_beds_occupied": "beds_occupied_critical_care",
-    "cc_occupancy_rate": "occupancy_rate_critical_care",
-    "flu_beds_occupied": "beds_occupied_flu",
-    "simulated_flu_beds_spike": "simulated_flu_spike_5pct",
-    "region_temp_mean": "weather_temp_mean_c",
-    "region_rain_sum": "weather_rain_sum_mm",
-    "trend_ae_wait": "trend_ae_wait_score",
-    "trend_cold_flu": "trend_cold_flu_score",
-}
-_DEMAND_COLUMNS = {
-    "flu_beds_occupied": "total_flu_patients",
-    "cc_beds_occupied": "total_critical_care_patients",
-    "ga_beds_occupied": "total_ga_patients",
-    "region_temp_mean": "avg_temp_c",
-    "region_rain_sum": "avg_rain_mm",
-    "trend_cold_flu": "trend_cold_flu",
-    "trend_ae_wait": "trend_ae_wait",
+# Each view's source table and its select list.
+VIEWS = {
+    "hospital_capacity": (
+        CAPACITY,
+        [
+            "report_date",
+            "trust_code",
+            "trust_name",
+            "region_name",
+            "ga_beds_open AS beds_open_general_acute",
+            "ga_beds_occupied AS beds_occupied_general_acute",
+            "ga_occupancy_rate AS occupancy_rate_general_acute",
+            "is_high_pressure_event AS flag_high_pressure_event",
+            "ga_occupancy_7day_avg AS occupancy_rate_7day_avg",
+            "cc_beds_open AS beds_open_critical_care",
+            "cc_beds_occupied AS beds_occupied_critical_care",
+            "cc_occupancy_rate AS occupancy_rate_critical_care",
+            "flu_beds_occupied AS beds_occupied_flu",
+            "simulated_flu_beds_spike AS simulated_flu_spike_5pct",
+            "region_temp_mean AS weather_temp_mean_c",
+            "region_rain_sum AS weather_rain_sum_mm",
+            "trend_ae_wait AS trend_ae_wait_score",
+            "trend_cold_flu AS trend_cold_flu_score",
+        ],
+    ),
+    "regional_pressure": (
+        REGIONS,
+        [
+            *REGION_DAY,
+            "ga_beds_open AS region_beds_open",
+            "ga_beds_occupied AS region_beds_occupied",
+            "region_occupancy_rate",
+            "count_trusts_high_pressure",
+            "count_trusts_reporting",
+            # A fraction of 1, despite its name.
+            "count_trusts_high_pressure / count_trusts_reporting AS pct_trusts_under_pressure",
+            "region_temp_mean AS region_avg_temp_c",
+            "trend_ae_wait AS region_ae_wait_trend",
+        ],
+    ),
+    "demand_drivers": (
+        REGIONS,
+        [
+            *REGION_DAY,
+            "flu_beds_occupied AS total_flu_patients",
+            "cc_beds_occupied AS total_critical_care_patients",
+            "ga_beds_occupied AS total_ga_patients",
+            "region_temp_mean AS avg_temp_c",
+            "region_rain_sum AS avg_rain_mm",
+            "trend_cold_flu",
+            "trend_ae_wait",
+        ],
+    ),
 }
 
 
-def trust_view(capacity: DataFrame) -> DataFrame:
-    """The capacity view under its business names."""
-    identity = ["report_date", "trust_code", "trust_name", "region_name"]
-    return capacity.select(*identity, *_TRUST_COLUMNS).withColumnsRenamed(_TRUST_COLUMNS)
-
-
-def pressure_view(regions: DataFrame) -> DataFrame:
-    """Each region-day's beds and pressure. ``pct_trusts_under_pressure`` is a fraction of 1."""
-    share = F.try_divide("count_trusts_high_pressure", "count_trusts_reporting")
-    return regions.select(
-        *REGION_DAY,
-        F.col("ga_beds_open").alias("region_beds_open"),
-        F.col("ga_beds_occupied").alias("region_beds_occupied"),
-        "region_occupancy_rate",
-        "count_trusts_high_pressure",
-        "count_trusts_reporting",
-        share.alias("pct_trusts_under_pressure"),
-        F.col("region_temp_mean").alias("region_avg_temp_c"),
-        F.col("trend_ae_wait").alias("region_ae_wait_trend"),
-    )
+def select_view(name: str, source: DataFrame) -> DataFrame:
+    """A dashboard view of rows in the shape of its source table."""
+    _, columns = VIEWS[name]
+    return source.selectExpr(*columns)
 
 
-def demand_view(regions: DataFrame) -> DataFrame:
-    """Each region-day's patient totals beside its weather and search interest."""
-    return regions.select(*REGION_DAY, *_DEMAND_COLUMNS).withColumnsRenamed(_DEMAND_COLUMNS)
+def unsaved_views(tables: Tables) -> Tables:
+    """The capacity view and the dashboard views, computed from the facts whenever they are read."""
+    capacity = capacity_view(tables)
+    sources = {CAPACITY: capacity, REGIONS: region_days(capacity)}
+    views = {name: select_view(name, sources[source]) for name, (source, _) in VIEWS.items()}
+    return {CAPACITY: capacity, **views}
 
 
-def store_capacity(tables: Tables, output_dir: str) -> DataFrame:
-    """Save the capacity view, so that all its readers see one state and none rescans the facts."""
-    return write_parquet(capacity_view(tables), f"{output_dir}/{CAPACITY_VIEW}.parquet")
+def store_sources(tables: Tables, output_dir: str) -> Tables:
+    """Save both source tables, so that all readers see one state and none rescans the facts."""
+    capacity = write_parquet(capacity_view(tables), f"{output_dir}/{CAPACITY}.parquet")
+    regions = write_parquet(region_days(capacity), f"{output_dir}/{REGIONS}.parquet")
+    return {CAPACITY: capacity, REGIONS: regions}
 
 
-def publish_dashboard(capacity: DataFrame) -> None:
-    """Publish the capacity view and the three dashboard views, and prove that each can be read."""
-    spark, regions = capacity.sparkSession, region_days(capacity)
+def publish(spark: SparkSession, folder: str, database: str | None = None) -> Tables:
+    """Publish the saved capacity view and the dashboard views, and prove that each can be read."""
+    definitions = {CAPACITY: (CAPACITY, ["*"]), **VIEWS}
     views = {
-        TRUST_VIEW: trust_view(capacity),
-        "regional_pressure": pressure_view(regions),
-        "demand_drivers": demand_view(regions),
+        name: publish_stored(spark, name, f"{folder}/{source}.parquet", columns, database)
+        for name, (source, columns) in definitions.items()
     }
-    publish_views({CAPACITY_VIEW: capacity, **views})
-    run_together(spark, [spark.table(name).first for name in views])
+    run_together(spark, [view.first for view in views.values()])
+    return views

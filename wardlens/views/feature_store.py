@@ -36,6 +36,7 @@ class FeatureStore:
 
     def refresh(self, reports: DataFrame) -> None:
         """Apply new, late and corrected reports. Only days on which a row changes are rewritten."""
+        self._table.recover()
         incoming = stage(self._trust_days(reports), "incoming-days")
         first_day = incoming.agg(F.min("report_date")).first()[0]
         if first_day is None:

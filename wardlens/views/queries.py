@@ -18,8 +18,8 @@ from wardlens.views.days import (
 
 def capacity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each trust-day's beds, rates, pressure flag, history and context as a view."""
-    publish_views({dashboard.CAPACITY_VIEW: capacity.capacity_view(TableFolder(spark, data_dir))})
-    return spark.table(dashboard.CAPACITY_VIEW)
+    publish_views({dashboard.CAPACITY: capacity.capacity_view(TableFolder(spark, data_dir))})
+    return spark.table(dashboard.CAPACITY)
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,18 +37,18 @@ def publish_dashboard_views(
 ) -> DataFrame:
     """Publish the three dashboard views, and return the trust-level one."""
     output_dir = output_dir or scratch_dir(spark, "dashboard")
-    dashboard.publish_dashboard(dashboard.store_capacity(TableFolder(spark, data_dir), output_dir))
-    return spark.table(dashboard.TRUST_VIEW)
+    dashboard.store_sources(TableFolder(spark, data_dir), output_dir)
+    return dashboard.publish(spark, output_dir)["hospital_capacity"]
 
 
 def regional_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's daily beds, weighted occupancy and share of trusts under pressure."""
-    return dashboard.pressure_view(_regions_in_context(spark, data_dir))
+    return dashboard.select_view("regional_pressure", _regions_in_context(spark, data_dir))
 
 
 def demand_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's daily patient totals beside its weather and search interest."""
-    return dashboard.demand_view(_regions_in_context(spark, data_dir))
+    return dashboard.select_view("demand_drivers", _regions_in_context(spark, data_dir))
 
 
 def regional_context(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardlens.operators.joins import join_by_date, join_lookup
 from wardlens.sources.scratch import stage
 from wardlens.sources.tables import Tables
-from wardlens.views.context import trust_cities
+from wardlens.views.context import locate_reports, trust_cities
 from wardlens.views.search import weeks_by_day
 
 _WEATHER_COLUMNS = ["temp_mean", "rain_sum", "wind_speed_max"]
@@ -19,15 +19,12 @@ def enrich_readings(tables: Tables) -> DataFrame:
     row or an overlapping week gives one row each.
     """
     readings = tables["fact_daily"].select("report_date", "org_key", "metric_name", "metric_value")
-    weather = tables["weather"].select(
-        "city", F.col("obs_date").alias("report_date"), *_WEATHER_COLUMNS
-    )
+    weather = tables["weather"].select("city", "obs_date", *_WEATHER_COLUMNS)
     weeks = weeks_by_day(tables["trends"], tables["dim_date"])
 
-    located = join_lookup(readings, stage(trust_cities(tables), "trust-cities"), ["org_key"])
-    with_weather = join_lookup(located, weather, ["city", "report_date"])
+    located = locate_reports(readings, stage(trust_cities(tables), "trust-cities"), weather)
     by_report_date = weeks.withColumnRenamed("cal_date", "report_date")
-    return join_by_date(with_weather, by_report_date, "report_date").select(
+    return join_by_date(located, by_report_date, "report_date").select(
         "report_date",
         "trust_code",
         "trust_name",

@@ -22,7 +22,8 @@ def identity_groups(dim_org: DataFrame) -> DataFrame:
         .where(F.col("holders") > 1)
     )
     links = join_lookup(labels, first_holders, ["kind", "label"], "inner")
-    components = connected_components(stage(links.select(F.col("org_key").alias("a"), "b"), "links"))
+    edges = stage(links.select(F.col("org_key").alias("a"), "b"), "links")
+    components = connected_components(edges)
 
     members = trusts.join(components.toDF("org_key", "component"), "org_key", "left")
     members = stage(members.withColumn("component", F.coalesce("component", "org_key")), "members")

@@ -53,7 +53,8 @@ class CurrentBedValues:
 
     def _merge(self, reports: DataFrame, outcome: str) -> None:
         rows = reports.withColumns({"updated_at": F.col("reported_at"), "outcome": F.lit(outcome)})
-        self._table.merge(rows, lambda both: _settle(both, self.KEY, ["updated_at", "metric_value"]))
+        version = ["updated_at", "metric_value"]
+        self._table.merge(rows, lambda both: _settle(both, self.KEY, version))
 
 
 class WeatherHistory:

@@ -1,4 +1,4 @@
-"""Warehouse queries over a folder of tables. Without ``output_dir``, jobs write to scratch space."""
+"""Warehouse jobs over a folder of tables. Without ``output_dir``, they write to scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,7 +60,9 @@ def extend_dim_org(spark: SparkSession, data_dir: str, output_dir: str | None =
     trust_rows = cleaning.keep_trust_rows(cleaning.trim_identity(tables["bed_extract"]))
     # Staged first, because the dimension may be written over the very files it was read from.
     extended = stage(dimensions.extend_organisations(tables["dim_org"], trust_rows), "dim-org")
-    return write_parquet(extended, f"{output_dir or scratch_dir(spark, 'star')}/dim_org.parquet")
+    path = f"{output_dir or scratch_dir(spark, 'star')}/dim_org.parquet"
+    write_parquet(extended.drop("is_new", "previous_key"), path)
+    return extended
 
 
 def merge_bed_revisions(

@@ -1,6 +1,6 @@
 """Writing the whole star schema, and loading one that arrives as CSV."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from wardlens.operators.joins import join_lookup
 from wardlens.session import run_together
 from wardlens.sources.formats import read_csv, write_csv, write_parquet, write_table
 from wardlens.sources.schemas import SCHEMAS, WAREHOUSE_TABLES
-from wardlens.sources.tables import TableFolder, Tables, publish_views
+from wardlens.sources.tables import TableFolder, Tables, publish_stored
 from wardlens.warehouse import dimensions, facts
 
 
@@ -70,20 +70,20 @@ def load_csv_tables(
     csv_dir: str,
     output_dir: str,
     infer_types: bool = False,
-    names: Sequence[str] = WAREHOUSE_TABLES,
+    database: str | None = None,
 ) -> Tables:
-    """Load each ``<name>.csv`` into a typed Parquet table that SQL can query under that name.
+    """Load the warehouse's ``<name>.csv`` into typed Parquet tables that SQL can query by name.
 
     Types are declared unless ``infer_types`` is set. Loading again replaces the tables.
     """
 
     def load(name: str) -> DataFrame:
         rows = read_csv(spark, f"{csv_dir}/{name}.csv", None if infer_types else SCHEMAS[name])
-        return write_parquet(rows, f"{output_dir}/{name}.parquet")
+        write_parquet(rows, f"{output_dir}/{name}.parquet")
+        return publish_stored(spark, name, f"{output_dir}/{name}.parquet", database=database)
 
-    tables = dict(zip(names, run_together(spark, [partial(load, name) for name in names])))
-    publish_views(tables)
-    return tables
+    loaded = run_together(spark, [partial(load, name) for name in WAREHOUSE_TABLES])
+    return dict(zip(WAREHOUSE_TABLES, loaded))
 
 
 def control_totals(tables: Tables) -> DataFrame:
