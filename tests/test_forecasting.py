@@ -86,6 +86,19 @@ def test_backtest_trains_on_the_past_and_saves_its_forecasts(spark, awkward_dir,
     assert ((months.model_mae - months.baseline_mae) * months.test_examples).sum() < 0
 
 
+def test_the_coming_week_is_forecast_before_it_is_reported(spark, sample_dir, tmp_path):
+    everything, today = TableFolder(spark, sample_dir), date(2025, 1, 19)
+    so_far = everything["fact_daily"].where(F.col("report_date") <= today)
+    examples = features.trust_examples({**everything, "fact_daily": so_far})
+
+    outlook = week_ahead.forecast_coming_days(examples, str(tmp_path)).toPandas()
+    scored = outlook.merge(held_out("week_ahead_outcomes", sample_dir).to_pandas())
+
+    assert {(target - today).days for target in outlook.target_date} == set(range(1, 8))
+    assert mean_error(scored, "predicted_rate") < mean_error(scored, "current_rate")
+    assert (scored.alert == (scored.actual_rate > 0.92)).mean() > 0.8
+
+
 def test_features_know_nothing_of_later_days(spark, small_dir):
     everything, today = TableFolder(spark, small_dir), date(2024, 12, 18)
     known_today = {

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import day, land, landed
-from tests.compare import assert_same_rows, rows
+from tests.compare import rows
 from wardlens.sources import formats, scratch, stored
 from wardlens.sources.files import read_landing_folder, read_workbook_folder
 from wardlens.sources.tables import literal_table, publish_stored
@@ -117,6 +117,12 @@ class TestStoredTable:
         self.add(spark, counts, {0: 1, 1: 1, 2: 1}, batch_id=0)
         assert rows(counts.read(), "n") == [(1,), (1,), (1,)]
 
+    def test_a_day_that_the_julian_calendar_skips_is_merged_like_any_other(self, spark, counts):
+        offset = (date(1582, 10, 10) - day(0)).days
+        for batch_id in (1, 2):
+            self.add(spark, counts, {offset: 4}, batch_id)
+        assert rows(counts.read([day(offset)])) == [(day(offset), 8)]
+
     def test_a_stop_in_mid_swap_loses_and_doubles_nothing(self, spark, counts, monkeypatch):
         def stop_halfway(new_rows, path, columns):
             formats.replace_partitions(new_rows.where(F.col("day") == day(1)), path, columns)

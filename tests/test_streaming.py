@@ -24,6 +24,7 @@ from tests.builders import (
 from tests.compare import assert_same_rows, rows, run_sql
 from wardlens.crosscheck import statement
 from wardlens.sources.files import stream_landing_folder
+from wardlens.sources.tables import TableFolder
 from wardlens.streaming import queries
 from wardlens.streaming.occupancy import ColdPressureAlerts, RegionalPressure, TrafficLights
 from wardlens.streaming.reports import ArrivalMonitor, EnrichedReports, LatestReadings
@@ -87,6 +88,26 @@ def test_a_stop_before_the_commit_loses_and_doubles_nothing(
     assert_same_rows(run(), expected)
 
 
+def test_a_running_job_takes_in_files_as_they_arrive(spark, small_dir, tmp_path):
+    data_dir = tmp_path / "data"
+    deliver(small_dir, data_dir, ["fact_daily"], 0)
+    deliver(small_dir, tmp_path / "on the way", ["fact_daily"], 1)
+    live = ArrivalMonitor(spark, f"{tmp_path}/live")
+
+    job = live.start(TableFolder(spark, str(data_dir)).stream("fact_daily"), "100 milliseconds")
+    try:
+        job.processAllAvailable()
+        second = "fact_daily.parquet/1.parquet"
+        (data_dir / second).hardlink_to(tmp_path / "on the way" / second)
+        # The first wait may end on a listing that was taken just before the file appeared.
+        job.processAllAvailable()
+        job.processAllAvailable()
+    finally:
+        job.stop()
+
+    assert_same_rows(live.read(), run_sql(statement("stream_arrival_monitor"), data_dir))
+
+
 def test_a_report_resent_in_a_later_batch_is_appended_once(spark, tmp_path):
     live = EnrichedReports(spark, str(tmp_path), tables(spark, dim_org=[trust(1)]))
     first = [report(0, 1, "beds_open", 10), report(0, None, "beds_open", None)]

@@ -9,7 +9,7 @@ from tests.compare import assert_same_rows, rows
 from wardlens.ingest import queries, workbooks
 from wardlens.ingest.sheets import SheetLayout
 from wardlens.sources.formats import read_csv
-from wardlens.sources.xlsx import scan_workbooks
+from wardlens.sources.xlsx import BYTES_PER_SHARE
 
 FLU_SHEET = sheet_xml(
     {
@@ -26,7 +26,7 @@ FLU_SHEET = sheet_xml(
 
 def scan(spark, files):
     entries = [{"file_path": path, "file_bytes": content} for path, content in files.items()]
-    return scan_workbooks(table(spark, "workbooks", entries))
+    return workbooks.scan_workbooks(table(spark, "workbooks", entries))
 
 
 def test_every_kind_of_cell_is_read(spark):
@@ -70,6 +70,7 @@ def test_audit_says_why_a_sheet_fails(spark):
         "cut": good[:-30],
         "bad xml": xlsx({"Flu": FLU_SHEET, "RSV": "<row>"}),
         "bad string": xlsx({"Flu": '<row><c t="s"><v>9</v></c></row>'}),
+        "bad row": xlsx({"Flu": '<row r="9999999999"><c><v>1</v></c></row>'}),
         "misnamed": xlsx({"flu ": FLU_SHEET}),
         "no tabs": xlsx({}),
         "short": xlsx({"Flu": sheet_xml({13: ["Title"]})}),
@@ -80,13 +81,26 @@ def test_audit_says_why_a_sheet_fails(spark):
     assert all((row.status == "ok") == (not row.detail) for row in audit)
     assert {row.file_path: (row.status, row.filled_cells) for row in audit} == {
         "good": ("ok", 2),
-        **dict.fromkeys(["empty", "cut", "bad xml", "bad string"], ("unreadable_file", None)),
+        **dict.fromkeys(["empty", "cut"], ("unreadable_file", None)),
+        **dict.fromkeys(["bad xml", "bad string", "bad row"], ("unreadable_file", None)),
         **dict.fromkeys(["misnamed", "no tabs"], ("missing_sheet", None)),
         "short": ("too_short", 1),
         "blank": ("too_short", 0),
     }
 
 
+def test_a_large_file_is_shared_among_tasks_yet_stands_or_falls_whole(spark):
+    tall = sheet_xml({row: [row] for row in range(15_000)})
+    sound = xlsx({"A": tall, "B": tall, "C": tall})
+    scanned = scan(spark, {"sound": sound, "damaged": xlsx({"A": tall, "B": tall + "<row>"})})
+
+    assert len(sound) > BYTES_PER_SHARE
+    assert scanned.where("file_path = 'damaged' AND sheet IS NULL").count() > 1
+    assert rows(workbooks.filled_cells(scanned).groupBy("file_path", "sheet").count()) == [
+        ("sound", sheet, 15_000) for sheet in "ABC"
+    ]
+
+
 def test_a_folder_is_extracted_once_per_content(spark, tmp_path):
     folder, output = tmp_path / "returns", tmp_path / "out"
     folder.mkdir()

@@ -1,6 +1,7 @@
 """Forecasts over a folder of tables. Without ``output_dir``, jobs write to scratch space.
 
-The week-ahead jobs save a forecast for every day, and return those whose outcome is known.
+Jobs with a ``train_before`` date save a forecast for every day from then on, and return those
+whose outcome is known.
 """
 
 from datetime import date
@@ -51,6 +52,14 @@ def forecast_regional_bands(
     return week_ahead.with_outcome(week_ahead.forecast_bands(examples, output_dir, train_before))
 
 
+def forecast_coming_week(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each trust's expected occupancy and alert for the seven days after the newest reports."""
+    examples = features.trust_examples(TableFolder(spark, data_dir))
+    return week_ahead.forecast_coming_days(examples, output_dir or scratch_dir(spark, "outlook"))
+
+
 def backtest_occupancy_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

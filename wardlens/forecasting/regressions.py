@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.calendar import DAYS_PER_WEEK
+from wardlens.functions.calendar import DAYS_PER_WEEK, date_literal
 from wardlens.functions.rates import comparable, is_spread
 from wardlens.sources.tables import Tables
 from wardlens.thresholds import EMERGENCY_RATE
@@ -68,7 +68,7 @@ def breach_outlook(tables: Tables, history_days: int = 35, ahead_days: int = 14)
     """Each trust's recent occupancy trend, extended to see whether it passes 95%."""
     fact_daily = tables["fact_daily"]
     # As a constant, the last day lets the scan skip everything older than the history.
-    last_day = F.lit(fact_daily.agg(F.max("report_date")).first()[0]).cast("date")
+    last_day = date_literal(fact_daily.agg(F.max("report_date")).first()[0])
     recent = fact_daily.where(F.col("report_date") > F.date_sub(last_day, history_days))
 
     day = F.datediff("report_date", last_day)

@@ -70,6 +70,24 @@ def predict_rates(examples: DataFrame, path: str) -> DataFrame:
     return scored.select(*examples.columns, predicted.alias("predicted_rate"))
 
 
+def train_alert_model(training: DataFrame, path: str) -> None:
+    """Fit and save a logistic regression of being above 92%. Untrained, it gives even odds."""
+    rows = _labelled(training, _alert_features(), _is_high(), [0.0, 1.0])
+    LogisticRegression(regParam=ALERT_PENALTY).fit(rows).write().overwrite().save(path)
+
+
+def predict_alerts(examples: DataFrame, path: str) -> DataFrame:
+    """Add ``probability`` and ``alert`` from a saved model."""
+    rows = examples.withColumn("features", array_to_vector(F.array(*_alert_features())))
+    probability = vector_to_array(F.col("probability"))[1]
+    return (
+        LogisticRegressionModel.load(path)
+        .transform(rows)
+        .select(*examples.columns, probability.alias("probability"))
+        .withColumn("alert", F.col("probability") >= ALERT_PROBABILITY)
+    )
+
+
 def forecast_rates(examples: DataFrame, output_dir: str, train_before: date) -> DataFrame:
     """Save a ``model`` of trust occupancy and its ``forecasts``, and return them."""
     model_path = f"{output_dir}/model"
@@ -106,24 +124,31 @@ def forecast_bands(examples: DataFrame, output_dir: str, train_before: date) ->
 def forecast_alerts(examples: DataFrame, output_dir: str, train_before: date) -> DataFrame:
     """Save a ``model`` of being above 92% and the ``alerts`` it raises; return all its scores."""
     model_path = f"{output_dir}/model"
-    features = [F.col("level") - ALERT_RATE, *map(F.col, FEATURES)]
-    is_high = F.col("actual_rate") > ALERT_RATE
-    training = _labelled(known_before(examples, train_before), features, is_high, [0.0, 1.0])
-    LogisticRegression(regParam=ALERT_PENALTY).fit(training).write().overwrite().save(model_path)
-
-    days = _from_day(examples, train_before)
-    days = days.withColumn("features", array_to_vector(F.array(*features)))
-    probability = vector_to_array(F.col("probability"))[1]
-    scores = (
-        LogisticRegressionModel.load(model_path)
-        .transform(days)
-        .select("org_key", *_DATES, is_high.alias("actual_high"), probability.alias("probability"))
-        .withColumn("alert", F.col("probability") >= ALERT_PROBABILITY)
+    train_alert_model(known_before(examples, train_before), model_path)
+    scores = predict_alerts(_from_day(examples, train_before), model_path).select(
+        "org_key", *_DATES, _is_high().alias("actual_high"), "probability", "alert"
     )
     write_parquet(scores.where("alert"), f"{output_dir}/alerts.parquet")
     return scores
 
 
+def forecast_coming_days(examples: DataFrame, output_dir: str) -> DataFrame:
+    """Learn from all history, and save each trust's outlook for the days not yet reported."""
+    rate_model, alert_model = f"{output_dir}/rate_model", f"{output_dir}/alert_model"
+    run_together(
+        examples.sparkSession,
+        [
+            partial(train_rate_model, with_outcome(examples), rate_model),
+            partial(train_alert_model, with_outcome(examples), alert_model),
+        ],
+    )
+    ahead = examples.where(F.col("target_date") > examples.agg(F.max("report_date")).scalar())
+    outlook = predict_alerts(predict_rates(ahead, rate_model), alert_model).select(
+        "org_key", *_DATES, "current_rate", "predicted_rate", "probability", "alert"
+    )
+    return write_parquet(outlook, f"{output_dir}/outlook.parquet")
+
+
 def backtest(examples: DataFrame, output_dir: str) -> DataFrame:
     """Replay the trust forecast month by month, and compare it with assuming no change.
 
@@ -174,6 +199,14 @@ def _training_sizes(examples: DataFrame) -> dict[date, int]:
     return {month: size for month, size in sizes.items() if size}
 
 
+def _is_high() -> Column:
+    return F.col("actual_rate") > ALERT_RATE
+
+
+def _alert_features() -> list[Column]:
+    return [F.col("level") - ALERT_RATE, *map(F.col, FEATURES)]
+
+
 def _from_day(examples: DataFrame, day: date) -> DataFrame:
     return examples.where(F.col("report_date") >= F.lit(day))
 

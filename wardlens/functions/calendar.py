@@ -1,5 +1,8 @@
 """Calendar expressions that depend on neither the session's time zone nor its locale."""
 
+import datetime
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +18,17 @@ SEASON_NAMES = ["Winter", "Spring", "Summer", "Autumn"]
 _FIRST_DAY, _LAST_DAY = -719_162, 2_932_896
 
 
+def date_literal(day: datetime.date | None) -> Column:
+    """A constant date. ``lit`` goes through Java's older calendar, which lacks some valid days."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
+def is_among(column: str, values: Iterable[datetime.date | int]) -> Column:
+    """``isin`` for dates or whole numbers, with dates as exact as those of ``date_literal``."""
+    literals = [f"DATE '{v}'" if isinstance(v, datetime.date) else f"{v:d}" for v in values]
+    return F.expr(f"{column} IN ({', '.join(literals)})") if literals else F.lit(False)
+
+
 def reporting_week(date: str) -> list[Column]:
     """``year`` and ``week_num`` of the reporting calendar.
 

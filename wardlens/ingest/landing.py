@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.functions.calendar import is_among
 from wardlens.ingest.feeds import FEEDS, FILE_COLUMNS, SEARCH, Feed
 from wardlens.operators.reshape import records, stack
 from wardlens.session import run_together
@@ -67,7 +68,7 @@ def load_feed(feed: Feed, landed_files: DataFrame, output_dir: str) -> LoadedFee
     ]
     run_together(spark, writes)
 
-    in_this_load = F.col("extract_date").isin([run.extract_date for run in runs])
+    in_this_load = is_among("extract_date", [run.extract_date for run in runs])
     return LoadedFeed(feed, read_feed(spark, feed, output_dir).where(in_this_load), outcomes)
 
 

@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.ingest import cleaning, feeds, landing, sheets, workbooks
-from wardlens.sources.files import spread_files
 from wardlens.sources.scratch import scratch_dir
 from wardlens.sources.tables import TableFolder
-from wardlens.sources.xlsx import scan_workbooks
 
 
 def ingest_all_sources(
@@ -122,4 +120,4 @@ def _ingest(
 
 def _scan(spark: SparkSession, data_dir: str) -> DataFrame:
     files = workbooks.spreadsheets(TableFolder(spark, data_dir)["workbooks"])
-    return scan_workbooks(spread_files(files))
+    return workbooks.scan_workbooks(files)

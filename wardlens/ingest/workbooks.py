@@ -10,10 +10,10 @@ from wardlens.ingest.sheets import STANDARD_LAYOUT, SheetLayout, unpivot_cells
 from wardlens.operators.joins import join_lookup
 from wardlens.operators.reshape import records
 from wardlens.session import run_together
-from wardlens.sources.files import read_workbook_folder, spread_files
+from wardlens.sources.files import read_workbook_folder
 from wardlens.sources.formats import write_csv, write_parquet
 from wardlens.sources.scratch import stage
-from wardlens.sources.xlsx import scan_workbooks
+from wardlens.sources.xlsx import unpack_workbooks
 
 # The tabs of a bed return that are extracted.
 WANTED_SHEETS = ("Total G&A beds", "Adult G&A beds", "Adult critical care", "Flu", "RSV")
@@ -55,9 +55,16 @@ def _contents(digests: DataFrame) -> DataFrame:
     )
 
 
+def scan_workbooks(files: DataFrame, sheets: Sequence[str] | None = None) -> DataFrame:
+    """Unpack the files once, and give all rows of a file any ``error`` that was found in it."""
+    entries = stage(unpack_workbooks(files, sheets), "cells")
+    errors = entries.dropna(subset="error").groupBy("file_path").agg(F.min("error").alias("error"))
+    return join_lookup(entries.drop("error"), stage(errors, "damaged-files"), ["file_path"])
+
+
 def filled_cells(scanned: DataFrame) -> DataFrame:
-    """The cells among the rows of ``scan_workbooks``."""
-    return scanned.where(F.col("row_idx").isNotNull()).drop("error")
+    """The cells of the undamaged files among the rows of ``scan_workbooks``."""
+    return scanned.where(F.isnotnull("row_idx") & F.isnull("error")).drop("error")
 
 
 def audit_sheets(
@@ -68,7 +75,7 @@ def audit_sheets(
     """For every scanned file and wanted sheet, whether it can be extracted and why not."""
 
     def findings(sheet: str) -> dict[str, Column | str]:
-        on_sheet = F.col("sheet") == sheet
+        on_sheet = (F.col("sheet") == sheet) & F.isnull("error")
         row = F.when(on_sheet, F.col("row_idx"))
         cells = F.when(F.bool_or(on_sheet), F.count(row))
         return {"sheet": sheet, "filled_cells": cells, "rows": F.zeroifnull(F.max(row) + 1)}
@@ -100,8 +107,7 @@ def extract_files(
     Replaces ``extracted.csv`` and ``extracted.parquet``, ``extraction_summary.csv``, and
     ``skipped_sheets.csv``, which says why each failing file or sheet was left out.
     """
-    distinct_files = drop_copies(spread_files(spreadsheets(files)))
-    scanned = stage(scan_workbooks(distinct_files, sheets), "cells")
+    scanned = scan_workbooks(drop_copies(spreadsheets(files)), sheets)
     cells = filled_cells(scanned).withColumnRenamed("file_path", "file_name")
     readings = unpivot_cells(cells, layout).drop("sheet", "row_idx", "col_idx")
     extracted = write_parquet(

@@ -95,8 +95,10 @@ def join_by_date(rows: DataFrame, daily: DataFrame, date: str, how: str = "left"
     return rows.join(F.broadcast(daily), date, how)
 
 
-def flag_orphans(rows: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
+def flag_orphans(
+    rows: DataFrame, dimension: DataFrame, key: str, flag: str, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Add ``flag``, true where a row's key is null or absent from the dimension."""
     known = dimension.select(key).distinct().withColumn(flag, F.lit(False))
-    joined = join_lookup(rows, known, [key])
+    joined = join_lookup(rows, known, [key], skewed_like=skewed_like)
     return joined.select(*rows.columns, F.col(flag).isNull().alias(flag))

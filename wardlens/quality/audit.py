@@ -64,8 +64,8 @@ def run_audit(tables: Tables, output_dir: str) -> DataFrame:
 def quarantine_orphans(tables: Tables, output_dir: str) -> tuple[DataFrame, DataFrame]:
     """Split the long fact into ``accepted`` rows, unchanged, and a flagged ``quarantine``."""
     flagged = with_orphan_flags(tables)
-    is_orphan = F.greatest(*ORPHAN_FLAGS.values())
-    sound = flagged.where(~is_orphan).drop(*ORPHAN_FLAGS.values())
+    is_orphan = F.greatest(*ORPHAN_FLAGS)
+    sound = flagged.where(~is_orphan).drop(*ORPHAN_FLAGS)
     accepted, rejected = run_together(
         flagged.sparkSession,
         [

@@ -1,5 +1,6 @@
 """Integrity checks on the facts and dimensions."""
 
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -12,17 +13,23 @@ from wardlens.operators.reshape import aggregate_to_rows, stack
 from wardlens.sources.tables import Tables
 from wardlens.warehouse.facts import FACT_NAMES, LONG_FACT, WIDE_FACTS, WideFact, all_facts_at_once
 
-# Fact columns, and the dimension and column that each refers to.
-FOREIGN_KEYS = {
-    "org_key": ("dim_org", "org_key"),
-    "service_key": ("dim_service", "service_key"),
-    "report_date": ("dim_date", "cal_date"),
-}
-ORPHAN_FLAGS = {
-    "org_key": "missing_org",
-    "service_key": "missing_service",
-    "report_date": "missing_date",
-}
+
+@dataclass(frozen=True)
+class ForeignKey:
+    """A fact column, the dimension column that it refers to, and the flag set when it doesn't."""
+
+    column: str
+    dimension: str
+    dimension_column: str
+    orphan_flag: str
+
+
+FOREIGN_KEYS = (
+    ForeignKey("org_key", "dim_org", "org_key", "missing_org"),
+    ForeignKey("service_key", "dim_service", "service_key", "missing_service"),
+    ForeignKey("report_date", "dim_date", "cal_date", "missing_date"),
+)
+ORPHAN_FLAGS = [key.orphan_flag for key in FOREIGN_KEYS]
 
 # Dimensions, and the column that ought to identify their rows.
 BUSINESS_KEYS = {"dim_org": "trust_code", "dim_service": "service_category"}
@@ -35,37 +42,33 @@ NULL_HEAVY_DAY = 50
 
 def with_orphan_flags(tables: Tables) -> DataFrame:
     """The long fact with a flag for each dimension that lacks the row's key."""
-    rows = tables[LONG_FACT]
-    for column, flag in ORPHAN_FLAGS.items():
-        rows = flag_orphans(rows, _dimension_keys(tables, column), column, flag)
-    return rows
+    return _flag_keys(tables[LONG_FACT], tables)
 
 
 def count_orphans(tables: Tables) -> DataFrame:
-    """Per fact and foreign key, the rows without a dimension row. Zero counts are reported."""
+    """Per fact and foreign key, the rows without a dimension row. Zero counts are reported.
+
+    The rows are counted per key first, so that only those counts are joined.
+    """
     groups = all_facts_at_once(tables[LONG_FACT]).groupBy("org_key", "report_date")
     trust_days = groups.agg(*[F.sum(name).alias(name) for name in FACT_NAMES])
     services = tables[LONG_FACT].groupBy("service_key").agg(F.count("*").alias(LONG_FACT))
 
-    def tally(row_counts: DataFrame, columns: list[str]) -> DataFrame:
-        # The rows are counted per key first, so these joins have no hot key.
-        for column in columns:
-            known = _dimension_keys(tables, column).distinct().withColumn(f"has_{column}", F.lit(1))
-            row_counts = row_counts.join(known, column, "left")
+    def tally(row_counts: DataFrame) -> DataFrame:
         findings = (
             {
                 "table_name": fact,
-                "column_name": column,
-                "dimension": FOREIGN_KEYS[column][0],
-                "mismatched_count": _total(F.when(F.isnull(f"has_{column}"), F.col(fact))),
+                "column_name": key.column,
+                "dimension": key.dimension,
+                "mismatched_count": _total(F.when(F.col(key.orphan_flag), F.col(fact))),
             }
             for fact in FACT_NAMES
-            if fact in row_counts.columns
-            for column in columns
+            for key in FOREIGN_KEYS
+            if {fact, key.column}.issubset(row_counts.columns)
         )
-        return aggregate_to_rows(row_counts, findings)
+        return aggregate_to_rows(_flag_keys(row_counts, tables), findings)
 
-    return stack([tally(trust_days, ["org_key", "report_date"]), tally(services, ["service_key"])])
+    return stack([tally(trust_days), tally(services)])
 
 
 def count_nulls_and_negatives(fact_daily: DataFrame) -> DataFrame:
@@ -174,9 +177,12 @@ def _count_nulls(fact_daily: DataFrame, title: str, key: str, above: int) -> Dat
     )
 
 
-def _dimension_keys(tables: Tables, column: str) -> DataFrame:
-    dimension, key = FOREIGN_KEYS[column]
-    return tables[dimension].select(F.col(key).alias(column))
+def _flag_keys(rows: DataFrame, tables: Tables) -> DataFrame:
+    for key in FOREIGN_KEYS:
+        if key.column in rows.columns:
+            known = tables[key.dimension].select(F.col(key.dimension_column).alias(key.column))
+            rows = flag_orphans(rows, known, key.column, key.orphan_flag, tables[LONG_FACT])
+    return rows
 
 
 def _total(counts: Column) -> Column:

@@ -22,6 +22,7 @@ YEAR_DAYS = 364
 
 def weekly_ranking(regions: DataFrame) -> DataFrame:
     """Regions ranked each week by their mean daily rate and by trust-days under high pressure."""
+    # A week has one row per region here, however many trusts and reports lie behind it.
     week = Window.partitionBy("year", "week_num")
     by_occupancy = week.orderBy(comparable(F.col("avg_weekly_occupancy")).desc_nulls_last())
     by_pressure_days = week.orderBy(F.desc("total_high_pressure_days"))

@@ -2,7 +2,7 @@ WITH days AS (${region_days}),
 interest AS (${daily_interest}),
 tests AS (
     SELECT d.region_name,
-           i.trend_cold_flu + earlier.trend_cold_flu + d.flu_patients + later.flu_patients
+           d.flu_patients + later.flu_patients + i.trend_cold_flu + earlier.trend_cold_flu
                IS NOT NULL AS is_tested,
            5 * i.trend_cold_flu::BIGINT > 6 * earlier.trend_cold_flu::BIGINT AS is_spike,
            later.flu_patients > d.flu_patients AS is_rise

@@ -3,9 +3,9 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlens.functions.calendar import is_among
 from wardlens.sources import filesystem
 from wardlens.sources.formats import cluster_by, replace_partitions
 
@@ -33,7 +33,7 @@ class StoredTable:
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """The stored rows: all, or only those of the given partitions."""
         rows = self._read(self._path)
-        return rows if partitions is None else rows.where(F.col(self._partition).isin(partitions))
+        return rows if partitions is None else rows.where(is_among(self._partition, partitions))
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that the rows belong to."""

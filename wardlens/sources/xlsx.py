@@ -19,8 +19,11 @@ from xml.etree import ElementTree
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wardlens.session import shuffle_partitions
+
 # Ship this module with its tasks, so that executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -37,6 +40,13 @@ _ENTRY = pa.struct(
 )
 _ENTRIES_PER_BATCH = 50_000
 
+# A file gets one task for each started megabyte, up to about as many as it has sheets.
+BYTES_PER_SHARE = 2**20
+MAX_SHARES = 8
+
+# The size of a sheet, as the file format limits it.
+_ROWS, _COLUMNS = range(1_048_576), range(16_384)
+
 # The number formats that the file format predefines as dates.
 _BUILT_IN_DATE_FORMATS = {"14", "15", "16", "17", "22"}
 # Quoted text, escapes, padding and bracketed colours or locales say nothing about a format's kind.
@@ -58,41 +68,43 @@ _DAMAGE = (
 )
 
 
-def scan_workbooks(files: DataFrame, sheets: Collection[str] | None = None) -> DataFrame:
-    """Open each ``file_bytes`` and list what it holds, in all sheets or only the named ones.
+def unpack_workbooks(files: DataFrame, sheets: Collection[str] | None = None) -> DataFrame:
+    """Open each ``file_bytes`` and stream out what it holds, in all sheets or the named ones.
 
-    There is a row per filled cell, one per sheet with a null ``row_idx``, and one per file with a
-    null ``sheet``. An unreadable file has only the last, with an ``error``. Positions count from 0.
+    There is a row per filled cell and one per sheet, with a null ``row_idx``. Every file also has
+    rows with a null ``sheet``, which carry an ``error`` if reading broke off. Positions count from
+    0. The sheets of a large file are shared among several tasks.
     """
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(*batch.columns):
-                yield from _scan_file(path.as_py(), content.as_py(), sheets)
-
-    schema = from_arrow_schema(pa.schema(_ENTRY))
-    return files.select("file_path", "file_bytes").mapInArrow(scan, schema)
-
-
-def _scan_file(path: str, content: bytes, sheets: Collection[str] | None) -> list[pa.RecordBatch]:
-    def entries() -> Iterator[tuple]:
-        workbook = _Workbook(content)
-        yield path, None, None, None, None, None, None
-        for sheet in workbook.sheets:
-            if sheets is None or sheet in sheets:
-                yield path, sheet, None, None, None, None, None
-                yield from ((path, sheet, *cell, None) for cell in workbook.cells(sheet))
-
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        work = (share for batch in batches for share in batch.to_pylist())
+        entries = (entry for share in work for entry in _entries(sheets, **share))
+        while chunk := list(islice(entries, _ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(chunk, _ENTRY))
+
+    shares = F.least(F.floor(F.length("file_bytes") / BYTES_PER_SHARE) + 1, F.lit(MAX_SHARES))
+    return (
+        files.select("file_path", "file_bytes", shares.alias("shares"))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        # Unpacking a byte costs far more than shuffling it.
+        .repartition(shuffle_partitions(files.sparkSession), "file_path", "share")
+        .mapInArrow(unpack, from_arrow_schema(pa.schema(_ENTRY)))
+    )
+
+
+def _entries(
+    sheets: Collection[str] | None, file_path: str, file_bytes: bytes, shares: int, share: int
+) -> Iterator[tuple]:
+    error = None
     try:
-        return list(_batches(entries()))
+        workbook = _Workbook(file_bytes)
+        wanted = [sheet for sheet in workbook.sheets if sheets is None or sheet in sheets]
+        for sheet in wanted[share::shares]:
+            yield file_path, sheet, None, None, None, None, None
+            yield from ((file_path, sheet, *cell, None) for cell in workbook.cells(sheet))
     except _DAMAGE as damage:
         error = f"{type(damage).__name__}: {damage}"
-        return list(_batches(iter([(path, None, None, None, None, None, error)])))
-
-
-def _batches(entries: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-    while chunk := list(islice(entries, _ENTRIES_PER_BATCH)):
-        yield pa.RecordBatch.from_struct_array(pa.array(chunk, _ENTRY))
+    yield file_path, None, None, None, None, None, error
 
 
 class _Workbook:
@@ -125,6 +137,8 @@ class _Workbook:
                 namespace = row.tag.removesuffix("row")
                 for cell in row.findall(f"{namespace}c"):
                     col_idx = _column_index(cell.get("r")) if cell.get("r") else col_idx + 1
+                    if row_idx not in _ROWS or col_idx not in _COLUMNS:
+                        raise ValueError(f"A cell of {sheet!r} lies outside the sheet")
                     text, day = self._value(cell, namespace)
                     if text or day:
                         yield row_idx, col_idx, text, day

@@ -177,10 +177,11 @@ class ColdPressureAlerts(LiveTable):
         return self._alerts.read().where("is_standing").drop("is_standing")
 
     def _standing(self, beds: DataFrame, temperatures: DataFrame) -> DataFrame:
-        mean = F.try_divide("total", "readings").alias("temp_mean")
-        cold_days = temperatures.select("city", F.col("obs_date").alias("report_date"), mean).where(
-            F.col("temp_mean") < COLD_DAY_C
-        )
+        cold_days = temperatures.select(
+            "city",
+            F.col("obs_date").alias("report_date"),
+            F.try_divide("total", "readings").alias("temp_mean"),
+        ).where(F.col("temp_mean") < COLD_DAY_C)
         full_days = (
             with_occupancy(beds)
             .withColumnRenamed("ga_occupancy_rate", "occupancy_rate")

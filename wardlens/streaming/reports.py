@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.calendar import delay_days
+from wardlens.functions.calendar import delay_days, is_among
 from wardlens.operators.reshape import keep_greatest, stack
 from wardlens.sources.scratch import cached, stage
 from wardlens.sources.tables import Tables
@@ -65,7 +65,7 @@ class EnrichedReports(LiveTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         dates = dates_in(batch, "report_date")
         earlier = self._appended.read(months_of(dates)).where(
-            F.col("report_date").isin(dates) & (F.col("batch_id") < batch_id)
+            is_among("report_date", dates) & (F.col("batch_id") < batch_id)
         )
         # One aggregate drops both the copies within the batch and those appended before it.
         fresh = (

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardlens.functions.calendar import date_literal
+from wardlens.operators.joins import join_lookup
 from wardlens.operators.reshape import stack
 from wardlens.sources.scratch import stage
 from wardlens.sources.stored import StoredTable
@@ -43,9 +45,10 @@ class FeatureStore:
             return
 
         codes = incoming.select("trust_code").distinct()
-        stored = self._table.read().join(codes, "trust_code", "left_semi")
+        keys = join_lookup(self._dim_org, codes, ["trust_code"], "inner").select("org_key")
+        stored = self._table.read().join(keys, "org_key", "left_semi")
         stored = stored.withColumn("stored", F.struct(*_FEATURES))
-        is_affected = F.col("report_date") >= F.lit(first_day)
+        is_affected = F.col("report_date") >= date_literal(first_day)
         days = stack([_lead_in(stored.where(~is_affected)), stored.where(is_affected), incoming])
         merged = days.groupBy(*TRUST_DAY, "trust_code").agg(
             *[F.max(measure).alias(measure) for measure in GA_MEASURES],

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions import calendar
 from wardlens.ingest.cleaning import IDENTITY
+from wardlens.operators.joins import join_lookup
 from wardlens.operators.ordering import number_rows
 
 SERVICE = ("service_name", "service_category")
@@ -43,6 +44,17 @@ def assign_surrogate_keys(rows: DataFrame, natural_key: Sequence[str], name: str
     return number_rows(members, name, order=natural_key).select(name, *natural_key)
 
 
+def with_key(
+    rows: DataFrame, dimension: DataFrame, key: str, skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """Add the surrogate ``key`` of the dimension row that matches in all its other columns."""
+    # Structs compare their nulls as equal, so a trust without a region still finds its key.
+    member = F.struct(*dimension.drop(key).columns).alias("member")
+    counted = (rows if skewed_like is None else skewed_like).select("*", member)
+    lookup = dimension.select(member, key)
+    return join_lookup(rows.select("*", member), lookup, ["member"], "left", counted).drop("member")
+
+
 def extend_organisations(dim_org: DataFrame, trust_rows: DataFrame) -> DataFrame:
     """The dimension plus a row for each identity it lacks, keyed above all existing keys.
 

@@ -1,16 +1,12 @@
 """The long fact, with a row per reported value, and the wide facts pivoted from it."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.calendar import date_key
-from wardlens.ingest.cleaning import IDENTITY
-from wardlens.operators.joins import join_lookup
 from wardlens.operators.reshape import largest_per_label
-from wardlens.warehouse.dimensions import SERVICE
 
 LONG_FACT = "fact_daily"
 WIDE_GRAIN = ["report_date", "org_key", "trust_code", "region_name"]
@@ -56,10 +52,9 @@ WIDE_FACTS = (GA_BEDS, CC_ADULT, FLU_BEDS)
 FACT_NAMES = (LONG_FACT, *(fact.name for fact in WIDE_FACTS))
 
 
-def long_fact(readings: DataFrame, dim_org: DataFrame, dim_service: DataFrame) -> DataFrame:
-    """Cleaned readings with their dimension keys. Repeats and null values stay."""
-    keyed = _with_key(readings, dim_org, IDENTITY, "org_key")
-    return _with_key(keyed, dim_service, SERVICE, "service_key", skewed_like=readings).select(
+def long_fact(keyed_readings: DataFrame) -> DataFrame:
+    """The fact columns of readings that have their dimension keys. Repeats and null values stay."""
+    return keyed_readings.select(
         "report_date",
         date_key("report_date").alias("date_key"),
         "org_key",
@@ -96,17 +91,3 @@ def all_facts_at_once(fact_daily: DataFrame, *aggregates: Column) -> DataFrame:
 
 def _pivot(fact: WideFact) -> list[Column]:
     return largest_per_label("metric_name", "metric_value", {name: name for name in fact.metrics})
-
-
-def _with_key(
-    rows: DataFrame,
-    dimension: DataFrame,
-    natural_key: Sequence[str],
-    key: str,
-    skewed_like: DataFrame | None = None,
-) -> DataFrame:
-    # Structs compare their nulls as equal, so a trust without a region still finds its key.
-    member = F.struct(*natural_key).alias("member")
-    counted = (rows if skewed_like is None else skewed_like).select(member)
-    lookup = dimension.select(member, key)
-    return join_lookup(rows.select("*", member), lookup, ["member"], "left", counted).drop("member")

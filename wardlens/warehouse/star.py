@@ -1,15 +1,17 @@
 """Writing the whole star schema, and loading one that arrives as CSV."""
 
-from collections.abc import Callable
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.operators.joins import join_lookup
+from wardlens.ingest.cleaning import IDENTITY
+from wardlens.operators.joins import WEIGHT, join_lookup
 from wardlens.session import run_together
 from wardlens.sources.formats import read_csv, write_csv, write_parquet, write_table
 from wardlens.sources.schemas import SCHEMAS, WAREHOUSE_TABLES
+from wardlens.sources.scratch import stage
 from wardlens.sources.tables import TableFolder, Tables, publish_stored
 from wardlens.warehouse import dimensions, facts
 
@@ -17,25 +19,28 @@ from wardlens.warehouse import dimensions, facts
 def write_star_schema(readings: DataFrame, output_dir: str) -> Tables:
     """Build three dimensions and four facts from cleaned readings, each as Parquet and CSV.
 
-    Every table is derived from the written form of the ones before it, so the keys agree even if
-    tasks are retried. Earlier output is replaced.
+    The readings are scanned twice: once for the members of all dimensions, and once for the long
+    fact. Everything else is derived from written tables, so the keys agree even if tasks are
+    retried. Earlier output is replaced.
     """
     spark = readings.sparkSession
-
-    def write_dimension(name: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return write_table(build(readings), output_dir, name)
+    natural_keys = [["report_date"], IDENTITY, dimensions.SERVICE]
+    members = readings.groupingSets(natural_keys, *chain(*natural_keys))
+    members = stage(members.agg(F.count("*").alias(WEIGHT)), "members")
+    dates, trusts, services = (members.dropna(subset=key[0]) for key in natural_keys)
 
     dim_org, dim_service, _ = run_together(
         spark,
         [
-            partial(write_dimension, "dim_org", dimensions.organisation_dimension),
-            partial(write_dimension, "dim_service", dimensions.service_dimension),
-            partial(write_dimension, "dim_date", dimensions.date_dimension),
+            lambda: write_table(dimensions.organisation_dimension(trusts), output_dir, "dim_org"),
+            lambda: write_table(dimensions.service_dimension(services), output_dir, "dim_service"),
+            lambda: write_table(dimensions.date_dimension(dates), output_dir, "dim_date"),
         ],
     )
-    fact_daily = write_parquet(
-        facts.long_fact(readings, dim_org, dim_service), f"{output_dir}/fact_daily.parquet"
-    )
+    keyed = dimensions.with_key(readings, dim_org, "org_key", skewed_like=trusts)
+    keyed = dimensions.with_key(keyed, dim_service, "service_key", skewed_like=services)
+    fact_daily = write_parquet(facts.long_fact(keyed), f"{output_dir}/fact_daily.parquet")
+
     writes = [partial(write_csv, fact_daily, f"{output_dir}/fact_daily.csv")]
     writes += [partial(write_wide_fact, fact_daily, fact, output_dir) for fact in facts.WIDE_FACTS]
     run_together(spark, writes)
