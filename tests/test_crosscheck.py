@@ -65,7 +65,9 @@ def test_query_returns_what_its_sql_states(results, awkward_dir, name):
         "impute_regional_mean",
         "quarantine_orphan_facts",
         "stream_enriched_reports",
+        "trust_identity_groups",
         "trust_vs_region",
+        "weekly_region_ranking",
     ],
 )
 def test_result_is_the_same_when_no_lookup_fits_a_broadcast(spark, small_dir, no_broadcasts, name):

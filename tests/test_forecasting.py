@@ -10,7 +10,7 @@ from pytest import approx
 
 from tests.builders import beds, day, mapping, report, searches, tables, temperature, trust
 from tests.compare import assert_same_rows, rows, run_sql
-from wardlens.crosscheck import with_includes
+from wardlens.crosscheck import statement
 from wardlens.forecasting import features, queries, regressions, seasonal, week_ahead
 from wardlens.forecasting.cold_effect import cold_weather_effect
 from wardlens.sources.tables import TableFolder
@@ -20,8 +20,8 @@ SUMMER = week_ahead.DEFAULT_TRAIN_BEFORE
 
 
 def held_out(name, data_dir, columns="*"):
-    sql = f"SELECT {columns} FROM (${{{name}}}) WHERE report_date >= DATE '{SUMMER}'"
-    return run_sql(with_includes(sql), data_dir)
+    sql = f"SELECT {columns} FROM ({statement(name)}) WHERE report_date >= DATE '{SUMMER}'"
+    return run_sql(sql, data_dir)
 
 
 def mean_error(forecasts, column):
@@ -68,20 +68,11 @@ def test_regional_band_holds_most_outcomes(spark, awkward_dir):
 
 def test_backtest_trains_on_the_past_and_saves_its_forecasts(spark, awkward_dir, tmp_path):
     result = queries.backtest_occupancy_forecast(spark, awkward_dir, str(tmp_path))
-    expected = """
-        WITH examples AS (${week_ahead_outcomes})
-        SELECT month_start,
-               (SELECT count(*) FROM examples WHERE target_date < month_start) AS train_examples,
-               count(*) AS test_examples,
-               avg(abs(actual_rate - current_rate)) AS baseline_mae
-        FROM (SELECT *, date_trunc('month', report_date)::DATE AS month_start FROM examples)
-        GROUP BY month_start
-        HAVING month_start > (SELECT min(target_date) FROM examples)
-    """
+    expected = run_sql(statement("monthly_baseline_errors"), awkward_dir)
     months = result.toPandas()
     saved = spark.read.parquet(f"{tmp_path}/forecasts").toPandas().groupby("month_start")
 
-    assert_same_rows(result.drop("model_mae"), run_sql(with_includes(expected), awkward_dir))
+    assert_same_rows(result.drop("model_mae"), expected)
     assert list(months.model_mae) == approx([mean_error(m, "predicted_rate") for _, m in saved])
     assert ((months.model_mae - months.baseline_mae) * months.test_examples).sum() < 0
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from wardlens.functions import calendar, parsing, rates
+from wardlens.functions import calendar, hashing, parsing, rates
 from wardlens.reports.signals import TEMPERATURE_BANDS, WARMEST_BAND
 from wardlens.sources.tables import literal_table
 
@@ -58,6 +58,12 @@ def test_deviation_needs_more_than_the_tolerance(spark):
     assert evaluate(spark, "a double, b double", cases, rates.classify_deviation) == cases
 
 
+def test_noise_in_a_sum_does_not_move_a_row_to_another_task(spark):
+    sums = literal_table(spark, [(1, 0.1 + 0.2), (1, 0.3), (2, 0.3)], "key int, total double")
+    first, recomputed, other = sums.select(hashing.repeatable_hash(sums)).collect()
+    assert first == recomputed != other
+
+
 def test_reporting_weeks_match_a_day_by_day_count(spark):
     cases, week = {}, 0
     for offset in range((date(2031, 1, 1) - date(1995, 1, 1)).days):

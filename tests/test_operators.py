@@ -12,7 +12,7 @@ from tests.builders import day
 from tests.compare import assert_same_rows, rows
 from wardlens.operators import joins, series
 from wardlens.operators.components import connected_components
-from wardlens.operators.ordering import number_rows, running_total
+from wardlens.operators.ordering import number_rows, rank_within, running_total
 from wardlens.operators.quantiles import describe
 from wardlens.operators.reshape import keep_greatest
 from wardlens.sources.tables import literal_table
@@ -58,7 +58,7 @@ def test_hot_and_null_keys_are_shared_among_tasks(skewed, lookup, no_broadcasts)
     joined = joins.join_lookup(skewed, lookup, ["key"]).withColumn("task", F.spark_partition_id())
     placed = Counter(rows(joined, "key", "task"))
 
-    assert sum(key == 0 for key, _ in placed) > 1
+    assert sum(key == 0 for key, _ in placed) > 3
     assert sum(key is None for key, _ in placed) > 3
 
 
@@ -67,7 +67,10 @@ def test_only_a_lookup_within_the_size_limit_is_broadcast(spark, lookup):
     assert not joins.fits_broadcast(spark.range(10**9))
 
 
-def test_null_and_unknown_keys_are_orphans(spark):
+@pytest.mark.parametrize("dimension_is_small", [True, False])
+def test_null_and_unknown_keys_are_orphans(spark, request, dimension_is_small):
+    if not dimension_is_small:
+        request.getfixturevalue("no_broadcasts")
     facts = literal_table(spark, [(1,), (2,), (None,)], "key int")
     dimension = literal_table(spark, [(1,), (1,), (None,)], "key int")
     flagged = joins.flag_orphans(facts, dimension, "key", "is_orphan")
@@ -90,6 +93,16 @@ def test_rows_are_numbered_without_gaps(spark):
     assert rows(numbered) == [(number, 1000 - number) for number in range(1000)]
 
 
+@pytest.mark.parametrize("dense", [False, True])
+def test_large_groups_get_the_same_ranks(spark, dense):
+    score = F.when(F.col("id") % 3 == 0, 0.5).when(F.col("id") % 11 > 0, F.hash("id") % 200 / 7)
+    values = spark.range(2000).select("id", F.when(F.col("id") % 5 > 0, "big").alias("group"))
+    assert_same_rows(
+        rank_within(values, score, "rank", ["group"], dense, large_groups=True),
+        rank_within(values, score, "rank", ["group"], dense),
+    )
+
+
 @pytest.mark.parametrize("block_rows", [6, 7, 50])
 def test_blocks_see_the_same_trailing_rows_as_one_window(spark, block_rows):
     values = spark.range(300).select("id", (F.col("id") % 7 == 0).alias("group"))

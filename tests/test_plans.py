@@ -13,7 +13,7 @@ from wardlens.crosscheck import statement
 from wardlens.plans import queries
 from wardlens.plans.end_to_end import EndToEndRun, run_from_folders
 from wardlens.plans.phases import run_phases
-from wardlens.plans.report_pack import REPORTS
+from wardlens.plans.report_pack import CONTROL_COLUMNS
 from wardlens.sources.tables import TableFolder
 from wardlens.warehouse.facts import FACT_NAMES
 
@@ -81,6 +81,6 @@ def test_the_report_pack_replaces_each_report_with_its_full_result(spark, small_
     for _ in range(2):
         queries.publish_report_pack(spark, small_dir, str(tmp_path))
 
-    for report in REPORTS:
-        saved = spark.read.parquet(f"{tmp_path}/{report.name}.parquet")
-        assert_same_rows(saved, run_sql(statement(report.name), small_dir))
+    for report in CONTROL_COLUMNS:
+        saved = spark.read.parquet(f"{tmp_path}/{report}.parquet")
+        assert_same_rows(saved, run_sql(statement(report), small_dir))

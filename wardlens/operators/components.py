@@ -6,7 +6,7 @@ See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.joins import join_lookup
+from wardlens.operators.joins import fits_broadcast, join_lookup
 from wardlens.sources.scratch import stage
 
 
@@ -25,15 +25,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(merged_into)
         remaining = stage(_contract(links, merged_into), "links")
         if remaining.isEmpty():
-            break
+            return _follow(*merges)
         links = _both_ways(remaining)
 
-    labels = merges.pop()
-    for merged_into in reversed(merges):
-        onward = labels.toDF("component", "final")
-        followed = join_lookup(merged_into, onward, ["component"])
-        labels = followed.select("node", F.coalesce("final", "component").alias("component"))
-        labels = stage(labels, "labels")
+
+def _follow(labels: DataFrame, *later_merges: DataFrame) -> DataFrame:
+    """Carry the first pass's labels through the later ones.
+
+    Large merges are composed from the last and smallest backwards, so each is shuffled only once.
+    """
+    if later_merges and not fits_broadcast(later_merges[0]):
+        later_merges = (stage(_follow(*later_merges), "labels"),)
+    for merged_into in later_merges:
+        followed = join_lookup(labels, merged_into.toDF("component", "onward"), ["component"])
+        labels = followed.select("node", F.coalesce("onward", "component").alias("component"))
     return labels
 
 

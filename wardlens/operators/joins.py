@@ -7,11 +7,16 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.hashing import repeatable_hash
 from wardlens.session import shuffle_partitions
+from wardlens.sources.scratch import stage
 
 # A row of a ``skewed_like`` table that has this column stands for that many rows.
 WEIGHT = "row_weight"
 
+# Shards reach their tasks by hash, so several small ones per task balance better than one.
+_SHARDS_PER_TASK = 4
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
@@ -46,7 +51,7 @@ def join_salted(
     how: str = "left",
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """A shuffled left or inner join that cuts each hot key into shards of one task's fair share.
+    """A shuffled left or inner join that cuts each hot key into as many shards as it needs.
 
     Only the lookup rows of hot keys are copied, once per shard. Rows with a null key match
     nothing, and are spread over all tasks.
@@ -57,17 +62,17 @@ def join_salted(
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A salted join is 'left' or 'inner', not {how!r}")
-    tasks = shuffle_partitions(rows.sparkSession)
+    slots = shuffle_partitions(rows.sparkSession) * _SHARDS_PER_TASK
     counted = rows if skewed_like is None else skewed_like
     counted_keys = [key for key in keys if key in counted.columns]
-    hot_keys = F.broadcast(_hot_keys(counted, counted_keys, tasks))
+    hot_keys = F.broadcast(_hot_keys(counted, counted_keys, slots))
     shards = F.coalesce("_shards", F.lit(1))
 
-    # The input partition parts exact copies. Unlike rand(), both terms hold when a task is retried.
-    salt = F.xxhash64(*rows.columns, F.spark_partition_id())
+    # The partition number separates exact copies and, unlike rand(), is the same on a retry.
+    salt = F.xxhash64(repeatable_hash(rows), F.spark_partition_id())
     has_null_key = reduce(or_, [F.col(key).isNull() for key in keys])
     sharded = rows.join(hot_keys, counted_keys, "left").select(
-        *rows.columns, F.pmod(salt, F.when(has_null_key, tasks).otherwise(shards)).alias("_shard")
+        *rows.columns, F.pmod(salt, F.when(has_null_key, slots).otherwise(shards)).alias("_shard")
     )
     copied = lookup.join(hot_keys, counted_keys, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
@@ -75,13 +80,13 @@ def join_salted(
     return sharded.join(copied, [*keys, "_shard"], how).drop("_shard")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], tasks: int) -> DataFrame:
-    """The keys holding more than 1 / ``tasks`` of the rows, so fewer than ``tasks`` of them."""
+def _hot_keys(rows: DataFrame, keys: list[str], slots: int) -> DataFrame:
+    """The keys holding more than 1 / ``slots`` of the rows, so fewer than ``slots`` of them."""
     size = F.sum(WEIGHT) if WEIGHT in rows.columns else F.count("*")
     sizes_and_total = rows.groupingSets([keys, []], *keys).agg(size.alias("_rows"))
-    largest = sizes_and_total.orderBy(F.desc("_rows")).limit(tasks).toArrow()
+    largest = sizes_and_total.orderBy(F.desc("_rows")).limit(slots).toArrow()
     total = max(largest["_rows"].to_pylist(), default=1)
-    shards = F.ceil(F.try_divide(F.col("_rows") * tasks, F.lit(total))).alias("_shards")
+    shards = F.ceil(F.try_divide(F.col("_rows") * slots, F.lit(total))).alias("_shards")
     candidates = rows.sparkSession.createDataFrame(largest, sizes_and_total.schema)
     return candidates.dropna(subset=keys).select(*keys, shards).where(F.col("_shards") > 1)
 
@@ -96,9 +101,19 @@ def join_by_date(rows: DataFrame, daily: DataFrame, date: str, how: str = "left"
 
 
 def flag_orphans(
-    rows: DataFrame, dimension: DataFrame, key: str, flag: str, skewed_like: DataFrame | None = None
+    rows: DataFrame, dimension: DataFrame, key: str, flag: str, source: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``flag``, true where a row's key is null or absent from the dimension."""
-    known = dimension.select(key).distinct().withColumn(flag, F.lit(False))
-    joined = join_lookup(rows, known, [key], skewed_like=skewed_like)
-    return joined.select(*rows.columns, F.col(flag).isNull().alias(flag))
+    """Add ``flag``, true where a row's key is null or absent from the dimension.
+
+    If the dimension is too large to broadcast, the rows are joined to the absent keys instead,
+    which are normally few. Those are sought in ``source``, if the rows derive from such a table.
+    """
+    known = dimension.select(key).distinct()
+    if fits_broadcast(known):
+        joined = join_lookup(rows, known.withColumn("_known", F.lit(True)), [key])
+        return joined.select(*rows.columns, F.isnull("_known").alias(flag))
+
+    used = (rows if source is None else source).select(key).distinct()
+    absent = stage(used.join(known, key, "left_anti"), "absent-keys")
+    joined = join_lookup(rows, absent.withColumn("_absent", F.lit(True)), [key], skewed_like=source)
+    return joined.select(*rows.columns, (F.isnull(key) | F.isnotnull("_absent")).alias(flag))

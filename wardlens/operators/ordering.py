@@ -1,10 +1,11 @@
-"""Running totals and row numbers over groups too large for one task."""
+"""Running totals, row numbers and ranks over groups too large for one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.operators.joins import join_lookup
 from wardlens.sources.scratch import stage
 
 
@@ -45,3 +46,29 @@ def number_rows(
 ) -> DataFrame:
     """Number each group's rows from 1, without gaps, however large the group."""
     return running_total(rows, F.lit(1), name, order, by)
+
+
+def rank_within(
+    rows: DataFrame,
+    score: Column,
+    name: str,
+    by: Sequence[str],
+    dense: bool = False,
+    large_groups: bool = False,
+) -> DataFrame:
+    """Rank each group's rows from 1, highest score first and nulls last.
+
+    Ties share a rank and leave a gap after it, unless ``dense``. With ``large_groups`` no group is
+    sorted in one task: its distinct scores are ranked by a running total and joined back.
+    """
+    if not large_groups:
+        best_first = Window.partitionBy(*by).orderBy(score.desc_nulls_last())
+        return rows.withColumn(name, (F.dense_rank() if dense else F.rank()).over(best_first))
+
+    scored = stage(rows.withColumn("_score", score), "scores")
+    ties = scored.groupBy(*by, "_score").agg((F.lit(1) if dense else F.count("*")).alias("_places"))
+    ties = running_total(ties, F.col("_places"), "_last", [F.desc_nulls_last("_score")], by)
+    tie = F.struct(*by, "_score").alias("_tie")
+    ranks = ties.select(tie, (F.col("_last") - F.col("_places") + 1).cast("int").alias(name))
+    ranked = join_lookup(scored.select("*", tie), stage(ranks, "ranks"), ["_tie"], "inner")
+    return ranked.select(*rows.columns, name)

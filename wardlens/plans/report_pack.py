@@ -1,7 +1,5 @@
 """The six standard reports, all from one saved state of the capacity view."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,27 +11,16 @@ from wardlens.session import run_together
 from wardlens.sources.formats import write_parquet
 from wardlens.sources.tables import Tables
 from wardlens.views import dashboard
-from wardlens.views.dashboard import CAPACITY, REGIONS
 
-
-@dataclass(frozen=True)
-class Report:
-    """A report, the saved table it is built from, and the column that is summed to check it."""
-
-    name: str
-    build: Callable[[DataFrame], DataFrame]
-    source: str
-    control_column: str
-
-
-REPORTS = (
-    Report("daily_system_pressure", system.daily_overview, CAPACITY, "system_occupied_beds"),
-    Report("weekly_region_ranking", regions.weekly_ranking, REGIONS, "total_high_pressure_days"),
-    Report("trust_vs_region", trusts.against_region, CAPACITY, "trust_occupancy"),
-    Report("early_warning_signals", signals.early_warnings, REGIONS, "total_flu_patients"),
-    Report("temperature_impact", signals.demand_by_temperature, REGIONS, "observation_count"),
-    Report("week_over_week", system.weekly_change, REGIONS, "total_weekly_occupied"),
-)
+# Each report, and the column that is summed to check it.
+CONTROL_COLUMNS = {
+    "daily_system_pressure": "system_occupied_beds",
+    "weekly_region_ranking": "total_high_pressure_days",
+    "trust_vs_region": "trust_occupancy",
+    "early_warning_signals": "total_flu_patients",
+    "temperature_impact": "observation_count",
+    "week_over_week": "total_weekly_occupied",
+}
 
 
 def write_report_pack(tables: Tables, output_dir: str, database: str | None = None) -> DataFrame:
@@ -43,16 +30,24 @@ def write_report_pack(tables: Tables, output_dir: str, database: str | None = No
     counted from the written files.
     """
     spark = tables["fact_daily"].sparkSession
-    sources = dashboard.store_sources(tables, output_dir)
+    trust_days, region_days = dashboard.store_sources(tables, output_dir)
     dashboard.publish(spark, output_dir, database)
-
-    def write(report: Report) -> DataFrame:
-        rows = report.build(sources[report.source])
-        return write_parquet(rows, f"{output_dir}/{report.name}.parquet").agg(
-            F.lit(report.name).alias("report"),
+    many_regions = regions.has_many_regions(tables["dim_org"])
+    reports = {
+        "daily_system_pressure": system.daily_overview(trust_days),
+        "weekly_region_ranking": regions.weekly_ranking(region_days, many_regions),
+        "trust_vs_region": trusts.against_region(trust_days),
+        "early_warning_signals": signals.early_warnings(region_days),
+        "temperature_impact": signals.demand_by_temperature(region_days),
+        "week_over_week": system.weekly_change(region_days),
+    }
+
+    def write(name: str) -> DataFrame:
+        return write_parquet(reports[name], f"{output_dir}/{name}.parquet").agg(
+            F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
-            F.sum(report.control_column).cast("double").alias("control_total"),
+            F.sum(CONTROL_COLUMNS[name]).cast("double").alias("control_total"),
         )
 
-    entries = run_together(spark, [partial(write, report) for report in REPORTS])
+    entries = run_together(spark, [partial(write, name) for name in reports])
     return write_parquet(stack(entries), f"{output_dir}/manifest.parquet")

@@ -27,7 +27,9 @@ def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_region_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions ranked each week by occupancy and by trust-days under high pressure."""
-    return regions.weekly_ranking(region_days(trust_days(TableFolder(spark, data_dir))))
+    tables = TableFolder(spark, data_dir)
+    many_regions = regions.has_many_regions(tables["dim_org"])
+    return regions.weekly_ranking(region_days(trust_days(tables)), many_regions)
 
 
 def regional_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """Reports that compare regions with each other and with their own past."""
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens import thresholds
 from wardlens.functions.calendar import reporting_week
 from wardlens.functions.rates import comparable, label_above, ratio_of_sums
-from wardlens.operators.joins import join_by_date
+from wardlens.operators.joins import fits_broadcast, join_by_date
+from wardlens.operators.ordering import rank_within
 from wardlens.operators.reshape import records
 from wardlens.operators.series import by_calendar, value_on_day
 from wardlens.views.days import REGION_DAY
@@ -20,25 +23,21 @@ INFECTIONS = {"flu": "flu_beds_occupied", "rsv": "rsv_beds_occupied"}
 YEAR_DAYS = 364
 
 
-def weekly_ranking(regions: DataFrame) -> DataFrame:
+def has_many_regions(dim_org: DataFrame) -> bool:
+    """Whether a row per region may be too much for one task. It isn't if all trusts fit one."""
+    return not fits_broadcast(dim_org.select("region_name"))
+
+
+def weekly_ranking(regions: DataFrame, many_regions: bool = False) -> DataFrame:
     """Regions ranked each week by their mean daily rate and by trust-days under high pressure."""
-    # A week has one row per region here, however many trusts and reports lie behind it.
-    week = Window.partitionBy("year", "week_num")
-    by_occupancy = week.orderBy(comparable(F.col("avg_weekly_occupancy")).desc_nulls_last())
-    by_pressure_days = week.orderBy(F.desc("total_high_pressure_days"))
-    return (
-        regions.groupBy(*reporting_week("report_date"), "region_name")
-        .agg(
-            F.avg("region_occupancy_rate").alias("avg_weekly_occupancy"),
-            F.sum("count_trusts_high_pressure").alias("total_high_pressure_days"),
-        )
-        .select(
-            "*",
-            F.rank().over(by_occupancy).alias("pressure_rank"),
-            F.dense_rank().over(by_pressure_days).alias("high_pressure_days_rank"),
-        )
-        .orderBy(F.desc("year"), F.desc("week_num"), "pressure_rank", "region_name")
+    weeks = regions.groupBy(*reporting_week("report_date"), "region_name").agg(
+        F.avg("region_occupancy_rate").alias("avg_weekly_occupancy"),
+        F.sum("count_trusts_high_pressure").alias("total_high_pressure_days"),
     )
+    rank = partial(rank_within, by=["year", "week_num"], large_groups=many_regions)
+    weeks = rank(weeks, comparable(F.col("avg_weekly_occupancy")), "pressure_rank")
+    weeks = rank(weeks, F.col("total_high_pressure_days"), "high_pressure_days_rank", dense=True)
+    return weeks.orderBy(F.desc("year"), F.desc("week_num"), "pressure_rank", "region_name")
 
 
 def risk_summary(regions: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlens.functions.hashing import repeatable_hash
 from wardlens.session import shuffle_partitions
 from wardlens.sources import filesystem
 
@@ -74,7 +75,7 @@ def cluster_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     A small partition goes to a single task, and a large one is shared by as many as it needs.
     """
     tasks = shuffle_partitions(rows.sparkSession)
-    return rows.repartitionByRange(tasks, *columns, F.xxhash64(*rows.columns))
+    return rows.repartitionByRange(tasks, *columns, repeatable_hash(rows))
 
 
 def replace_partitions(

@@ -84,11 +84,10 @@ def unsaved_views(tables: Tables) -> Tables:
     return {CAPACITY: capacity, **views}
 
 
-def store_sources(tables: Tables, output_dir: str) -> Tables:
+def store_sources(tables: Tables, output_dir: str) -> tuple[DataFrame, DataFrame]:
     """Save both source tables, so that all readers see one state and none rescans the facts."""
     capacity = write_parquet(capacity_view(tables), f"{output_dir}/{CAPACITY}.parquet")
-    regions = write_parquet(region_days(capacity), f"{output_dir}/{REGIONS}.parquet")
-    return {CAPACITY: capacity, REGIONS: regions}
+    return capacity, write_parquet(region_days(capacity), f"{output_dir}/{REGIONS}.parquet")
 
 
 def publish(spark: SparkSession, folder: str, database: str | None = None) -> Tables:
