@@ -29,7 +29,7 @@ def spark():
     """The time zone is far from UTC and has summer time, because no result may depend on it."""
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
     session = local_session(8, settings)

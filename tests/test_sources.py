@@ -43,6 +43,17 @@ def test_csv_that_contradicts_its_schema_is_refused(spark, tmp_path, content):
         formats.read_csv(spark, f"{tmp_path}/table.csv", "a int, b int").collect()
 
 
+def test_a_whole_number_may_end_in_point_zero_but_not_in_a_fraction(spark, tmp_path):
+    def read(content):
+        (tmp_path / "table.csv").write_text(f"name,n\n{content}")
+        table = formats.read_foreign_csv(spark, f"{tmp_path}/table.csv", "name string, n bigint")
+        return rows(table, "n")
+
+    assert read(f"a,11.0\nb,\nc,{2**63 - 1}\n") == [(None,), (11,), (2**63 - 1,)]
+    with pytest.raises(Exception, match="n is not a whole number: 11.5"):
+        read("a,11.5\n")
+
+
 def test_a_published_view_follows_a_rewrite_and_can_be_shared(spark, tmp_path):
     path = f"{tmp_path}/numbers.parquet"
     formats.write_parquet(spark.range(2), path)

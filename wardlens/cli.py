@@ -18,6 +18,7 @@ from wardlens.session import build_session
 from wardlens.sources.files import read_landing_folder, stream_landing_folder
 from wardlens.sources.formats import read_csv, write_parquet
 from wardlens.sources.schemas import SCHEMAS, WAREHOUSE_TABLES
+from wardlens.sources.scratch import stage
 from wardlens.sources.tables import TableFolder, publish_views
 from wardlens.streaming.weather import LandedWeather
 from wardlens.views.dashboard import unsaved_views
@@ -52,9 +53,7 @@ def build(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run every phase, from folders of raw files to the daily system report."""
     lookups = {
         "metric_map": read_csv(spark, args.metric_map, SCHEMAS["metric_map"]),
-        "region_city": (
-            spark.read.parquet(args.region_city) if args.region_city else england_region_city(spark)
-        ),
+        "region_city": _region_city(spark, args),
     }
     return run_from_folders(
         spark, args.workbook_dir, args.landing_dir, lookups, args.output_dir, not args.restart
@@ -63,6 +62,7 @@ def build(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def load_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load processed CSV tables into a typed warehouse folder."""
+    write_parquet(_region_city(spark, args), f"{args.output_dir}/region_city.parquet")
     tables = load_csv_tables(spark, args.csv_dir, args.output_dir, args.infer_types, args.database)
     return control_totals(tables)
 
@@ -96,6 +96,13 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.sql(args.statement)
 
 
+def _region_city(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.region_city is None:
+        return england_region_city(spark)
+    # Staged, because the map may come from the very warehouse that is about to be rewritten.
+    return stage(spark.read.parquet(args.region_city), "region-city")
+
+
 def query_listing() -> str:
     """Every named query with its purpose, by package."""
     lines = []
@@ -123,6 +130,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     interval = {"help": "keep following the stream at this interval, such as '1 minute'"}
     database = {"help": "publish to this database of the shared catalog"}
+    region_city = {"help": "Parquet map of regions to weather cities; England's by default"}
 
     options = command(ingest, "landing_dir", "output_dir")
     options.add_argument("--extract-date", type=date.fromisoformat, help="load only this run")
@@ -132,11 +140,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command(build, "workbook_dir", "landing_dir", "output_dir")
     options.add_argument("--metric-map", required=True, help="CSV of sheet labels and metrics")
-    options.add_argument("--region-city", help="Parquet map of regions; England's by default")
+    options.add_argument("--region-city", **region_city)
     options.add_argument("--restart", action="store_true", help="don't resume a stopped run")
 
     options = command(load_csv, "csv_dir", "output_dir")
     options.add_argument("--infer-types", action="store_true", help="ignore the declared schemas")
+    options.add_argument("--region-city", **region_city)
     options.add_argument("--database", **database)
 
     command(publish, "data_dir", "output_dir").add_argument("--database", **database)

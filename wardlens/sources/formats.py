@@ -4,9 +4,9 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from wardlens.functions.hashing import repeatable_hash
 from wardlens.session import shuffle_partitions
@@ -50,6 +50,21 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
+def read_foreign_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Like ``read_csv``, but a whole number may end in '.0', as pandas writes it beside nulls."""
+    fields = StructType.fromDDL(schema)
+    whole = {f.name: f.dataType for f in fields if isinstance(f.dataType, IntegralType)}
+    as_text = [StructField(f.name, StringType()) if f.name in whole else f for f in fields]
+
+    def number(name: str) -> Column:
+        text, kind = F.col(name), whole[name]
+        refusal = F.raise_error(F.concat(F.lit(f"{name} is not a whole number: "), text))
+        without_zeros = F.regexp_replace(text, r"\.0+\z", "").try_cast(kind)
+        return F.when(text != "", F.coalesce(text.try_cast(kind), without_zeros, refusal))
+
+    return read_csv(spark, path, StructType(as_text)).withColumns({n: number(n) for n in whole})
+
+
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Replace a CSV table, and return it as written."""
     _replacing(rows, "csv").save(path)

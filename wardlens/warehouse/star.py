@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from wardlens.ingest.cleaning import IDENTITY
 from wardlens.operators.joins import WEIGHT, join_lookup
 from wardlens.session import run_together
-from wardlens.sources.formats import read_csv, write_csv, write_parquet, write_table
+from wardlens.sources.formats import (
+    read_csv,
+    read_foreign_csv,
+    write_csv,
+    write_parquet,
+    write_table,
+)
 from wardlens.sources.schemas import SCHEMAS, WAREHOUSE_TABLES
 from wardlens.sources.scratch import stage
 from wardlens.sources.tables import TableFolder, Tables, publish_stored
@@ -83,9 +89,12 @@ def load_csv_tables(
     """
 
     def load(name: str) -> DataFrame:
-        rows = read_csv(spark, f"{csv_dir}/{name}.csv", None if infer_types else SCHEMAS[name])
-        write_parquet(rows, f"{output_dir}/{name}.parquet")
-        return publish_stored(spark, name, f"{output_dir}/{name}.parquet", database=database)
+        source, target = f"{csv_dir}/{name}.csv", f"{output_dir}/{name}.parquet"
+        if infer_types:
+            write_parquet(read_csv(spark, source), target)
+        else:
+            write_parquet(read_foreign_csv(spark, source, SCHEMAS[name]), target)
+        return publish_stored(spark, name, target, database=database)
 
     loaded = run_together(spark, [partial(load, name) for name in WAREHOUSE_TABLES])
     return dict(zip(WAREHOUSE_TABLES, loaded))
