@@ -15,6 +15,7 @@ from wardlens.operators.components import connected_components
 from wardlens.operators.ordering import number_rows, rank_within, running_total
 from wardlens.operators.quantiles import describe
 from wardlens.operators.reshape import keep_greatest
+from wardlens.sizing import fits_broadcast
 from wardlens.sources.tables import literal_table
 
 
@@ -63,8 +64,8 @@ def test_hot_and_null_keys_are_shared_among_tasks(skewed, lookup, no_broadcasts)
 
 
 def test_only_a_lookup_within_the_size_limit_is_broadcast(spark, lookup):
-    assert joins.fits_broadcast(lookup)
-    assert not joins.fits_broadcast(spark.range(10**9))
+    assert fits_broadcast(lookup)
+    assert not fits_broadcast(spark.range(10**9))
 
 
 @pytest.mark.parametrize("dimension_is_small", [True, False])

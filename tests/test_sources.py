@@ -124,6 +124,15 @@ class TestStoredTable:
         assert set(tmp_path.glob(f"day={day(0)}/*")) == before
         assert not list(tmp_path.glob("_pending/*"))
 
+    def test_a_small_table_gets_few_files_in_a_session_sized_for_a_cluster(self, spark, tmp_path):
+        wide = spark.newSession()
+        wide.conf.set("spark.sql.shuffle.partitions", "20000")
+        table = stored.StoredTable(wide, str(tmp_path), self.SCHEMA, "day")
+        table.replace(wide.range(1000).select(F.lit(day(0)).alias("day"), F.col("id").alias("n")))
+
+        assert table.read().count() == 1000
+        assert len(list(tmp_path.glob("day=*/*.parquet"))) <= 8
+
     def test_a_replayed_batch_is_not_added_twice(self, spark, counts):
         self.add(spark, counts, {0: 1, 1: 1, 2: 1}, batch_id=0)
         assert rows(counts.read(), "n") == [(1,), (1,), (1,)]

@@ -6,7 +6,8 @@ See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.joins import fits_broadcast, join_lookup
+from wardlens.operators.joins import join_lookup
+from wardlens.sizing import fits_broadcast
 from wardlens.sources.scratch import stage
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.hashing import repeatable_hash
-from wardlens.session import shuffle_partitions
+from wardlens.sizing import fits_broadcast, shuffle_partitions
 from wardlens.sources.scratch import stage
 
 # A row of a ``skewed_like`` table that has this column stands for that many rows.
@@ -18,16 +18,6 @@ WEIGHT = "row_weight"
 _SHARDS_PER_TASK = 4
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    The estimate is the file size for a stored table and far too high for the result of a join,
-    so stage a lookup that was built by joining.
-    """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from wardlens import thresholds
 from wardlens.functions.calendar import reporting_week
 from wardlens.functions.rates import comparable, label_above, ratio_of_sums
-from wardlens.operators.joins import fits_broadcast, join_by_date
+from wardlens.operators.joins import join_by_date
 from wardlens.operators.ordering import rank_within
 from wardlens.operators.reshape import records
 from wardlens.operators.series import by_calendar, value_on_day
+from wardlens.sizing import fits_broadcast
 from wardlens.views.days import REGION_DAY
 
 # Risk levels, and the mean occupancy above which each applies.

@@ -43,11 +43,6 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     )
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent actions at once, so that the tail of one doesn't idle the cluster.
 

@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from wardlens.functions.hashing import repeatable_hash
-from wardlens.session import shuffle_partitions
 from wardlens.sources import filesystem
 
 _CSV_DIALECT = {
@@ -84,15 +82,6 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return written
 
 
-def cluster_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Arrange rows for a partitioned write with few files and evenly loaded tasks.
-
-    A small partition goes to a single task, and a large one is shared by as many as it needs.
-    """
-    tasks = shuffle_partitions(rows.sparkSession)
-    return rows.repartitionByRange(tasks, *columns, repeatable_hash(rows))
-
-
 def replace_partitions(
     rows: DataFrame, path: str, columns: Sequence[str], file_format: str = "parquet"
 ) -> None:

@@ -7,9 +7,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.sources import filesystem
+from wardlens.sources.formats import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_PREFIX = "wardlens-"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may go without one."""
@@ -24,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, empty folder within the shared folder. It lasts as long as the application."""
-    return filesystem.new_folder_until_exit(spark, shared_folder(spark), f"wardlens-{label}")
+    return filesystem.new_folder_until_exit(spark, shared_folder(spark), _PREFIX + label)
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
@@ -33,16 +36,12 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage like a checkpoint. Later steps can also skip columns, and they plan
     their joins from the measured size of the table instead of an estimate.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_dir(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_parquet(rows, f"{scratch_dir(rows.sparkSession, label)}/rows")
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the block. The lineage stays, so lost parts are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def briefly_staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``stage``, but only for the block, so that a long-running stream piles nothing up."""
+    spark = rows.sparkSession
+    with filesystem.new_folder_until_done(spark, shared_folder(spark), _PREFIX + label) as folder:
+        yield write_parquet(rows, f"{folder}/rows")

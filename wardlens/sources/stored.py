@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardlens.functions.calendar import is_among
+from wardlens.functions.hashing import repeatable_hash
+from wardlens.sizing import tasks_for
 from wardlens.sources import filesystem
-from wardlens.sources.formats import cluster_by, replace_partitions
+from wardlens.sources.formats import replace_partitions
 
 Transform = Callable[[DataFrame], DataFrame]
 
 _UNNUMBERED = "update"
+_BYTES_PER_FILE = 64 * 2**20
 
 
 class StoredTable:
@@ -42,7 +45,7 @@ class StoredTable:
     def replace(self, rows: DataFrame) -> None:
         """Replace whole partitions with rows that don't depend on what is stored."""
         self.recover()
-        self._swap_in(rows)
+        self._write(rows, _UNNUMBERED)
 
     def merge(self, changes: DataFrame, reduce: Transform, batch_id: int | None = None) -> list:
         """Fold rows into the table, and return the partitions that they belong to.
@@ -67,14 +70,8 @@ class StoredTable:
         """Rewrite partitions with ``revise`` of their stored rows, which must empty none."""
         self.recover()
         label = _UNNUMBERED if batch_id is None else f"batch-{batch_id}"
-        if not partitions or filesystem.exists(self._spark, f"{self._path}/_applied/{label}"):
-            return
-        pending = f"{self._path}/_pending"
-        with filesystem.new_folder_until_done(self._spark, pending, label) as folder:
-            revised = revise(self.read(partitions)).select(self._schema.names)
-            revised.write.parquet(f"{folder}/rows")
-            filesystem.touch(self._spark, f"{folder}/ready")
-            self._complete(folder, label)
+        if partitions and not filesystem.exists(self._spark, f"{self._path}/_applied/{label}"):
+            self._write(revise(self.read(partitions)), label)
 
     def recover(self) -> None:
         """Complete an update that stopped midway. Call it before deriving changes from ``read``."""
@@ -84,15 +81,22 @@ class StoredTable:
             if "ready" in markers and "done" not in markers:
                 self._complete(folder, label=name.partition(".")[0])
 
+    def _write(self, rows: DataFrame, label: str) -> None:
+        pending = f"{self._path}/_pending"
+        with filesystem.new_folder_until_done(self._spark, pending, label) as folder:
+            rows.select(self._schema.names).write.parquet(f"{folder}/rows")
+            filesystem.touch(self._spark, f"{folder}/ready")
+            self._complete(folder, label)
+
     def _complete(self, folder: str, label: str) -> None:
-        self._swap_in(self._read(f"{folder}/rows"))
+        rows = self._read(f"{folder}/rows")
+        # A small partition goes to a single task, and a large one to as many as it needs.
+        tasks = tasks_for(rows, _BYTES_PER_FILE)
+        arranged = rows.repartitionByRange(tasks, self._partition, repeatable_hash(rows))
+        replace_partitions(arranged, self._path, [self._partition])
         if label != _UNNUMBERED:
             filesystem.touch(self._spark, f"{self._path}/_applied/{label}")
         filesystem.touch(self._spark, f"{folder}/done")
 
-    def _swap_in(self, rows: DataFrame) -> None:
-        arranged = cluster_by(rows.select(self._schema.names), [self._partition])
-        replace_partitions(arranged, self._path, [self._partition])
-
     def _read(self, path: str) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(path).select(self._schema.names)

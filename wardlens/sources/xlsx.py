@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wardlens.session import shuffle_partitions
+from wardlens.sizing import tasks_for
 
 # Ship this module with its tasks, so that executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -87,7 +87,7 @@ def unpack_workbooks(files: DataFrame, sheets: Collection[str] | None = None) ->
         files.select("file_path", "file_bytes", shares.alias("shares"))
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
         # Unpacking a byte costs far more than shuffling it.
-        .repartition(shuffle_partitions(files.sparkSession), "file_path", "share")
+        .repartition(tasks_for(files, BYTES_PER_SHARE), "file_path", "share")
         .mapInArrow(unpack, from_arrow_schema(pa.schema(_ENTRY)))
     )
 

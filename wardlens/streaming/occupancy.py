@@ -11,7 +11,7 @@ from wardlens.functions.calendar import DAYS_PER_WEEK
 from wardlens.functions.rates import label_above
 from wardlens.operators.joins import join_lookup
 from wardlens.operators.reshape import largest_per_label, stack
-from wardlens.sources.scratch import cached, stage
+from wardlens.sources.scratch import briefly_staged, stage
 from wardlens.sources.tables import Tables
 from wardlens.streaming.live import LiveTable, dates_in, months_of
 from wardlens.thresholds import ALERT_RATE, COLD_DAY_C, HIGH_PRESSURE_RATE
@@ -52,7 +52,7 @@ class RegionalPressure(LiveTable):
         return stream.where(F.col("org_key").isNotNull()).select(_REPORT_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(_largest_beds_reported(batch)) as beds:
+        with briefly_staged(_largest_beds_reported(batch), "beds") as beds:
             dates = self._beds.merge(beds, _largest_beds)
         days = with_occupancy(self._beds.read(dates).join(self._dim_org, "org_key"))
         names = {"ga_beds_open": "region_beds_open", "ga_beds_occupied": "region_beds_occupied"}
@@ -89,7 +89,7 @@ class TrafficLights(LiveTable):
             remembered = stored.select("org_key", F.inline("recent_days"))
             return self._summarize(_largest_beds(stack([remembered, beds])))
 
-        with cached(_largest_beds_reported(batch)) as beds:
+        with briefly_staged(_largest_beds_reported(batch), "beds") as beds:
             self._status.update(self._status.partitions_of(beds.select(self._bucket())), revise)
 
     def read(self) -> DataFrame:
@@ -160,7 +160,7 @@ class ColdPressureAlerts(LiveTable):
             F.trunc("obs_date", "month").alias("obs_month"),
             F.coalesce("report_date", "obs_date").alias("day"),
         )
-        with cached(reduced) as days:
+        with briefly_staged(reduced, "days") as days:
             self._temperatures.merge(days.where(F.isnotnull("city")), self._add_up, batch_id)
             self._beds.merge(days.where(F.isnotnull("org_key")), _largest_beds)
             dates = dates_in(days, "day")

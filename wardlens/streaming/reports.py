@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.calendar import delay_days, is_among
 from wardlens.operators.reshape import keep_greatest, stack
-from wardlens.sources.scratch import cached, stage
+from wardlens.sources.scratch import briefly_staged, stage
 from wardlens.sources.tables import Tables
 from wardlens.streaming.live import LiveTable, dates_in, months_of
 from wardlens.thresholds import ON_TIME_DAYS
@@ -118,7 +118,7 @@ class ArrivalMonitor(LiveTable):
                 }
             )
         )
-        with cached(hours) as changes:
+        with briefly_staged(hours, "hours") as changes:
             self._hours.merge(changes, self._add_up, batch_id)
 
     def read(self) -> DataFrame:

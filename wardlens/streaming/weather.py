@@ -7,7 +7,7 @@ from wardlens.ingest.feeds import EMPTY_SERIES, FILE_COLUMNS, WEATHER
 from wardlens.operators.reshape import stack
 from wardlens.session import run_together
 from wardlens.sources.files import spread_files
-from wardlens.sources.scratch import cached
+from wardlens.sources.scratch import briefly_staged
 from wardlens.streaming.live import LiveTable
 
 
@@ -32,7 +32,7 @@ class LandedWeather(LiveTable):
         return WEATHER.files(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(WEATHER.inspect(spread_files(batch))) as inspected:
+        with briefly_staged(WEATHER.inspect(spread_files(batch)), "weather") as inspected:
             is_rejected = F.col("reason") != EMPTY_SERIES
             days, rejected = WEATHER.expand(inspected), inspected.where(is_rejected)
             file_counts = inspected.groupBy(F.col("subject").alias("city"), "extract_date").agg(
