@@ -44,6 +44,15 @@ def join_groups(
     return join_lookup(rows, groups, keys, how, skewed_like=sizes)
 
 
+def per_document(facts: DataFrame) -> DataFrame:
+    """Mark a narrow table with a row per document, which is about to be joined to the texts.
+
+    Each task hashes its share of it, so the texts are never sorted. Nor is it ever broadcast, since
+    it grows with the corpus.
+    """
+    return facts.hint("shuffle_hash")
+
+
 def boxed(rows: DataFrame, *working: Column | str) -> DataFrame:
     """Put all of a caller's columns in the struct ``row``, where no working column can clash."""
     return rows.select(F.struct("*").alias("row"), *working)

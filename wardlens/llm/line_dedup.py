@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.edit_join import BUCKET_LINES, near_earlier_line, with_probes
 from wardlens.llm.expressions import WHITE_SPACE, let
-from wardlens.llm.frames import boxed, join_groups, settle, unboxed
+from wardlens.llm.frames import boxed, join_groups, per_document, settle, unboxed
 
 MAX_EDITS = 2
 
@@ -55,7 +55,7 @@ def dedup_lines(
         "text": F.when(removed.isNull(), text).otherwise(_without_lines(text, removed)),
         "removed_lines": F.coalesce(removed, F.array().cast("array<int>")),
     }
-    return unboxed(boxed(docs, "doc_id").join(removals, "doc_id", "left"), results)
+    return unboxed(boxed(docs, "doc_id").join(per_document(removals), "doc_id", "left"), results)
 
 
 def _has_word(line: Column) -> Column:
@@ -88,7 +88,7 @@ def _first_occurrences(texts: DataFrame, suspects: DataFrame) -> DataFrame:
             "positions", lambda at: F.struct(at.alias("position"), F.get(lines, at).alias("line"))
         )
 
-    lines = texts.join(suspects, "doc_id").select(
+    lines = texts.join(per_document(suspects), "doc_id").select(
         "doc_id", F.inline(let(F.split("text", "\n"), picked))
     )
     first_place = F.min(F.struct("doc_id", "position")).alias("place")
