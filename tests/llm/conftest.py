@@ -1,5 +1,7 @@
 """The sample corpus with nulls, odd texts and repeated turns worked in."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -40,3 +42,8 @@ def corpus_dir(sample_dir, tmp_path_factory) -> str:
             table = pa.concat_tables([table, table.slice(0, 20)])
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def large_dir(sample_dir) -> str:
+    return str(Path(sample_dir).with_name("sf0.1"))

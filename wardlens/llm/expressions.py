@@ -13,6 +13,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def has_word(text: Column) -> Column:
+    """Whether a text holds anything but ASCII white space."""
+    return text.rlike(f"[^{WHITE_SPACE}]")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once.
 

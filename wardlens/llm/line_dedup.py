@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.edit_join import BUCKET_LINES, near_earlier_line, with_probes
-from wardlens.llm.expressions import WHITE_SPACE, let
+from wardlens.llm.expressions import has_word, let
 from wardlens.llm.frames import boxed, join_groups, per_document, settle, unboxed
 
 MAX_EDITS = 2
@@ -58,14 +58,10 @@ def dedup_lines(
     return unboxed(boxed(docs, "doc_id").join(per_document(removals), "doc_id", "left"), results)
 
 
-def _has_word(line: Column) -> Column:
-    return line.rlike(f"[^{WHITE_SPACE}]")
-
-
 def _suspect_positions(texts: DataFrame, max_edits: int, min_fuzzy_length: int) -> DataFrame:
     line = F.col("line")
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    lines = lines.where(_has_word(line)).withColumn("is_fuzzy", F.length(line) >= min_fuzzy_length)
+    lines = lines.where(has_word(line)).withColumn("is_fuzzy", F.length(line) >= min_fuzzy_length)
     # A line that must repeat exactly has a single segment: all of it.
     key = F.when(F.col("is_fuzzy"), F.col("key")).otherwise(F.xxhash64(line))
     entries = with_probes(lines, "line", max_edits).select("doc_id", "position", key.alias("key"))
@@ -92,7 +88,7 @@ def _first_occurrences(texts: DataFrame, suspects: DataFrame) -> DataFrame:
         "doc_id", F.inline(let(F.split("text", "\n"), picked))
     )
     first_place = F.min(F.struct("doc_id", "position")).alias("place")
-    return lines.where(_has_word(F.col("line"))).groupBy("line").agg(first_place)
+    return lines.where(has_word(F.col("line"))).groupBy("line").agg(first_place)
 
 
 def _without_lines(text: Column, positions: Column) -> Column:

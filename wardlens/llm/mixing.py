@@ -25,7 +25,7 @@ def fixed_weights(weights: Mapping[str, float], others: float = 0.0) -> Weightin
     return weigh
 
 
-def tempered_weights(exponent: float) -> Weighting:
+def tempered_weights(exponent: float = 0.5) -> Weighting:
     """Weights in proportion to a power of the amounts: 1 keeps the shares, 0 makes them equal."""
     return lambda _source, amount: F.pow(amount, exponent)
 

@@ -3,21 +3,34 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.llm import secret_scan
+from wardlens.llm import identifiers, secret_scan
 from wardlens.llm.exact_dedup import find_exact_copies, normalized_text
 from wardlens.llm.expressions import count_spans, span_listing
 from wardlens.llm.frames import read_table
 from wardlens.llm.line_dedup import dedup_lines
 from wardlens.llm.mixing import mix_sources, tempered_weights
+from wardlens.llm.near_dedup import find_near_copies
+from wardlens.llm.packing import pack_pieces, packing_groups
+from wardlens.llm.personal_data import find_personal_data
+from wardlens.llm.quality_rules import judge_quality, learn_quality_rules
+from wardlens.llm.tokens import tokenize_pieces
+from wardlens.llm.toxicity import DEFAULT_THRESHOLD, detect_toxicity
 
-# A source's share of the characters goes with the square root of its size.
-MIXING_EXPONENT = 0.5
+# One document in this many keeps its label out of training, so that the scores can be assessed.
+HOLD_OUT_FOLDS = 5
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents in random order, with small sources repeated and large ones thinned."""
     docs = read_table(spark, data_dir, "documents")
-    return mix_sources(docs, tempered_weights(MIXING_EXPONENT), amount=F.col("n_chars"))
+    return mix_sources(docs, tempered_weights(), amount=F.col("n_chars"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the 2,048-token sequences, and its checksum."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = tokenize_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(pieces, packing_groups(docs))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +38,26 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(read_table(spark, data_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, judged at 0.5 and at its language's own threshold."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % HOLD_OUT_FOLDS == 0
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return detect_toxicity(read_table(spark, data_dir, "documents"), labels).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "flagged",
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data, with counts and a digest of what was found by rule."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", *_span_summary(F.col("spans"), identifiers.RULE_KINDS))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy that stays, and the SHA-256 of its normalised text."""
     docs = read_table(spark, data_dir, "documents")
@@ -33,6 +66,19 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, whether it is kept, and the learned rule that rejects it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    rules = learn_quality_rules(docs, read_table(spark, data_dir, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judge_quality(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, at 0.8 similarity of five-word shingles."""
+    return find_near_copies(read_table(spark, data_dir, "documents"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's likely credentials, with counts and a digest of those found by rule."""
     scanned = secret_scan.scan_secrets(read_table(spark, data_dir, "documents"))

@@ -97,3 +97,9 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """A hash of two numbers, of which the first is a hash already, in that order."""
     return scramble(first + second.astype(np.uint64, copy=False) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def places_in_runs(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For runs of these lengths laid end to end, each element's run and its place in it."""
+    runs = np.repeat(np.arange(len(lengths)), lengths)
+    return runs, np.arange(len(runs)) - (np.cumsum(lengths) - lengths)[runs]
