@@ -1,52 +1,70 @@
 """The command line: jobs on folders of raw files, named queries, live tables and SQL."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
 from argparse import Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardlens import catalog
 from wardlens.ingest import landing, workbooks
-from wardlens.plans.end_to_end import run_from_folders
+from wardlens.ingest.sheets import STANDARD_LAYOUT
+from wardlens.plans.daily_update import StoredWarehouse
+from wardlens.plans.end_to_end import RunSettings, run_from_folders
 from wardlens.plans.report_pack import write_report_pack
+from wardlens.reports.scenarios import USUAL_INTERVENTIONS
 from wardlens.session import build_session
-from wardlens.sources.files import read_landing_folder, stream_landing_folder
+from wardlens.sources.files import read_workbook_folder
 from wardlens.sources.formats import read_csv, write_parquet
 from wardlens.sources.schemas import SCHEMAS, WAREHOUSE_TABLES
 from wardlens.sources.scratch import stage
 from wardlens.sources.tables import TableFolder, publish_views
-from wardlens.streaming.weather import LandedWeather
+from wardlens.streaming.weather import WatchedWeather
+from wardlens.thresholds import STANDARD
 from wardlens.views.dashboard import unsaved_views
 from wardlens.views.geography import england_region_city
 from wardlens.warehouse.facts import WIDE_FACTS, wide_fact
-from wardlens.warehouse.star import control_totals, load_csv_tables
+from wardlens.warehouse.star import control_totals, load_csv_tables, load_service_sheets
 
 # Options of the run command that are passed on to the queries that take them.
-_QUERY_OPTIONS = ("train_before", "interval")
+_QUERY_OPTIONS = (
+    "train_before",
+    "max_rate",
+    "interval",
+    "sheets",
+    "layout",
+    "thresholds",
+    "interventions",
+)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load landed weather, search and bed responses into dated snapshots."""
-    files = read_landing_folder(spark, args.landing_dir)
-    if args.extract_date:
-        files = files.where(F.col("extract_date") == F.lit(args.extract_date))
-    return landing.load_all_feeds(files, args.output_dir).orderBy(F.desc("extract_date"), "feed")
+    runs = landing.load_landing_folder(spark, args.landing_dir, args.output_dir, args.extract_date)
+    return runs.orderBy(runs["extract_date"].desc(), "feed")
 
 
 def watch_weather(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the weather responses that have landed since the last run."""
-    files = stream_landing_folder(spark, args.landing_dir)
-    return LandedWeather(spark, args.output_dir).follow(files, args.interval)
+    return WatchedWeather(spark, args.output_dir, args.landing_dir).watch(args.interval)
 
 
 def extract(spark: SparkSession, args: Namespace) -> DataFrame:
     """Extract a folder of XLSX bed returns into one long table."""
-    return workbooks.extract_folder(spark, args.workbook_dir, args.output_dir)
+    options = _given(args, "sheets", "layout")
+    return workbooks.extract_folder(spark, args.workbook_dir, args.output_dir, **options)
+
+
+def load_sheets(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Build the star schema from the sheets of every service in the metric map."""
+    files = read_workbook_folder(spark, args.workbook_dir)
+    metric_map = read_csv(spark, args.metric_map, SCHEMAS["metric_map"])
+    options = _given(args, "sheets", "layout")
+    return load_service_sheets(files, metric_map, args.output_dir, **options)
 
 
 def build(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -55,9 +73,18 @@ def build(spark: SparkSession, args: Namespace) -> DataFrame:
         "metric_map": read_csv(spark, args.metric_map, SCHEMAS["metric_map"]),
         "region_city": _region_city(spark, args),
     }
-    return run_from_folders(
-        spark, args.workbook_dir, args.landing_dir, lookups, args.output_dir, not args.restart
-    )
+    folders = args.workbook_dir, args.landing_dir
+    settings = RunSettings(**_given(args, "sheets", "layout", "thresholds"))
+    return run_from_folders(spark, *folders, lookups, args.output_dir, not args.restart, settings)
+
+
+def update(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply a Parquet extract to a stored warehouse, and refresh its values and features."""
+    warehouse = StoredWarehouse(spark, args.warehouse_dir)
+    if args.start_from:
+        warehouse.start(TableFolder(spark, args.start_from))
+    warehouse.apply(spark.read.schema(SCHEMAS["bed_extract"]).parquet(args.extract))
+    return warehouse.features().orderBy("report_date", "org_key", ascending=False)
 
 
 def load_csv(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -69,14 +96,15 @@ def load_csv(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the dashboard views and save the six standard reports."""
-    return write_report_pack(TableFolder(spark, args.data_dir), args.output_dir, args.database)
+    tables = TableFolder(spark, args.data_dir)
+    return write_report_pack(tables, args.output_dir, args.database, **_given(args, "thresholds"))
 
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query on a folder of tables."""
     query = catalog.all_queries()[args.query]
     accepted = inspect.signature(query).parameters
-    options = {name: getattr(args, name) for name in _QUERY_OPTIONS if getattr(args, name)}
+    options = _given(args, *_QUERY_OPTIONS)
     if unknown := options.keys() - accepted.keys():
         raise SystemExit(f"{args.query} takes no {' or '.join(sorted(unknown))}")
     if "output_dir" in accepted:
@@ -92,10 +120,26 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     tables = TableFolder(spark, args.data_dir)
     publish_views({name: tables[name] for name in (*WAREHOUSE_TABLES, "region_city")})
     publish_views({fact.name: wide_fact(tables["fact_daily"], fact) for fact in WIDE_FACTS})
-    publish_views(unsaved_views(tables))
+    publish_views(unsaved_views(tables, **_given(args, "thresholds")))
     return spark.sql(args.statement)
 
 
+def _given(args: Namespace, *names: str) -> dict[str, object]:
+    return {name: getattr(args, name) for name in names if getattr(args, name) is not None}
+
+
+def _changes_to(defaults: object) -> Callable[[str], object]:
+    """An argument type that reads "name=value,name=value" as changes to a dataclass."""
+
+    def settings(text: str) -> object:
+        known, changes = dataclasses.asdict(defaults), dict(p.split("=") for p in text.split(","))
+        if changes.keys() - known.keys():
+            raise argparse.ArgumentTypeError(f"the names are {', '.join(known)}")
+        return dataclasses.replace(defaults, **{n: type(known[n])(v) for n, v in changes.items()})
+
+    return settings
+
+
 def _region_city(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.region_city is None:
         return england_region_city(spark)
@@ -131,33 +175,62 @@ def build_parser() -> argparse.ArgumentParser:
     interval = {"help": "keep following the stream at this interval, such as '1 minute'"}
     database = {"help": "publish to this database of the shared catalog"}
     region_city = {"help": "Parquet map of regions to weather cities; England's by default"}
+    metric_map = {"required": True, "help": "CSV of sheet labels and metrics"}
+
+    def add_sheet_options(options: argparse.ArgumentParser) -> None:
+        options.add_argument("--sheets", nargs="+", help="the tabs to read, instead of the usual")
+        options.add_argument(
+            "--layout", type=_changes_to(STANDARD_LAYOUT), help="such as date_row=3,label_row=4"
+        )
+
+    def add_thresholds(options: argparse.ArgumentParser) -> None:
+        options.add_argument(
+            "--thresholds", type=_changes_to(STANDARD), help="such as high_pressure=0.9,cold_day=2"
+        )
 
     options = command(ingest, "landing_dir", "output_dir")
     options.add_argument("--extract-date", type=date.fromisoformat, help="load only this run")
 
     command(watch_weather, "landing_dir", "output_dir").add_argument("--interval", **interval)
-    command(extract, "workbook_dir", "output_dir")
+    add_sheet_options(command(extract, "workbook_dir", "output_dir"))
+
+    options = command(load_sheets, "workbook_dir", "output_dir")
+    options.add_argument("--metric-map", **metric_map)
+    add_sheet_options(options)
 
     options = command(build, "workbook_dir", "landing_dir", "output_dir")
-    options.add_argument("--metric-map", required=True, help="CSV of sheet labels and metrics")
+    options.add_argument("--metric-map", **metric_map)
     options.add_argument("--region-city", **region_city)
     options.add_argument("--restart", action="store_true", help="don't resume a stopped run")
+    add_sheet_options(options)
+    add_thresholds(options)
+
+    options = command(update, "warehouse_dir", "extract")
+    options.add_argument("--start-from", help="the folder of tables to store, on the first run")
 
     options = command(load_csv, "csv_dir", "output_dir")
     options.add_argument("--infer-types", action="store_true", help="ignore the declared schemas")
     options.add_argument("--region-city", **region_city)
     options.add_argument("--database", **database)
 
-    command(publish, "data_dir", "output_dir").add_argument("--database", **database)
+    options = command(publish, "data_dir", "output_dir")
+    options.add_argument("--database", **database)
+    add_thresholds(options)
 
     options = command(run)
     options.add_argument("query", choices=catalog.all_queries(), metavar="query")
     options.add_argument("data_dir")
     options.add_argument("output_dir", nargs="?", help="where to keep the output")
     options.add_argument("--train-before", type=date.fromisoformat, help="for week-ahead forecasts")
+    options.add_argument("--max-rate", type=float, help="the highest rate those take at its word")
     options.add_argument("--interval", **interval)
+    options.add_argument(
+        "--interventions", type=_changes_to(USUAL_INTERVENTIONS), help="such as surge_share=0.2"
+    )
+    add_sheet_options(options)
+    add_thresholds(options)
 
-    command(sql, "data_dir", "statement")
+    add_thresholds(command(sql, "data_dir", "statement"))
     return parser
 
 

@@ -74,10 +74,12 @@ def parse_json(text: Column, data_type: str) -> Column:
     """Standard JSON as a struct of ``content``, typed as declared, and ``is_whole``.
 
     ``from_json`` ignores whatever follows the first value. The text is therefore read inside an
-    envelope whose last member, ``is_whole``, is reached only if the text is one complete value.
+    object whose last member is ``is_whole``, and again inside an array. Whatever could go on after
+    a value in the one is an error, or a second element, in the other.
     """
     envelope = F.concat(F.lit('{"content":'), text, F.lit(',"is_whole":true}'))
-    return F.from_json(envelope, f"content {data_type}, is_whole boolean", _STRICT_JSON)
+    parsed = F.from_json(envelope, f"content {data_type}, is_whole boolean", _STRICT_JSON)
+    return F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, parsed)
 
 
 def json_string(member: Column) -> Column:

@@ -12,6 +12,8 @@ from wardlens import thresholds
 # this many decimals.
 COMPARISON_DECIMALS = 12
 
+NORMAL_RANGE = "Within Normal Range"
+
 
 def occupancy_rate(occupied: Column, capacity: Column) -> Column:
     """Occupied over open beds: 0 without positive capacity, null if only ``occupied`` is null."""
@@ -39,10 +41,10 @@ def scenario_uplift(beds: Column, factor: float = thresholds.FLU_SCENARIO_FACTOR
 
 
 def is_spike(
-    recent: Column, earlier: Column, factor: Decimal = thresholds.SEARCH_SPIKE_FACTOR
+    recent: Column, earlier: Column, factor: float = thresholds.SEARCH_SPIKE_FACTOR
 ) -> Column:
     """Whether one whole number exceeds ``factor`` times another, in exact decimal arithmetic."""
-    return recent > earlier * F.lit(factor)
+    return recent > earlier * F.lit(Decimal(str(factor)))
 
 
 def comparable(mean: Column, decimals: int = COMPARISON_DECIMALS) -> Column:
@@ -69,7 +71,7 @@ def classify_deviation(
     return (
         F.when(rate > baseline + tolerance, f"Above Average (+{points})")
         .when(rate < baseline - tolerance, f"Below Average (-{points})")
-        .otherwise("Within Normal Range")
+        .otherwise(NORMAL_RANGE)
     )
 
 

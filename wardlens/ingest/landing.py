@@ -7,6 +7,7 @@ running it again, whether or not it finished, is always safe.
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,9 +104,12 @@ def load_all_feeds(landed_files: DataFrame, output_dir: str) -> DataFrame:
     return read_snapshots(spark, f"{output_dir}/summary", "parquet", SUMMARY_SCHEMA)
 
 
-def load_landing_folder(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
-    """Load the weather, search and bed responses of a landing folder into dated snapshots."""
-    return load_all_feeds(read_landing_folder(spark, landing_dir), output_dir)
+def load_landing_folder(
+    spark: SparkSession, landing_dir: str, output_dir: str, extract_date: date | None = None
+) -> DataFrame:
+    """Load the responses of a landing folder, or only one run's, into dated snapshots."""
+    landed_files = read_landing_folder(spark, landing_dir, extract_date=extract_date)
+    return load_all_feeds(landed_files, output_dir)
 
 
 def quarantine_files(landed_files: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:

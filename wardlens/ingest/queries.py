@@ -1,11 +1,21 @@
 """Ingestion from a folder of tables. Without ``output_dir``, jobs write to scratch space."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.ingest import cleaning, feeds, landing, sheets, workbooks
+from wardlens.ingest import cleaning, feeds, landing, workbooks
+from wardlens.ingest.sheets import (
+    STANDARD_LAYOUT,
+    SheetLayout,
+    classify_rows,
+    resolve_headers,
+    unpivot_cells,
+)
 from wardlens.sources.scratch import scratch_dir
 from wardlens.sources.tables import TableFolder
+from wardlens.sources.xlsx import unpack_workbooks
 
 
 def ingest_all_sources(
@@ -47,41 +57,46 @@ def quarantine_landed_files(
 
 
 def extract_workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sheets: Sequence[str] = workbooks.WANTED_SHEETS,
+    layout: SheetLayout = STANDARD_LAYOUT,
 ) -> DataFrame:
     """Read the wanted sheets of every distinct spreadsheet into one saved long table."""
     files = TableFolder(spark, data_dir)["workbooks"]
-    return workbooks.extract_files(files, output_dir or scratch_dir(spark, "extraction"))
+    output_dir = output_dir or scratch_dir(spark, "extraction")
+    return workbooks.extract_files(files, output_dir, sheets, layout)
 
 
 def scan_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filled cell of every readable spreadsheet."""
-    return workbooks.filled_cells(_scan(spark, data_dir))
+    return workbooks.filled_cells(workbooks.scan_workbooks(_spreadsheets(spark, data_dir)))
 
 
 def audit_workbook_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each wanted sheet of each spreadsheet can be extracted, and why not."""
-    return workbooks.audit_sheets(_scan(spark, data_dir))
+    return workbooks.audit_sheets(unpack_workbooks(_spreadsheets(spark, data_dir)))
 
 
 def dedup_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spreadsheets downloaded more than once, with the one file kept for each content."""
-    return workbooks.find_copies(workbooks.spreadsheets(TableFolder(spark, data_dir)["workbooks"]))
+    return workbooks.find_copies(_spreadsheets(spark, data_dir))
 
 
 def resolve_sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date and metric of each value column under a two-row sheet header."""
-    return sheets.resolve_headers(TableFolder(spark, data_dir)["sheet_cells"])
+    return resolve_headers(TableFolder(spark, data_dir)["sheet_cells"])
 
 
 def classify_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet's body rows, told apart as trust, empty, unidentified or national total."""
-    return sheets.classify_rows(TableFolder(spark, data_dir)["sheet_cells"])
+    return classify_rows(TableFolder(spark, data_dir)["sheet_cells"])
 
 
 def unpivot_sheet_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sheets reshaped into one numeric row per trust, date and metric."""
-    return sheets.unpivot_cells(TableFolder(spark, data_dir)["sheet_cells"])
+    return unpivot_cells(TableFolder(spark, data_dir)["sheet_cells"])
 
 
 def clean_bed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +133,5 @@ def _ingest(
     return landing.load_feed(feed, landed_files, output_dir or scratch_dir(spark, "feeds")).records
 
 
-def _scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = workbooks.spreadsheets(TableFolder(spark, data_dir)["workbooks"])
-    return workbooks.scan_workbooks(files)
+def _spreadsheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.spreadsheets(TableFolder(spark, data_dir)["workbooks"])

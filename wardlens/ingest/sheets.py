@@ -86,6 +86,11 @@ def classify_rows(cells: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> Da
 
 def unpivot_cells(cells: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> DataFrame:
     """One row per number that stands in a named row and under a dated, labelled column."""
+    return coerce_numeric(label_cells(cells, layout), "raw_value", "value")
+
+
+def label_cells(cells: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> DataFrame:
+    """Like ``unpivot_cells``, but for every such cell, with its ``raw_value`` as typed."""
     body = cells.where(layout.in_body())
     named_rows = (
         body.where(F.col("col_idx").isin(*layout.identity_cols.values()))
@@ -94,10 +99,11 @@ def unpivot_cells(cells: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> Da
         .where(F.col("trust_name").isNotNull())
     )
     return (
-        coerce_numeric(body.where(layout.in_value_columns()), "cell_text", "value")
+        body.where(layout.in_value_columns())
+        .withColumnRenamed("cell_text", "raw_value")
         .join(resolve_headers(cells, layout), COLUMN)
         .join(named_rows, ROW)
-        .select(*ROW, "col_idx", "report_date", *layout.identity_cols, "metric", "value")
+        .select(*ROW, "col_idx", "report_date", *layout.identity_cols, "metric", "raw_value")
     )
 
 

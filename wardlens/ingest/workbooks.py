@@ -72,12 +72,16 @@ def audit_sheets(
     sheets: Sequence[str] = WANTED_SHEETS,
     layout: SheetLayout = STANDARD_LAYOUT,
 ) -> DataFrame:
-    """For every scanned file and wanted sheet, whether it can be extracted and why not."""
+    """For every scanned file and wanted sheet, whether it can be extracted and why not.
+
+    This is a single aggregate, so it also takes the rows of ``unpack_workbooks`` as they stream by.
+    """
+    error = F.min("error")
 
     def findings(sheet: str) -> dict[str, Column | str]:
-        on_sheet = (F.col("sheet") == sheet) & F.isnull("error")
+        on_sheet = F.col("sheet") == sheet
         row = F.when(on_sheet, F.col("row_idx"))
-        cells = F.when(F.bool_or(on_sheet), F.count(row))
+        cells = F.when(F.bool_or(on_sheet) & error.isNull(), F.count(row))
         return {"sheet": sheet, "filled_cells": cells, "rows": F.zeroifnull(F.max(row) + 1)}
 
     problems = {
@@ -88,8 +92,8 @@ def audit_sheets(
     status = F.coalesce(*[F.when(test, name) for name, (test, _) in problems.items()], F.lit("ok"))
     detail = F.coalesce(*[F.when(test, text) for test, text in problems.values()])
     return (
-        scanned.groupBy("file_path", "error")
-        .agg(records(map(findings, sheets)).alias("sheets"))
+        scanned.groupBy("file_path")
+        .agg(error.alias("error"), records(map(findings, sheets)).alias("sheets"))
         .select("file_path", "error", F.inline("sheets"))
         .withColumns({"status": status, "detail": detail})
         .select("file_path", "sheet", "status", "filled_cells", "detail")
@@ -126,6 +130,25 @@ def extract_files(
     return extracted
 
 
-def extract_folder(spark: SparkSession, workbook_dir: str, output_dir: str) -> DataFrame:
+def extract_folder(
+    spark: SparkSession,
+    workbook_dir: str,
+    output_dir: str,
+    sheets: Sequence[str] = WANTED_SHEETS,
+    layout: SheetLayout = STANDARD_LAYOUT,
+) -> DataFrame:
     """Extract the bed figures of all XLSX files under a folder into one long table."""
-    return extract_files(read_workbook_folder(spark, workbook_dir), output_dir)
+    return extract_files(read_workbook_folder(spark, workbook_dir), output_dir, sheets, layout)
+
+
+def unused_sheets(scanned: DataFrame, readings: DataFrame) -> DataFrame:
+    """The scanned files that can't be read, and the sheets that gave none of the ``readings``."""
+    is_unreadable = F.isnotnull("error")
+    found = scanned.where(F.isnull("row_idx") & (is_unreadable | F.isnotnull("sheet"))).select(
+        "file_path",
+        F.when(~is_unreadable, F.col("sheet")).alias("sheet"),
+        F.when(is_unreadable, "unreadable_file").otherwise("no_known_figures").alias("status"),
+        F.coalesce("error", F.lit("No trust has a cell under a dated, known label")).alias("detail"),
+    )
+    used = readings.select("file_path", "sheet").distinct()
+    return found.distinct().join(used, ["file_path", "sheet"], "left_anti")

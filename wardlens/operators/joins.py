@@ -17,6 +17,8 @@ WEIGHT = "row_weight"
 # Shards reach their tasks by hash, so several small ones per task balance better than one.
 _SHARDS_PER_TASK = 4
 
+MEMBERS_PER_SHARD = 100_000
+
 
 def join_lookup(
     rows: DataFrame,
@@ -50,12 +52,44 @@ def join_salted(
     ``skewed_like``: a cheaper table with some of those columns in about the same proportions.
     It affects only the balance of the tasks, never the result.
     """
-    if how not in ("left", "inner"):
-        raise ValueError(f"A salted join is 'left' or 'inner', not {how!r}")
-    slots = shuffle_partitions(rows.sparkSession) * _SHARDS_PER_TASK
     counted = rows if skewed_like is None else skewed_like
     counted_keys = [key for key in keys if key in counted.columns]
-    hot_keys = F.broadcast(_hot_keys(counted, counted_keys, slots))
+    return _join_shards(rows, lookup, keys, how, _hot_keys(counted, counted_keys, _slots(rows)))
+
+
+def join_members(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    members: DataFrame,
+    members_per_shard: int = MEMBERS_PER_SHARD,
+) -> DataFrame:
+    """A left join on a group and a date, where ``rows`` has at most a row per member and date.
+
+    ``members`` has a row per member with its group, which is the first key. The dates already
+    spread a group's rows, so only a group with very many members is cut into shards. Nearly all
+    lookup rows are thus sent once, and ``rows`` need not be counted.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), "left")
+    shards = F.ceil(F.count("*") / members_per_shard).alias("_shards")
+    large = members.dropna(subset=keys[0]).groupBy(keys[0]).agg(shards).where(F.col("_shards") > 1)
+    largest = large.orderBy(F.desc("_shards"), keys[0]).limit(_slots(rows))
+    return _join_shards(rows, lookup, keys, "left", largest)
+
+
+def _slots(rows: DataFrame) -> int:
+    return shuffle_partitions(rows.sparkSession) * _SHARDS_PER_TASK
+
+
+def _join_shards(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot_keys: DataFrame
+) -> DataFrame:
+    """``hot_keys`` has some of the keys and their ``_shards``, in at most a row per slot."""
+    if how not in ("left", "inner"):
+        raise ValueError(f"A salted join is 'left' or 'inner', not {how!r}")
+    slots, counted_keys = _slots(rows), hot_keys.drop("_shards").columns
+    hot_keys = F.broadcast(hot_keys)
     shards = F.coalesce("_shards", F.lit(1))
 
     # The partition number separates exact copies and, unlike rand(), is the same on a retry.

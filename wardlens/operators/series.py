@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardlens.functions.calendar import DAYS_PER_WEEK, days_from
-from wardlens.operators.ordering import number_rows
 
 
 def by_calendar(by: Sequence[str], date: str) -> WindowSpec:
@@ -63,24 +62,26 @@ def with_trailing_rows(
     order: Sequence[str],
     reach: int,
     columns: Callable[[WindowSpec], Mapping[str, Column]],
-    block_rows: int | None = None,
+    block: Column | None = None,
 ) -> DataFrame:
     """Add window ``columns`` that look back at most ``reach`` rows within a group.
 
-    With ``block_rows``, no task sorts more than a block of a group. Each block borrows the last
-    rows of the block before it, so the result is that of the plain window.
+    ``block`` may cut the groups into stretches of their order, which are then sorted apart. Only
+    the first and last ``reach`` rows of each meet in one task, to settle the first ones. The result
+    is that of the plain window, and nothing is computed ahead.
     """
-    if block_rows is None:
-        return rows.withColumns(dict(columns(Window.partitionBy(*by).orderBy(*order))))
-    if block_rows < reach:
-        raise ValueError(f"A block of {block_rows} rows can't lend {reach} rows to the next")
-
-    own_block = F.floor(F.col("_position") / block_rows)
-    last_block_reached = F.floor((F.col("_position") + reach) / block_rows)
-    return (
-        number_rows(rows, "_position", order, by)
-        .withColumn("_block", F.explode(F.sequence(own_block, last_block_reached)))
-        .withColumns(dict(columns(Window.partitionBy(*by, "_block").orderBy("_position"))))
-        .where(F.col("_block") == own_block)
-        .drop("_position", "_block")
+    whole = Window.partitionBy(*by).orderBy(*order)
+    if block is None:
+        return rows.withColumns(dict(columns(whole)))
+
+    within = Window.partitionBy(*by, "_block").orderBy(*order)
+    opens, closes = F.col("_opens"), F.col("_closes")
+    marked = rows.withColumn("_block", block).withColumns(
+        {
+            "_opens": F.row_number().over(within) <= reach,
+            "_closes": F.lead(F.lit(True), reach).over(within).isNull(),
+        }
     )
+    inner = marked.withColumns(dict(columns(within))).where(~opens)
+    opening = marked.where(opens | closes).withColumns(dict(columns(whole))).where(opens)
+    return inner.unionByName(opening).drop("_block", "_opens", "_closes")

@@ -1,12 +1,15 @@
 """The whole way from spreadsheets and landed feeds to the daily system report."""
 
 from collections import ChainMap
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.ingest import cleaning, landing, workbooks
 from wardlens.ingest.feeds import SEARCH, WEATHER, Feed
+from wardlens.ingest.sheets import STANDARD_LAYOUT, SheetLayout
 from wardlens.plans.phases import run_phases
 from wardlens.quality.audit import run_audit
 from wardlens.reports.system import daily_overview
@@ -14,12 +17,25 @@ from wardlens.session import run_together
 from wardlens.sources.files import read_landing_folder, read_workbook_folder
 from wardlens.sources.formats import write_parquet, write_table
 from wardlens.sources.tables import TableFolder, Tables
+from wardlens.thresholds import STANDARD, Thresholds
 from wardlens.views import dashboard
 from wardlens.warehouse.star import write_star_schema
 
 REPORT = "daily_system_pressure"
 
 
+@dataclass(frozen=True)
+class RunSettings:
+    """Which sheets are extracted, how they are laid out, and the thresholds of the views."""
+
+    sheets: Sequence[str] = workbooks.WANTED_SHEETS
+    layout: SheetLayout = STANDARD_LAYOUT
+    thresholds: Thresholds = STANDARD
+
+
+STANDARD_RUN = RunSettings()
+
+
 class EndToEndRun:
     """Extraction, structuring, checks, views and report, each saved in a folder of ``output_dir``.
 
@@ -28,10 +44,17 @@ class EndToEndRun:
     check can be run.
     """
 
-    def __init__(self, spark: SparkSession, inputs: Tables, output_dir: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        inputs: Tables,
+        output_dir: str,
+        settings: RunSettings = STANDARD_RUN,
+    ):
         self._spark = spark
         self._inputs = inputs
         self._output_dir = output_dir
+        self._settings = settings
 
     def run(self, resume: bool = True) -> DataFrame:
         """Run all phases, or those that a stopped run left undone, and return the report."""
@@ -47,10 +70,12 @@ class EndToEndRun:
 
     def extract(self) -> None:
         """Extract the spreadsheets, and load the weather and search responses as snapshots."""
+        files, folder = self._inputs["workbooks"], self._folder("extract")
+        sheets, layout = self._settings.sheets, self._settings.layout
         run_together(
             self._spark,
             [
-                lambda: workbooks.extract_files(self._inputs["workbooks"], self._folder("extract")),
+                lambda: workbooks.extract_files(files, folder, sheets, layout),
                 lambda: self._load_context(WEATHER, "weather"),
                 lambda: self._load_context(SEARCH, "trends"),
             ],
@@ -72,7 +97,7 @@ class EndToEndRun:
 
     def build_views(self) -> None:
         """Save the tables behind the views."""
-        dashboard.store_sources(self._warehouse(), self._folder("views"))
+        dashboard.store_sources(self._warehouse(), self._folder("views"), self._settings.thresholds)
 
     def report(self) -> None:
         """Publish the views in this session, and save the daily system report."""
@@ -105,10 +130,11 @@ def run_from_folders(
     lookups: Tables,
     output_dir: str,
     resume: bool = True,
+    settings: RunSettings = STANDARD_RUN,
 ) -> DataFrame:
     """Run every phase on folders of raw files, given ``metric_map`` and ``region_city``."""
     raw_files = {
         "workbooks": read_workbook_folder(spark, workbook_dir),
         "landed_files": read_landing_folder(spark, landing_dir),
     }
-    return EndToEndRun(spark, ChainMap(raw_files, lookups), output_dir).run(resume)
+    return EndToEndRun(spark, ChainMap(raw_files, lookups), output_dir, settings).run(resume)

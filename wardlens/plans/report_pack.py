@@ -10,6 +10,7 @@ from wardlens.reports import regions, signals, system, trusts
 from wardlens.session import run_together
 from wardlens.sources.formats import write_parquet
 from wardlens.sources.tables import Tables
+from wardlens.thresholds import STANDARD, Thresholds
 from wardlens.views import dashboard
 
 # Each report, and the column that is summed to check it.
@@ -23,14 +24,16 @@ CONTROL_COLUMNS = {
 }
 
 
-def write_report_pack(tables: Tables, output_dir: str, database: str | None = None) -> DataFrame:
+def write_report_pack(
+    tables: Tables, output_dir: str, database: str | None = None, thresholds: Thresholds = STANDARD
+) -> DataFrame:
     """Publish the views, replace each report's folder, and return the pack's saved ``manifest``.
 
     The facts are scanned once. The manifest has each report's rows and a control total, both
     counted from the written files.
     """
     spark = tables["fact_daily"].sparkSession
-    trust_days, region_days = dashboard.store_sources(tables, output_dir)
+    trust_days, region_days = dashboard.store_sources(tables, output_dir, thresholds)
     dashboard.publish(spark, output_dir, database)
     many_regions = regions.has_many_regions(tables["dim_org"])
     reports = {

@@ -9,7 +9,7 @@ from wardlens.operators.ordering import running_total
 from wardlens.operators.reshape import records
 from wardlens.operators.series import summarize_runs
 from wardlens.sources.scratch import stage
-from wardlens.thresholds import ALERT_RATE, COLD_DAY_C, EMERGENCY_RATE
+from wardlens.thresholds import COLD_DAY_C, STANDARD, Thresholds
 from wardlens.views.context import city_days
 from wardlens.views.days import REGION_DAY, in_known_region, region_days
 
@@ -17,14 +17,15 @@ from wardlens.views.days import REGION_DAY, in_known_region, region_days
 PLANNING_DAYS = 5
 
 
-def regional_alerts(regions: DataFrame) -> DataFrame:
-    """A row per region-day and rule that it breaks: above 92%, above 95%, or below 5°C."""
+def regional_alerts(regions: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
+    """A row per region-day and rule that it breaks. Rules are named after their thresholds."""
     rate, temperature = F.col("region_occupancy_rate"), F.col("region_temp_mean")
+    cold = float(thresholds.cold_day)
     rules = [
-        ("occupancy_over_92", rate, ALERT_RATE, rate > ALERT_RATE),
-        ("occupancy_over_95", rate, EMERGENCY_RATE, rate > EMERGENCY_RATE),
-        ("cold_under_5", temperature, COLD_DAY_C, temperature < COLD_DAY_C),
+        (f"occupancy_over_{limit * 100:g}", rate, float(limit), rate > limit)
+        for limit in sorted({thresholds.alert, thresholds.emergency})
     ]
+    rules.append((f"cold_under_{cold:g}", temperature, cold, temperature < cold))
     tested = records(dict(zip(["alert", "observed", "threshold", "holds"], rule)) for rule in rules)
     outcomes = in_known_region(regions).select(*REGION_DAY, F.inline(tested))
     return outcomes.where("holds").drop("holds")
@@ -35,15 +36,19 @@ def cold_snaps(weather: DataFrame, region_city: DataFrame, below: float = COLD_D
 
     The runs are found once per city and then handed to the regions that share it.
     """
-    snaps = summarize_runs(
+    regions = region_city.select("region_name", "city")
+    return join_lookup(regions, city_snaps(weather, below), ["city"], "inner").drop("city")
+
+
+def city_snaps(weather: DataFrame, below: float = COLD_DAY_C) -> DataFrame:
+    """Each city's unbroken runs of cold days, with their ``planning_date``."""
+    return summarize_runs(
         city_days(weather).where(F.col("temp_mean") < below),
         ["city"],
         "obs_date",
         F.count("*").alias("snap_days"),
         F.min("temp_mean").alias("lowest_temp_c"),
     ).withColumn("planning_date", F.date_sub("start_date", PLANNING_DAYS))
-    regions = region_city.select("region_name", "city")
-    return join_lookup(regions, snaps, ["city"], "inner").drop("city")
 
 
 def transfer_plan(usable_days: DataFrame, safe_percent: int = 95) -> DataFrame:

@@ -1,18 +1,24 @@
 """The reports over a folder of tables. Each reads only the tables and columns that it needs."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.reports import actions, regions, signals, system, trusts
+from wardlens.reports import actions, regions, scenarios, settings, signals, system, trusts
 from wardlens.sources.scratch import stage
 from wardlens.sources.tables import TableFolder
+from wardlens.thresholds import STANDARD, Thresholds
 from wardlens.views import context
 from wardlens.views.days import only_ga_measures, region_days, trust_days, usable_trust_days
 
 
-def daily_system_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_system_pressure(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = STANDARD
+) -> DataFrame:
     """The daily system-wide overview for an operations centre, newest first."""
     tables = TableFolder(spark, data_dir)
-    return system.daily_overview(context.with_regional_context(trust_days(tables), tables))
+    regions = system.overview_parts(trust_days(tables, thresholds))
+    return system.add_up_overview(context.with_regional_context(regions, tables))
 
 
 def week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,27 +26,36 @@ def week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return system.weekly_change(region_days(trust_days(TableFolder(spark, data_dir))))
 
 
-def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_kpis(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = STANDARD
+) -> DataFrame:
     """Overall occupancy, the share of trusts above 92% and the peak regional day."""
-    return system.headline_figures(trust_days(TableFolder(spark, data_dir)))
+    return system.headline_figures(trust_days(TableFolder(spark, data_dir)), thresholds.alert)
 
 
-def weekly_region_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_region_ranking(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = STANDARD
+) -> DataFrame:
     """The regions ranked each week by occupancy and by trust-days under high pressure."""
     tables = TableFolder(spark, data_dir)
     many_regions = regions.has_many_regions(tables["dim_org"])
-    return regions.weekly_ranking(region_days(trust_days(tables)), many_regions)
+    return regions.weekly_ranking(region_days(trust_days(tables, thresholds)), many_regions)
 
 
-def regional_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_risk_summary(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = STANDARD
+) -> DataFrame:
     """Each region's risk level and its days above 92% occupancy."""
-    return regions.risk_summary(region_days(trust_days(TableFolder(spark, data_dir))))
+    daily = region_days(trust_days(TableFolder(spark, data_dir)))
+    return regions.risk_summary(daily, thresholds.alert)
 
 
-def seasonal_occupancy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_occupancy_profile(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = STANDARD
+) -> DataFrame:
     """Occupancy by region, season, month and weekday."""
     tables = TableFolder(spark, data_dir)
-    return regions.seasonal_profile(usable_trust_days(tables), tables["dim_date"])
+    return regions.seasonal_profile(usable_trust_days(tables, thresholds), tables["dim_date"])
 
 
 def infection_bed_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,15 +68,19 @@ def year_on_year_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.year_on_year(usable_trust_days(TableFolder(spark, data_dir)))
 
 
-def trust_vs_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def trust_vs_region(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = STANDARD
+) -> DataFrame:
     """Each trust's daily occupancy benchmarked against its region's."""
     days = only_ga_measures(trust_days(TableFolder(spark, data_dir)))
-    return trusts.against_region(stage(days, "trust-days"))
+    return trusts.against_region(stage(days, "trust-days"), thresholds.peer_tolerance)
 
 
-def high_pressure_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_pressure_spells(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = STANDARD
+) -> DataFrame:
     """Each trust's unbroken spells above 85% occupancy."""
-    return trusts.pressure_spells(usable_trust_days(TableFolder(spark, data_dir)))
+    return trusts.pressure_spells(usable_trust_days(TableFolder(spark, data_dir), thresholds))
 
 
 def top_pressured_trusts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +93,13 @@ def service_load_by_trust(spark: SparkSession, data_dir: str) -> DataFrame:
     return trusts.service_load(TableFolder(spark, data_dir))
 
 
-def early_warning_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_warning_signals(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = STANDARD
+) -> DataFrame:
     """Region-days that follow a jump in flu search interest a week earlier."""
     tables = TableFolder(spark, data_dir)
     daily = context.with_regional_searches(region_days(trust_days(tables)), tables)
-    return signals.early_warnings(daily)
+    return signals.early_warnings(daily, thresholds.search_spike)
 
 
 def temperature_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,25 +115,58 @@ def lagged_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.correlation_by_lag(region_days(trust_days(tables)), tables)
 
 
-def signal_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_hit_rate(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = STANDARD
+) -> DataFrame:
     """How often a jump in flu searches is followed by more flu patients a week later."""
     tables = TableFolder(spark, data_dir)
-    return signals.spike_hit_rate(region_days(trust_days(tables)), tables["trends"])
+    daily = region_days(trust_days(tables))
+    return signals.spike_hit_rate(daily, tables["trends"], factor=thresholds.search_spike)
 
 
-def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_alerts(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = STANDARD
+) -> DataFrame:
     """Region-days above 92% or 95% occupancy, or below 5°C."""
     tables = TableFolder(spark, data_dir)
     daily = context.with_regional_weather(region_days(trust_days(tables)), tables)
-    return actions.regional_alerts(daily)
+    return actions.regional_alerts(daily, thresholds)
 
 
-def cold_snap_planning(spark: SparkSession, data_dir: str) -> DataFrame:
+def cold_snap_planning(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = STANDARD
+) -> DataFrame:
     """Each region's cold snaps, and the day on which discharge planning should start."""
     tables = TableFolder(spark, data_dir)
-    return actions.cold_snaps(tables["weather"], tables["region_city"])
+    return actions.cold_snaps(tables["weather"], tables["region_city"], thresholds.cold_day)
 
 
 def plan_regional_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily patient transfers from regions above 95% occupancy to regions with room."""
     return actions.transfer_plan(usable_trust_days(TableFolder(spark, data_dir)))
+
+
+def patient_flow_by_pressure(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = STANDARD
+) -> DataFrame:
+    """Emergency closures and diverts, long stays and norovirus closures, by how full trusts are."""
+    return regions.flow_by_pressure(TableFolder(spark, data_dir), thresholds)
+
+
+def compare_alert_settings(
+    spark: SparkSession,
+    data_dir: str,
+    tried: Mapping[str, Sequence[float]] = settings.USUAL_SETTINGS,
+) -> DataFrame:
+    """How many flags each alert rule raises at its default and at other settings."""
+    return settings.compare_settings(TableFolder(spark, data_dir), tried)
+
+
+def simulate_winter_scenarios(
+    spark: SparkSession,
+    data_dir: str,
+    interventions: scenarios.Interventions = scenarios.USUAL_INTERVENTIONS,
+    thresholds: Thresholds = STANDARD,
+) -> DataFrame:
+    """Each region's bed-days and pressure with a flu surge, early discharge, both or neither."""
+    return scenarios.winter_scenarios(TableFolder(spark, data_dir), interventions, thresholds)

@@ -5,21 +5,33 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens import thresholds
 from wardlens.functions.calendar import reporting_week
 from wardlens.functions.rates import comparable, label_above, ratio_of_sums
 from wardlens.operators.joins import join_by_date
 from wardlens.operators.ordering import rank_within
-from wardlens.operators.reshape import records
+from wardlens.operators.reshape import largest_per_label, records
 from wardlens.operators.series import by_calendar, value_on_day
 from wardlens.sizing import fits_broadcast
-from wardlens.views.days import REGION_DAY
+from wardlens.sources.tables import Tables
+from wardlens.thresholds import ALERT_RATE, STANDARD, Thresholds
+from wardlens.views.days import GA_MEASURES, REGION_DAY, TRUST_DAY, is_usable
 
 # Risk levels, and the mean occupancy above which each applies.
 RISK_LEVELS = {"Critical": 0.95, "High": 0.92, "Elevated": 0.90}
 
 INFECTIONS = {"flu": "flu_beds_occupied", "rsv": "rsv_beds_occupied"}
 
+# Metrics that show patients being turned away or held up.
+FLOW_METRICS = (
+    "ae_closures",
+    "ae_diverts",
+    "long_stay_7_days",
+    "long_stay_14_days",
+    "long_stay_21_days",
+    "noro_adult_beds_closed",
+    "noro_child_beds_closed",
+)
+
 # 52 weeks, so that a day is compared with the same weekday.
 YEAR_DAYS = 364
 
@@ -41,10 +53,10 @@ def weekly_ranking(regions: DataFrame, many_regions: bool = False) -> DataFrame:
     return weeks.orderBy(F.desc("year"), F.desc("week_num"), "pressure_rank", "region_name")
 
 
-def risk_summary(regions: DataFrame) -> DataFrame:
-    """Each region's mean daily rate, its days above 92%, and the risk level that follows."""
+def risk_summary(regions: DataFrame, alert_rate: float = ALERT_RATE) -> DataFrame:
+    """Each region's mean daily rate, its days above ``alert_rate``, and its risk level."""
     mean_rate = F.avg("region_occupancy_rate")
-    days_above = F.count_if(F.col("region_occupancy_rate") > thresholds.ALERT_RATE)
+    days_above = F.count_if(F.col("region_occupancy_rate") > alert_rate)
     return regions.groupBy("region_name").agg(
         mean_rate.alias("avg_occupancy"),
         days_above.alias("days_above_92"),
@@ -108,3 +120,36 @@ def year_on_year(usable_days: DataFrame) -> DataFrame:
         ((rate - prior_rate) * 100).alias("change_points"),
         F.when(prior_occupied > 0, growth).alias("occupied_pct_change"),
     )
+
+
+def flow_by_pressure(tables: Tables, thresholds: Thresholds = STANDARD) -> DataFrame:
+    """Each flow metric per region and band of occupancy.
+
+    A usable trust-day counts for the metrics that it reports as 0 or more, so trusts that don't
+    report one never dilute it.
+    """
+    metrics = {**GA_MEASURES, **{metric: metric for metric in FLOW_METRICS}}
+    limits = sorted([thresholds.high_pressure, thresholds.alert, thresholds.emergency], reverse=True)
+    band = label_above(
+        F.col("ga_beds_occupied") / F.col("ga_beds_open"),
+        {f"over_{limit * 100:g}": limit for limit in limits},
+        f"up_to_{limits[-1] * 100:g}",
+    )
+    figures = records({"metric_name": metric, "figure": F.col(metric)} for metric in FLOW_METRICS)
+    return (
+        tables["fact_daily"]
+        .where(F.col("metric_name").isin(*metrics.values()))
+        .groupBy(*TRUST_DAY)
+        .agg(*largest_per_label("metric_name", "metric_value", metrics))
+        .where(is_usable())
+        .join(tables["dim_org"], "org_key")
+        .select("region_name", "ga_beds_open", band.alias("occupancy_band"), F.inline(figures))
+        .where(F.col("figure") >= 0)
+        .groupBy("region_name", "metric_name", "occupancy_band")
+        .agg(
+            F.count("*").alias("trust_days"),
+            F.count_if(F.col("figure") > 0).alias("days_affected"),
+            F.avg("figure").alias("mean_value"),
+            (100 * ratio_of_sums("figure", "ga_beds_open")).alias("per_100_beds"),
+        )
+    )

@@ -14,6 +14,7 @@ from wardlens.operators.joins import join_by_date
 from wardlens.operators.reshape import records
 from wardlens.operators.series import by_calendar, value_on_day
 from wardlens.sources.tables import Tables
+from wardlens.thresholds import SEARCH_SPIKE_FACTOR
 from wardlens.views.context import with_temperature
 from wardlens.views.days import REGION_DAY, in_known_region
 from wardlens.views.search import FLU_KEYWORD, daily_interest, with_flu_interest
@@ -27,25 +28,27 @@ TEMPERATURE_BANDS = {
 }
 WARMEST_BAND = "> 15°C (Warm)"
 
+RECENT_TREND, EARLIER_TREND = "trend_cold_flu_7days_prior", "trend_cold_flu_14days_prior"
 
-def early_warnings(regions: DataFrame) -> DataFrame:
+
+def early_warnings(regions: DataFrame, factor: float = SEARCH_SPIKE_FACTOR) -> DataFrame:
     """Flag region-days on which flu searches had jumped a week earlier.
 
     The lags count the region's reported days, so they reach across gaps.
     """
     history = Window.partitionBy("region_name").orderBy("report_date")
-    recent, earlier = "trend_cold_flu_7days_prior", "trend_cold_flu_14days_prior"
-    signal = F.when(is_spike(F.col(recent), F.col(earlier)), "Trend Spike Detected 7 Days Prior")
+    has_spiked = is_spike(F.col(RECENT_TREND), F.col(EARLIER_TREND), factor)
+    signal = F.when(has_spiked, "Trend Spike Detected 7 Days Prior")
     return (
         in_known_region(regions)
         .select(
             *REGION_DAY,
             F.col("flu_beds_occupied").alias("total_flu_patients"),
             F.col("trend_cold_flu").alias("current_trend"),
-            F.lag("trend_cold_flu", DAYS_PER_WEEK).over(history).alias(recent),
-            F.lag("trend_cold_flu", 2 * DAYS_PER_WEEK).over(history).alias(earlier),
+            F.lag("trend_cold_flu", DAYS_PER_WEEK).over(history).alias(RECENT_TREND),
+            F.lag("trend_cold_flu", 2 * DAYS_PER_WEEK).over(history).alias(EARLIER_TREND),
         )
-        .where(F.col(earlier).isNotNull())
+        .where(F.col(EARLIER_TREND).isNotNull())
         .withColumn("early_warning_signal", signal.otherwise("No Early Warning"))
         .orderBy(F.desc("report_date"), "region_name")
     )
@@ -107,7 +110,12 @@ def correlation_by_lag(
     )
 
 
-def spike_hit_rate(regions: DataFrame, trends: DataFrame, lead: int = DAYS_PER_WEEK) -> DataFrame:
+def spike_hit_rate(
+    regions: DataFrame,
+    trends: DataFrame,
+    lead: int = DAYS_PER_WEEK,
+    factor: float = SEARCH_SPIKE_FACTOR,
+) -> DataFrame:
     """Per region, how often a jump in flu searches is followed by more flu patients."""
     calendar = by_calendar(["region_name"], "report_date")
     days = in_known_region(regions).select(
@@ -118,7 +126,7 @@ def spike_hit_rate(regions: DataFrame, trends: DataFrame, lead: int = DAYS_PER_W
     days = with_flu_interest(days, trends, "interest")
     days = with_flu_interest(days, trends, "earlier_interest", delay=DAYS_PER_WEEK)
 
-    spiked = is_spike(F.col("interest"), F.col("earlier_interest"))
+    spiked = is_spike(F.col("interest"), F.col("earlier_interest"), factor)
     rose = F.col("later_flu") > F.col("flu")
     spikes, hits = F.count_if(spiked & rose.isNotNull()), F.count_if(spiked & rose)
     return days.groupBy("region_name").agg(

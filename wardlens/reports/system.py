@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from wardlens import thresholds
 from wardlens.functions.calendar import reporting_week
 from wardlens.functions.rates import comparable, occupancy_rate, percent_of, ratio_of_sums
-from wardlens.views.days import REGION_DAY
+from wardlens.views.days import CONTEXT_COLUMNS, REGION_DAY
+
+_SUMMED = (
+    "ga_beds_open",
+    "ga_beds_occupied",
+    "is_high_pressure_event",
+    "cc_beds_occupied",
+    "flu_beds_occupied",
+)
 
 
 def daily_overview(days: DataFrame) -> DataFrame:
@@ -15,17 +23,45 @@ def daily_overview(days: DataFrame) -> DataFrame:
     The temperature is averaged over trust-days, so larger regions weigh more. Without any
     capacity the rate is null here, unlike a trust's or a region's.
     """
+    return add_up_overview(overview_parts(days))
+
+
+def overview_parts(days: DataFrame) -> DataFrame:
+    """Sums per region-day, to which context can be joined far more cheaply than to trust-days.
+
+    A code may report in several regions, so each date's distinct ``codes`` are counted in the same
+    pass, and stand in its row without a region.
+    """
+    context = [name for name in CONTEXT_COLUMNS if name in days.columns]
+    code_day = ["report_date", "trust_code"]
+    grouped = days.groupingSets([REGION_DAY, code_day], *REGION_DAY, "trust_code").agg(
+        *[F.sum(name).alias(name) for name in _SUMMED],
+        *[F.max(name).alias(name) for name in context],
+        F.count("*").alias("trust_days"),
+    )
+    is_region = F.isnull("trust_code")
+    return grouped.groupBy(*REGION_DAY).agg(
+        *[F.sum(F.when(is_region, F.col(name))).alias(name) for name in (*_SUMMED, "trust_days")],
+        *[F.max(F.when(is_region, F.col(name))).alias(name) for name in context],
+        F.count("trust_code").alias("codes"),
+    )
+
+
+def add_up_overview(parts: DataFrame) -> DataFrame:
+    """The daily overview from its parts, which by now have their context."""
+    with_temperature = F.when(F.isnotnull("region_temp_mean"), F.col("trust_days"))
+    degree_days = F.sum(F.col("region_temp_mean") * F.col("trust_days"))
     return (
-        days.groupBy("report_date")
+        parts.groupBy("report_date")
         .agg(
             F.sum("ga_beds_open").alias("system_total_beds"),
             F.sum("ga_beds_occupied").alias("system_occupied_beds"),
             ratio_of_sums("ga_beds_occupied", "ga_beds_open").alias("system_occupancy_rate"),
             F.sum("is_high_pressure_event").alias("trusts_under_pressure"),
-            F.count_distinct("trust_code").alias("total_trusts_reporting"),
+            F.sum("codes").alias("total_trusts_reporting"),
             F.sum("cc_beds_occupied").alias("cc_patients"),
             F.sum("flu_beds_occupied").alias("flu_patients"),
-            F.avg("region_temp_mean").alias("avg_temperature_c"),
+            F.try_divide(degree_days, F.sum(with_temperature)).alias("avg_temperature_c"),
             F.max("trend_cold_flu").alias("flu_search_trend"),
         )
         .orderBy(F.desc("report_date"))
@@ -59,8 +95,8 @@ def weekly_change(regions: DataFrame) -> DataFrame:
     )
 
 
-def headline_figures(days: DataFrame) -> DataFrame:
-    """One row: overall occupancy, trusts whose mean is above 92%, and the peak regional day."""
+def headline_figures(days: DataFrame, alert_rate: float = thresholds.ALERT_RATE) -> DataFrame:
+    """One row: overall occupancy, trusts with a mean above ``alert_rate``, the peak region-day."""
     # One pass gives a row per trust, with a null date, and a row per region-day.
     groups = days.groupingSets([["trust_code"], REGION_DAY], "trust_code", *REGION_DAY).agg(
         F.avg("ga_occupancy_rate").alias("mean_rate"),
@@ -74,7 +110,7 @@ def headline_figures(days: DataFrame) -> DataFrame:
     rate = occupancy_rate(F.col("occupied"), F.col("open"))
     candidate = F.struct(-rate, *REGION_DAY, rate.alias("rate"))
     peak = F.min(F.when(F.col("region_name").isNotNull() & rate.isNotNull(), candidate))
-    above = F.count_if(comparable(mean_rate) > thresholds.ALERT_RATE)
+    above = F.count_if(comparable(mean_rate) > alert_rate)
     return groups.agg(
         F.try_divide(F.sum(occupied), F.sum(capacity)).alias("occupancy_rate"),
         F.count(mean_rate).alias("trusts"),

@@ -8,10 +8,11 @@ from wardlens.functions.rates import classify_deviation, date_of_peak, ratio_of_
 from wardlens.operators.joins import join_lookup
 from wardlens.operators.series import summarize_runs
 from wardlens.sources.tables import Tables
+from wardlens.thresholds import PEER_TOLERANCE
 from wardlens.views.days import REGION_DAY, TRUST_DAY, in_known_region, region_days
 
 
-def against_region(days: DataFrame) -> DataFrame:
+def against_region(days: DataFrame, tolerance: float = PEER_TOLERANCE) -> DataFrame:
     """Each trust's rate against its region's weighted rate, which includes the trust itself.
 
     ``variance_from_regional_avg`` is their difference. ``days`` is read twice, so pass it stored.
@@ -29,7 +30,7 @@ def against_region(days: DataFrame) -> DataFrame:
             own.alias("trust_occupancy"),
             regional.alias("regional_average"),
             (own - regional).alias("variance_from_regional_avg"),
-            classify_deviation(own, regional).alias("performance_status"),
+            classify_deviation(own, regional, tolerance).alias("performance_status"),
         )
         .orderBy(F.desc("report_date"), F.desc("variance_from_regional_avg"), "org_key")
     )

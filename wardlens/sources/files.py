@@ -1,82 +1,48 @@
-"""Folders of raw files as tables with a row per file."""
+"""Folders of raw files as tables with a row per file.
 
-from urllib.parse import unquote, urlsplit
+Every file counts, whatever its name and even if it is empty. Each is opened once, into a staged
+table that later steps can scan and filter cheaply.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.parsing import parse_iso_date
-from wardlens.sources import filesystem
-from wardlens.sources.tables import FILES_PER_BATCH, literal_table
+from wardlens.sources.scratch import briefly_staged, stage
+from wardlens.sources.walk import list_files, read_listed
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LANDING_LAYOUT = r"\A([^/]+)/([^/]+)/([^/]+)/"
 
 
-def read_files(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
-    """``file_path``, relative to the folder, and ``file_bytes`` of every matching file under it."""
-    root = filesystem.qualified(spark, folder)
-    scan = spark.read.load(
-        folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern
-    )
-    filled = _relative_files(scan, root)
-
-    # Spark lists empty files but gives them no row, and a failed download must still be reported.
-    listing = literal_table(spark, [[_plain_path(uri)] for uri in scan.inputFiles()], "path string")
-    empty = listing.select(_relative_path(root)).join(filled, "file_path", "left_anti")
-    return filled.unionByName(empty.withColumn("file_bytes", F.lit(b"")))
-
-
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The XLSX files under a folder, in the shape of the ``workbooks`` table."""
-    return read_files(spark, folder, "*.xlsx")
+    spreadsheets = list_files(spark, folder).where(F.col("file_path").endswith(".xlsx"))
+    with briefly_staged(spreadsheets, "listing") as listing:
+        return stage(read_listed(listing, folder), "workbooks")
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_landing_folder(
+    spark: SparkSession,
+    folder: str,
+    feeds: Collection[str] | None = None,
+    extract_date: date | None = None,
+) -> DataFrame:
     """A landing folder in the shape of the ``landed_files`` table.
 
     Responses lie at ``<feed>/<yyyy-MM-dd>/<subject>/<any name>``, as UTF-8. The subject may be
-    percent-encoded. Files anywhere else have no feed, which keeps them from being loaded.
+    percent-encoded. Files anywhere else have no feed, which keeps them from being loaded. Given
+    ``feeds`` or an ``extract_date``, the folders of other feeds and runs aren't even listed.
     """
-    return _as_landed(read_files(spark, folder))
-
-
-def stream_landing_folder(
-    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """A landing folder as a stream. Files must appear whole, and empty ones go unnoticed."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    scan = reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return _as_landed(_relative_files(scan, filesystem.qualified(spark, folder)))
-
+    levels = [feeds, [extract_date.isoformat()]] if extract_date else [feeds] if feeds else []
+    with briefly_staged(list_files(spark, folder, levels), "listing") as listing:
+        return stage(as_landed(read_listed(listing, folder)), "landed-files")
 
-def spread_files(files: DataFrame) -> DataFrame:
-    """Share a table of files among all cores, unless its scan already has enough tasks.
-
-    Decoding costs far more per byte than reading, so Spark's own splits can be too coarse.
-    Neighbouring paths stay together, so that a task writes to few dated folders.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores:
-        return files
-    return files.repartitionByRange(cores, "file_path")
 
-
-def _plain_path(uri: str) -> str:
-    parts = urlsplit(uri)
-    authority = f"//{parts.netloc}" if parts.netloc else ""
-    return f"{parts.scheme}:{authority}{unquote(parts.path)}"
-
-
-def _relative_path(root: str) -> Column:
-    return F.substr("path", F.lit(len(root.rstrip("/")) + 2)).alias("file_path")
-
-
-def _relative_files(scan: DataFrame, root: str) -> DataFrame:
-    return scan.select(_relative_path(root), F.col("content").alias("file_bytes"))
-
-
-def _as_landed(files: DataFrame) -> DataFrame:
+def as_landed(files: DataFrame) -> DataFrame:
+    """Files of a landing folder with the feed, run and subject that their paths name."""
     feed, day, subject = (F.regexp_extract("file_path", _LANDING_LAYOUT, i) for i in (1, 2, 3))
     extract_date = parse_iso_date(day)
     # URL decoding would turn a literal plus into a space.
@@ -89,3 +55,15 @@ def _as_landed(files: DataFrame) -> DataFrame:
         extract_date.alias("extract_date"),
         F.ltrim(text, F.lit("\N{BYTE ORDER MARK}")).alias("body"),
     )
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """Share a table of files among all cores, unless its scan already has enough tasks.
+
+    Decoding costs far more per byte than reading, so Spark's own splits can be too coarse.
+    Neighbouring paths stay together, so that a task writes to few dated folders.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartitionByRange(cores, "file_path")

@@ -27,19 +27,34 @@ _WRITE_OPTIONS = {
     },
 }
 
+# A line in which every field that opens with a quote also closes it.
+_CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+_WHOLE_CSV_LINE = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
+
 
 def _replacing(rows: DataFrame, file_format: str) -> DataFrameWriter:
     return rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).mode("overwrite")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    line_breaks: bool | None = None,
+) -> DataFrame:
     """Read CSV with a header. Without a schema the types are inferred, at the cost of a scan.
 
     A header or value that contradicts the schema is an error rather than a silent null.
+
+    A file can be shared among tasks only if no value holds a line break. Unless ``line_breaks``
+    says whether any does, a quick parallel pass over the lines finds out.
     """
+    if line_breaks is None:
+        lines = spark.read.text(path).where(F.col("value").contains('"'))
+        line_breaks = not lines.where(~F.col("value").rlike(_WHOLE_CSV_LINE)).isEmpty()
     reader = spark.read.options(
         **_CSV_DIALECT,
-        multiLine=True,
+        multiLine=line_breaks,
         mode="FAILFAST",
         enforceSchema=False,
         # Blank fields are null regardless. A marker that no field holds keeps "" an empty string.
@@ -66,7 +81,7 @@ def read_foreign_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Replace a CSV table, and return it as written."""
     _replacing(rows, "csv").save(path)
-    return read_csv(rows.sparkSession, path, rows.schema)
+    return read_csv(rows.sparkSession, path, rows.schema, line_breaks=True)
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
@@ -108,7 +123,7 @@ def write_snapshots(
 def read_snapshots(spark: SparkSession, path: str, file_format: str, schema: str) -> DataFrame:
     """All dated snapshots of a folder. A filter on ``extract_date`` skips the other folders."""
     if file_format == "csv":
-        snapshots = read_csv(spark, path, schema)
+        snapshots = read_csv(spark, path, schema, line_breaks=True)
     else:
         snapshots = spark.read.schema(schema).format(file_format).load(path)
     return snapshots.select(StructType.fromDDL(schema).names)

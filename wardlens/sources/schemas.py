@@ -42,3 +42,8 @@ SCHEMAS = {
 }
 
 WAREHOUSE_TABLES = ("fact_daily", "dim_org", "dim_date", "dim_service", "weather", "trends")
+
+
+def column_names(table: str) -> list[str]:
+    """A table's columns in their declared order, which partitioning its files would change."""
+    return [field.split()[0] for field in SCHEMAS[table].split(",")]

@@ -1,4 +1,4 @@
-"""Partitioned Parquet tables that are updated in place, a few partitions at a time."""
+"""Parquet tables that are updated in place, and survive a stop in the middle of it."""
 
 from collections.abc import Callable, Sequence
 
@@ -9,14 +9,66 @@ from wardlens.functions.calendar import is_among
 from wardlens.functions.hashing import repeatable_hash
 from wardlens.sizing import tasks_for
 from wardlens.sources import filesystem
-from wardlens.sources.formats import replace_partitions
+from wardlens.sources.formats import replace_partitions, write_parquet
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_UNNUMBERED = "update"
+_UNNUMBERED, _SEED = "update", "seed"
 _BYTES_PER_FILE = 64 * 2**20
 
 
+class _Journal:
+    """A folder where new content is saved in full before ``install`` puts it in its place."""
+
+    def __init__(self, spark: SparkSession, folder: str, install: Callable[[str, str], None]):
+        self._spark = spark
+        self._folder = folder
+        self._install = install
+
+    def write(self, rows: DataFrame, label: str) -> None:
+        with filesystem.new_folder_until_done(self._spark, self._folder, label) as entry:
+            rows.write.parquet(f"{entry}/rows")
+            filesystem.touch(self._spark, f"{entry}/ready")
+            self._complete(entry, label)
+
+    def recover(self) -> None:
+        for name in filesystem.list_names(self._spark, self._folder):
+            entry = f"{self._folder}/{name}"
+            markers = filesystem.list_names(self._spark, entry)
+            if "ready" in markers and "done" not in markers:
+                self._complete(entry, label=name.partition(".")[0])
+
+    def _complete(self, entry: str, label: str) -> None:
+        self._install(f"{entry}/rows", label)
+        filesystem.touch(self._spark, f"{entry}/done")
+
+
+class WholeTable:
+    """The table ``<name>.parquet`` of a folder, which one writer replaces as a whole.
+
+    New content is first saved under the folder's ``_pending``, so it may derive from the old, and
+    one complete copy exists at all times. Opening the table completes a replacement that stopped.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, name: str):
+        self._spark = spark
+        self._path = f"{folder}/{name}.parquet"
+        self._journal = _Journal(spark, f"{folder}/_pending/{name}", self._install)
+        self._journal.recover()
+
+    def read(self) -> DataFrame:
+        """The stored rows."""
+        return self._spark.read.parquet(self._path)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Replace the table, and return it as written."""
+        self._journal.write(rows, _UNNUMBERED)
+        return self.read()
+
+    def _install(self, saved: str, _label: str) -> None:
+        write_parquet(self._spark.read.parquet(saved), self._path)
+
+
 class StoredTable:
     """A table with one writer, whose updates rewrite only the partitions they touch.
 
@@ -31,6 +83,7 @@ class StoredTable:
         self._path = path
         self._schema = StructType.fromDDL(schema)
         self._partition = partition
+        self._journal = _Journal(spark, f"{path}/_pending", self._install)
         filesystem.make_folder(spark, path)
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
@@ -47,6 +100,12 @@ class StoredTable:
         self.recover()
         self._write(rows, _UNNUMBERED)
 
+    def seed(self, rows: DataFrame, reduce: Transform) -> None:
+        """Fold in the rows that the table starts from. Later calls read and change nothing."""
+        self.recover()
+        if not self._is_applied(_SEED):
+            self._write(reduce(self.read().unionByName(rows.select(self._schema.names))), _SEED)
+
     def merge(self, changes: DataFrame, reduce: Transform, batch_id: int | None = None) -> list:
         """Fold rows into the table, and return the partitions that they belong to.
 
@@ -70,33 +129,27 @@ class StoredTable:
         """Rewrite partitions with ``revise`` of their stored rows, which must empty none."""
         self.recover()
         label = _UNNUMBERED if batch_id is None else f"batch-{batch_id}"
-        if partitions and not filesystem.exists(self._spark, f"{self._path}/_applied/{label}"):
+        if partitions and not self._is_applied(label):
             self._write(revise(self.read(partitions)), label)
 
     def recover(self) -> None:
         """Complete an update that stopped midway. Call it before deriving changes from ``read``."""
-        for name in filesystem.list_names(self._spark, f"{self._path}/_pending"):
-            folder = f"{self._path}/_pending/{name}"
-            markers = filesystem.list_names(self._spark, folder)
-            if "ready" in markers and "done" not in markers:
-                self._complete(folder, label=name.partition(".")[0])
+        self._journal.recover()
+
+    def _is_applied(self, label: str) -> bool:
+        return filesystem.exists(self._spark, f"{self._path}/_applied/{label}")
 
     def _write(self, rows: DataFrame, label: str) -> None:
-        pending = f"{self._path}/_pending"
-        with filesystem.new_folder_until_done(self._spark, pending, label) as folder:
-            rows.select(self._schema.names).write.parquet(f"{folder}/rows")
-            filesystem.touch(self._spark, f"{folder}/ready")
-            self._complete(folder, label)
-
-    def _complete(self, folder: str, label: str) -> None:
-        rows = self._read(f"{folder}/rows")
+        self._journal.write(rows.select(self._schema.names), label)
+
+    def _install(self, saved: str, label: str) -> None:
+        rows = self._read(saved)
         # A small partition goes to a single task, and a large one to as many as it needs.
         tasks = tasks_for(rows, _BYTES_PER_FILE)
         arranged = rows.repartitionByRange(tasks, self._partition, repeatable_hash(rows))
         replace_partitions(arranged, self._path, [self._partition])
         if label != _UNNUMBERED:
             filesystem.touch(self._spark, f"{self._path}/_applied/{label}")
-        filesystem.touch(self._spark, f"{folder}/done")
 
     def _read(self, path: str) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(path).select(self._schema.names)

@@ -1,4 +1,4 @@
-"""Folders of Parquet tables, each stored as ``<name>.parquet``: one file or a folder of files."""
+"""Folders of Parquet tables, each stored as ``<name>.parquet``: a file, a folder or partitions."""
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardlens.sources import filesystem
-from wardlens.sources.schemas import SCHEMAS
+from wardlens.sources.schemas import SCHEMAS, column_names
 
 Tables = Mapping[str, DataFrame]
 
@@ -29,7 +29,8 @@ class TableFolder(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            table = self._spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            self._opened[name] = table.select(column_names(name))
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -46,8 +47,10 @@ class TableFolder(Mapping[str, DataFrame]):
         """A table as a stream that picks up each of its files once."""
         reader = self._spark.readStream.schema(SCHEMAS[name])
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # The file source insists on a folder unless its path is a pattern, hence the braces.
-        return reader.parquet(self._path(f"{{{name}}}"))
+        # The file source takes a single file only as a pattern, but then sees no partitions.
+        is_folder = filesystem.is_folder(self._spark, self._path(name))
+        table = reader.parquet(self._path(name if is_folder else f"{{{name}}}"))
+        return table.select(column_names(name))
 
     def _path(self, name: str) -> str:
         return f"{self._folder}/{name}.parquet"

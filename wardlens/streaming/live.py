@@ -1,13 +1,14 @@
 """What all live tables have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardlens.sources import filesystem
 from wardlens.sources.formats import replace_partitions
 from wardlens.sources.stored import StoredTable
 
@@ -56,6 +57,13 @@ class LiveTable(ABC):
         """Open one of the tables in this job's folder."""
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, partition)
 
+    def lasting_number(self, name: str, choose: Callable[[], int]) -> int:
+        """A setting that shapes the stored state: chosen on the first run, and reread after it."""
+        folder = f"{self.folder}/settings/{name}"
+        if not filesystem.list_names(self.spark, folder):
+            filesystem.touch(self.spark, f"{folder}/{choose():d}")
+        return int(filesystem.list_names(self.spark, folder)[0])
+
     def append_once(self, name: str, rows: DataFrame, partition: str, batch_id: int) -> None:
         """Append a batch in folders of its own, which a replay replaces rather than doubles."""
         tagged = rows.withColumn("batch_id", F.lit(batch_id))

@@ -67,19 +67,25 @@ class TrafficLights(LiveTable):
 
     That day can only move forward, so days more than a week before it will never matter again.
     The others are kept beside the status, which makes a trust's state a handful of values.
+
+    A batch rewrites only the hash buckets of its own trusts. Their number is chosen when the table
+    is first written, by default from the number of trusts, and is stored with it.
     """
 
-    BUCKETS = 16
+    TRUSTS_PER_BUCKET = 100_000
     SCHEMA = """
         org_key bigint, trust_code string, report_date date, occupancy_rate double, light string,
         occupancy_7day_avg double, previous_light string, bucket int,
         recent_days array<struct<report_date: date, ga_beds_open: double, ga_beds_occupied: double>>
     """
 
-    def __init__(self, spark: SparkSession, folder: str, dim_org: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, dim_org: DataFrame, buckets: int | None = None):
         super().__init__(spark, folder)
         self._status = self.table("trust_status", self.SCHEMA, "bucket")
         self._codes = dim_org.select("org_key", "trust_code")
+        self._buckets = self.lasting_number(
+            "buckets", lambda: buckets or dim_org.count() // self.TRUSTS_PER_BUCKET + 1
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return ga_reports(stream).where(F.col("org_key").isNotNull()).select(_REPORT_COLUMNS)
@@ -119,7 +125,7 @@ class TrafficLights(LiveTable):
         )
 
     def _bucket(self) -> Column:
-        return F.pmod(F.hash("org_key"), self.BUCKETS).alias("bucket")
+        return F.pmod(F.hash("org_key"), self._buckets).alias("bucket")
 
 
 class ColdPressureAlerts(LiveTable):

@@ -1,10 +1,13 @@
 """Live tables on the reports themselves: their newest values, their context and their arrival."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.calendar import delay_days, is_among
 from wardlens.operators.reshape import keep_greatest, stack
+from wardlens.sizing import fits_broadcast
 from wardlens.sources.scratch import briefly_staged, stage
 from wardlens.sources.tables import Tables
 from wardlens.streaming.live import LiveTable, dates_in, months_of
@@ -46,6 +49,7 @@ class EnrichedReports(LiveTable):
     """
 
     REPORT = ("report_date", "org_key", "trust_code", "metric_name", "metric_value", "reported_at")
+    SENDING = ("report_date", "trust_code", "reported_at")
     SCHEMA = """
         report_date date, org_key bigint, trust_code string, metric_name string,
         metric_value double, reported_at timestamp_ntz, trust_name string, region_name string,
@@ -56,28 +60,39 @@ class EnrichedReports(LiveTable):
         super().__init__(spark, folder)
         self._appended = self.table("enriched_reports", self.SCHEMA, "report_month")
         self._trusts = stage(trust_cities(tables).drop("trust_code"), "trust-cities")
-        self._temperatures = city_days(tables["weather"]).drop("rain_sum")
+        self._temperatures = stage(city_days(tables["weather"]).drop("rain_sum"), "temperatures")
         self._trends = tables["trends"]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self.REPORT)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        dates = dates_in(batch, "report_date")
+        with briefly_staged(batch.select(*self.SENDING).distinct(), "sendings") as sendings:
+            dates = dates_in(sendings, "report_date")
+            temperatures = self._temperatures.where(is_among("obs_date", dates))
+            fresh = self._not_yet_appended(batch, self._appended_before(batch_id, dates, sendings))
+            rows = locate_reports(fresh, self._trusts, temperatures, superset=batch)
+            rows = with_flu_interest(rows, self._trends, "trend_cold_flu")
+            self.append_once("enriched_reports", rows, "report_month", batch_id)
+
+    def _appended_before(self, batch_id: int, dates: list[date], sendings: DataFrame) -> DataFrame:
+        """The stored rows that a batch could repeat. A late row doesn't shuffle its whole day."""
         earlier = self._appended.read(months_of(dates)).where(
             is_among("report_date", dates) & (F.col("batch_id") < batch_id)
         )
-        # One aggregate drops both the copies within the batch and those appended before it.
-        fresh = (
+        if fits_broadcast(sendings):
+            return earlier.join(F.broadcast(sendings), list(self.SENDING), "left_semi")
+        return earlier
+
+    def _not_yet_appended(self, batch: DataFrame, earlier: DataFrame) -> DataFrame:
+        """One aggregate drops both the copies within the batch and those appended before it."""
+        return (
             stack([batch, earlier.select(*self.REPORT, "batch_id")])
             .groupBy(*self.REPORT)
             .agg(F.count("batch_id").alias("times_appended"))
             .where(F.col("times_appended") == 0)
             .select(*self.REPORT, F.trunc("report_date", "month").alias("report_month"))
         )
-        rows = locate_reports(fresh, self._trusts, self._temperatures, skewed_like=batch)
-        rows = with_flu_interest(rows, self._trends, "trend_cold_flu")
-        self.append_once("enriched_reports", rows, "report_month", batch_id)
 
     def read(self) -> DataFrame:
         return self._appended.read().drop("report_month", "batch_id")

@@ -6,10 +6,15 @@ from pyspark.sql import functions as F
 from wardlens.ingest.feeds import EMPTY_SERIES, FILE_COLUMNS, WEATHER
 from wardlens.operators.reshape import stack
 from wardlens.session import run_together
-from wardlens.sources.files import spread_files
+from wardlens.sources import filesystem
+from wardlens.sources.files import as_landed, spread_files
+from wardlens.sources.formats import write_parquet
 from wardlens.sources.scratch import briefly_staged
+from wardlens.sources.walk import LISTING_SCHEMA, list_files, read_listed
 from wardlens.streaming.live import LiveTable
 
+MISPLACED = "The path names no run and city"
+
 
 class LandedWeather(LiveTable):
     """A ledger of the weather files per city and run.
@@ -66,3 +71,41 @@ class LandedWeather(LiveTable):
             F.min("first_date").alias("first_date"),
             F.max("last_date").alias("last_date"),
         )
+
+
+class WatchedWeather(LandedWeather):
+    """The same ledger, kept from the files of a landing folder. They must appear there whole.
+
+    Spark's file stream would miss a failed, empty download. So the stream here is only a clock, and
+    each tick claims the files that no earlier one has. Its claim is saved in ``claims`` before any
+    file is loaded, so that a replayed tick loads the same files.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, landing_dir: str):
+        super().__init__(spark, folder)
+        self._landing_dir = landing_dir
+        self._claims = self.table("claims", f"{LISTING_SCHEMA}, batch_id bigint", "batch_id")
+
+    def watch(self, interval: str | None = None) -> DataFrame:
+        """Load what is new, once or at every ``interval``, and return the ledger."""
+        clock = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return self.follow(clock, interval)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        claim = f"{self.folder}/claims/batch_id={batch_id}"
+        if not filesystem.exists(self.spark, f"{claim}/_complete"):
+            earlier = self._claims.read().where(F.col("batch_id") < batch_id)
+            landed = list_files(self.spark, self._landing_dir, [[WEATHER.name]])
+            with briefly_staged(landed.join(earlier, "file_path", "left_anti"), "new") as new:
+                if new.isEmpty():
+                    return
+                write_parquet(new, claim)
+            filesystem.touch(self.spark, f"{claim}/_complete")
+        files = as_landed(read_listed(self._claims.read([batch_id]), self._landing_dir))
+        with briefly_staged(files, "landed-files") as landed_files:
+            super().apply(landed_files, batch_id)
+            misplaced = landed_files.where(F.isnull("feed")).withColumn("reason", F.lit(MISPLACED))
+            self.append_once("quarantine", misplaced, "extract_date", batch_id)

@@ -1,6 +1,6 @@
 """The operating thresholds that views, reports, alerts and forecasts share."""
 
-from decimal import Decimal
+from dataclasses import dataclass
 
 # Occupancy rates. A threshold is crossed only by a rate strictly above it.
 HIGH_PRESSURE_RATE = 0.85
@@ -17,10 +17,26 @@ COLD_DAY_C = 5.0
 FLU_SCENARIO_FACTOR = 1.05
 
 # Search interest has spiked when it exceeds this multiple of its level a week earlier.
-SEARCH_SPIKE_FACTOR = Decimal("1.2")
+SEARCH_SPIKE_FACTOR = 1.2
 
 # A report is on time if it arrives at most this many days after the date it describes.
 ON_TIME_DAYS = 1
 
 # Days of weather and search history that are kept before the newest date.
 HISTORY_DAYS = 730
+
+
+@dataclass(frozen=True)
+class Thresholds:
+    """The settings that a user may choose for a view or report; see the constants above."""
+
+    high_pressure: float = HIGH_PRESSURE_RATE
+    alert: float = ALERT_RATE
+    emergency: float = EMERGENCY_RATE
+    peer_tolerance: float = PEER_TOLERANCE
+    cold_day: float = COLD_DAY_C
+    flu_scenario: float = FLU_SCENARIO_FACTOR
+    search_spike: float = SEARCH_SPIKE_FACTOR
+
+
+STANDARD = Thresholds()

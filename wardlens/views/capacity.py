@@ -1,13 +1,17 @@
 """The capacity view: each trust-day's beds, rates, history and regional context."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wardlens.functions.calendar import DAYS_PER_WEEK
 from wardlens.functions.rates import occupancy_rate, scenario_uplift
+from wardlens.operators.joins import join_lookup
 from wardlens.operators.series import by_calendar, value_on_day, with_trailing_rows
 from wardlens.sources.tables import Tables
-from wardlens.views.context import with_regional_context
+from wardlens.thresholds import STANDARD, Thresholds
+from wardlens.views.context import with_cities_on_trusts, with_regional_context
 from wardlens.views.days import CONTEXT_COLUMNS, TRUST_DAY, trust_days
 
 # The moving average covers the current row and this many before it.
@@ -16,9 +20,9 @@ EARLIER_ROWS = 6
 CALENDAR_LAGS = (1, 7, 14)
 
 # A code's history has a row per day and organisation key. Up to this many keys it fits a task;
-# beyond that, as with a placeholder code, histories are cut into blocks of the given size.
+# beyond that, as with a placeholder code, each of its days is cut into blocks of keys.
 MAX_KEYS_PER_CODE = 100
-HISTORY_BLOCK_ROWS = 10_000
+KEYS_PER_BLOCK = 100_000
 
 MODEL_FEATURES = [
     *TRUST_DAY,
@@ -37,10 +41,10 @@ MODEL_FEATURES = [
 ]
 
 
-def capacity_view(tables: Tables) -> DataFrame:
+def capacity_view(tables: Tables, thresholds: Thresholds = STANDARD) -> DataFrame:
     """A row per trust-day with everything that the dashboards and reports need."""
-    days = with_history(trust_days(tables), tables["dim_org"])
-    return with_regional_context(days, tables).select(
+    days = trust_days(with_cities_on_trusts(tables), thresholds)
+    return capacity_columns(days, tables, thresholds).select(
         *TRUST_DAY,
         "trust_code",
         "trust_name",
@@ -53,13 +57,24 @@ def capacity_view(tables: Tables) -> DataFrame:
         "ga_occupied_lag_1",
         "cc_beds_open",
         "cc_beds_occupied",
-        occupancy_rate(F.col("cc_beds_occupied"), F.col("cc_beds_open")).alias("cc_occupancy_rate"),
+        "cc_occupancy_rate",
         "flu_beds_occupied",
-        scenario_uplift(F.col("flu_beds_occupied")).alias("simulated_flu_beds_spike"),
+        "simulated_flu_beds_spike",
         *CONTEXT_COLUMNS,
     )
 
 
+def capacity_columns(
+    days: DataFrame, tables: Tables, thresholds: Thresholds = STANDARD
+) -> DataFrame:
+    """Add history, regional context, the critical care rate and the flu scenario to trust-days."""
+    cc_rate = occupancy_rate(F.col("cc_beds_occupied"), F.col("cc_beds_open"))
+    flu_spike = scenario_uplift(F.col("flu_beds_occupied"), thresholds.flu_scenario)
+    return with_regional_context(with_history(days, tables["dim_org"]), tables).withColumns(
+        {"cc_occupancy_rate": cc_rate, "simulated_flu_beds_spike": flu_spike}
+    )
+
+
 def model_features(capacity: DataFrame) -> DataFrame:
     """The part of the capacity view that models are trained on."""
     renamed = capacity.withColumnRenamed("flu_beds_occupied", "current_flu_beds")
@@ -71,6 +86,9 @@ def with_history(days: DataFrame, dim_org: DataFrame) -> DataFrame:
 
     History follows the trust's code, so it survives a renaming. It counts rows rather than days
     and so reaches across gaps; ``calendar_features`` is the version that doesn't.
+
+    Only the rows of crowded codes are sorted in blocks. A look at the dimension spares the plan
+    that branch where there are none.
     """
 
     def history(window: WindowSpec) -> dict[str, Column]:
@@ -80,9 +98,29 @@ def with_history(days: DataFrame, dim_org: DataFrame) -> DataFrame:
             "ga_occupied_lag_1": F.lag("ga_beds_occupied").over(window),
         }
 
-    crowded_codes = dim_org.groupBy("trust_code").count().where(F.col("count") > MAX_KEYS_PER_CODE)
-    block_rows = None if crowded_codes.isEmpty() else HISTORY_BLOCK_ROWS
-    return with_trailing_rows(days, ["trust_code"], TRUST_DAY, EARLIER_ROWS, history, block_rows)
+    add_history = partial(
+        with_trailing_rows, by=["trust_code"], order=TRUST_DAY, reach=EARLIER_ROWS, columns=history
+    )
+    crowded = _crowded_codes(dim_org)
+    if crowded.isEmpty():
+        return add_history(days)
+
+    block = F.width_bucket("org_key", "first_key", F.col("last_key") + 1.0, "blocks")
+    keys = join_lookup(dim_org, crowded, ["trust_code"], "inner")
+    marked = days.join(keys.select("org_key", block.alias("key_block")), "org_key", "left")
+    marked, is_crowded = marked.select(*days.columns, "key_block"), F.isnotnull("key_block")
+    in_blocks = add_history(marked.where(is_crowded), block=F.struct("report_date", "key_block"))
+    return add_history(marked.where(~is_crowded)).unionByName(in_blocks).drop("key_block")
+
+
+def _crowded_codes(dim_org: DataFrame) -> DataFrame:
+    codes = dim_org.groupBy("trust_code").agg(
+        F.count("*").alias("keys"),
+        F.min("org_key").alias("first_key"),
+        F.max("org_key").alias("last_key"),
+        F.ceil(F.count("*") / KEYS_PER_BLOCK).alias("blocks"),
+    )
+    return codes.where(F.col("keys") > MAX_KEYS_PER_CODE)
 
 
 def calendar_features(days: DataFrame) -> DataFrame:

@@ -4,12 +4,17 @@ Both sources are reduced to one row per day before they are joined, so their rep
 multiply a trust-day, and missing context never drops one.
 """
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.joins import WEIGHT, join_by_date, join_lookup
+from wardlens.operators.joins import WEIGHT, join_by_date, join_lookup, join_members, join_salted
+from wardlens.sizing import fits_broadcast
+from wardlens.sources.scratch import stage
 from wardlens.sources.tables import Tables
 from wardlens.views import search
+from wardlens.views.days import TRUST_DAY
 
 _REGIONAL_SEARCHES = {name: search.KEYWORDS[name] for name in ("trend_ae_wait", "trend_cold_flu")}
 
@@ -26,30 +31,39 @@ def trust_cities(tables: Tables) -> DataFrame:
     return _with_city(tables["dim_org"], tables)
 
 
+def with_cities_on_trusts(tables: Tables) -> Tables:
+    """The tables with ``city`` on each trust, where adding it to trust-days would shuffle them."""
+    if fits_broadcast(tables["region_city"]):
+        return tables
+    return ChainMap({"dim_org": trust_cities(tables)}, tables)
+
+
 def with_city_days(
     rows: DataFrame, tables: Tables, daily: DataFrame, on: str = "report_date"
 ) -> DataFrame:
-    """Add the columns that ``daily`` has for the region's city on the date in column ``on``."""
-    located = _with_city(rows, tables)
+    """Add to trust-days or region-days what ``daily`` has for their city on the date in ``on``."""
     lookup = daily.withColumnRenamed("obs_date", on)
-    # The busiest cities are those with the most trusts, which is known without reading the facts.
-    joined = join_lookup(located, lookup, ["city", on], skewed_like=trust_cities(tables))
-    return joined.drop("city")
+    located = _with_city(rows, tables)
+    return join_members(located, lookup, ["city", on], trust_cities(tables)).drop("city")
 
 
 def locate_reports(
-    reports: DataFrame, trusts: DataFrame, daily: DataFrame, skewed_like: DataFrame | None = None
+    reports: DataFrame, trusts: DataFrame, daily: DataFrame, superset: DataFrame | None = None
 ) -> DataFrame:
     """Add ``trust_cities`` and their ``daily`` weather to single reports; orphans stay.
 
-    Unlike trust-days, reports pile up on trusts that send often. One count per ``org_key`` shows
-    the hot trusts and the hot cities alike.
+    Unless both can be broadcast, the context is put together per trust-day, so that the reports are
+    shuffled once. Those trust-days are taken from ``superset``, if that is cheaper to read.
     """
-    counted = reports if skewed_like is None else skewed_like
-    volumes = counted.groupBy("org_key").agg(F.count("*").alias(WEIGHT)).join(trusts, "org_key")
-    located = join_lookup(reports, trusts, ["org_key"], skewed_like=volumes)
-    lookup = daily.withColumnRenamed("obs_date", "report_date")
-    return join_lookup(located, lookup, ["city", "report_date"], skewed_like=volumes).drop("city")
+    lookup, city_day = daily.withColumnRenamed("obs_date", "report_date"), ["city", "report_date"]
+    if fits_broadcast(trusts) and fits_broadcast(lookup):
+        located = join_lookup(reports, trusts, ["org_key"])
+        return join_lookup(located, lookup, city_day).drop("city")
+
+    counted = (reports if superset is None else superset).groupBy(*TRUST_DAY)
+    volumes = stage(counted.agg(F.count("*").alias(WEIGHT)), "report-volumes")
+    days = join_members(volumes.drop(WEIGHT).join(trusts, "org_key"), lookup, city_day, trusts)
+    return join_salted(reports, days.drop("city"), TRUST_DAY, skewed_like=volumes)
 
 
 def with_temperature(
@@ -82,5 +96,7 @@ def with_regional_context(rows: DataFrame, tables: Tables) -> DataFrame:
 
 
 def _with_city(rows: DataFrame, tables: Tables) -> DataFrame:
+    if "city" in rows.columns:
+        return rows
     cities = tables["region_city"].select("region_name", "city")
     return join_lookup(rows, cities, ["region_name"], skewed_like=tables["dim_org"])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.session import run_together
 from wardlens.sources.formats import write_parquet
 from wardlens.sources.tables import Tables, publish_stored
+from wardlens.thresholds import STANDARD, Thresholds
 from wardlens.views.capacity import capacity_view
 from wardlens.views.days import REGION_DAY, region_days
 
@@ -76,17 +77,19 @@ def select_view(name: str, source: DataFrame) -> DataFrame:
     return source.selectExpr(*columns)
 
 
-def unsaved_views(tables: Tables) -> Tables:
+def unsaved_views(tables: Tables, thresholds: Thresholds = STANDARD) -> Tables:
     """The capacity view and the dashboard views, computed from the facts whenever they are read."""
-    capacity = capacity_view(tables)
+    capacity = capacity_view(tables, thresholds)
     sources = {CAPACITY: capacity, REGIONS: region_days(capacity)}
     views = {name: select_view(name, sources[source]) for name, (source, _) in VIEWS.items()}
     return {CAPACITY: capacity, **views}
 
 
-def store_sources(tables: Tables, output_dir: str) -> tuple[DataFrame, DataFrame]:
+def store_sources(
+    tables: Tables, output_dir: str, thresholds: Thresholds = STANDARD
+) -> tuple[DataFrame, DataFrame]:
     """Save both source tables, so that all readers see one state and none rescans the facts."""
-    capacity = write_parquet(capacity_view(tables), f"{output_dir}/{CAPACITY}.parquet")
+    capacity = write_parquet(capacity_view(tables, thresholds), f"{output_dir}/{CAPACITY}.parquet")
     return capacity, write_parquet(region_days(capacity), f"{output_dir}/{REGIONS}.parquet")
 
 

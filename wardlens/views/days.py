@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.rates import occupancy_rate, pressure_flag
 from wardlens.operators.reshape import largest_per_label
 from wardlens.sources.tables import Tables
+from wardlens.thresholds import STANDARD, Thresholds
 
 TRUST_DAY = ["report_date", "org_key"]
 REGION_DAY = ["report_date", "region_name"]
@@ -34,16 +35,17 @@ def pivot_metrics(fact_daily: DataFrame) -> DataFrame:
     return fact_daily.groupBy(*TRUST_DAY).agg(*measures)
 
 
-def with_occupancy(days: DataFrame) -> DataFrame:
+def with_occupancy(days: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
     """Add the general and acute occupancy rate and the high-pressure flag."""
     rate = occupancy_rate(F.col("ga_beds_occupied"), F.col("ga_beds_open"))
-    flag = pressure_flag(rate)
+    flag = pressure_flag(rate, thresholds.high_pressure)
     return days.withColumns({"ga_occupancy_rate": rate, "is_high_pressure_event": flag})
 
 
-def trust_days(tables: Tables) -> DataFrame:
+def trust_days(tables: Tables, thresholds: Thresholds = STANDARD) -> DataFrame:
     """The measures, occupancy and identity of every trust-day whose organisation is known."""
-    return with_occupancy(pivot_metrics(tables["fact_daily"]).join(tables["dim_org"], "org_key"))
+    days = pivot_metrics(tables["fact_daily"]).join(tables["dim_org"], "org_key")
+    return with_occupancy(days, thresholds)
 
 
 def is_usable() -> Column:
@@ -61,10 +63,10 @@ def only_ga_measures(days: DataFrame) -> DataFrame:
     return days.drop(*[measure for measure in MEASURES if measure not in GA_MEASURES])
 
 
-def usable_trust_days(tables: Tables) -> DataFrame:
+def usable_trust_days(tables: Tables, thresholds: Thresholds = STANDARD) -> DataFrame:
     """The general beds of the trust-days with positive capacity and a known occupancy."""
     reports = {"fact_daily": ga_reports(tables["fact_daily"]), "dim_org": tables["dim_org"]}
-    return only_ga_measures(trust_days(reports)).where(is_usable())
+    return only_ga_measures(trust_days(reports, thresholds)).where(is_usable())
 
 
 def region_days(days: DataFrame) -> DataFrame:

@@ -1,18 +1,17 @@
-"""A stored table of occupancy features that is brought up to date without a rebuild."""
+"""Stored tables of features that are brought up to date without a rebuild."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.calendar import date_literal
+from wardlens.functions.calendar import date_literal, is_among
 from wardlens.operators.joins import join_lookup
 from wardlens.operators.reshape import stack
-from wardlens.sources.scratch import stage
+from wardlens.sources.scratch import briefly_staged
 from wardlens.sources.stored import StoredTable
-from wardlens.views.capacity import EARLIER_ROWS, with_history
+from wardlens.sources.tables import Tables
+from wardlens.views.capacity import EARLIER_ROWS, capacity_columns, with_history
 from wardlens.views.days import GA_MEASURES, TRUST_DAY, trust_days, with_occupancy
 
-_FEATURES = [*GA_MEASURES, "ga_occupancy_rate", "ga_occupancy_7day_avg", "ga_occupied_lag_1"]
-
 
 class FeatureStore:
     """Occupancy, its moving average and its lag per trust-day, in a folder per day.
@@ -22,9 +21,12 @@ class FeatureStore:
     refresh added to the first build.
     """
 
-    SCHEMA = f"""
-        report_date date, org_key bigint, trust_code string,
-        {", ".join(f"{feature} double" for feature in _FEATURES)}, is_new boolean
+    LABELS = ("trust_code",)
+    MEASURES = tuple(GA_MEASURES)
+    SCHEMA = """
+        report_date date, org_key bigint, trust_code string, ga_beds_open double,
+        ga_beds_occupied double, ga_occupancy_rate double, ga_occupancy_7day_avg double,
+        ga_occupied_lag_1 double, is_new boolean
     """
 
     def __init__(self, spark: SparkSession, folder: str, dim_org: DataFrame):
@@ -33,40 +35,74 @@ class FeatureStore:
 
     def build(self, reports: DataFrame) -> None:
         """Write the first build."""
-        features = with_history(self._trust_days(reports), self._dim_org)
+        features = self._derive(self._trust_days(reports))
         self._table.replace(features.withColumn("is_new", F.lit(False)))
 
     def refresh(self, reports: DataFrame) -> None:
         """Apply new, late and corrected reports. Only days on which a row changes are rewritten."""
         self._table.recover()
-        incoming = stage(self._trust_days(reports), "incoming-days")
-        first_day = incoming.agg(F.min("report_date")).first()[0]
-        if first_day is None:
-            return
+        with briefly_staged(self._trust_days(reports), "incoming-days") as incoming:
+            dates = self._table.partitions_of(incoming)
+            if dates:
+                with briefly_staged(self._changed_rows(incoming, dates), "changed-days") as changed:
+                    self._table.upsert(changed, TRUST_DAY)
+
+    def read(self) -> DataFrame:
+        """The current features."""
+        return self._table.read()
 
-        codes = incoming.select("trust_code").distinct()
+    def _derive(self, days: DataFrame) -> DataFrame:
+        """Add the features to trust-days that have their labels and measures."""
+        return with_history(with_occupancy(days), self._dim_org)
+
+    def _affected(self, incoming: DataFrame, dates: list) -> DataFrame:
+        """Rows with the codes whose features may change."""
+        return incoming
+
+    def _changed_rows(self, incoming: DataFrame, dates: list) -> DataFrame:
+        codes = self._affected(incoming, dates).select("trust_code").distinct()
         keys = join_lookup(self._dim_org, codes, ["trust_code"], "inner").select("org_key")
-        stored = self._table.read().join(keys, "org_key", "left_semi")
-        stored = stored.withColumn("stored", F.struct(*_FEATURES))
-        is_affected = F.col("report_date") >= date_literal(first_day)
+        whole_row = F.struct(*self._table.read().columns)
+        stored = self._table.read().join(keys, "org_key", "left_semi").withColumn("was", whole_row)
+        is_affected = F.col("report_date") >= date_literal(dates[0])
         days = stack([_lead_in(stored.where(~is_affected)), stored.where(is_affected), incoming])
-        merged = days.groupBy(*TRUST_DAY, "trust_code").agg(
-            *[F.max(measure).alias(measure) for measure in GA_MEASURES],
+        merged = days.groupBy(*TRUST_DAY, *self.LABELS).agg(
+            *[F.max(measure).alias(measure) for measure in self.MEASURES],
             F.coalesce(F.max("is_new"), F.lit(True)).alias("is_new"),
-            F.max("stored").alias("stored"),
+            F.max("was").alias("was"),
         )
-
-        recomputed = with_history(with_occupancy(merged), self._dim_org)
-        changed = recomputed.where(is_affected & ~F.struct(*_FEATURES).eqNullSafe(F.col("stored")))
-        self._table.upsert(stage(changed.drop("stored"), "changed-days"), TRUST_DAY)
-
-    def read(self) -> DataFrame:
-        """The current features."""
-        return self._table.read()
+        has_changed = is_affected & ~whole_row.eqNullSafe(F.col("was"))
+        return self._derive(merged).where(has_changed).drop("was")
 
     def _trust_days(self, reports: DataFrame) -> DataFrame:
         days = trust_days({"fact_daily": reports, "dim_org": self._dim_org})
-        return days.select(*TRUST_DAY, "trust_code", *GA_MEASURES, "ga_occupancy_rate")
+        return days.select(*TRUST_DAY, *self.LABELS, *self.MEASURES)
+
+
+class CapacityStore(FeatureStore):
+    """The whole capacity view, kept in the same way. A refresh also renews its dates' context."""
+
+    LABELS = ("trust_code", "trust_name", "region_name")
+    MEASURES = (*GA_MEASURES, "cc_beds_open", "cc_beds_occupied", "flu_beds_occupied")
+    SCHEMA = """
+        report_date date, org_key bigint, trust_code string, trust_name string, region_name string,
+        ga_beds_open double, ga_beds_occupied double, ga_occupancy_rate double,
+        is_high_pressure_event int, ga_occupancy_7day_avg double, ga_occupied_lag_1 double,
+        cc_beds_open double, cc_beds_occupied double, cc_occupancy_rate double,
+        flu_beds_occupied double, simulated_flu_beds_spike double, region_temp_mean double,
+        region_rain_sum double, trend_ae_wait int, trend_cold_flu int, is_new boolean
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, tables: Tables):
+        super().__init__(spark, folder, tables["dim_org"])
+        self._tables = tables
+
+    def _derive(self, days: DataFrame) -> DataFrame:
+        return capacity_columns(with_occupancy(days), self._tables)
+
+    def _affected(self, incoming: DataFrame, dates: list) -> DataFrame:
+        """A date that is new to the calendar gives search interest to every trust of that day."""
+        return stack([incoming, self._table.read(dates)])
 
 
 def _lead_in(earlier: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlens.sources.scratch import scratch_dir
 from wardlens.sources.tables import TableFolder, publish_views
+from wardlens.thresholds import STANDARD, Thresholds
 from wardlens.views import capacity, context, dashboard, geography, readings, search
 from wardlens.views.days import (
     CONTEXT_COLUMNS,
@@ -16,15 +17,20 @@ from wardlens.views.days import (
 )
 
 
-def capacity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def capacity_features(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = STANDARD
+) -> DataFrame:
     """Publish each trust-day's beds, rates, pressure flag, history and context as a view."""
-    publish_views({dashboard.CAPACITY: capacity.capacity_view(TableFolder(spark, data_dir))})
+    view = capacity.capacity_view(TableFolder(spark, data_dir), thresholds)
+    publish_views({dashboard.CAPACITY: view})
     return spark.table(dashboard.CAPACITY)
 
 
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_table(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = STANDARD
+) -> DataFrame:
     """Model-ready features per trust and day."""
-    return capacity.model_features(capacity.capacity_view(TableFolder(spark, data_dir)))
+    return capacity.model_features(capacity.capacity_view(TableFolder(spark, data_dir), thresholds))
 
 
 def calendar_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,17 +39,23 @@ def calendar_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_dashboard_views(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    thresholds: Thresholds = STANDARD,
 ) -> DataFrame:
     """Publish the three dashboard views, and return the trust-level one."""
     output_dir = output_dir or scratch_dir(spark, "dashboard")
-    dashboard.store_sources(TableFolder(spark, data_dir), output_dir)
+    dashboard.store_sources(TableFolder(spark, data_dir), output_dir, thresholds)
     return dashboard.publish(spark, output_dir)["hospital_capacity"]
 
 
-def regional_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_pressure(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = STANDARD
+) -> DataFrame:
     """Each region's daily beds, weighted occupancy and share of trusts under pressure."""
-    return dashboard.select_view("regional_pressure", _regions_in_context(spark, data_dir))
+    regions = _regions_in_context(spark, data_dir, thresholds)
+    return dashboard.select_view("regional_pressure", regions)
 
 
 def demand_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +124,8 @@ def weather_records_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.count_weather_records(tables["weather"], tables["region_city"])
 
 
-def _regions_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def _regions_in_context(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = STANDARD
+) -> DataFrame:
     tables = TableFolder(spark, data_dir)
-    return context.with_regional_context(region_days(trust_days(tables)), tables)
+    return context.with_regional_context(region_days(trust_days(tables, thresholds)), tables)

@@ -61,14 +61,26 @@ def extend_organisations(dim_org: DataFrame, trust_rows: DataFrame) -> DataFrame
     A renamed or moved trust gets a new row and keeps its old one, so no stored fact changes
     meaning. ``is_new`` and ``previous_key`` record which rows were there before.
     """
-    known = dim_org.select(F.struct(*IDENTITY).alias("identity"))
-    seen = trust_rows.select(*IDENTITY).distinct().withColumn("identity", F.struct(*IDENTITY))
-    added = number_rows(seen.join(known, "identity", "left_anti"), "position", order=IDENTITY)
-
-    highest_key = dim_org.agg(F.zeroifnull(F.max("org_key"))).scalar()
-    new_rows = added.select((highest_key + F.col("position")).alias("org_key"), *IDENTITY)
+    known = dim_org.select("org_key", *IDENTITY)
     return (
-        dim_org.select("org_key", *IDENTITY, F.col("org_key").alias("previous_key"))
-        .unionByName(new_rows, allowMissingColumns=True)
+        known.withColumn("previous_key", F.col("org_key"))
+        .unionByName(new_members(known, trust_rows, "org_key"), allowMissingColumns=True)
         .select("org_key", *IDENTITY, F.isnull("previous_key").alias("is_new"), "previous_key")
     )
+
+
+def new_members(
+    dimension: DataFrame, seen: DataFrame, key: str, above: int | None = None
+) -> DataFrame:
+    """The members of ``seen`` that a dimension lacks, keyed in order beyond its keys and ``above``."""
+    natural_key = dimension.drop(key).columns
+    member = F.struct(*natural_key).alias("member")
+    absent = seen.select(member).distinct().join(dimension.select(member), "member", "left_anti")
+    added = number_rows(absent.select("member.*"), "position", order=natural_key)
+    highest = dimension.agg(F.zeroifnull(F.greatest(F.max(key), F.lit(above)))).scalar()
+    return added.select((highest + F.col("position")).alias(key), *natural_key)
+
+
+def newest_keys(dimension: DataFrame, key: str) -> DataFrame:
+    """A dimension with only the largest key of any member that it holds twice."""
+    return dimension.groupBy(*dimension.drop(key).columns).agg(F.max(key).alias(key))

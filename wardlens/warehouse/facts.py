@@ -52,7 +52,7 @@ WIDE_FACTS = (GA_BEDS, CC_ADULT, FLU_BEDS)
 FACT_NAMES = (LONG_FACT, *(fact.name for fact in WIDE_FACTS))
 
 
-def long_fact(keyed_readings: DataFrame) -> DataFrame:
+def long_fact(keyed_readings: DataFrame, *lineage: str) -> DataFrame:
     """The fact columns of readings that have their dimension keys. Repeats and null values stay."""
     return keyed_readings.select(
         "report_date",
@@ -64,6 +64,7 @@ def long_fact(keyed_readings: DataFrame) -> DataFrame:
         "metric_name",
         "metric_value",
         "reported_at",
+        *lineage,
     )
 
 

@@ -17,7 +17,7 @@ from wardlens.operators.reshape import keep_greatest
 from wardlens.sources.files import spread_files
 from wardlens.sources.formats import write_csv
 from wardlens.sources.schemas import WEATHER_MEASURE_FIELDS, WEATHER_MEASURES
-from wardlens.sources.scratch import stage
+from wardlens.sources.scratch import briefly_staged, stage
 from wardlens.sources.stored import StoredTable
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
@@ -40,21 +40,24 @@ class CurrentBedValues:
         self._table = StoredTable(spark, f"{folder}/current_values", self.SCHEMA, "report_date")
 
     def add_warehouse(self, fact_daily: DataFrame) -> None:
-        """Merge the warehouse's own reports."""
-        self._merge(fact_daily, KEPT)
+        """Start from the warehouse's own reports, unless the table has been started already."""
+        self._table.seed(self._versions(fact_daily, KEPT), self._settle)
 
     def add_revisions(self, readings: DataFrame) -> None:
         """Merge cleaned extract rows. Days for which there are none aren't rewritten."""
-        self._merge(readings, INSERTED)
+        with briefly_staged(self._settle(self._versions(readings, INSERTED)), "values") as newest:
+            self._table.merge(newest, self._settle)
 
     def read(self) -> DataFrame:
         """The current values."""
         return self._table.read()
 
-    def _merge(self, reports: DataFrame, outcome: str) -> None:
-        rows = reports.withColumns({"updated_at": F.col("reported_at"), "outcome": F.lit(outcome)})
-        version = ["updated_at", "metric_value"]
-        self._table.merge(rows, lambda both: _settle(both, self.KEY, version))
+    @staticmethod
+    def _versions(reports: DataFrame, outcome: str) -> DataFrame:
+        return reports.withColumns({"updated_at": F.col("reported_at"), "outcome": F.lit(outcome)})
+
+    def _settle(self, versions: DataFrame) -> DataFrame:
+        return _settle(versions, self.KEY, ["updated_at", "metric_value"])
 
 
 class WeatherHistory:
@@ -74,29 +77,31 @@ class WeatherHistory:
         self._table = StoredTable(spark, f"{folder}/weather_history", self.SCHEMA, "obs_month")
 
     def add_warehouse(self, weather: DataFrame) -> None:
-        """Merge the warehouse's weather, averaging repeated days. Any download outranks it."""
+        """Start, once, from the warehouse's weather with its repeated days averaged."""
         days = weather.groupBy("city", "obs_date").agg(
             *[F.avg(measure).alias(measure) for measure in WEATHER_MEASURES],
             F.lit(None).cast("date").alias("extract_date"),
             F.lit(None).cast("string").alias("file_path"),
         )
-        self._merge(days, KEPT)
+        self._table.seed(self._versions(days, KEPT), self._settle)
 
     def add_downloads(self, landed_files: DataFrame) -> None:
         """Merge landed weather responses, and list the bad ones in ``skipped_files.csv``."""
         inspected = stage(WEATHER.inspect(spread_files(landed_files)).drop("body"), "weather")
         outcomes = inspected.select("file_path", "subject", "extract_date", "reason")
         write_csv(outcomes.where(F.isnotnull("reason")), f"{self._folder}/skipped_files.csv")
-        self._merge(WEATHER.expand(inspected), INSERTED)
+        self._table.merge(self._versions(WEATHER.expand(inspected), INSERTED), self._settle)
 
     def read(self) -> DataFrame:
         """The current weather of every city-day."""
         return self._table.read().drop("file_path", "obs_month")
 
-    def _merge(self, days: DataFrame, outcome: str) -> None:
-        rows = days.withColumns({"obs_month": F.trunc("obs_date", "mm"), "outcome": F.lit(outcome)})
-        version = ["extract_date", "file_path", *WEATHER_MEASURES]
-        self._table.merge(rows, lambda both: _settle(both, self.KEY, version))
+    @staticmethod
+    def _versions(days: DataFrame, outcome: str) -> DataFrame:
+        return days.withColumns({"obs_month": F.trunc("obs_date", "mm"), "outcome": F.lit(outcome)})
+
+    def _settle(self, versions: DataFrame) -> DataFrame:
+        return _settle(versions, self.KEY, ["extract_date", "file_path", *WEATHER_MEASURES])
 
 
 def _settle(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:

@@ -1,12 +1,15 @@
 """Warehouse jobs over a folder of tables. Without ``output_dir``, they write to scratch space."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.ingest import cleaning
-from wardlens.sources.formats import write_parquet
+from wardlens.ingest.sheets import STANDARD_LAYOUT, SheetLayout
 from wardlens.sources.scratch import scratch_dir, stage
+from wardlens.sources.stored import WholeTable
 from wardlens.sources.tables import TableFolder
-from wardlens.warehouse import dimensions, facts, identity, merges, star
+from wardlens.warehouse import dimensions, facts, identity, merges, search_history, star
 
 
 def build_star_schema(
@@ -18,6 +21,19 @@ def build_star_schema(
     return star.labelled_facts(written)
 
 
+def load_all_service_sheets(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sheets: Sequence[str] | None = None,
+    layout: SheetLayout = STANDARD_LAYOUT,
+) -> DataFrame:
+    """Build the star schema from the spreadsheets' sheets for every service in the metric map."""
+    tables, output_dir = TableFolder(spark, data_dir), output_dir or scratch_dir(spark, "star")
+    files, metric_map = tables["workbooks"], tables["metric_map"]
+    return star.load_service_sheets(files, metric_map, output_dir, sheets, layout)
+
+
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension of the dates observed in the extract."""
     return dimensions.date_dimension(TableFolder(spark, data_dir)["bed_extract"])
@@ -56,12 +72,12 @@ def build_fact_flu_beds(
 
 def extend_dim_org(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the extract's new and renamed trusts to the dimension, changing no existing key."""
+    written = WholeTable(spark, output_dir or scratch_dir(spark, "star"), "dim_org")
     tables = TableFolder(spark, data_dir)
     trust_rows = cleaning.keep_trust_rows(cleaning.trim_identity(tables["bed_extract"]))
-    # Staged first, because the dimension may be written over the very files it was read from.
+    # Staged, because the dimension may be written over the very files it was read from.
     extended = stage(dimensions.extend_organisations(tables["dim_org"], trust_rows), "dim-org")
-    path = f"{output_dir or scratch_dir(spark, 'star')}/dim_org.parquet"
-    write_parquet(extended.drop("is_new", "previous_key"), path)
+    written.replace(extended.drop("is_new", "previous_key"))
     return extended
 
 
@@ -86,6 +102,14 @@ def merge_weather_snapshots(
     return history.read()
 
 
+def stitch_search_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Join overlapping search downloads into one weekly history on the newest one's scale."""
+    tables, output_dir = TableFolder(spark, data_dir), output_dir or scratch_dir(spark, "searches")
+    return search_history.write_search_history(tables["trends"], tables["landed_files"], output_dir)
+
+
 def warehouse_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts and sums per organisation, to be compared before and after a load."""
     return star.control_totals(TableFolder(spark, data_dir))

@@ -1,12 +1,15 @@
 """Writing the whole star schema, and loading one that arrives as CSV."""
 
+from collections.abc import Sequence
 from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.ingest.cleaning import IDENTITY
+from wardlens.ingest import workbooks
+from wardlens.ingest.cleaning import IDENTITY, clean_extract
+from wardlens.ingest.sheets import STANDARD_LAYOUT, SheetLayout, label_cells
 from wardlens.operators.joins import WEIGHT, join_lookup
 from wardlens.session import run_together
 from wardlens.sources.formats import (
@@ -22,12 +25,12 @@ from wardlens.sources.tables import TableFolder, Tables, publish_stored
 from wardlens.warehouse import dimensions, facts
 
 
-def write_star_schema(readings: DataFrame, output_dir: str) -> Tables:
+def write_star_schema(readings: DataFrame, output_dir: str, *lineage: str) -> TableFolder:
     """Build three dimensions and four facts from cleaned readings, each as Parquet and CSV.
 
     The readings are scanned twice: once for the members of all dimensions, and once for the long
     fact. Everything else is derived from written tables, so the keys agree even if tasks are
-    retried. Earlier output is replaced.
+    retried. Earlier output is replaced. The long fact also keeps the ``lineage`` columns.
     """
     spark = readings.sparkSession
     natural_keys = [["report_date"], IDENTITY, dimensions.SERVICE]
@@ -45,7 +48,7 @@ def write_star_schema(readings: DataFrame, output_dir: str) -> Tables:
     )
     keyed = dimensions.with_key(readings, dim_org, "org_key", skewed_like=trusts)
     keyed = dimensions.with_key(keyed, dim_service, "service_key", skewed_like=services)
-    fact_daily = write_parquet(facts.long_fact(keyed), f"{output_dir}/fact_daily.parquet")
+    fact_daily = write_parquet(facts.long_fact(keyed, *lineage), f"{output_dir}/fact_daily.parquet")
 
     writes = [partial(write_csv, fact_daily, f"{output_dir}/fact_daily.csv")]
     writes += [partial(write_wide_fact, fact_daily, fact, output_dir) for fact in facts.WIDE_FACTS]
@@ -53,16 +56,41 @@ def write_star_schema(readings: DataFrame, output_dir: str) -> Tables:
     return TableFolder(spark, output_dir)
 
 
+def load_service_sheets(
+    files: DataFrame,
+    metric_map: DataFrame,
+    output_dir: str,
+    sheets: Sequence[str] | None = None,
+    layout: SheetLayout = STANDARD_LAYOUT,
+) -> DataFrame:
+    """Build the star schema straight from spreadsheets, and return its labelled long fact.
+
+    Unless ``sheets`` names some, every sheet is read, and the metric map alone decides what is
+    loaded. A further service thus needs only its rows there. Identical files count once, and a cell
+    that isn't a number stays as null. ``skipped_sheets.csv`` lists what gave no figure.
+    """
+    scanned = workbooks.scan_workbooks(workbooks.drop_copies(workbooks.spreadsheets(files)), sheets)
+    cells = workbooks.filled_cells(scanned).withColumnRenamed("file_path", "file_name")
+    extract = label_cells(cells, layout).withColumn("published_at", F.lit(None).cast("timestamp_ntz"))
+    readings = clean_extract(extract, metric_map).withColumnRenamed("file_name", "file_path")
+    readings = stage(readings, "readings")
+
+    write_csv(workbooks.unused_sheets(scanned, readings), f"{output_dir}/skipped_sheets.csv")
+    written = write_star_schema(readings, output_dir, "file_path")
+    return labelled_facts(written.as_stored(["fact_daily", "dim_org", "dim_service"]), "file_path")
+
+
 def write_wide_fact(fact_daily: DataFrame, fact: facts.WideFact, output_dir: str) -> DataFrame:
     """Write one wide fact as Parquet and CSV, and return it as written."""
     return write_table(facts.wide_fact(fact_daily, fact), output_dir, fact.name)
 
 
-def labelled_facts(star: Tables) -> DataFrame:
+def labelled_facts(star: Tables, *lineage: str) -> DataFrame:
     """The long fact with the trust's name and the service that its keys stand for."""
     fact_daily = star["fact_daily"]
     named = join_lookup(fact_daily, star["dim_org"].select("org_key", "trust_name"), ["org_key"])
     return join_lookup(named, star["dim_service"], ["service_key"], skewed_like=fact_daily).select(
+        *lineage,
         "report_date",
         "date_key",
         "org_key",
