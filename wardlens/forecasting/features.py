@@ -8,7 +8,7 @@ from wardlens.functions.rates import clamp
 from wardlens.operators.series import by_calendar, value_on_day
 from wardlens.sources.scratch import stage
 from wardlens.sources.tables import Tables
-from wardlens.views.context import city_days, with_city_days
+from wardlens.views.context import city_days, with_cities_on_trusts, with_city_days
 from wardlens.views.days import in_known_region, region_days, usable_trust_days
 from wardlens.views.search import with_flu_interest
 
@@ -28,28 +28,32 @@ FEATURES = [
     *_WEEKDAYS,
 ]
 
-# A rate outside this range is a reporting error, and is held at its edge so as not to steer a fit.
-_PLAUSIBLE_RATES = (0.0, 1.5)
+# A rate below 0 or above this is taken for a reporting error.
+MAX_RATE = 1.5
 
 # Until a series has shown its own weekly movement, it is credited with a week of this much.
 _PRIOR_MOVEMENT = 0.02
 
 
-def trust_examples(tables: Tables) -> DataFrame:
-    """The features of every usable trust-day."""
-    days = usable_trust_days(tables).withColumnRenamed("ga_occupancy_rate", "current_rate")
-    return _examples(days, "org_key", tables)
+def trust_examples(tables: Tables, max_rate: float = MAX_RATE) -> DataFrame:
+    """The features of every usable trust-day.
+
+    In features and training labels, rates are held between 0 and ``max_rate``, so that a mistyped
+    figure doesn't steer a fit. No day is dropped, and the current and actual rates are as reported.
+    """
+    days = usable_trust_days(with_cities_on_trusts(tables))
+    days = days.withColumnRenamed("ga_occupancy_rate", "current_rate")
+    return _examples(days, "org_key", tables, max_rate)
 
 
-def region_examples(tables: Tables) -> DataFrame:
+def region_examples(tables: Tables, max_rate: float = MAX_RATE) -> DataFrame:
     """The features of every region-day, from its usable trust-days."""
     days = region_days(in_known_region(usable_trust_days(tables)))
-    return _examples(
-        days.withColumnRenamed("region_occupancy_rate", "current_rate"), "region_name", tables
-    )
+    days = days.withColumnRenamed("region_occupancy_rate", "current_rate")
+    return _examples(days, "region_name", tables, max_rate)
 
 
-def _examples(days: DataFrame, key: str, tables: Tables) -> DataFrame:
+def _examples(days: DataFrame, key: str, tables: Tables, max_rate: float) -> DataFrame:
     """Features from each day's past, beside the outcome a week later, which is null if unknown.
 
     The result is staged, because fitting and scoring both read it.
@@ -60,7 +64,7 @@ def _examples(days: DataFrame, key: str, tables: Tables) -> DataFrame:
     moved = F.abs("gap_to_last_week")
     total_moved = F.zeroifnull(F.sum(moved).over(so_far)) + DAYS_PER_WEEK * _PRIOR_MOVEMENT
     history = (
-        days.withColumn("level", clamp(F.col("current_rate"), *_PLAUSIBLE_RATES))
+        days.withColumn("level", clamp(F.col("current_rate"), 0.0, max_rate))
         .withColumns(
             {
                 "gap_to_week_mean": F.avg(level).over(calendar.rangeBetween(-6, 0)) - level,
@@ -87,7 +91,7 @@ def _examples(days: DataFrame, key: str, tables: Tables) -> DataFrame:
         "current_rate",
         "actual_rate",
         "level",
-        (clamp(F.col("actual_rate"), *_PLAUSIBLE_RATES) - level).alias("actual_change"),
+        (clamp(F.col("actual_rate"), 0.0, max_rate) - level).alias("actual_change"),
         "usual_movement",
         *[F.zeroifnull(F.col(name).cast("double")).alias(name) for name in FEATURES],
     )

@@ -1,7 +1,7 @@
 """Forecasts over a folder of tables. Without ``output_dir``, jobs write to scratch space.
 
 Jobs with a ``train_before`` date save a forecast for every day from then on, and return those
-whose outcome is known.
+whose outcome is known. Week-ahead models learn from rates held between 0 and ``max_rate``.
 """
 
 from datetime import date
@@ -20,9 +20,10 @@ def forecast_trust_occupancy(
     data_dir: str,
     output_dir: str | None = None,
     train_before: date = DEFAULT_TRAIN_BEFORE,
+    max_rate: float = features.MAX_RATE,
 ) -> DataFrame:
     """Each trust's occupancy seven days ahead, from its history, weather and search interest."""
-    examples = features.trust_examples(TableFolder(spark, data_dir))
+    examples = features.trust_examples(TableFolder(spark, data_dir), max_rate)
     output_dir = output_dir or scratch_dir(spark, "trust-forecast")
     return week_ahead.with_outcome(week_ahead.forecast_rates(examples, output_dir, train_before))
 
@@ -32,9 +33,10 @@ def predict_pressure_alerts(
     data_dir: str,
     output_dir: str | None = None,
     train_before: date = DEFAULT_TRAIN_BEFORE,
+    max_rate: float = features.MAX_RATE,
 ) -> DataFrame:
     """The chance that a trust is above 92% occupancy in seven days, and whether to warn."""
-    examples = features.trust_examples(TableFolder(spark, data_dir))
+    examples = features.trust_examples(TableFolder(spark, data_dir), max_rate)
     output_dir = output_dir or scratch_dir(spark, "alert-forecast")
     scores = week_ahead.forecast_alerts(examples, output_dir, train_before)
     return scores.dropna(subset="actual_high")
@@ -45,26 +47,33 @@ def forecast_regional_bands(
     data_dir: str,
     output_dir: str | None = None,
     train_before: date = DEFAULT_TRAIN_BEFORE,
+    max_rate: float = features.MAX_RATE,
 ) -> DataFrame:
     """Each region's occupancy seven days ahead, with an 80% uncertainty band."""
-    examples = features.region_examples(TableFolder(spark, data_dir))
+    examples = features.region_examples(TableFolder(spark, data_dir), max_rate)
     output_dir = output_dir or scratch_dir(spark, "region-forecast")
     return week_ahead.with_outcome(week_ahead.forecast_bands(examples, output_dir, train_before))
 
 
 def forecast_coming_week(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_rate: float = features.MAX_RATE,
 ) -> DataFrame:
     """Each trust's expected occupancy and alert for the seven days after the newest reports."""
-    examples = features.trust_examples(TableFolder(spark, data_dir))
+    examples = features.trust_examples(TableFolder(spark, data_dir), max_rate)
     return week_ahead.forecast_coming_days(examples, output_dir or scratch_dir(spark, "outlook"))
 
 
 def backtest_occupancy_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_rate: float = features.MAX_RATE,
 ) -> DataFrame:
     """The seven-day forecast replayed month by month, against assuming no change."""
-    examples = features.trust_examples(TableFolder(spark, data_dir))
+    examples = features.trust_examples(TableFolder(spark, data_dir), max_rate)
     return week_ahead.backtest(examples, output_dir or scratch_dir(spark, "backtest"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wardlens.operators.joins import join_by_date
 from wardlens.operators.series import by_calendar
 from wardlens.sources.tables import Tables
-from wardlens.views.context import city_days, with_city_days
+from wardlens.views.context import city_days, with_cities_on_trusts, with_city_days
 from wardlens.views.days import trust_days
 from wardlens.views.search import FLU_KEYWORD, daily_interest
 
@@ -34,6 +34,12 @@ DEMANDS = {
 # The month and day of each holiday period.
 HOLIDAYS = {"christmas": [(12, 24), (12, 25), (12, 26)], "new_year": [(12, 31), (1, 1)]}
 
+RETIRED_AFTER_DAYS = 28
+
+# A date's time of year has been observed if a report lies this close to it, in any year.
+_SEASON_REACH_DAYS = 2
+_DAYS_PER_YEAR = 365.2425
+
 # Ridge penalties, in days of evidence: an effect seen on that many days is halved. The trend's
 # penalty halves the difference between two winters of about sixty days.
 _PENALTIES = {
@@ -56,7 +62,7 @@ _BAND_DEVIATIONS = 1.2816
 
 _PARTS = ["trend", *_EFFECTS]
 _FIT_SCHEMA = f"""
-    org_key bigint, demand string, deviation double,
+    org_key bigint, demand string, deviation double, last_day bigint, is_observed array<boolean>,
     {", ".join(f"{part} array<double>" for part in _PARTS)}
 """
 
@@ -70,26 +76,34 @@ def next_winter(last_reported: date) -> tuple[date, date]:
 def winter_demand(tables: Tables, period: tuple[date, date] | None = None) -> DataFrame:
     """Each trust's forecast, its parts and an 80% band, for every day of the period.
 
-    The period defaults to the winter after the newest report. A task sees one row per reported day
-    of a trust, and negative counts are taken for errors and ignored.
+    The period defaults to the winter after the newest report. A trust is a code: the history of all
+    its keys counts, and the forecast stands under the key that reported last. A task sees one row
+    per reported day of a trust, and negative counts are taken for errors and ignored.
+
+    ``is_retired`` marks trusts without a figure in the last four weeks of the reports; leave them
+    out of sums. ``is_observed_season`` is false on dates whose time of year the trust has never
+    reported, where the seasonal effect fades to nothing and the band says little.
     """
-    if period is None:
-        last_reported = tables["fact_daily"].agg(F.max("report_date")).first()[0]
-        period = next_winter(last_reported or date.today())
-    first_day, last_day = period
+    last_reported = tables["fact_daily"].agg(F.max("report_date")).first()[0] or date.today()
+    first_day, last_day = period or next_winter(last_reported)
 
-    days = with_city_days(trust_days(tables), tables, _unusual_warmth(tables["weather"]))
+    days = trust_days(with_cities_on_trusts(tables))
+    days = with_city_days(days, tables, _unusual_warmth(tables["weather"]))
     days = join_by_date(days, _unusual_searches(tables["trends"]), "report_date")
-    history = days.where(F.greatest(*DEMANDS.values()) >= 0).select(
-        "org_key",
-        F.unix_date("report_date").alias("day"),
-        *DEMANDS.values(),
-        *[F.zeroifnull(anomaly).alias(anomaly) for anomaly in _ANOMALIES],
+    history = (
+        days.where(F.greatest(*DEMANDS.values()) >= 0)
+        .groupBy("trust_code", F.unix_date("report_date").alias("day"))
+        .agg(
+            F.max("org_key").alias("org_key"),
+            *[F.max(demand).alias(demand) for demand in DEMANDS.values()],
+            *[F.zeroifnull(F.max_by(name, "org_key")).alias(name) for name in _ANOMALIES],
+        )
     )
     future = np.arange(np.datetime64(first_day), np.datetime64(last_day) + 1)
-    fits = history.groupBy("org_key").applyInArrow(
-        lambda trust: _forecast_trust(trust, future), _FIT_SCHEMA
+    fits = history.groupBy("trust_code").applyInArrow(
+        lambda trust: _forecast_trust(trust.sort_by("day"), future), _FIT_SCHEMA
     )
+    silent_days = F.unix_date(F.lit(last_reported)) - F.col("last_day")
     parts = (
         fits.join(tables["dim_org"], "org_key")
         .select("*", F.posexplode(F.arrays_zip(*_PARTS)).alias("days_ahead", "parts"))
@@ -109,6 +123,8 @@ def winter_demand(tables: Tables, period: tuple[date, date] | None = None) -> Da
         F.greatest(expected - margin, F.lit(0.0)).alias("lower_beds"),
         F.greatest(expected, F.lit(0.0)).alias("predicted_beds"),
         F.greatest(expected + margin, F.lit(0.0)).alias("upper_beds"),
+        (silent_days >= RETIRED_AFTER_DAYS).alias("is_retired"),
+        F.get("is_observed", "days_ahead").alias("is_observed_season"),
     )
 
 
@@ -147,7 +163,9 @@ def _forecast_trust(trust: pa.Table, future: np.ndarray) -> pa.Table:
         part = {term: ahead @ (weights * (term_of_column == term)) for term in terms}
         forecasts.append(
             {
-                "org_key": trust["org_key"][0].as_py(),
+                "org_key": trust["org_key"][-1].as_py(),
+                "last_day": trust["day"][-1].as_py(),
+                "is_observed": _in_known_season(future, dates[: trust.num_rows][reported >= 0]),
                 "demand": demand,
                 # Neither a winter's timing nor its height repeats exactly, so the band spans the
                 # whole past variation rather than just the residuals.
@@ -159,11 +177,17 @@ def _forecast_trust(trust: pa.Table, future: np.ndarray) -> pa.Table:
     return pa.Table.from_pylist(forecasts)
 
 
+def _in_known_season(future: np.ndarray, reported: np.ndarray) -> np.ndarray:
+    years_apart = (future[:, None] - reported).astype(int) / _DAYS_PER_YEAR
+    days_apart = np.abs(years_apart - years_apart.round()) * _DAYS_PER_YEAR
+    return days_apart.min(axis=1) <= _SEASON_REACH_DAYS
+
+
 def _calendar_terms(dates: np.ndarray) -> dict[str, np.ndarray]:
     months = dates.astype("datetime64[M]")
     month_day = (months.astype(int) % 12 + 1) * 100 + (dates - months).astype(int) + 1
     winter = (months.astype(int) + 6) // 12
-    fortnight = dates.astype(int) / 365.2425 * _BELLS
+    fortnight = dates.astype(int) / _DAYS_PER_YEAR * _BELLS
     distance = (fortnight[:, None] - np.arange(_BELLS) + _BELLS / 2) % _BELLS - _BELLS / 2
     holidays = [[month * 100 + day for month, day in days] for days in HOLIDAYS.values()]
     return {

@@ -11,10 +11,11 @@ from functools import partial
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.forecasting.features import FEATURES
+from wardlens.forecasting.features import FEATURES, HORIZON_DAYS
+from wardlens.functions.calendar import date_literal, days_from
 from wardlens.operators.reshape import records
 from wardlens.session import run_together
 from wardlens.sources import filesystem
@@ -33,6 +34,9 @@ ALERT_PENALTY = 0.001
 BAND_COVERAGE = 0.8
 ALERT_PROBABILITY = 0.5
 
+# A trust is forecast if it has had a usable day within this many days of the newest one.
+ACTIVE_DAYS = 28
+
 _DATES = ["report_date", "target_date"]
 _RATES = ["current_rate", "actual_rate"]
 _FORECAST_SCHEMA = """
@@ -132,8 +136,15 @@ def forecast_alerts(examples: DataFrame, output_dir: str, train_before: date) ->
     return scores
 
 
-def forecast_coming_days(examples: DataFrame, output_dir: str) -> DataFrame:
-    """Learn from all history, and save each trust's outlook for the days not yet reported."""
+def forecast_coming_days(
+    examples: DataFrame, output_dir: str, active_days: int = ACTIVE_DAYS
+) -> DataFrame:
+    """Learn from all history, and save every active trust's outlook for each of the next 7 days.
+
+    A day is forecast from the same weekday a week before. Where the trust has no usable report for
+    that, its latest usable day stands in. ``report_date`` is the day used, and ``report_age_days``
+    its distance from the target.
+    """
     rate_model, alert_model = f"{output_dir}/rate_model", f"{output_dir}/alert_model"
     run_together(
         examples.sparkSession,
@@ -142,13 +153,29 @@ def forecast_coming_days(examples: DataFrame, output_dir: str) -> DataFrame:
             partial(train_alert_model, with_outcome(examples), alert_model),
         ],
     )
-    ahead = examples.where(F.col("target_date") > examples.agg(F.max("report_date")).scalar())
+    ahead = _coming_days(examples, active_days)
+    age = F.datediff("target_date", "report_date").alias("report_age_days")
     outlook = predict_alerts(predict_rates(ahead, rate_model), alert_model).select(
-        "org_key", *_DATES, "current_rate", "predicted_rate", "probability", "alert"
+        "org_key", *_DATES, age, "current_rate", "predicted_rate", "probability", "alert"
     )
     return write_parquet(outlook, f"{output_dir}/outlook.parquet")
 
 
+def _coming_days(examples: DataFrame, active_days: int) -> DataFrame:
+    today = date_literal(examples.agg(F.max("report_date")).first()[0])
+    week_before = F.datediff("target_date", "report_date") == HORIZON_DAYS
+    best_first = Window.partitionBy("org_key", "target_date").orderBy(
+        week_before.desc(), F.desc("report_date")
+    )
+    return (
+        examples.where(F.col("report_date") > F.date_sub(today, active_days))
+        .withColumn("target_date", F.explode(days_from(F.date_add(today, 1), HORIZON_DAYS)))
+        .withColumn("choice", F.row_number().over(best_first))
+        .where(F.col("choice") == 1)
+        .drop("choice")
+    )
+
+
 def backtest(examples: DataFrame, output_dir: str) -> DataFrame:
     """Replay the trust forecast month by month, and compare it with assuming no change.
 
