@@ -55,6 +55,16 @@ def read_workbook(content: bytes) -> dict[str, dict[tuple[int, int], str | date]
 
 def extract(data_dir: str) -> list[tuple]:
     """File, date, region, code, name, metric and value of every figure in the distinct files."""
+    number = re.compile(r" *[+-]?[0-9.]+(e[+-]?[0-9]+)? *", re.I)
+    return [
+        (*labels, metric, float(text))
+        for *labels, metric, text in labelled_cells(data_dir)
+        if metric.partition("_")[0] in SHEETS and number.fullmatch(text)
+    ]
+
+
+def labelled_cells(data_dir: str) -> list[tuple]:
+    """The same for every labelled cell of every sheet, with its text in place of a value."""
     first_paths = {}
     for path, content in sorted(spreadsheets(data_dir).items()):
         first_paths.setdefault(content, path)
@@ -66,8 +76,7 @@ def extract(data_dir: str) -> list[tuple]:
                 dates = [d for c in range(5, col + 1) if isinstance(d := grid.get((13, c)), date)]
                 label = grid.get((14, col), "").strip()
                 region, code, name = (grid.get((row, c)) for c in (1, 3, 4))
-                is_number = re.fullmatch(r" *[+-]?[0-9.]+(e[+-]?[0-9]+)? *", str(cell), re.I)
-                if sheet in SHEETS and row >= 15 and dates and label and name and is_number:
+                if row >= 15 and dates and label and name:
                     metric = f"{sheet}_{label}"
-                    figures.append((path, dates[-1], region, code, name, metric, float(cell)))
+                    figures.append((path, dates[-1], region, code, name, metric, str(cell)))
     return figures

@@ -9,7 +9,10 @@ from pathlib import Path
 from urllib.parse import quote
 from xml.sax.saxutils import escape, quoteattr
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardlens.sources.schemas import SCHEMAS
@@ -56,6 +59,14 @@ def tables(spark: SparkSession, **rows: Sequence[Mapping]) -> dict[str, DataFram
     return {name: table(spark, name, rows.get(name, ())) for name in SCHEMAS}
 
 
+def save_tables(folder: Path, **rows: Sequence[Mapping]) -> str:
+    """Like ``tables``, but as a folder of Parquet files."""
+    for name, fields in SCHEMAS.items():
+        content = pa.Table.from_pylist(rows.get(name, []), to_arrow_schema(StructType.fromDDL(fields)))
+        pq.write_table(content, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def trust(key: int, region: str | None = "North", code: str = "", name: str = "") -> dict:
     return {
         "org_key": key,

@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB's, and with each other."""
 
+from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
@@ -35,6 +36,25 @@ def rows(table: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, selected.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def shuffles(result: DataFrame) -> list[tuple[set[str], int]]:
+    """Run a query, and give the columns and the number of rows of each shuffle that it took."""
+
+    def below(node) -> Iterator[tuple[set[str], int]]:
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            yield set(node.schema().fieldNames()), written
+        if kind == "AdaptiveSparkPlanExec":
+            yield from below(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from below(node.plan())
+        for index in range(node.children().size()):
+            yield from below(node.children().apply(index))
+
+    result.toArrow()
+    return list(below(result._jdf.queryExecution().executedPlan()))
+
+
 def _columns(table: pa.Table) -> list[tuple]:
     def kind(data_type: pa.DataType) -> object:
         return [data_type.value_type] if pa.types.is_list(data_type) else data_type

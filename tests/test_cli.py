@@ -50,6 +50,26 @@ def test_a_warehouse_built_from_files_answers_sql(wardlens, tmp_path):
     assert "|Alpha|0.95|20.0|" in answer
 
 
+def test_other_sheets_layouts_and_thresholds_can_be_asked_for(wardlens, spark, tmp_path):
+    def sheet(**figures):
+        body = [None, "North", None, "T1", "Alpha", *figures.values()]
+        return sheet_xml({0: [None] * 5 + [day(0)], 1: [None] * 5 + list(figures), 2: body})
+
+    sheets = {"Total G&A beds": sheet(Open=100, Occupied=88), "Norovirus": sheet(Closed=6)}
+    for name in ("returns", "landing"):
+        (tmp_path / name).mkdir()
+    (tmp_path / "returns" / "_jan.xlsx").write_bytes(xlsx(sheets))
+    (tmp_path / "metrics.csv").write_text(f"{METRIC_MAP}Norovirus_Closed,closed,Noro,Infection\n")
+    options = ["--metric-map", tmp_path / "metrics.csv"]
+    options += ["--layout", "date_row=0,label_row=1,first_body_row=2"]
+
+    folders = [tmp_path / name for name in ("returns", "landing", "out")]
+    chosen = ["--thresholds", "high_pressure=0.9", "--sheets", *sheets]
+    assert "|100.0|88.0|0.88|0|1|" in wardlens("build", *folders, *options, *chosen)
+    assert "|closed|6.0|" in wardlens("sql", tmp_path / "out" / "warehouse", "TABLE fact_daily")
+    assert "|closed|6.0|" in wardlens("load-sheets", folders[0], tmp_path / "star", *options)
+
+
 def test_one_run_can_be_ingested_alone(wardlens, tmp_path):
     files = [landed("1.json", "weather", weather_body(), run=run) for run in (0, 7)]
     landing_dir = land(tmp_path / "landing", files)

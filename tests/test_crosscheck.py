@@ -60,10 +60,12 @@ def test_query_returns_what_its_sql_states(results, awkward_dir, name):
         "build_star_schema",
         "capacity_features",
         "cold_snap_planning",
+        "daily_system_pressure",
         "dedup_source_files",
         "enriched_metrics",
         "impute_regional_mean",
         "quarantine_orphan_facts",
+        "simulate_winter_scenarios",
         "stream_enriched_reports",
         "trust_identity_groups",
         "trust_vs_region",

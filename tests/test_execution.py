@@ -4,7 +4,9 @@ import inspect
 
 import pytest
 
+from tests.compare import shuffles
 from wardlens.catalog import package_queries
+from wardlens.sources.tables import TableFolder
 
 ANALYSES = {
     name: query
@@ -42,3 +44,25 @@ def test_the_metric_filter_reaches_the_scan(plan_of):
 
 def test_leaders_are_picked_before_the_shuffle(plan_of):
     assert "row_number(), 5, Partial" in plan_of("top_pressured_trusts")
+
+
+@pytest.mark.parametrize("name, most", [("capacity_features", 4), ("daily_system_pressure", 3)])
+def test_trust_days_move_few_times_without_broadcasts(spark, sample_dir, no_broadcasts, name, most):
+    trust_days = ANALYSES["pivot_metrics"](spark, sample_dir).count()
+    moved = shuffles(ANALYSES[name](spark, sample_dir))
+    assert 0 < sum(records > 0.9 * trust_days for _, records in moved) <= most
+
+
+def test_enriching_shuffles_the_facts_once(spark, sample_dir, no_broadcasts):
+    moved = shuffles(ANALYSES["enriched_metrics"](spark, sample_dir))
+    facts = TableFolder(spark, sample_dir)["fact_daily"].count()
+    assert [records for columns, records in moved if "metric_value" in columns] == [facts]
+
+
+def test_weather_is_not_copied_in_a_session_sized_for_a_cluster(spark, small_dir):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "20000")
+    wide.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    moved = shuffles(ANALYSES["temperature_impact"](wide, small_dir))
+    copies = [records for columns, records in moved if {"city", "region_temp_mean"} <= columns]
+    assert 0 < sum(copies) <= TableFolder(wide, small_dir)["weather"].count()

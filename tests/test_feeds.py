@@ -136,6 +136,13 @@ def test_a_rerun_replaces_only_its_own_dates(spark, tmp_path):
     ]
 
 
+def test_nothing_may_follow_a_json_body(spark):
+    for feed, whole in ((WEATHER, weather_body()), (BEDS, f"[{BED_RECORD}]")):
+        tails = [',"next":null', ',"is_whole":true}<html>', "]", f",{whole}", "}"]
+        _, skipped = decode(spark, feed, {tail: whole + tail for tail in [" \n", *tails]})
+        assert skipped == set(tails)
+
+
 def test_a_landing_folder_is_summarised_per_run_and_feed(spark, tmp_path):
     files = [
         landed("1.json", "weather", weather_body(3)),

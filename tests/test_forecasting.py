@@ -85,11 +85,33 @@ def test_the_coming_week_is_forecast_before_it_is_reported(spark, sample_dir, tm
     outlook = week_ahead.forecast_coming_days(examples, str(tmp_path)).toPandas()
     scored = outlook.merge(held_out("week_ahead_outcomes", sample_dir).to_pandas())
 
+    assert set(outlook.groupby("org_key").target_date.nunique()) == {7}
     assert {(target - today).days for target in outlook.target_date} == set(range(1, 8))
     assert mean_error(scored, "predicted_rate") < mean_error(scored, "current_rate")
     assert (scored.alert == (scored.actual_rate > 0.92)).mean() > 0.8
 
 
+def test_every_active_trust_gets_all_seven_days(spark, tmp_path):
+    reported = {1: range(41), 2: [30, 35, 38], 3: [20], 4: [2]}
+    reports = [row for key, days in reported.items() for d in days for row in beds(d, key, 80)]
+    given = tables(spark, fact_daily=reports, dim_org=[trust(key) for key in reported])
+    outlook = week_ahead.forecast_coming_days(features.trust_examples(given), str(tmp_path))
+
+    ages = {1: [7] * 7, 2: [3, 7, 5, 6, 7, 8, 9], 3: range(21, 28)}
+    assert rows(outlook, "org_key", "target_date", "report_age_days", "predicted_rate") == [
+        (key, day(41 + ahead), age, approx(0.8))
+        for key in ages
+        for ahead, age in enumerate(ages[key])
+    ]
+
+
+def test_the_highest_plausible_rate_is_a_setting(spark):
+    given = tables(spark, fact_daily=[*beds(0, 1, 100), *beds(7, 1, 400)], dim_org=[trust(1)])
+    for options, change in (({}, 0.5), ({"max_rate": 10}, 3)):
+        examples = week_ahead.with_outcome(features.trust_examples(given, **options))
+        assert rows(examples, "actual_rate", "actual_change") == [(4, change)]
+
+
 def test_features_know_nothing_of_later_days(spark, small_dir):
     everything, today = TableFolder(spark, small_dir), date(2024, 12, 18)
     known_today = {
@@ -234,6 +256,22 @@ def test_seasonal_model_recovers_planted_effects(spark):
     assert general[date(2025, 12, 25)] - general[date(2025, 12, 18)] < -40
 
 
+def test_a_renamed_trust_has_one_forecast_and_retired_trusts_are_marked(spark):
+    spells = {1: (range(-35, 28), 100), 2: (range(329, 392), 200), 3: (range(-35, 28), 50)}
+    reports = [report(d, key, "beds_occupied", n) for key, (days, n) in spells.items() for d in days]
+    given = tables(spark, fact_daily=reports, dim_org=[trust(1), trust(2, code="T1"), trust(3)])
+    forecast = seasonal.winter_demand(given).toPandas()
+
+    assert forecast.groupby(["trust_code", "org_key", "is_retired"]).size().to_dict() == {
+        ("T1", 2, False): 90,
+        ("T3", 3, True): 90,
+    }
+    assert forecast[forecast.org_key == 2].trend.min() > 210, "the first winter gives the trend"
+    observed = forecast[forecast.is_observed_season].forecast_date
+    assert observed.min() == date(2025, 12, 1)
+    assert date(2026, 1, 26) <= observed.max() < date(2026, 2, 1)
+
+
 def test_seasonal_forecast_beats_last_winters_mean(spark, sample_dir):
     given = TableFolder(spark, sample_dir)
     first_winter = {**given, "fact_daily": given["fact_daily"].where(F.col("report_date") < SUMMER)}

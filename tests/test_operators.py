@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.builders import day
-from tests.compare import assert_same_rows, rows
+from tests.compare import assert_same_rows, rows, shuffles
 from wardlens.operators import joins, series
 from wardlens.operators.components import connected_components
 from wardlens.operators.ordering import number_rows, rank_within, running_total
@@ -104,15 +104,28 @@ def test_large_groups_get_the_same_ranks(spark, dense):
     )
 
 
-@pytest.mark.parametrize("block_rows", [6, 7, 50])
+def test_only_groups_with_very_many_members_copy_their_lookup_rows(spark, no_broadcasts):
+    city = F.when(F.col("id") < 30, "big").when(F.col("id") < 39, F.col("id").cast("string"))
+    members = spark.range(40).select("id", city.alias("city"))
+    dates = F.explode(F.sequence(F.lit(1), F.lit(5))).alias("date")
+    daily = members.select("city").distinct().select("city", dates).withColumn("n", F.hash("city"))
+    days, keys = members.select("*", dates), ["city", "date"]
+
+    joined = joins.join_members(days, daily.dropna(), keys, members, members_per_shard=10)
+    assert_same_rows(joined, days.join(daily, keys, "left"))
+    assert {records for columns, records in shuffles(joined) if "n" in columns} == {5 * (3 + 9)}
+
+
+@pytest.mark.parametrize("block_rows", [1, 6, 7, 50])
 def test_blocks_see_the_same_trailing_rows_as_one_window(spark, block_rows):
     values = spark.range(300).select("id", (F.col("id") % 7 == 0).alias("group"))
+    block = F.floor(F.col("id") / block_rows)
 
     def history(window):
         return {"sum": F.sum("id").over(window.rowsBetween(-6, 0)), "lag": F.lag("id").over(window)}
 
     assert_same_rows(
-        series.with_trailing_rows(values, ["group"], ["id"], 6, history, block_rows),
+        series.with_trailing_rows(values, ["group"], ["id"], 6, history, block),
         series.with_trailing_rows(values, ["group"], ["id"], 6, history),
     )
 

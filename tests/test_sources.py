@@ -1,5 +1,6 @@
 """Round trips through files, and stored tables that are stopped in the middle of an update."""
 
+import csv
 from datetime import date, datetime
 from types import SimpleNamespace
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import day, land, landed
 from tests.compare import rows
-from wardlens.sources import formats, scratch, stored
+from wardlens.sources import formats, scratch, stored, walk
 from wardlens.sources.files import read_landing_folder, read_workbook_folder
 from wardlens.sources.tables import literal_table, publish_stored
 
@@ -64,14 +65,20 @@ def test_a_published_view_follows_a_rewrite_and_can_be_shared(spark, tmp_path):
     assert rows(spark.newSession().table("shared_views.doubled")) == [(0,), (2,), (4,)]
 
 
-def test_a_workbook_folder_includes_nested_and_empty_files(spark, tmp_path):
+def test_a_workbook_folder_includes_nested_hidden_and_empty_files(spark, tmp_path):
     folder = tmp_path / "bed returns 100%"
     (folder / "week 1").mkdir(parents=True)
     (folder / "week 1" / "côte (1).xlsx").write_bytes(b"abc")
     (folder / "week 1" / "empty é+1%20.xlsx").write_bytes(b"")
     (folder / "notes.txt").write_bytes(b"abc")
+    (folder / "_old" / "a" / "b=1").mkdir(parents=True)
+    for hidden in ("_jan.xlsx", ".feb.xlsx", "_old/a/b=1/c.xlsx"):
+        (folder / hidden).write_bytes(b"x")
 
     assert rows(read_workbook_folder(spark, str(folder))) == [
+        (".feb.xlsx", b"x"),
+        ("_jan.xlsx", b"x"),
+        ("_old/a/b=1/c.xlsx", b"x"),
         ("week 1/côte (1).xlsx", b"abc"),
         ("week 1/empty é+1%20.xlsx", b""),
     ]
@@ -79,7 +86,8 @@ def test_a_workbook_folder_includes_nested_and_empty_files(spark, tmp_path):
 
 def test_a_landing_folder_names_feed_run_and_subject(spark, tmp_path):
     land(tmp_path, [landed("1.csv", "search", "\N{BYTE ORDER MARK}date", subject="A&E + 24/7")])
-    (tmp_path / "stray.json").write_text("{}")
+    for name in ("stray.json", "_SUCCESS", ".stray.json.crc"):
+        (tmp_path / name).write_text("{}")
 
     files = read_landing_folder(spark, str(tmp_path))
     assert rows(files, "feed", "subject", "extract_date", "body") == [
@@ -88,6 +96,33 @@ def test_a_landing_folder_names_feed_run_and_subject(spark, tmp_path):
     ]
 
 
+def test_one_run_is_read_without_opening_any_other(spark, tmp_path, monkeypatch):
+    def record_and_read(listing, folder):
+        opened.extend(rows(listing, "file_path"))
+        return walk.read_listed(listing, folder)
+
+    feeds, opened = ("beds", "weather"), []
+    land(tmp_path, [landed("_1.json", feed, "", run=run) for feed in feeds for run in (0, 7)])
+    monkeypatch.setattr("wardlens.sources.files.read_listed", record_and_read)
+    files = read_landing_folder(spark, str(tmp_path), extract_date=day(7))
+
+    assert rows(files, "feed", "body") == [("beds", ""), ("weather", "")]
+    assert opened == [(f"{feed}/{day(7)}/Norton/_1.json",) for feed in feeds]
+
+
+@pytest.mark.parametrize("value, is_split", [('a "quoted", text', True), ("two\nlines", False)])
+def test_one_csv_file_is_shared_unless_a_value_spans_lines(spark, tmp_path, value, is_split):
+    entries = [(n, value if n == 2500 else "plain") for n in range(5000)]
+    with open(tmp_path / "table.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("n", "text"), *entries])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+
+    table = formats.read_foreign_csv(session, f"{tmp_path}/table.csv", "n int, text string")
+    assert rows(table) == entries
+    assert (table.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
 def session_on(master, checkpoint_dir):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": checkpoint_dir})

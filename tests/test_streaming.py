@@ -23,12 +23,11 @@ from tests.builders import (
 )
 from tests.compare import assert_same_rows, rows, run_sql
 from wardlens.crosscheck import statement
-from wardlens.sources.files import stream_landing_folder
 from wardlens.sources.tables import TableFolder
 from wardlens.streaming import queries
 from wardlens.streaming.occupancy import ColdPressureAlerts, RegionalPressure, TrafficLights
 from wardlens.streaming.reports import ArrivalMonitor, EnrichedReports, LatestReadings
-from wardlens.streaming.weather import LandedWeather
+from wardlens.streaming.weather import LandedWeather, WatchedWeather
 
 # Each job's class, and the tables that it streams. The other tables are static for it.
 LIVE_TABLES = {
@@ -47,6 +46,11 @@ PERIOD = {
     "fact_daily": [("report_date", ">=", day(-10)), ("report_date", "<=", day(10))],
     "weather": [("obs_date", ">=", day(-12)), ("obs_date", "<=", day(12))],
 }
+PARTITIONS = {
+    "fact_daily": ["report_date"],
+    "weather": ["obs_date"],
+    "landed_files": ["feed", "extract_date"],
+}
 
 
 def deliver(source_dir, data_dir, feeds, part):
@@ -88,6 +92,28 @@ def test_a_stop_before_the_commit_loses_and_doubles_nothing(
     assert_same_rows(run(), expected)
 
 
+@pytest.mark.parametrize("name", LIVE_TABLES)
+def test_partitioned_inputs_give_the_same_table_and_new_partitions_count(
+    spark, small_dir, tmp_path, name
+):
+    flat, partitioned, (_, feeds) = tmp_path / "flat", tmp_path / "partitioned", LIVE_TABLES[name]
+    for folder in (flat, partitioned):
+        folder.mkdir()
+        for static in INPUTS.difference(feeds):
+            shutil.copy(f"{small_dir}/{static}.parquet", folder)
+
+    for half in (0, 1):
+        for feed in feeds:
+            whole = pq.read_table(f"{small_dir}/{feed}.parquet", filters=PERIOD.get(feed))
+            pq.write_table(whole, flat / f"{feed}.parquet")
+            arriving = whole[PARTITIONS[feed][-1]].to_numpy().astype(int) % 2 == half
+            path = partitioned / f"{feed}.parquet"
+            pq.write_to_dataset(whole.filter(arriving), path, PARTITIONS[feed])
+        result = getattr(queries, name)(spark, str(partitioned), f"{tmp_path}/live")
+
+    assert_same_rows(result, run_sql(statement(name), flat))
+
+
 def test_a_running_job_takes_in_files_as_they_arrive(spark, small_dir, tmp_path):
     data_dir = tmp_path / "data"
     deliver(small_dir, data_dir, ["fact_daily"], 0)
@@ -122,6 +148,36 @@ def test_a_report_resent_in_a_later_batch_is_appended_once(spark, tmp_path):
     ]
 
 
+def test_a_late_row_is_compared_with_few_of_its_days_rows(spark, tmp_path, monkeypatch):
+    def count_earlier(batch, earlier):
+        compared.append(earlier.count())
+        return deduplicate(batch, earlier)
+
+    live = EnrichedReports(spark, str(tmp_path), tables(spark))
+    compared, deduplicate = [], live._not_yet_appended
+    monkeypatch.setattr(live, "_not_yet_appended", count_earlier)
+    whole_day = [row for key in range(200) for row in beds(0, key, 50)]
+    for batch_id, reports in enumerate([whole_day, [report(0, 7, "ae_diverts", 1)]]):
+        live.apply(live.prepare(table(spark, "fact_daily", reports)), batch_id)
+
+    assert compared == [0, 2] and live.read().count() == 401
+
+
+def test_the_number_of_buckets_is_stored_and_a_batch_rewrites_only_its_own(spark, tmp_path):
+    dim_org = table(spark, "dim_org", [trust(key) for key in range(60)])
+    live = TrafficLights(spark, str(tmp_path), dim_org, buckets=40)
+    live.apply(table(spark, "fact_daily", [row for key in range(60) for row in beds(0, key, 50)]), 0)
+    before = set(tmp_path.glob("trust_status/bucket=*/*.parquet"))
+
+    resumed = TrafficLights(spark, str(tmp_path), dim_org)
+    resumed.apply(table(spark, "fact_daily", beds(1, 7, 99)), 1)
+    rewritten = set(tmp_path.glob("trust_status/bucket=*/*.parquet")) - before
+
+    assert len({path.parent for path in before}) > 16
+    assert len({path.parent for path in rewritten}) == 1
+    assert rows(resumed.read().groupBy("light").count()) == [("green", 59), ("red", 1)]
+
+
 def test_either_feed_can_raise_and_withdraw_an_alert(spark, tmp_path):
     static = tables(spark, dim_org=[trust(1)], region_city=[mapping()])
     live = ColdPressureAlerts(spark, str(tmp_path), static)
@@ -163,7 +219,7 @@ def test_the_hour_that_summer_time_skips_is_still_monitored(spark, tmp_path):
 def test_weather_files_are_loaded_once_as_they_land(spark, tmp_path):
     def follow(*files):
         folder = land(tmp_path / "landing", files)
-        return LandedWeather(spark, f"{tmp_path}/live").follow(stream_landing_folder(spark, folder))
+        return WatchedWeather(spark, f"{tmp_path}/live", folder).watch()
 
     # The truncated response is made up for the test.
     follow(landed("1.json", "weather", weather_body(2)), landed("2.json", "weather", '{"lat'))
@@ -174,3 +230,24 @@ def test_weather_files_are_loaded_once_as_they_land(spark, tmp_path):
     assert rows(ledger) == [("Norton", day(0), 4, 1, 3, day(0), day(1), pytest.approx(61 / 3))]
     assert spark.read.parquet(f"{tmp_path}/live/days/extract_date={day(0)}").count() == 3
     assert rows(spark.read.parquet(f"{tmp_path}/live/quarantine"), "body") == [('{"lat',)]
+
+
+def test_a_failed_download_is_counted_and_a_replay_keeps_its_files(spark, tmp_path, monkeypatch):
+    def watch(*files):
+        return WatchedWeather(spark, f"{tmp_path}/live", land(tmp_path / "landing", files)).watch()
+
+    def apply_then_stop(live, batch, batch_id):
+        apply(live, batch, batch_id)
+        raise InterruptedError("stop")
+
+    apply = LandedWeather.apply
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stop"):
+        patch.setattr(LandedWeather, "apply", apply_then_stop)
+        watch(landed("_1.json", "weather", weather_body(2)), landed("2.json", "weather", ""))
+    after_the_stop = rows(watch(landed("3.json", "weather", weather_body(1))))
+
+    assert rows(watch()) == after_the_stop
+    assert after_the_stop[0][2:5] == (3, 1, 3)
+    assert rows(spark.read.parquet(f"{tmp_path}/live/quarantine"), "reason") == [
+        ("The body is empty",)
+    ]

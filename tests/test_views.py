@@ -55,9 +55,13 @@ def test_row_history_crosses_gaps_and_renamings_but_calendar_history_does_not(sp
 def test_a_code_shared_by_very_many_keys_gets_the_same_history(spark, monkeypatch):
     keys = range(capacity.MAX_KEYS_PER_CODE + 20)
     reports = [row for key in keys for d in range(100) for row in beds(d, key, (key * d) % 97)]
-    given = tables(spark, fact_daily=reports, dim_org=[trust(key, code="X") for key in keys])
+    reports += [row for d in range(10) for row in beds(d, 1000, d)]
+    trusts = [trust(1000), *(trust(key, code="X") for key in keys)]
+    given = tables(spark, fact_daily=reports, dim_org=trusts)
 
+    monkeypatch.setattr(capacity, "KEYS_PER_BLOCK", 25)
     in_blocks = capacity.with_history(trust_days(given), given["dim_org"])
+    assert not in_blocks.inputFiles(), "the view must stay lazy, with no scratch copy"
     monkeypatch.setattr(capacity, "MAX_KEYS_PER_CODE", len(keys))
     assert_same_rows(in_blocks, capacity.with_history(trust_days(given), given["dim_org"]))
 

@@ -1,13 +1,27 @@
 """Building, loading and merging into the warehouse."""
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, day, landed, report, table, temperature, trust, weather_body
-from tests.compare import assert_same_rows, rows
+from tests import brute_force
+from tests.builders import (
+    at,
+    day,
+    landed,
+    report,
+    save_tables,
+    table,
+    temperature,
+    trust,
+    weather_body,
+)
+from tests.compare import assert_same_rows, rows, run_sql
+from wardlens.crosscheck import statement
 from wardlens.ingest.cleaning import clean_extract
 from wardlens.quality.integrity import count_orphans
-from wardlens.sources.formats import read_csv, write_csv
+from wardlens.sources import stored
+from wardlens.sources.formats import read_csv, write_csv, write_parquet
 from wardlens.sources.schemas import WAREHOUSE_TABLES
 from wardlens.sources.tables import TableFolder
 from wardlens.warehouse import queries, star
@@ -96,10 +110,51 @@ def test_extending_a_dimension_twice_changes_nothing(spark, tmp_path):
     assert second == [*unchanged, (41, "Renamed", False, 41)]
 
 
+def test_a_failed_write_in_place_loses_no_key(spark, tmp_path, monkeypatch):
+    def fail_in_mid_write(new_rows, path):
+        write_parquet(new_rows.withColumn("trust_code", F.raise_error("lost").cast("string")), path)
+
+    folder = save_tables(tmp_path, dim_org=[trust(40), trust(7)], bed_extract=[extracted()])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
+        patch.setattr(stored, "write_parquet", fail_in_mid_write)
+        queries.extend_dim_org(spark, folder, folder)
+    assert not list(tmp_path.glob("dim_org.parquet/*.parquet"))
+
+    queries.extend_dim_org(spark.newSession(), folder, folder)
+    written = TableFolder(spark, folder)["dim_org"]
+    assert rows(written, "org_key", "trust_code") == [(7, "T7"), (40, "T40"), (41, "T1")]
+
+
+def test_a_second_merge_leaves_the_files_of_other_days(spark, tmp_path):
+    given = {"bed_extract": [extracted()], "metric_map": METRIC_MAP}
+    folder = save_tables(tmp_path, fact_daily=[report(9, 1, "beds_open", 10)], **given)
+    first = rows(queries.merge_bed_revisions(spark, folder, f"{folder}/out"))
+    other_day = set(tmp_path.glob(f"out/*/report_date={day(9)}/*"))
+
+    assert rows(queries.merge_bed_revisions(spark, folder, f"{folder}/out")) == first
+    assert other_day and other_day == set(tmp_path.glob(f"out/*/report_date={day(9)}/*"))
+
+
+def test_every_mapped_sheet_is_loaded_as_a_plain_reading_finds_it(spark, small_dir, tmp_path):
+    loaded = queries.load_all_service_sheets(spark, small_dir, str(tmp_path))
+
+    columns = ["file_name", "report_date", "region_name", "trust_code", "trust_name", "metric"]
+    cells = pd.DataFrame(brute_force.labelled_cells(small_dir), columns=[*columns, "raw_value"])
+    cells.assign(published_at=None).to_parquet(tmp_path / "cells")
+    sql = f"WITH bed_extract AS (FROM read_parquet('{tmp_path}/cells')) "
+    expected = run_sql(sql + statement("build_star_schema"), small_dir)
+
+    assert_same_rows(loaded.drop("file_path"), expected)
+    assert set(rows(loaded, "file_path")) <= {(path,) for path in cells.file_name}
+    assert loaded.where(F.col("metric_name").rlike("^(noro|long_stay|ae)_")).count() > 0
+    skipped = read_csv(spark, f"{tmp_path}/skipped_sheets.csv")
+    assert set(rows(skipped, "status")) == {("unreadable_file",), ("no_known_figures",)}
+
+
 def test_revisions_overwrite_only_older_values(spark, tmp_path):
     current = CurrentBedValues(spark, str(tmp_path))
-    stored = [report(0, key, "beds_open", 10, reported_at=at(5)) for key in (1, 2, 3, 4)]
-    current.add_warehouse(table(spark, "fact_daily", [*stored, report(9, 1, "beds_open", 10)]))
+    known = [report(0, key, "beds_open", 10, reported_at=at(5)) for key in (1, 2, 3, 4)]
+    current.add_warehouse(table(spark, "fact_daily", [*known, report(9, 1, "beds_open", 10)]))
     other_day = set(tmp_path.glob(f"*/report_date={day(9)}/*"))
     revisions = readings(
         spark,
