@@ -1,7 +1,5 @@
 """The sample corpus with nulls, odd texts and repeated turns worked in."""
 
-from pathlib import Path
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -45,5 +43,5 @@ def corpus_dir(sample_dir, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def large_dir(sample_dir) -> str:
-    return str(Path(sample_dir).with_name("sf0.1"))
+def large_dir(data_root) -> str:
+    return str(data_root / "sf0.1")

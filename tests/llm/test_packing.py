@@ -30,7 +30,7 @@ def encoders(request):
     return load(request.param), TextEncoder(load(request.param))
 
 
-FRAGMENTS = st.sampled_from([*" \n\t.,' ́\x85\x1cİΣ1", "word", "'s", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from([*" \n\t.,' ́\x85\x1cİ\u0958Σ1", "word", "'s", "<|endoftext|>"])
 
 
 @settings(max_examples=300, deadline=None)

@@ -4,6 +4,7 @@ import os
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from wardlens.llm.expressions import text_or_empty
-from wardlens.llm.words import SLICE_BYTES, places_in_runs, slices, split_words, sum_between
+from wardlens.llm.words import SLICE_BYTES, places_in_runs, slices, split_words
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
@@ -21,8 +22,8 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 PIECE_FIELDS = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 ID_TYPE = np.dtype("<u4")
 
-# A task remembers the ids of words until they fill about this much memory.
-_MEMORY_BYTES = 128 << 20
+# A worker remembers the ids of words until they fill about this much memory.
+_MEMORY_BYTES = 192 << 20
 _BYTES_PER_ENTRY = 150
 _WORDS_PER_CALL = 200
 
@@ -44,14 +45,15 @@ def tokenize_pieces(
     is repeated or null, and other columns are ignored. An empty table gives no rows.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    # A worker keeps a broadcast between its tasks, and with it the words that it has met.
+    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(Tokenizer.from_file(str(path))))
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for batch in batches:
-            encoder = encoder or TextEncoder(Tokenizer.from_str(definition.value))
             for part in slices(batch["text"], 4 * SLICE_BYTES):
-                ids, counts = encoder.encode(batch["text"][part])
+                ids, counts = encoder.value.encode(batch["text"][part])
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 yield _cut_pieces(batch["doc_id"][part], ids, counts + 1, piece_tokens)
 
@@ -62,20 +64,21 @@ def tokenize_pieces(
 class TextEncoder:
     """A tokenizer that encodes each distinct word once, where that gives the same ids.
 
-    It does for vocabularies that drop white space and mark the ends of words instead.
+    It does for lower-case vocabularies that drop white space, part letters from punctuation and
+    mark the ends of words. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
+        self._ends_word: dict[str, bool] = {}
 
         mark = getattr(tokenizer.model, "end_of_word_suffix", None)
-        self._by_word = bool(mark) and self._ids(" a.\n b") == self._ids("a") + self._ids(". b")
+        apart = [id_ for part in ("a", ".!", "b") for id_ in self._ids(part)]
+        self._by_word = bool(mark) and self._ids(" A.!\n b") == apart
         self._is_marked = np.zeros(tokenizer.get_vocab_size(), bool)
         if self._by_word:
             marked = [id_ for token, id_ in tokenizer.get_vocab().items() if token.endswith(mark)]
@@ -88,38 +91,60 @@ class TextEncoder:
             return np.fromiter(chain(*each), ID_TYPE), np.array([len(ids) for ids in each])
 
         words = split_words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        self._learn([word for word in vocabulary if word not in self._known])
-        encoded = pa.array(map(self._known.get, vocabulary), pa.large_binary()).take(words.codes)
-        sizes = pc.binary_length(encoded).to_numpy() // ID_TYPE.itemsize
-        ids = np.frombuffer(encoded.buffers()[2], ID_TYPE, sizes.sum())
-        return ids, sum_between(sizes, words.bounds)
+        heads, tails = map(self._look_up, self._part_closing_marks(words.vocabulary))
+        encoded = pc.binary_join_element_wise(heads, tails, pa.scalar(b"", pa.large_binary()))
+        in_order = encoded.take(words.codes)
+        _, offsets, content = in_order.buffers()
+        ends = np.frombuffer(offsets, np.int64, len(in_order) + 1)[words.bounds] // ID_TYPE.itemsize
+        return np.frombuffer(content, ID_TYPE, ends[-1]), np.diff(ends)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _learn(self, words: list[str]) -> None:
-        plain = [word for word in words if word.isalpha()]
-        others = [word for word in words if not word.isalpha()]
-        closed = [word for word in others if word[-1:] in ".," and word[:-1].isalpha()]
-        for alike, marks_each in ((plain, 1), (closed, 2)):
-            for at in range(0, len(alike), _WORDS_PER_CALL):
-                self._learn_together(alike[at : at + _WORDS_PER_CALL], marks_each)
-        for word in words:
-            if word not in self._known:
-                self._known[word] = np.array(self._ids(word), ID_TYPE).tobytes()
-        self._known_bytes += _BYTES_PER_ENTRY * len(words) + 4 * sum(map(len, words))
-
-    def _learn_together(self, words: list[str], marks_each: int) -> None:
-        """Encode words in one call, and part their ids at the end marks if those add up."""
+    def _part_closing_marks(self, words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Part "Word," into "word" and ",". Anything but letters and then marks stays whole."""
+        letters = pc.ascii_rtrim(words, punctuation)
+        last = pc.utf8_slice_codeunits(letters, -1).dictionary_encode()
+        can_end = pa.array(map(self._can_end_word, last.dictionary.to_pylist()), pa.bool_())
+        is_plain = pc.and_(pc.utf8_is_alpha(letters), can_end.take(last.indices))
+        closed = pc.and_(is_plain, pc.not_equal(letters, words))
+        marks = pc.replace_substring_regex(words.filter(closed), "^[^[:punct:]]+", "")
+        tails = pc.replace_with_mask(pa.repeat(pa.scalar("", words.type), len(words)), closed, marks)
+        return pc.if_else(is_plain, pc.ascii_lower(letters), words), tails
+
+    def _can_end_word(self, letter: str) -> bool:
+        """Normalising gives a few letters an accent of its own, which would join the marks."""
+        if letter not in self._ends_word:
+            self._ends_word[letter] = self._ids(f"{letter}.") == self._ids(f"{letter} .")
+        return self._ends_word[letter]
+
+    def _look_up(self, parts: pa.Array) -> pa.Array:
+        if self._known_bytes > _MEMORY_BYTES:
+            self._known, self._known_bytes = {}, 0
+        coded = parts.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        found = np.fromiter(map(self._known.get, distinct), object, len(distinct))
+        new = np.flatnonzero(np.equal(found, None))
+        is_letters = pc.utf8_is_alpha(coded.dictionary.take(new)).to_numpy(zero_copy_only=False)
+        words, others = new[is_letters], new[~is_letters]
+        for some in np.array_split(words, len(words) // _WORDS_PER_CALL + 1):
+            found[some] = np.array(self._encode_together(distinct[some]), object)
+        found[others] = np.array(self._encode_apart(distinct[others]), object)
+
+        self._known.update(zip(distinct[new], found[new], strict=True))
+        self._known_bytes += _BYTES_PER_ENTRY * len(new) + 4 * sum(map(len, distinct[new]))
+        return pa.array(found, pa.large_binary()).take(coded.indices)
+
+    def _encode_apart(self, parts: np.ndarray) -> list[bytes]:
+        return [np.array(self._ids(part), ID_TYPE).tobytes() for part in parts]
+
+    def _encode_together(self, words: np.ndarray) -> list[bytes]:
+        """Encode words in one call, and part their ids at the end marks if each has just one."""
         ids = np.array(self._ids(" ".join(words)), ID_TYPE)
-        marks = np.flatnonzero(self._is_marked[ids])
-        if len(marks) == marks_each * len(words):
-            ends = ((marks[marks_each - 1 :: marks_each] + 1) * ID_TYPE.itemsize).tolist()
-            parts = map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends))
-            self._known.update(zip(words, parts, strict=True))
+        ends = ((np.flatnonzero(self._is_marked[ids]) + 1) * ID_TYPE.itemsize).tolist()
+        if len(ends) != len(words):
+            return self._encode_apart(words)
+        return list(map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends)))
 
 
 def _cut_pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, size: int) -> pa.RecordBatch:
