@@ -79,6 +79,7 @@ def near_earlier_line(
     changes the result. No pairs are formed: a line's search stops at its first match.
     """
     members = lines.select(
+        F.col("place").alias("member"),
         "place",
         "line",
         F.col("line").alias("rest"),
@@ -97,13 +98,17 @@ def near_earlier_line(
 
 
 def _fill_buckets(members: DataFrame, max_edits: int, grain: int) -> DataFrame:
-    """Every entry of the buckets in which some line comes after an indexed one."""
+    """Every entry of the buckets in which some line comes after an indexed one.
+
+    Most buckets aren't such, so entries get their texts only once those are known.
+    """
     entries = with_probes(members, "rest", max_edits, grain).select(
+        "member",
         "place",
+        "start",
+        "width",
         F.xxhash64("bucket", "key").alias("bucket"),
         (F.col("indexed") & F.col("own")).alias("indexed"),
-        "line",
-        F.overlay("rest", F.lit(""), F.col("start") + 1, "width").alias("rest"),
     )
     buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("size"),
@@ -111,11 +116,16 @@ def _fill_buckets(members: DataFrame, max_edits: int, grain: int) -> DataFrame:
         (F.min(F.when(F.col("indexed"), F.col("place"))) < F.max("place")).alias("is_live"),
     )
     live = settle(buckets.where("is_live").drop("is_live"), "segment-buckets")
-    filled = join_groups(entries, live, ["bucket"])
+    entries = join_groups(entries.drop("place"), live, ["bucket"])
+    filled = members.drop("bucket", "indexed").join(entries.hint("shuffle_hash"), "member")
     filled = filled.withColumns(
-        {"length": F.length("line"), "parities": character_parities(F.col("line"))}
+        {
+            "rest": F.overlay("rest", F.lit(""), F.col("start") + 1, "width"),
+            "length": F.length("line"),
+            "parities": character_parities(F.col("line")),
+        }
     )
-    return settle(filled, "segment-entries")
+    return settle(filled.drop("member", "start", "width"), "segment-entries")
 
 
 def _strip_shared_ends(entries: DataFrame) -> DataFrame:
@@ -138,7 +148,8 @@ def _strip_shared_ends(entries: DataFrame) -> DataFrame:
     middle = F.substr(rest, F.col("head") + 1, F.length(rest) - F.col("head") - F.col("tail"))
     members = entries.select("place", "line", "rest", "bucket", "indexed")
     joined = join_groups(members, settle(ends, "shared-ends"), ["bucket"])
-    return joined.withColumn("rest", middle).select(*members.columns).distinct()
+    stripped = joined.withColumn("rest", middle).select(*members.columns).distinct()
+    return settle(stripped.withColumn("member", F.monotonically_increasing_id()), "recut-lines")
 
 
 def _verify(entries: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
