@@ -7,6 +7,7 @@ scores the other. See Agichtein and Gravano, "Snowball", ACM Digital Libraries,
 
 import re
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,6 +41,9 @@ _WORD = re.compile(f"[^{WHITE_SPACE}]+")
 # Tasks count only the patterns that pass a bit filter of 2 ** 24 bits, whatever their number.
 _FILTER_MASK = (1 << 24) - 1
 
+# A task adds up its counts until it holds this many, and then passes them on.
+_COUNTS_PER_TASK = 1 << 19
+
 
 def find_personal_data(
     docs: DataFrame,
@@ -148,18 +152,28 @@ def _count_uses(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     wanted = docs.sparkSession.sparkContext.broadcast(bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses: Counter[int] = Counter()
         for batch in batches:
             for part in slices(batch["text"]):
                 keys = _patterns_of_every_word(batch["text"][part]).ravel()
                 passes = wanted.value[(keys & _FILTER_MASK) >> 6] >> (keys & 63) & 1
-                counted = np.unique(keys[passes == 1], return_counts=True)
-                yield pa.record_batch(list(counted), ["pattern", "uses"])
+                distinct, counts = np.unique(keys[passes == 1], return_counts=True)
+                uses.update(dict(zip(distinct.tolist(), counts.tolist(), strict=True)))
+                if len(uses) > _COUNTS_PER_TASK:
+                    yield _drain(uses)
+        yield _drain(uses)
 
     texts = docs.select(text_or_empty().alias("text"))
     counts = texts.mapInArrow(count, "pattern bigint, uses bigint")
     return counts.groupBy("pattern").agg(F.sum("uses").alias("uses"))
 
 
+def _drain(uses: Counter[int]) -> pa.RecordBatch:
+    columns = [np.fromiter(values, np.int64) for values in (uses.keys(), uses.values())]
+    uses.clear()
+    return pa.record_batch(columns, ["pattern", "uses"])
+
+
 def _hash_context(words: pa.Array) -> np.ndarray:
     return hash_strings(pc.utf8_lower(words))
 
