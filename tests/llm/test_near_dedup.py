@@ -32,7 +32,8 @@ def brute_force(docs):
         for shingle in shingles:
             holders[shingle].append(doc_id)
     classes = {doc_id: {doc_id} for doc_id in bags}
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    sharing = set(map(tuple, holders.values()))
+    for a, b in {pair for ids in sharing for pair in combinations(ids, 2)}:
         if b not in classes[a] and similarity(bags[a], bags[b]) >= 0.8:
             merged = classes[a] | classes[b]
             classes |= dict.fromkeys(merged, merged)
@@ -48,7 +49,12 @@ def reworded(rng, words, changes):
 
 @pytest.mark.parametrize(
     "first, second",
-    [([1] * 50, [1] * 30 + [0] * 20), ([3], [5]), ([1, 7, 100], [6, 2, 1000]), ([2] * 900, [3] * 900)],
+    [
+        ([1] * 50, [1] * 30 + [0] * 20),
+        ([3], [5]),
+        ([1, 7, 100], [6, 2, 1000]),
+        ([2] * 900, [3] * 900),
+    ],
 )
 def test_signatures_estimate_weighted_similarity_without_bias(first, second):
     rng, agreements = np.random.default_rng(0), []
@@ -67,7 +73,9 @@ def test_signatures_and_similarities_do_not_depend_on_the_batch():
     bags = shingle_bags(pa.array(texts), 5)
 
     assert np.array_equal(signatures(bags, 64), [signatures([one], 64)[0] for one in bags])
-    assert similarities(bags).tolist() == [[similarity(bag(a), bag(b)) for b in texts] for a in texts]
+    assert similarities(bags).tolist() == [
+        [similarity(bag(a), bag(b)) for b in texts] for a in texts
+    ]
 
 
 def test_counts_matter_and_the_threshold_is_inclusive(spark):

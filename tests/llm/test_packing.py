@@ -49,7 +49,9 @@ def test_each_placement_makes_the_sum_of_squares_smallest(open_early):
 
     rng, sequences, gaps = random.Random(0), OpenSequences(20, open_early), []
     for length in rng.choices(range(1, 21), k=300):
-        options = [[*gaps[:i], g - length, *gaps[i + 1 :]] for i, g in enumerate(gaps) if g >= length]
+        options = [
+            [*gaps[:i], g - length, *gaps[i + 1 :]] for i, g in enumerate(gaps) if g >= length
+        ]
         if open_early or not options:
             options.append([*gaps, 20 - length])
 
@@ -68,7 +70,8 @@ def test_sequences_hold_every_piece_of_odd_rows(spark):
     pieces = tokenize_pieces(docs, piece_tokens=4).withColumn("offset", F.lit("mine"))
     packed = pack_pieces(pieces, groups=2, capacity=4)
 
-    assert rows(packed.where("doc_id IS DISTINCT FROM 4"), "doc_id", "piece", "start", "length") == [
+    short = packed.where("doc_id IS DISTINCT FROM 4")
+    assert rows(short, "doc_id", "piece", "start", "length") == [
         *[(None, 0, 0, 4), (None, 1, 4, 1), (1, 0, 0, 1), (2, 0, 0, 1)],
         *[(3, 0, 0, 4)] * 2,
     ]

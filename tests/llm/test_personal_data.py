@@ -44,7 +44,8 @@ def learned_values(spark, texts, **settings):
     return {texts[at][a:b] for at, spans in found for kind, a, b in spans if kind == "identifier"}
 
 
-FRAGMENTS = [*"a@.+- (é0", "b.c", "@d.e", "1.", ".25", "256", "0.0.", "4111 1111", "11111111", "+44"]
+FRAGMENTS = [*"a@.+- (é0", "b.c", "@d.e", "1.", ".25", "256", "0.0."]
+FRAGMENTS += ["4111 1111", "11111111", "+44"]
 
 
 @settings(max_examples=1500, deadline=None)
@@ -77,7 +78,7 @@ def test_patterns_spread_from_seeds_to_new_identifiers_and_on_to_new_patterns(sp
 
 def test_odd_rows_and_clashing_columns(spark):
     long = "word " * 300_000
-    odd = [(None, "😀 a@b.co"), (1, None), (2, ""), (3, "1.2.3.4"), (3, "1.2.3.4"), (4, f"{long}a@b.co")]
+    odd = [(None, "😀 a@b.co"), (1, None), (2, ""), *[(3, "1.2.3.4")] * 2, (4, f"{long}a@b.co")]
     docs = with_ids(spark, odd).withColumns({n: F.lit("mine") for n in ("spans", "row_id", "kind")})
     assert rows(find_personal_data(docs)) == [
         *[(None, [("email", 2, 8)]), (1, []), (2, [])],

@@ -43,7 +43,8 @@ def test_default_markup(spark):
 
 def test_equal_shorter_missing_and_unrelated_sides(spark):
     chosen = [turn for conv_id in (1, 2, 3, 4) for turn in dialogue(conv_id, "q", "a")]
-    rejected = [*dialogue(1, "q", "a"), *dialogue(2, "q"), *dialogue(4, "x", "a"), *dialogue(5, "q")]
+    rejected = [*dialogue(1, "q", "a"), *dialogue(2, "q"), *dialogue(4, "x", "a")]
+    rejected += dialogue(5, "q")
     pairs = format_preferences(turns(spark, *chosen), turns(spark, *rejected), PLAIN)
     assert rows(pairs, "conv_id", "prompt", "chosen", "rejected", "trainable") == [
         (1, "[me]q;[bot]a;", "", "", False),

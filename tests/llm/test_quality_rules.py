@@ -45,7 +45,8 @@ def test_covering_recovers_planted_rules_despite_wrong_labels():
 
 
 def test_the_first_rule_that_holds_gives_the_verdict(spark):
-    rules = [Rule((Condition("x", True, 2), Condition("x", False, 3))), Rule((Condition("x", True, 1),))]
+    narrow = Rule((Condition("x", True, 2), Condition("x", False, 3)))
+    rules = [narrow, Rule((Condition("x", True, 1),))]
     verdicts = spark.range(1, 5).select("id", first_rule_met(rules, {"x": F.col("id")}))
     assert rows(verdicts) == [(1, None), (2, "x > 1"), (3, "x > 2 and x <= 3"), (4, "x > 1")]
 
@@ -88,6 +89,8 @@ def test_query_counts_every_text(spark, corpus_dir):
     docs = pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist()
     verdicts = rows(quality_verdicts(spark, corpus_dir))
 
-    assert [row[:7] for row in verdicts] == sorted((d["doc_id"], *brute_force(d["text"])) for d in docs)
+    assert [row[:7] for row in verdicts] == sorted(
+        (d["doc_id"], *brute_force(d["text"])) for d in docs
+    )
     assert all(kept == (not failed and rule is None) for *_, failed, kept, rule in verdicts)
     assert any(rule and not failed for *_, failed, _, rule in verdicts)

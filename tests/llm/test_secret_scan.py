@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tests.compare import rows
 from tests.llm.corpus import documents, runs_python, with_ids
 from wardlens.llm.queries import secret_spans
-from wardlens.llm.secret_scan import RULE_KINDS, peak_entropy, redact, scan_secrets
+from wardlens.llm.secret_scan import RULE_KINDS, peak_entropy, scan_secrets
+from wardlens.llm.spans import redact
 
 RANDOM_KEY = "q7Zp3Lx9Vb2Nw8Kd4Rt6Hy1Mc5"
 
@@ -47,7 +48,8 @@ def test_sliding_entropy_agrees_with_counting_each_window(spark):
 
 def test_rules_agree_with_plain_regular_expressions(spark):
     rng = random.Random(4)
-    parts = ["token", "API_KEY", "Secret", "=", ": ", "'", " ", "😀", "\n", "AKIA", "B7" * 3, "0f" * 8]
+    parts = ["token", "API_KEY", "Secret", "=", ": ", "'", " ", "😀", "\n"]
+    parts += ["AKIA", "B7" * 3, "0f" * 8]
     texts = ["".join(rng.choices(parts, k=60)) for _ in range(400)]
     found = [[s for s in spans if s[0] in RULE_KINDS] for spans in spans_of(spark, texts)]
     assert found == [rule_spans(text) for text in texts]
@@ -96,7 +98,9 @@ def test_odd_rows_and_a_clashing_column(spark):
     docs = with_ids(spark, [(None, None), (1, ""), (1, ""), (2, long)])
     scanned = scan_secrets(docs.withColumn("secrets", F.lit("mine")))
 
-    assert rows(scanned, "doc_id", "secrets") == [(None, []), (1, []), (1, []), (2, rule_spans(long))]
+    assert rows(scanned, "doc_id", "secrets") == [
+        (None, []), (1, []), (1, []), (2, rule_spans(long))
+    ]
     assert scan_secrets(documents(spark, [])).count() == 0
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows
 from tests.llm.corpus import invent_words
-from wardlens.llm.convnet import hash_words, train_network
+from wardlens.llm.convnet import TextNetwork, hash_words, train_network
 from wardlens.llm.queries import toxicity_scores
 from wardlens.llm.toxicity import calibrate_thresholds, detect_toxicity
 from wardlens.sources.tables import literal_table
@@ -49,8 +49,9 @@ def test_gradients_agree_with_finite_differences(network):
     texts, labels = pa.array(texts), ~labels
     rng, weights = np.random.default_rng(0), vars(network).copy()
     for name in weights.keys() - {"buckets"}:
-        weights[name] = weights[name] + rng.normal(0, 0.1, weights[name].shape) * (weights[name] != 0)
-    network = type(network)(**weights)
+        noise = rng.normal(0, 0.1, weights[name].shape)
+        weights[name] = weights[name] + noise * (weights[name] != 0)
+    network = TextNetwork(**weights)
 
     buckets, codes = hash_words(texts)
     found, at, values = network.gradients([network.rows_of(buckets)[c] for c in codes], labels)
@@ -60,7 +61,7 @@ def test_gradients_agree_with_finite_differences(network):
         direction = rng.normal(0, 1e-7, gradient.shape) * (weights[name] != 0)
         losses = []
         for sign in (1, -1):
-            scores = type(network)(**weights | {name: weights[name] + sign * direction}).score(texts)
+            scores = TextNetwork(**weights | {name: weights[name] + sign * direction}).score(texts)
             losses.append(-np.log(np.where(labels, scores, 1 - scores)).mean())
         assert (losses[0] - losses[1]) / 2 == pytest.approx((gradient * direction).sum(), rel=1e-3)
 
@@ -68,7 +69,9 @@ def test_gradients_agree_with_finite_differences(network):
 def test_each_language_gets_the_threshold_that_suits_it(spark):
     scores = {"low": (0.105, 0.305), "high": (0.705, 0.905), None: (0.2, 0.8)}
     table = [(k, s, s == pair[1]) for k, pair in scores.items() for s in pair for _ in range(5)]
-    table = literal_table(spark, [*table, ("rare", 0.1, True)], "key string, score double, label boolean")
+    table = literal_table(
+        spark, [*table, ("rare", 0.1, True)], "key string, score double, label boolean"
+    )
     assert rows(calibrate_thresholds(table)) == [(None, 0.5), ("high", 0.71), ("low", 0.3)]
 
 
@@ -96,7 +99,9 @@ def test_query_is_accurate_on_held_out_labels_that_it_is_given_flipped(spark, la
     labels = pq.read_table(f"{large_dir}/labels.parquet")
     held_out = np.array([zlib.crc32(b"%d" % n) % 5 == 0 for n in labels["doc_id"].to_pylist()])
     flipped = pc.if_else(held_out, pc.subtract(1, labels["toxic"]), labels["toxic"])
-    pq.write_table(pa.table({"doc_id": labels["doc_id"], "toxic": flipped}), tmp_path / "labels.parquet")
+    pq.write_table(
+        pa.table({"doc_id": labels["doc_id"], "toxic": flipped}), tmp_path / "labels.parquet"
+    )
     (tmp_path / "documents.parquet").symlink_to(f"{large_dir}/documents.parquet")
 
     scores = toxicity_scores(spark, str(tmp_path)).toPandas()

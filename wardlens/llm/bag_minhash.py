@@ -72,7 +72,8 @@ def signatures(bags: Sequence[np.ndarray], size: int) -> np.ndarray:
         points |= bits & _NAME_BITS
         partial = np.flatnonzero(reached[running] < rate[running])
         levels = scramble(bits[:, partial]).view(np.int64) & (rate[running[partial]] - 1)
-        points[:, partial] = np.where(levels < reached[running[partial]], points[:, partial], _NO_POINT)
+        is_reached = levels < reached[running[partial]]
+        points[:, partial] = np.where(is_reached, points[:, partial], _NO_POINT)
         slots = ((bits.view(np.int64) & 0xFFFF) * size >> 16) + owners[running] * size
         np.minimum.at(earliest.reshape(-1), slots.ravel(), points.ravel())
 

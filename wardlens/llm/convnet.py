@@ -164,7 +164,8 @@ def _distinct_examples(
     distinct: dict[tuple[int, bool], np.ndarray] = {}
     for example, label in zip(examples, labels.tolist(), strict=True):
         words = _padded(example)[: max(len(example), 3), 0].astype(np.uint64)
-        distinct.setdefault((combine(combine(words[:-2], words[1:-1]), words[2:]).min(), label), example)
+        triples = combine(combine(words[:-2], words[1:-1]), words[2:])
+        distinct.setdefault((triples.min(), label), example)
     return list(distinct.values()), np.array([label for _, label in distinct], bool)
 
 

@@ -42,15 +42,3 @@ def running_sums(numbers: Column) -> Column:
         return F.aggregate(powers, values, add_earlier)
 
     return let(numbers.cast("array<int>"), all_passes)
-
-
-def span_listing(spans: Column) -> Column:
-    """An array of spans as text: ``kind:start:end``, joined by commas."""
-    return F.array_join(
-        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
-    )
-
-
-def count_spans(spans: Column, kind: str) -> Column:
-    """The number of spans of one kind."""
-    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")

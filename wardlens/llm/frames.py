@@ -1,6 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,20 +17,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def settle(rows: DataFrame, label: str) -> DataFrame:
-    """Stage rows in the shared folder, and let Spark drop the shuffle files that led to them.
+@contextmanager
+def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop each query's shuffle files when it ends, unless the session says otherwise.
 
-    Spark would otherwise keep them until a garbage collection, so that a job of several steps
-    held several copies of the corpus on disk.
+    It would keep them until a garbage collection, so that a job of several steps held several
+    copies of the corpus on disk.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(_DROP_SHUFFLE_FILES, None) is not None:
-        return stage(rows, label)
-    settings.set(_DROP_SHUFFLE_FILES, "true")
+    is_unset = spark.conf.get(_DROP_SHUFFLE_FILES, None) is None
+    if is_unset:
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
-        return stage(rows, label)
+        yield
     finally:
-        settings.unset(_DROP_SHUFFLE_FILES)
+        if is_unset:
+            spark.conf.unset(_DROP_SHUFFLE_FILES)
+
+
+def settle(rows: DataFrame, label: str) -> DataFrame:
+    """Stage rows in the shared folder, and free the shuffle files that led to them."""
+    with dropping_shuffle_files(rows.sparkSession):
+        return stage(rows, label)
 
 
 def join_groups(
@@ -60,6 +68,7 @@ def boxed(rows: DataFrame, *working: Column | str) -> DataFrame:
 
 def unboxed(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """The columns of ``row``, then the results. A result replaces a column of the same name."""
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in rows.select("row.*").columns}
+    names = rows.schema["row"].dataType.names
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in names}
     columns |= {name: result.alias(name) for name, result in results.items()}
     return rows.select(*columns.values())

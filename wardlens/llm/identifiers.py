@@ -28,7 +28,11 @@ def rule_spans(text: str) -> list[Span]:
 
     Each kind takes its leftmost matches that don't overlap, and drops those that fail its check.
     """
-    checked = (("ip", _ADDRESS, _is_address), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
+    checked = [
+        ("ip", _ADDRESS, _is_address),
+        ("card", _CARD, _is_card),
+        ("phone", _PHONE, _is_phone),
+    ]
     spans: list[Span] = list(_emails(text))
     for kind, pattern, is_valid in checked:
         spans += [(kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0])]

@@ -9,7 +9,9 @@ from wardlens.llm.expressions import text_or_empty
 def known_labels(labels: DataFrame, column: str) -> DataFrame:
     """``doc_id`` and a boolean ``label``. Null and contradictory labels are left out."""
     given = labels.select("doc_id", F.col(column).cast("boolean").alias("label")).dropna()
-    verdicts = given.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("top"))
+    verdicts = given.groupBy("doc_id").agg(
+        F.min("label").alias("label"), F.max("label").alias("top")
+    )
     return verdicts.where("label = top").drop("top")
 
 

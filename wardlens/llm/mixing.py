@@ -88,7 +88,9 @@ def _walk(count: Column, log_mass: Column, total: Column) -> Column:
 
 
 def _repetition_rates(rows: DataFrame, weighting: Weighting, epochs: float) -> DataFrame:
-    sources = rows.groupBy("source").agg(F.count("*").alias("size"), F.sum("amount").alias("amount"))
+    sources = rows.groupBy("source").agg(
+        F.count("*").alias("size"), F.sum("amount").alias("amount")
+    )
     weight = weighting(F.col("source.name"), F.col("amount")).cast("double")
     sources = settle(sources.withColumn("weight", weight), "sources")
     amount, weight = sources.agg(F.sum("amount"), F.sum("weight")).first()

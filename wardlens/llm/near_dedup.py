@@ -101,7 +101,9 @@ def _sign(docs: DataFrame, settings: NearCopySettings) -> DataFrame:
 
 def _collapse_equal_bags(signed: DataFrame) -> DataFrame:
     """Name each row's node by its smallest id. Only the row with that id keeps its buckets."""
-    copies = signed.groupBy("digest").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
+    copies = signed.groupBy("digest").agg(
+        F.count("*").alias("size"), F.min("doc_id").alias("first")
+    )
     joined = join_groups(signed, settle(copies.where("size > 1"), "copies"), ["digest"], "left")
     node = F.when(F.isnotnull("doc_id"), F.coalesce("first", "doc_id"))
     buckets = F.when(node == F.col("doc_id"), F.col("buckets"))
@@ -171,7 +173,10 @@ def _home_meetings(placed: DataFrame, homes: DataFrame) -> DataFrame:
         "home", F.explode(_every_block(F.col("blocks"))).alias("block"), "node", "bag"
     )
     return guests.union(hosts).select(
-        F.array("home", "block").alias("meeting"), F.expr("node = home").alias("hosts"), "node", "bag"
+        F.array("home", "block").alias("meeting"),
+        (F.col("node") == F.col("home")).alias("hosts"),
+        "node",
+        "bag",
     )
 
 
@@ -183,7 +188,9 @@ def _party_meetings(placed: DataFrame, at_home: DataFrame) -> DataFrame:
     party = F.struct("home", "blocks", F.when(is_apart, F.col("block")).alias("only_block"))
     entries = _by_bucket(members, "block", party.alias("party"))
 
-    present = entries.groupBy("bucket", F.col("party").alias("other")).agg(F.count("*").alias("size"))
+    present = entries.groupBy("bucket", F.col("party").alias("other")).agg(
+        F.count("*").alias("size")
+    )
     visits = join_groups(entries, settle(present, "parties"), ["bucket"])
     visits = visits.where("party <> other").select("node", "party", "block", "other").distinct()
 
@@ -199,9 +206,8 @@ def _party_meetings(placed: DataFrame, at_home: DataFrame) -> DataFrame:
         visits.join(placed.select("node", "bag"), "node")
         .withColumn("other_block", F.explode(other_blocks))
         .where(~have_met)
-        .select(
-            F.flatten(F.sort_array(seats)).alias("meeting"), F.lit(False).alias("hosts"), "node", "bag"
-        )
+        .select(F.flatten(F.sort_array(seats)).alias("meeting"), "node", "bag")
+        .withColumn("hosts", F.lit(False))
     )
 
 

@@ -100,7 +100,9 @@ def _pattern_graph(
         .agg(F.count("*").alias("mentions"), (F.count("kind") > 0).alias("is_seed"))
     )
     edges = settle(edges, "pattern-edges")
-    induced = edges.groupBy("pattern").agg(F.count("*").alias("size"), F.sum("mentions").alias("all"))
+    induced = edges.groupBy("pattern").agg(
+        F.count("*").alias("size"), F.sum("mentions").alias("all")
+    )
     induced = settle(induced.where(F.col("size") >= min_support), "induced-patterns")
 
     chances = F.greatest("uses", "all") - F.col("all") + F.col("size")

@@ -76,10 +76,9 @@ def format_preferences(
     differs = F.zip_with("chosen", "rejected", lambda first, second: ~first.eqNullSafe(second))
     sides = sides.withColumn("fork", F.nullif(F.array_position(differs, True), F.lit(0)))
 
-    earlier_parts = (
-        Window.partitionBy("key.conv_id").orderBy("key.part").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    after_fork = sides.select("key", F.max("fork").over(earlier_parts).alias("earlier_fork")).dropna()
+    parts = Window.partitionBy("key.conv_id").orderBy("key.part")
+    earlier_fork = F.max("fork").over(parts.rowsBetween(Window.unboundedPreceding, -1))
+    after_fork = sides.select("key", earlier_fork.alias("earlier_fork")).dropna()
     common = F.coalesce(F.col("fork") - 1, F.size("chosen")).cast("int")
     paired = sides.join(after_fork, "key", "left").withColumn(
         "prompt_turns", F.when(F.isnull("earlier_fork"), common).otherwise(0)

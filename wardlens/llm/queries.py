@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from wardlens.llm import identifiers, secret_scan
 from wardlens.llm.exact_dedup import find_exact_copies, normalized_text
-from wardlens.llm.expressions import count_spans, span_listing
 from wardlens.llm.frames import read_table
 from wardlens.llm.line_dedup import dedup_lines
 from wardlens.llm.mixing import mix_sources, tempered_weights
@@ -13,6 +12,7 @@ from wardlens.llm.near_dedup import find_near_copies
 from wardlens.llm.packing import pack_pieces, packing_groups
 from wardlens.llm.personal_data import find_personal_data
 from wardlens.llm.quality_rules import judge_quality, learn_quality_rules
+from wardlens.llm.spans import count_spans, span_listing
 from wardlens.llm.tokens import tokenize_pieces
 from wardlens.llm.toxicity import DEFAULT_THRESHOLD, detect_toxicity
 
@@ -71,7 +71,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     rules = learn_quality_rules(docs, read_table(spark, data_dir, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judge_quality(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+    return judge_quality(docs, rules).select(
+        "doc_id", *counts, "base_failed", "kept", "rejected_by"
+    )
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,24 +80,6 @@ def scan_secrets(
     return docs.withColumn("secrets", _in_order(_without_covered_runs(spans, kinds), kinds))
 
 
-def redact(text: Column, spans: Column, mark: str = "[REDACTED]") -> Column:
-    """``text`` with ``mark`` in place of each stretch that spans cover; they may overlap."""
-
-    def between(edges: Column) -> Column:
-        starts, ends = edges[0], edges[1]
-        # With starts and ends sorted apart, a gap opens wherever a start lies beyond the end before.
-        gaps = F.zip_with(
-            F.array_prepend(ends, 0),
-            F.array_append(starts, F.length(text)),
-            lambda since, until: F.substr(text, since + 1, until - since),
-        )
-        inner = F.filter(gaps, lambda gap, at: (gap != "") | (at == 0) | (at == F.size(starts)))
-        return F.array_join(inner, mark)
-
-    edges = F.array(F.sort_array(spans["start"]), F.sort_array(spans["end"]))
-    return F.when(text.isNotNull(), let(edges, between))
-
-
 def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
     """The highest Shannon entropy, in bits per character, of any full window of a run.
 
@@ -113,7 +95,8 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
 
             def exchange(leaving: Column) -> Column:
                 def recount(count: Column, symbol: Column) -> Column:
-                    return count + (symbol == entering).cast("int") - (symbol == leaving).cast("int")
+                    risen = count + (symbol == entering).cast("int")
+                    return risen - (symbol == leaving).cast("int")
 
                 staying = F.get(counts, entering) - (leaving == entering).cast("int")
                 lost = F.zeroifnull(F.get(rise_from, F.get(counts, leaving) - 1))

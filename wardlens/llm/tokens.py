@@ -45,15 +45,17 @@ def tokenize_pieces(
     is repeated or null, and other columns are ignored. An empty table gives no rows.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    # A worker keeps a broadcast between its tasks, and with it the words that it has met.
-    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(Tokenizer.from_file(str(path))))
+    shared = docs.sparkSession.sparkContext.broadcast({"json": path.read_text(encoding="utf-8")})
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        # A worker keeps a broadcast between its tasks, and with it the words that it has met.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TextEncoder(Tokenizer.from_str(shared.value["json"]))
         for batch in batches:
             for part in slices(batch["text"], 4 * SLICE_BYTES):
-                ids, counts = encoder.value.encode(batch["text"][part])
+                ids, counts = shared.value["encoder"].encode(batch["text"][part])
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 yield _cut_pieces(batch["doc_id"][part], ids, counts + 1, piece_tokens)
 
@@ -109,7 +111,9 @@ class TextEncoder:
         is_plain = pc.and_(pc.utf8_is_alpha(letters), can_end.take(last.indices))
         closed = pc.and_(is_plain, pc.not_equal(letters, words))
         marks = pc.replace_substring_regex(words.filter(closed), "^[^[:punct:]]+", "")
-        tails = pc.replace_with_mask(pa.repeat(pa.scalar("", words.type), len(words)), closed, marks)
+        tails = pc.replace_with_mask(
+            pa.repeat(pa.scalar("", words.type), len(words)), closed, marks
+        )
         return pc.if_else(is_plain, pc.ascii_lower(letters), words), tails
 
     def _can_end_word(self, letter: str) -> bool:
@@ -147,7 +151,9 @@ class TextEncoder:
         return list(map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends)))
 
 
-def _cut_pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, size: int) -> pa.RecordBatch:
+def _cut_pieces(
+    doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, size: int
+) -> pa.RecordBatch:
     owners, piece = places_in_runs(-(-counts // size))
     lengths = np.minimum(counts[owners] - piece * size, size)
     offsets = np.concatenate([[0], np.cumsum(lengths * ID_TYPE.itemsize)])

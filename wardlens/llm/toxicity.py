@@ -75,7 +75,9 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, network: TextNetwork) -> DataFrame:
     """Add or replace ``score``. The network's size is bounded by that of its training sample."""
     shared = docs.sparkSession.sparkContext.broadcast(vars(network))
-    score = per_text(lambda texts: {"score": TextNetwork(**shared.value).score(texts)}, "score double")
+    score = per_text(
+        lambda texts: {"score": TextNetwork(**shared.value).score(texts)}, "score double"
+    )
     return docs.withColumn("score", score["score"])
 
 
