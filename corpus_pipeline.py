@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.llm.expressions import has_word
-from wardlens.llm.frames import read_table, settle
+from wardlens.llm.frames import dropping_shuffle_files, read_table
 from wardlens.llm.line_dedup import dedup_lines
 from wardlens.llm.mixing import mix_sources, tempered_weights
 from wardlens.llm.near_dedup import drop_near_copies
 from wardlens.llm.packing import pack_pieces, packing_groups
 from wardlens.llm.quality_rules import judge_quality, learn_quality_rules
 from wardlens.llm.tokens import tokenize_pieces
+from wardlens.sources.formats import write_parquet
+from wardlens.sources.scratch import scratch_dir, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,11 +73,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. An empty table gives no rows.
 
     Each stage is written to the shared folder as Parquet and read from there by the next, so the
-    loss of an executor never repeats an earlier stage.
+    loss of an executor never repeats an earlier stage. Its working tables are freed once it is
+    written.
     """
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        docs = settle(apply(spark, docs, sf_dir), name)
+        output = f"{scratch_dir(spark, name)}/rows"
+        with scratch_scope(spark), dropping_shuffle_files(spark):
+            docs = write_parquet(apply(spark, docs, sf_dir), output)
     return docs
 
 
