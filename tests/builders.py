@@ -62,8 +62,8 @@ def tables(spark: SparkSession, **rows: Sequence[Mapping]) -> dict[str, DataFram
 def save_tables(folder: Path, **rows: Sequence[Mapping]) -> str:
     """Like ``tables``, but as a folder of Parquet files."""
     for name, fields in SCHEMAS.items():
-        content = pa.Table.from_pylist(rows.get(name, []), to_arrow_schema(StructType.fromDDL(fields)))
-        pq.write_table(content, folder / f"{name}.parquet")
+        schema = to_arrow_schema(StructType.fromDDL(fields))
+        pq.write_table(pa.Table.from_pylist(rows.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
 

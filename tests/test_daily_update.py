@@ -14,8 +14,9 @@ from wardlens.warehouse.merges import CurrentBedValues
 SERVICE = {"service_name": "General", "service_category": "Beds"}
 
 # Key 3 is an orphan, and day 1 is missing from the calendar.
+REPORTS = [*beds(0, 1, 50), *beds(1, 1, 60), *beds(2, 1, 70), *beds(1, 2, 9), *beds(0, 3, 1)]
 FIRST = {
-    "fact_daily": [*beds(0, 1, 50), *beds(1, 1, 60), *beds(2, 1, 70), *beds(1, 2, 9), *beds(0, 3, 1)],
+    "fact_daily": REPORTS,
     "dim_org": [trust(1), trust(2)],
     "dim_date": [{"cal_date": day(0)}, {"cal_date": day(2)}],
     "metric_map": [{"metric": "Used", "metric_name": "beds_occupied", **SERVICE}],
@@ -63,7 +64,9 @@ def test_a_stopped_and_repeated_update_equals_one_rebuild(spark, warehouse, tmp_
     assert rows(stored["dim_service"]) == [(1, "General", "Beds")]
 
     current = CurrentBedValues(spark, str(tmp_path)).read().where("outcome <> 'kept'")
-    assert rows(current, "metric_value", "outcome") == [(5, "updated"), (80, "inserted"), (90, "updated")]
+    assert rows(current, "metric_value", "outcome") == [
+        (5, "updated"), (80, "inserted"), (90, "updated")
+    ]
     assert first_day and first_day == set(tmp_path.glob(f"*/report_date={day(0)}/*.parquet"))
 
 

@@ -258,7 +258,9 @@ def test_seasonal_model_recovers_planted_effects(spark):
 
 def test_a_renamed_trust_has_one_forecast_and_retired_trusts_are_marked(spark):
     spells = {1: (range(-35, 28), 100), 2: (range(329, 392), 200), 3: (range(-35, 28), 50)}
-    reports = [report(d, key, "beds_occupied", n) for key, (days, n) in spells.items() for d in days]
+    reports = [
+        report(d, key, "beds_occupied", n) for key, (days, n) in spells.items() for d in days
+    ]
     given = tables(spark, fact_daily=reports, dim_org=[trust(1), trust(2, code="T1"), trust(3)])
     forecast = seasonal.winter_demand(given).toPandas()
 

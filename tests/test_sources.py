@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import day, land, landed
 from tests.compare import rows
+from wardlens.session import run_together
 from wardlens.sources import formats, scratch, stored, walk
 from wardlens.sources.files import read_landing_folder, read_workbook_folder
 from wardlens.sources.tables import literal_table, publish_stored
@@ -138,6 +139,17 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         scratch.shared_folder(session_on(master, None))
 
 
+def test_a_scope_frees_what_was_staged_in_it_and_nothing_else(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    lasting = scratch.stage(spark.range(2), "lasting")
+    with scratch.scratch_scope(spark):
+        run_together(spark, [lambda: scratch.stage(spark.range(3), "passing")])
+        assert list(tmp_path.rglob("*passing*"))
+
+    assert not list(tmp_path.rglob("*passing*"))
+    assert lasting.count() == 2
+
+
 class TestStoredTable:
     SCHEMA = "day date, n bigint"
 

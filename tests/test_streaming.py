@@ -166,7 +166,9 @@ def test_a_late_row_is_compared_with_few_of_its_days_rows(spark, tmp_path, monke
 def test_the_number_of_buckets_is_stored_and_a_batch_rewrites_only_its_own(spark, tmp_path):
     dim_org = table(spark, "dim_org", [trust(key) for key in range(60)])
     live = TrafficLights(spark, str(tmp_path), dim_org, buckets=40)
-    live.apply(table(spark, "fact_daily", [row for key in range(60) for row in beds(0, key, 50)]), 0)
+    live.apply(
+        table(spark, "fact_daily", [row for key in range(60) for row in beds(0, key, 50)]), 0
+    )
     before = set(tmp_path.glob("trust_status/bucket=*/*.parquet"))
 
     resumed = TrafficLights(spark, str(tmp_path), dim_org)

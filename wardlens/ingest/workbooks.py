@@ -148,7 +148,7 @@ def unused_sheets(scanned: DataFrame, readings: DataFrame) -> DataFrame:
         "file_path",
         F.when(~is_unreadable, F.col("sheet")).alias("sheet"),
         F.when(is_unreadable, "unreadable_file").otherwise("no_known_figures").alias("status"),
-        F.coalesce("error", F.lit("No trust has a cell under a dated, known label")).alias("detail"),
+        F.coalesce("error", F.lit("No cell stands under a dated, known label")).alias("detail"),
     )
     used = readings.select("file_path", "sheet").distinct()
     return found.distinct().join(used, ["file_path", "sheet"], "left_anti")

@@ -60,7 +60,8 @@ class StoredWarehouse:
         if not self.is_started():
             raise ValueError(f"{self._folder} holds no stored warehouse")
         metric_map = TableFolder(self._spark, self._folder)["metric_map"]
-        with briefly_staged(cleaning.clean_extract(bed_extract, metric_map), "delivery") as readings:
+        cleaned = cleaning.clean_extract(bed_extract, metric_map)
+        with briefly_staged(cleaned, "delivery") as readings:
             self._extend_dimensions(bed_extract, readings)
             tables = TableFolder(self._spark, self._folder)
             keyed = readings

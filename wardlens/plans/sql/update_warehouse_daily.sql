@@ -3,7 +3,8 @@ WITH earlier_rows AS (SELECT report_date, org_key, false AS is_new FROM (${trust
 trusts AS (
     SELECT * REPLACE (
         CASE WHEN is_new
-             THEN greatest((SELECT max(org_key) FROM dim_org), (SELECT max(org_key) FROM fact_daily))
+             THEN greatest((SELECT max(org_key) FROM dim_org),
+                           (SELECT max(org_key) FROM fact_daily))
                   + row_number() OVER (PARTITION BY is_new ORDER BY org_key)
              ELSE org_key END AS org_key
     )

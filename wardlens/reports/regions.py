@@ -129,7 +129,9 @@ def flow_by_pressure(tables: Tables, thresholds: Thresholds = STANDARD) -> DataF
     report one never dilute it.
     """
     metrics = {**GA_MEASURES, **{metric: metric for metric in FLOW_METRICS}}
-    limits = sorted([thresholds.high_pressure, thresholds.alert, thresholds.emergency], reverse=True)
+    limits = sorted(
+        [thresholds.high_pressure, thresholds.alert, thresholds.emergency], reverse=True
+    )
     band = label_above(
         F.col("ga_beds_occupied") / F.col("ga_beds_open"),
         {f"over_{limit * 100:g}": limit for limit in limits},

@@ -46,7 +46,9 @@ def compare_settings(
 def _rules(tables: Tables) -> dict[str, tuple[DataFrame, Test]]:
     """For each rule, the rows that its report looks at and the test that it applies."""
     days = stage(trust_days(tables), "trust-days")
-    regions = stage(with_regional_context(in_known_region(region_days(days)), tables), "region-days")
+    regions = stage(
+        with_regional_context(in_known_region(region_days(days)), tables), "region-days"
+    )
     means = days.groupBy("trust_code").agg(F.avg("ga_occupancy_rate").alias("mean")).dropna()
     own, regional = F.col("trust_occupancy"), F.col("regional_average")
     return {

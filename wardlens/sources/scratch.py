@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _PREFIX = "wardlens-"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may go without one."""
@@ -26,8 +29,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A new, empty folder within the shared folder. It lasts as long as the application."""
-    return filesystem.new_folder_until_exit(spark, shared_folder(spark), _PREFIX + label)
+    """A new, empty folder in the shared folder, until the ``scratch_scope`` or application ends."""
+    parent = _scope.get() or shared_folder(spark)
+    return filesystem.new_folder_until_exit(spark, parent, _PREFIX + label)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free whatever is staged within the block when it ends. Save the results elsewhere first."""
+    with filesystem.new_folder_until_done(spark, shared_folder(spark), f"{_PREFIX}job") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:

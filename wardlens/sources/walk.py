@@ -54,7 +54,8 @@ def list_files(spark: SparkSession, folder: str, levels: Levels = ()) -> DataFra
         if depth < len(levels):
             entries = entries.where(F.isnull("size_bytes"))
             if levels[depth] is not None:
-                entries = entries.where(F.substring_index("file_path", "/", -1).isin(*levels[depth]))
+                name = F.substring_index("file_path", "/", -1)
+                entries = entries.where(name.isin(*levels[depth]))
         entries = entries.repartition(spark.sparkContext.defaultParallelism, "file_path")
     files = entries.mapInArrow(partial(_open_folders, root, True), LISTING_SCHEMA)
     return files.where(F.isnotnull("size_bytes") & ~F.col("file_path").rlike(_MARKER))

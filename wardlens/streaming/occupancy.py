@@ -79,7 +79,9 @@ class TrafficLights(LiveTable):
         recent_days array<struct<report_date: date, ga_beds_open: double, ga_beds_occupied: double>>
     """
 
-    def __init__(self, spark: SparkSession, folder: str, dim_org: DataFrame, buckets: int | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, dim_org: DataFrame, buckets: int | None = None
+    ):
         super().__init__(spark, folder)
         self._status = self.table("trust_status", self.SCHEMA, "bucket")
         self._codes = dim_org.select("org_key", "trust_code")

@@ -72,7 +72,7 @@ def extend_organisations(dim_org: DataFrame, trust_rows: DataFrame) -> DataFrame
 def new_members(
     dimension: DataFrame, seen: DataFrame, key: str, above: int | None = None
 ) -> DataFrame:
-    """The members of ``seen`` that a dimension lacks, keyed in order beyond its keys and ``above``."""
+    """The members of ``seen`` that a dimension lacks, keyed beyond its keys and ``above``."""
     natural_key = dimension.drop(key).columns
     member = F.struct(*natural_key).alias("member")
     absent = seen.select(member).distinct().join(dimension.select(member), "member", "left_anti")

@@ -9,7 +9,7 @@ from wardlens.sources.files import spread_files
 from wardlens.sources.formats import write_csv, write_parquet
 from wardlens.sources.scratch import stage
 
-# A snapshot's date within a struct, where the null of the warehouse's own rows joins like any other.
+# A snapshot's date is held in a struct, so that the null of the oldest joins like any other.
 _SNAPSHOT = ["keyword", "snapshot"]
 
 
@@ -36,7 +36,9 @@ def stitch_snapshots(volumes: DataFrame) -> DataFrame:
         volumes.dropna(subset=["week_start", "search_volume"])
         .groupBy("keyword", F.struct("extract_date").alias("snapshot"), "week_start")
         .agg(F.max("search_volume").alias("search_volume"))
-        .withColumn("newer", F.lag(F.struct("snapshot.extract_date", "search_volume")).over(versions))
+        .withColumn(
+            "newer", F.lag(F.struct("snapshot.extract_date", "search_volume")).over(versions)
+        )
     )
     weeks = stage(weeks, "search-weeks")
 
@@ -46,7 +48,10 @@ def stitch_snapshots(volumes: DataFrame) -> DataFrame:
         weeks.groupBy(*_SNAPSHOT, "newer.extract_date")
         .agg(F.when((own > 0) & (newer > 0), newer / own).alias("ratio"))
         .groupBy(*_SNAPSHOT)
-        .agg(F.min("extract_date").alias("overlaps"), F.min_by("ratio", "extract_date").alias("ratio"))
+        .agg(
+            F.min("extract_date").alias("overlaps"),
+            F.min_by("ratio", "extract_date").alias("ratio"),
+        )
     )
     chain = Window.partitionBy("keyword").orderBy(newest_first)
     is_next = F.col("overlaps") == F.lag("snapshot.extract_date").over(chain)

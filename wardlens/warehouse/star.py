@@ -71,7 +71,9 @@ def load_service_sheets(
     """
     scanned = workbooks.scan_workbooks(workbooks.drop_copies(workbooks.spreadsheets(files)), sheets)
     cells = workbooks.filled_cells(scanned).withColumnRenamed("file_path", "file_name")
-    extract = label_cells(cells, layout).withColumn("published_at", F.lit(None).cast("timestamp_ntz"))
+    extract = label_cells(cells, layout).withColumn(
+        "published_at", F.lit(None).cast("timestamp_ntz")
+    )
     readings = clean_extract(extract, metric_map).withColumnRenamed("file_name", "file_path")
     readings = stage(readings, "readings")
 
