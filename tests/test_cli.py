@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.builders import day, land, landed, sheet_xml, weather_body, xlsx
+from tests.builders import day, land, landed, save_tables, sheet_xml, weather_body, xlsx
 from wardlens.catalog import all_queries
 from wardlens.cli import main
 
@@ -26,7 +26,7 @@ def test_every_query_is_listed(wardlens):
     assert all(name in listing for name in all_queries())
 
 
-def test_a_warehouse_built_from_files_answers_sql(wardlens, tmp_path):
+def test_a_warehouse_built_from_files_answers_sql_and_takes_updates(wardlens, tmp_path):
     grid = {
         13: [None] * 5 + [day(0)],
         14: [None] * 5 + ["Open", "Occupied"],
@@ -49,6 +49,14 @@ def test_a_warehouse_built_from_files_answers_sql(wardlens, tmp_path):
     assert "|2024-01-01|200.0|190.0|0.95|1|1|NULL|NULL|20.0|NULL|" in report
     assert "|Alpha|0.95|20.0|" in answer
 
+    figure = {"trust_code": "T1", "trust_name": "Alpha", "region_name": "South East"}
+    figure |= {"report_date": day(1), "metric": "Total G&A beds_Open", "raw_value": "210"}
+    extract = f"{save_tables(tmp_path, bed_extract=[figure])}/bed_extract.parquet"
+    updated = wardlens(
+        "update", tmp_path / "live", extract, "--start-from", folders[2] / "warehouse"
+    )
+    assert "|2024-01-02|1|1|T1|Alpha|SouthEast|210.0|NULL|NULL|0|0.95|190.0|" in updated
+
 
 def test_other_sheets_layouts_and_thresholds_can_be_asked_for(wardlens, spark, tmp_path):
     def sheet(**figures):

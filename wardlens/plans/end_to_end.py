@@ -89,7 +89,8 @@ class EndToEndRun:
             {"metric_value": F.col("value"), "reported_at": F.lit(None).cast("timestamp_ntz")}
         )
         write_star_schema(readings, self._folder("warehouse"))
-        write_parquet(self._inputs["region_city"], self._folder("warehouse/region_city.parquet"))
+        for lookup in ("metric_map", "region_city"):
+            write_parquet(self._inputs[lookup], self._folder(f"warehouse/{lookup}.parquet"))
 
     def check(self) -> None:
         """Save the results of the key, null and capacity checks."""
