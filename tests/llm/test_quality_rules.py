@@ -85,6 +85,15 @@ def test_rules_hold_on_labels_they_never_saw(spark, sample_dir):
     assert judged.agg(F.avg(is_right.cast("int"))).first()[0] > 0.96
 
 
+def test_few_labels_do_not_condemn_long_documents(spark, sample_dir, large_dir):
+    rules = learn_quality_rules(
+        *(read_table(spark, sample_dir, n) for n in ("documents", "labels"))
+    )
+    good = read_table(spark, large_dir, "labels").where("quality = 1")
+    long = read_table(spark, large_dir, "documents").where("n_chars > 8000").join(good, "doc_id")
+    assert judge_quality(long, rules).agg(F.avg(F.col("kept").cast("int"))).first()[0] > 0.97
+
+
 def test_query_counts_every_text(spark, corpus_dir):
     docs = pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist()
     verdicts = rows(quality_verdicts(spark, corpus_dir))

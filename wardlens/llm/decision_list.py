@@ -119,4 +119,6 @@ def _prune(grown: list[Condition], statistics: pd.DataFrame, is_target: np.ndarr
         hits = is_target[rule.holds(statistics).to_numpy()]
         return (hits.sum() + 1) / (len(hits) + 2)
 
-    return max((Rule(tuple(grown[: end + 1])) for end in range(len(grown))), key=worth)
+    best = max((Rule(tuple(grown[: end + 1])) for end in range(len(grown))), key=worth)
+    # A later cut on the same side of a statistic is the tighter one.
+    return Rule(tuple({(c.statistic, c.above): c for c in best.conditions}.values()))

@@ -89,7 +89,7 @@ def text_counts() -> Column:
 
 
 def statistics(counts: Column) -> dict[str, Column]:
-    """What rules may test: ratios of the counts, each 0 where there is nothing to divide by."""
+    """What rules may test: ratios of the counts, which are finite even for an empty text."""
 
     def ratio(part: str, whole: str) -> Column:
         return counts[part] / F.greatest(counts[whole], F.lit(1))
@@ -103,7 +103,8 @@ def statistics(counts: Column) -> dict[str, Column]:
         "digit_share": ratio("n_digits", "word_chars"),
         "exclamations_per_word": ratio("n_exclamations", "n_words"),
         "stops_per_word": ratio("n_stops", "n_words"),
-        "distinct_word_share": ratio("n_distinct_words", "n_words"),
+        # The plain share of distinct words falls with length, and would condemn long, good texts.
+        "vocabulary_growth": F.log(counts["n_distinct_words"] + 2) / F.log(counts["n_words"] + 2),
         "mean_word_length": ratio("word_chars", "n_words"),
         "words_per_line": ratio("n_words", "n_lines"),
     }
