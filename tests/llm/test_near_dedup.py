@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows
 from tests.llm.corpus import documents, invent_words, with_ids
+from wardlens.llm import near_dedup
 from wardlens.llm.bag_minhash import shingle_bags, signatures, similarities
 from wardlens.llm.near_dedup import NearCopySettings, drop_near_copies, find_near_copies
 from wardlens.llm.queries import near_copies
@@ -101,6 +102,22 @@ def test_hot_groups_in_small_blocks_lose_no_link(spark):
     assert 20 < sum(kept for *_, kept in expected) < 100
 
 
+def test_a_much_quoted_passage_causes_few_meetings_and_loses_no_link(spark, monkeypatch):
+    def count_and_meet(attendance, settings):
+        attendees.append(attendance.count())
+        return meet(attendance, settings)
+
+    rng, attendees, meet = random.Random(3), [], near_dedup._meet
+    passage = invent_words(rng, 100)
+    texts = [passage + [str(rng.random()) for _ in range(40)] for _ in range(400)]
+    texts = [" ".join(text) for text in [*texts, *(reworded(rng, t, 2) for t in texts[:5])]]
+    monkeypatch.setattr(near_dedup, "_meet", count_and_meet)
+
+    found = find_near_copies(documents(spark, texts), NearCopySettings(block_documents=8))
+    assert rows(found) == brute_force(enumerate(texts))
+    assert sum(attendees) < 2 * len(texts)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = " ".join(invent_words(random.Random(1), 150_000))
     odd = [(None, "a b"), (1, None), (2, ""), (3, " \n"), (4, "a b"), (4, "a b"), (5, "A  b")]

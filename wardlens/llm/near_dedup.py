@@ -8,8 +8,12 @@ for that. Suspects are sent to *meetings* of bounded size, whose task compares t
    a block of that home's other suspects. A group of near copies, however large, ends here.
 2. Those now joined to their home form one *party*, and the rest of each block another. Parties
    that still share a band meet block by block, so that no link is lost.
+
+Before the second step, suspects leave the crowded bands if they have too many shingles of their own
+to resemble anyone there. That clears the bands that a much quoted passage fills.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.bag_minhash import band_keys, shingle_bags, signatures, similarities
 from wardlens.llm.frames import join_groups, per_document, settle
-from wardlens.llm.words import per_text
+from wardlens.llm.words import per_text, slices
 from wardlens.operators.components import connected_components
 from wardlens.operators.joins import join_lookup
 
@@ -57,13 +61,14 @@ def find_near_copies(docs: DataFrame, settings: NearCopySettings = DEFAULT_SETTI
     texts. A row without an id has no class and is kept. An empty table gives no rows.
     """
     nodes = _collapse_equal_bags(settle(_sign(docs, settings), "signatures"))
-    suspects = _assign_homes(nodes)
+    suspects = _assign_homes(nodes, settings)
     homes = suspects.groupBy("home").agg(F.count("*").alias("size"), _blocks_needed(settings))
     homes = settle(homes, "homes")
     placed = _attach_bags(docs, join_groups(suspects, homes, ["home"]), settings)
 
     at_home = settle(_meet(_home_meetings(placed, homes), settings), "home-links")
-    away = settle(_meet(_party_meetings(placed, at_home), settings), "party-links")
+    members = _party_members(_without_hopeless_buckets(placed, settings), at_home)
+    away = settle(_meet(_party_meetings(members, placed), settings), "party-links")
     links = at_home.union(away).select(F.col("node").alias("a"), F.col("anchor").alias("b"))
 
     components = settle(connected_components(links), "components")
@@ -115,14 +120,14 @@ def _by_bucket(nodes: DataFrame, *columns: str | Column) -> DataFrame:
     return nodes.select("node", *columns, F.explode("buckets").alias("bucket"))
 
 
-def _by_node(entries: DataFrame, result: Column) -> DataFrame:
+def _by_node(entries: DataFrame, *results: Column) -> DataFrame:
     return entries.groupBy("node").agg(
-        F.max("shingles").alias("shingles"), F.collect_set("bucket").alias("buckets"), result
+        F.max("shingles").alias("shingles"), F.collect_set("bucket").alias("buckets"), *results
     )
 
 
-def _assign_homes(nodes: DataFrame) -> DataFrame:
-    """The suspects, with their shared buckets and their home.
+def _assign_homes(nodes: DataFrame, settings: NearCopySettings) -> DataFrame:
+    """The suspects, with their shared buckets, the crowded ones among those, and their home.
 
     Centrality is the summed size of a node's buckets. It is highest for the text that the others
     were copied from, which is therefore similar to the most of them.
@@ -135,10 +140,19 @@ def _assign_homes(nodes: DataFrame) -> DataFrame:
     standing = F.struct((-F.col("centrality")).alias("rank"), "node").alias("standing")
     entries = _by_bucket(suspects, "shingles", standing)
     leaders = entries.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.min("standing").alias("leader")
+        F.count("*").alias("size"),
+        F.min("standing").alias("leader"),
+        F.min("shingles").alias("fewest_shingles"),
     )
     entries = join_groups(entries, settle(leaders, "leaders"), ["bucket"])
-    return settle(_by_node(entries, F.min("leader")["node"].alias("home")), "homed-suspects")
+    is_crowded = F.col("size") > settings.block_documents
+    homed = _by_node(
+        entries,
+        F.min("leader")["node"].alias("home"),
+        F.collect_set(F.when(is_crowded, F.col("bucket"))).alias("crowded"),
+        F.min(F.when(is_crowded, F.col("fewest_shingles"))).alias("fewest_shingles"),
+    )
+    return settle(homed, "homed-suspects")
 
 
 def _blocks_needed(settings: NearCopySettings) -> Column:
@@ -152,7 +166,6 @@ def _attach_bags(docs: DataFrame, suspects: DataFrame, settings: NearCopySetting
         return {"bag": [bag.tobytes() for bag in shingle_bags(texts, settings.shingle_words)]}
 
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
-    suspects = suspects.select("node", "buckets", "home", "blocks")
     with_texts = texts.join(per_document(suspects), "node")
     one_each = with_texts.groupBy(suspects.columns).agg(F.min("text").alias("text"))
     placed = one_each.select(
@@ -163,14 +176,11 @@ def _attach_bags(docs: DataFrame, suspects: DataFrame, settings: NearCopySetting
     return settle(placed, "bags")
 
 
-def _every_block(blocks: Column) -> Column:
-    return F.sequence(F.lit(0).cast("long"), blocks - 1)
-
-
 def _home_meetings(placed: DataFrame, homes: DataFrame) -> DataFrame:
     guests = placed.where("node <> home").select("home", "block", "node", "bag")
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     hosts = homes.join(placed.select("node", "bag"), F.col("home") == F.col("node")).select(
-        "home", F.explode(_every_block(F.col("blocks"))).alias("block"), "node", "bag"
+        "home", every_block.alias("block"), "node", "bag"
     )
     return guests.union(hosts).select(
         F.array("home", "block").alias("meeting"),
@@ -180,34 +190,72 @@ def _home_meetings(placed: DataFrame, homes: DataFrame) -> DataFrame:
     )
 
 
-def _party_meetings(placed: DataFrame, at_home: DataFrame) -> DataFrame:
-    """Send each suspect once to every block of the other parties that it shares a band with."""
+def _without_hopeless_buckets(placed: DataFrame, settings: NearCopySettings) -> DataFrame:
+    """Take a suspect out of its crowded buckets if it can't reach the threshold in them.
+
+    At best a partner has all the shingles that the suspect shares with anyone in such a bucket, and
+    is no larger than that, or than the smallest bag there.
+    """
+    crowd = placed.where(F.size("crowded") > 0).select("node", "bag")
+    private = (
+        crowd.mapInArrow(_shingle_holders, "shingle bigint, node bigint, last bigint, times bigint")
+        .groupBy("shingle")
+        .agg(
+            F.min("node").alias("node"), F.max("last").alias("last"), F.sum("times").alias("times")
+        )
+        .where("node = last")
+        .groupBy("node")
+        .agg(F.sum("times").alias("private"))
+    )
+    shared = F.col("shingles") - F.col("private")
+    at_best = shared / (F.col("private") + F.greatest("fewest_shingles", shared))
+    roomy = F.when(at_best < settings.threshold, F.array_except("buckets", "crowded"))
+    marked = placed.drop("bag").join(private, "node", "left")
+    return marked.withColumn("buckets", F.coalesce(roomy, "buckets"))
+
+
+def _shingle_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch["bag"], 1 << 23):
+            bags = [np.frombuffer(bag, np.int64) for bag in batch["bag"][part].to_pylist()]
+            nodes = np.repeat(batch["node"][part].to_numpy(), [len(bag) for bag in bags])
+            held = pa.table({"shingle": np.concatenate(bags), "node": nodes})
+            holders = held.group_by("shingle", use_threads=False).aggregate(
+                [("node", "min"), ("node", "max"), ("node", "count")]
+            )
+            yield from holders.rename_columns(["shingle", "node", "last", "times"]).to_batches()
+
+
+def _party_members(suspects: DataFrame, at_home: DataFrame) -> DataFrame:
+    """A party is a home and the block that stands apart from it, or -1 for those who joined it."""
     joined = at_home.select("node", F.col("anchor").alias("home"), F.lit(True).alias("is_joined"))
-    members = placed.drop("bag").join(joined.where("node <> home"), ["node", "home"], "left")
     is_apart = F.isnull("is_joined") & (F.col("node") != F.col("home"))
-    party = F.struct("home", "blocks", F.when(is_apart, F.col("block")).alias("only_block"))
-    entries = _by_bucket(members, "block", party.alias("party"))
+    party = F.array("home", F.when(is_apart, F.col("block")).otherwise(-1))
+    members = suspects.join(joined, ["node", "home"], "left")
+    return settle(_by_bucket(members, "block", party.alias("party")), "party-members")
 
-    present = entries.groupBy("bucket", F.col("party").alias("other")).agg(
-        F.count("*").alias("size")
-    )
-    visits = join_groups(entries, settle(present, "parties"), ["bucket"])
-    visits = visits.where("party <> other").select("node", "party", "block", "other").distinct()
-
-    def seat(party: Column, block: Column) -> Column:
-        return F.array(party["home"], block, party["only_block"].isNull().cast("long"))
-
-    own, other = F.col("party"), F.col("other")
-    other_blocks = F.when(other["only_block"].isNull(), _every_block(other["blocks"]))
-    other_blocks = other_blocks.otherwise(F.array(other["only_block"]))
-    have_met = (own["home"] == other["home"]) & (F.col("block") == F.col("other_block"))
-    seats = F.array(seat(own, F.col("block")), seat(other, F.col("other_block")))
-    return (
-        visits.join(placed.select("node", "bag"), "node")
-        .withColumn("other_block", F.explode(other_blocks))
+
+def _party_meetings(members: DataFrame, placed: DataFrame) -> DataFrame:
+    """Send each suspect once to every block of another party that it shares a band with.
+
+    Parties are matched before their blocks are, so that the members of a large party never run
+    through the list of their own.
+    """
+    others = members.select("bucket", F.col("party").alias("other"), F.col("block").alias("seat"))
+    seats = settle(others.groupBy(others.columns).agg(F.count("*").alias("size")), "party-blocks")
+    parties = seats.groupBy("bucket", "other").agg(F.sum("size").alias("size"))
+    rivals = join_groups(members, parties, ["bucket"]).where("party <> other").drop("size")
+
+    have_met = (F.col("party")[0] == F.col("other")[0]) & (F.col("block") == F.col("seat"))
+    sides = F.array(F.array_append("party", F.col("block")), F.array_append("other", F.col("seat")))
+    visits = (
+        join_groups(rivals, seats, ["bucket", "other"])
         .where(~have_met)
-        .select(F.flatten(F.sort_array(seats)).alias("meeting"), "node", "bag")
-        .withColumn("hosts", F.lit(False))
+        .groupBy("node")
+        .agg(F.collect_set(F.flatten(F.sort_array(sides))).alias("meetings"))
+    )
+    return placed.join(per_document(visits), "node").select(
+        F.explode("meetings").alias("meeting"), F.lit(False).alias("hosts"), "node", "bag"
     )
 
 
