@@ -77,8 +77,11 @@ class EnrichedReports(LiveTable):
 
     def _appended_before(self, batch_id: int, dates: list[date], sendings: DataFrame) -> DataFrame:
         """The stored rows that a batch could repeat. A late row doesn't shuffle its whole day."""
+        first, last = (sendings.agg(end("reported_at")).scalar() for end in (F.min, F.max))
         earlier = self._appended.read(months_of(dates)).where(
-            is_among("report_date", dates) & (F.col("batch_id") < batch_id)
+            is_among("report_date", dates)
+            & F.col("reported_at").between(first, last)
+            & (F.col("batch_id") < batch_id)
         )
         if fits_broadcast(sendings):
             return earlier.join(F.broadcast(sendings), list(self.SENDING), "left_semi")
