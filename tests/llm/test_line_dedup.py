@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows
 from tests.llm.corpus import documents, invent_prose, runs_python, with_ids
+from wardlens.llm import edit_join
 from wardlens.llm.edit_distance import banded_edit_distance
 from wardlens.llm.edit_join import near_earlier_line
 from wardlens.llm.line_dedup import dedup_lines
+from wardlens.llm.pivot_keys import pivot_keys
 from wardlens.llm.queries import deduplicated_lines
 from wardlens.sources.tables import literal_table
 
@@ -109,6 +111,35 @@ def test_crowded_buckets_lose_no_match(spark, max_recuts):
     assert [place for (place,) in rows(found)] == sorted(repeats_earlier(lines, 2, 0))
 
 
+@pytest.mark.parametrize("max_edits", [1, 2, 3])
+def test_close_texts_share_a_key_whatever_the_pivot(spark, max_edits):
+    rng = random.Random(max_edits)
+    pivots = ["".join(rng.choices("ab", k=rng.randint(0, 8))) for _ in range(4000)]
+    texts = [edited(rng, pivot, rng.randint(0, 4), "abc") for pivot in pivots]
+    cases = [(p, t, edited(rng, t, max_edits, "abc")) for p, t in zip(pivots, texts, strict=True)]
+    table = literal_table(spark, cases, "pivot string, a string, b string")
+    keys = [pivot_keys(F.col(name), F.col("pivot"), max_edits) for name in "ab"]
+    assert rows(table.where(~F.arrays_overlap(*keys))) == []
+
+
+def test_templates_and_variants_of_one_line_end_in_small_buckets(spark, monkeypatch):
+    def measure_and_verify(entries, *settings):
+        largest.append(entries.agg(F.max("n_indexed")).first()[0])
+        return verify(entries, *settings)
+
+    rng, largest, verify = random.Random(6), [], edit_join._verify
+    lines = [f"Your parcel {rng.getrandbits(48):012x} has left. {LINE}" for _ in range(3000)]
+    original = invent_prose(rng, 30)
+    for at in rng.choices(range(len(original)), k=3000):
+        lines.append(f"{original[:at]}{rng.getrandbits(48):012x}{original[at:]}")
+    lines += [lines[0].replace("parcel ", "parcel#"), f"<{lines[-1]}>"]
+    monkeypatch.setattr(edit_join, "_verify", measure_and_verify)
+
+    table = literal_table(spark, list(enumerate(lines)), "place bigint, line string")
+    assert rows(near_earlier_line(table, 2, bucket_lines=100)) == [(6000,), (6001,)]
+    assert largest[0] <= 100
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = invent_prose(random.Random(0), 30_000)
     odd = [(None, LINE), (1, None), (2, ""), (3, " \n \n"), (4, LINE), (4, LINE), (5, LINE)]

@@ -46,16 +46,21 @@ def common_prefix_length(first: Column, second: Column) -> Column:
     return let(F.least(F.length(first), F.length(second)), search)
 
 
-def character_parities(text: Column) -> Column:
-    """A bit for each of 64 classes of characters, set if the text has an odd number of them.
+def gram_parities(text: Column, size: int) -> Column:
+    """A bit for each of 64 classes of substrings of ``size``, set if the text has an odd number.
 
-    An edit flips two bits at most, so comparing two such numbers rules out most distant texts.
+    An edit flips at most twice ``size`` bits, so comparing two such numbers rules out most texts
+    that are far apart.
     """
 
-    def flip(bits: Column, character: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", _long(1), F.ascii(character)))
+    def parities(codes: Column) -> Column:
+        def bit(_: Column, at: Column) -> Column:
+            gram = F.hash(*[F.get(codes, at + offset) for offset in range(size)])
+            return F.call_function("shiftleft", _long(1), gram if size > 1 else F.get(codes, at))
 
-    return F.aggregate(F.split(text, ""), _long(0), flip)
+        return F.aggregate(F.transform(codes, bit), _long(0), lambda a, b: a.bitwiseXOR(b))
+
+    return let(F.transform(F.split(text, ""), lambda character: F.ascii(character)), parities)
 
 
 def _sweep_band(rows: Column, columns: Column, limit: int) -> Column:

@@ -10,12 +10,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.edit_distance import (
-    banded_edit_distance,
-    character_parities,
-    common_prefix_length,
-)
+from wardlens.llm.edit_distance import banded_edit_distance, common_prefix_length, gram_parities
 from wardlens.llm.frames import join_groups, settle
+from wardlens.llm.pivot_keys import choose_pivots, pivot_keys
+from wardlens.operators.joins import flag_orphans
 
 # Segments of whole lines are a multiple of this many characters wide. Lines of nearly the same
 # length then mostly share one index, and a line needs 5 probes for two edits instead of 19.
@@ -25,6 +23,13 @@ SEGMENT_GRAIN = 10
 BUCKET_LINES = 1024
 MAX_RECUTS = 4
 
+# Moving and sketching an entry costs about as much as comparing it with this many full buckets.
+_ENTRY_COST = 8
+
+# In buckets above this size, lines are first compared by the parities of their short substrings.
+_SKETCHED_BUCKET = 8
+_GRAM_SIZES = (1, 2, 3)
+
 
 def with_probes(
     rows: DataFrame, text: str, max_edits: int, grain: int = SEGMENT_GRAIN
@@ -75,59 +80,103 @@ def near_earlier_line(
 
     Lines meet in a bucket per segment. In a crowded bucket they lose that segment and whatever all
     of them start or end with, which leaves their distances no larger, and the rest is cut into
-    segments again. A bucket still crowded after ``max_recuts`` is compared in tiles. Neither limit
-    changes the result. No pairs are formed: a line's search stops at its first match.
+    segments again. Where that doesn't lessen the work, the lines are variants of one, and are
+    parted by how they leave it. What is still crowded after ``max_recuts`` is compared in tiles.
+    Neither limit changes the result. No pairs are formed: a line's search stops at its first match.
     """
     members = lines.select(
         F.col("place").alias("member"),
         "place",
-        "line",
         F.col("line").alias("rest"),
         F.lit(0).cast("long").alias("bucket"),
         F.lit(True).alias("indexed"),
     )
-    ready = []
-    for depth in range(max_recuts + 1):
-        entries = _fill_buckets(members, max_edits, grain=1 if depth else SEGMENT_GRAIN)
-        crowded = (F.col("n_indexed") > bucket_lines) & F.lit(depth < max_recuts)
-        ready.append(entries.where(~crowded))
-        if entries.where(crowded).isEmpty():
+    probes = _probe(members, max_edits, SEGMENT_GRAIN)
+    entries, ready = _fill(_live_buckets(probes), probes, members), []
+    is_crowded = F.col("n_indexed") > bucket_lines
+    for _ in range(max_recuts):
+        crowded = entries.where(is_crowded)
+        if crowded.isEmpty():
             break
-        members = _strip_shared_ends(entries.where(crowded))
-    return _verify(reduce(DataFrame.union, ready), max_edits, bucket_lines)
+        ready.append(entries.where(~is_crowded))
+        entries = _recut(crowded, max_edits, bucket_lines)
+    return _verify(reduce(DataFrame.union, ready, entries), lines, max_edits, bucket_lines)
 
 
-def _fill_buckets(members: DataFrame, max_edits: int, grain: int) -> DataFrame:
-    """Every entry of the buckets in which some line comes after an indexed one.
+def _recut(crowded: DataFrame, max_edits: int, bucket_lines: int) -> DataFrame:
+    members = _strip_shared_ends(crowded)
+    by_segment = _probe(members, max_edits, grain=1)
+    buckets = _live_buckets(by_segment)
+    futile = _futile_cuts(crowded, buckets, _ENTRY_COST * bucket_lines)
+    if futile.isEmpty():
+        return _fill(buckets, by_segment, members)
 
-    Most buckets aren't such, so entries get their texts only once those are known.
-    """
-    entries = with_probes(members, "rest", max_edits, grain).select(
+    sorted_out = flag_orphans(members, futile, "bucket", "is_varied")
+    by_segment = _probe(sorted_out.where("is_varied"), max_edits, grain=1)
+    by_pivot = _probe_by_pivot(sorted_out.where("NOT is_varied"), max_edits)
+    probes = settle(by_segment.union(by_pivot), "probes")
+    return _fill(_live_buckets(probes), probes, members)
+
+
+def _probe(members: DataFrame, max_edits: int, grain: int) -> DataFrame:
+    return _into_buckets(with_probes(members, "rest", max_edits, grain))
+
+
+def _probe_by_pivot(members: DataFrame, max_edits: int) -> DataFrame:
+    pivots = settle(choose_pivots(members, "bucket", "rest"), "pivots")
+    keys = F.explode(pivot_keys(F.col("rest"), F.col("pivot"), max_edits))
+    keyed = join_groups(members, pivots, ["bucket"]).withColumn("key", keys)
+    no_segment = {"start": F.lit(0), "width": F.lit(0), "own": F.lit(True)}
+    return _into_buckets(keyed.withColumns(no_segment))
+
+
+def _into_buckets(keyed: DataFrame) -> DataFrame:
+    return keyed.select(
         "member",
         "place",
         "start",
         "width",
+        F.col("bucket").alias("parent"),
         F.xxhash64("bucket", "key").alias("bucket"),
         (F.col("indexed") & F.col("own")).alias("indexed"),
     )
-    buckets = entries.groupBy("bucket").agg(
+
+
+def _live_buckets(probes: DataFrame) -> DataFrame:
+    """The buckets in which some line comes after an indexed one."""
+    first_indexed = F.min(F.when(F.col("indexed"), F.col("place")))
+    buckets = probes.groupBy("bucket").agg(
         F.count("*").alias("size"),
         F.count_if("indexed").alias("n_indexed"),
-        (F.min(F.when(F.col("indexed"), F.col("place"))) < F.max("place")).alias("is_live"),
+        F.max("parent").alias("parent"),
+        (first_indexed < F.max("place")).alias("is_live"),
     )
-    live = settle(buckets.where("is_live").drop("is_live"), "segment-buckets")
-    entries = join_groups(entries.drop("place"), live, ["bucket"])
-    filled = members.drop("bucket", "indexed").join(entries.hint("shuffle_hash"), "member")
-    filled = filled.withColumns(
-        {
-            "rest": F.overlay("rest", F.lit(""), F.col("start") + 1, "width"),
-            "length": F.length("line"),
-            "parities": character_parities(F.col("line")),
-        }
+    return settle(buckets.where("is_live").drop("is_live"), "segment-buckets")
+
+
+def _fill(buckets: DataFrame, probes: DataFrame, members: DataFrame) -> DataFrame:
+    """The buckets' entries with their texts. Most probes find no bucket, and so never carry one."""
+    entries = join_groups(probes.drop("place", "parent"), buckets.drop("parent"), ["bucket"])
+    texts = members.select("member", "place", "rest")
+    filled = texts.join(entries.hint("shuffle_hash"), "member").withColumn(
+        "rest", F.overlay("rest", F.lit(""), F.col("start") + 1, "width")
     )
     return settle(filled.drop("member", "start", "width"), "segment-entries")
 
 
+def _futile_cuts(parents: DataFrame, children: DataFrame, entry_cost: int) -> DataFrame:
+    """The buckets whose children would take more work than they do themselves."""
+    work = F.col("size").cast("double") * (F.col("n_indexed") + entry_cost)
+    before = parents.groupBy("bucket").agg(F.max(work).alias("before"))
+    after = children.groupBy(F.col("parent").alias("bucket")).agg(F.sum(work).alias("after"))
+    return settle(before.join(after, "bucket").where("after > before").select("bucket"), "futile")
+
+
+def _without_parents(buckets: DataFrame, parents: DataFrame) -> DataFrame:
+    marked = flag_orphans(buckets, parents.toDF("parent"), "parent", "stays")
+    return marked.where("stays").drop("stays")
+
+
 def _strip_shared_ends(entries: DataFrame) -> DataFrame:
     def shared(text: Column) -> Column:
         return common_prefix_length(text[0], text[1])
@@ -146,13 +195,13 @@ def _strip_shared_ends(entries: DataFrame) -> DataFrame:
         F.least(shared(F.col("backwards")), F.col("shortest") - F.col("head")).alias("tail"),
     )
     middle = F.substr(rest, F.col("head") + 1, F.length(rest) - F.col("head") - F.col("tail"))
-    members = entries.select("place", "line", "rest", "bucket", "indexed")
+    members = entries.select("place", "rest", "bucket", "indexed")
     joined = join_groups(members, settle(ends, "shared-ends"), ["bucket"])
     stripped = joined.withColumn("rest", middle).select(*members.columns).distinct()
     return settle(stripped.withColumn("member", F.monotonically_increasing_id()), "recut-lines")
 
 
-def _verify(entries: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
+def _verify(entries: DataFrame, lines: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
     """Semi-join each tile's probing lines to its indexed lines."""
 
     def own_part(count: str) -> Column:
@@ -161,7 +210,22 @@ def _verify(entries: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
     def every_part(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(count) / tile_lines) - 1))
 
-    compared = ["bucket", "place", "line", "length", "parities"]
+    tickets = entries.groupBy("place").agg(
+        F.collect_set(F.struct("bucket", "size", "n_indexed", "indexed")).alias("tickets"),
+        F.max("size").alias("size"),
+    )
+    sketches = {f"parities_{size}": gram_parities(F.col("line"), size) for size in _GRAM_SIZES}
+    is_sketched = F.col("size") > _SKETCHED_BUCKET
+    described = lines.join(tickets.hint("shuffle_hash"), "place").select(
+        "place",
+        "line",
+        "tickets",
+        F.length("line").alias("length"),
+        *[F.when(is_sketched, sketch).alias(name) for name, sketch in sketches.items()],
+    )
+    entries = settle(described, "compared-lines").select("*", F.inline("tickets"))
+    compared = ["bucket", "place", "line", "length"]
+    compared += [F.when(is_sketched, F.col(name)).otherwise(0).alias(name) for name in sketches]
     probing = entries.select(
         *compared, own_part("size").alias("tile_row"), every_part("n_indexed").alias("tile_column")
     )
@@ -173,11 +237,10 @@ def _verify(entries: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
     def other(name: str) -> Column:
         return F.col(f"other_{name}")
 
-    plausible = (
-        (F.abs(F.col("length") - other("length")) <= max_edits)
-        & (F.bit_count(F.col("parities").bitwiseXOR(other("parities"))) <= 2 * max_edits)
-        & (other("place") < F.col("place"))
-    )
+    plausible = F.abs(F.col("length") - other("length")) <= max_edits
+    for name, size in zip(sketches, _GRAM_SIZES, strict=True):
+        plausible &= F.bit_count(F.col(name).bitwiseXOR(other(name))) <= 2 * size * max_edits
+    plausible &= other("place") < F.col("place")
     distance = banded_edit_distance(F.col("line"), other("line"), max_edits)
     same_tile = [F.col(name) == other(name) for name in ("bucket", "tile_row", "tile_column")]
     close = F.when(plausible, distance <= max_edits).otherwise(False)
