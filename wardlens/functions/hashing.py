@@ -1,14 +1,18 @@
 """Spreading rows over tasks in a way that a retried task repeats."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_LEFT_OUT = re.compile(r"\b(double|float|map|variant)\b")
+
 
 def repeatable_hash(rows: DataFrame) -> Column:
-    """A hash of each row, apart from its floating-point columns.
+    """A hash of each row, apart from floating-point columns and those that Spark can't hash.
 
     A sum recomputed after the loss of an executor may differ in its last bits. If that sent the row
     to another task, it could be lost or doubled.
     """
-    exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+    exact = [name for name, kind in rows.dtypes if not _LEFT_OUT.search(kind)]
     return F.xxhash64(F.lit(0), *exact)
