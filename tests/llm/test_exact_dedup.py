@@ -59,6 +59,12 @@ def test_other_columns_are_carried_and_clashing_ones_replaced(spark):
     assert rows(copies) == [(0, *["mine"] * 4, True, 0, 2), (1, *["mine"] * 4, False, 0, 2)]
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_map_of_metadata_is_carried_through_the_salted_joins(spark):
+    docs = documents(spark, ["a", "a"]).withColumn("tags", F.create_map(F.lit("k"), "doc_id"))
+    assert rows(find_exact_copies(docs)) == [(0, {"k": 0}, 0, 2, True), (1, {"k": 1}, 0, 2, False)]
+
+
 def test_empty_table(spark):
     assert find_exact_copies(documents(spark, [])).count() == 0
 

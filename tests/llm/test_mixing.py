@@ -91,5 +91,12 @@ def test_no_documents_or_no_weight_give_no_rows(spark, docs):
         fixed_weights({"web": -1})
 
 
+def test_a_source_without_lengths_is_measured_by_its_texts(spark, docs, tmp_path):
+    n_chars = F.when(F.col("source") == "web", 4)
+    docs.withColumn("n_chars", n_chars).write.parquet(f"{tmp_path}/documents.parquet")
+    counts = dict(rows(mixed_sources(spark, str(tmp_path)).groupBy("source").count()))
+    assert counts["web"] / counts[None] == pytest.approx(math.sqrt(8000 / 500), rel=0.1)
+
+
 def test_query_keeps_the_size_of_the_corpus(spark, corpus_dir):
     assert mixed_sources(spark, corpus_dir).count() == pytest.approx(1000, rel=0.15)

@@ -30,6 +30,11 @@ def tempered_weights(exponent: float = 0.5) -> Weighting:
     return lambda _source, amount: F.pow(amount, exponent)
 
 
+def characters() -> Column:
+    """An amount to mix by: ``n_chars``, or the text's length where that is missing."""
+    return F.coalesce("n_chars", F.length("text"))
+
+
 def mix_sources(
     docs: DataFrame,
     weighting: Weighting,

@@ -7,7 +7,7 @@ from wardlens.llm import identifiers, secret_scan
 from wardlens.llm.exact_dedup import find_exact_copies, normalized_text
 from wardlens.llm.frames import read_table
 from wardlens.llm.line_dedup import dedup_lines
-from wardlens.llm.mixing import mix_sources, tempered_weights
+from wardlens.llm.mixing import characters, mix_sources, tempered_weights
 from wardlens.llm.near_dedup import find_near_copies
 from wardlens.llm.packing import pack_pieces, packing_groups
 from wardlens.llm.personal_data import find_personal_data
@@ -23,7 +23,7 @@ HOLD_OUT_FOLDS = 5
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents in random order, with small sources repeated and large ones thinned."""
     docs = read_table(spark, data_dir, "documents")
-    return mix_sources(docs, tempered_weights(), amount=F.col("n_chars"))
+    return mix_sources(docs, tempered_weights(), amount=characters())
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
