@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardlens.llm.expressions import has_word
 from wardlens.llm.frames import dropping_shuffle_files, read_table
 from wardlens.llm.line_dedup import dedup_lines
-from wardlens.llm.mixing import mix_sources, tempered_weights
+from wardlens.llm.mixing import characters, mix_sources, tempered_weights
 from wardlens.llm.near_dedup import drop_near_copies
 from wardlens.llm.packing import pack_pieces, packing_groups
 from wardlens.llm.quality_rules import judge_quality, learn_quality_rules
@@ -50,7 +50,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each source a share by the square root of its size. Repeats keep their ``doc_id``."""
     narrow = _beside(docs, "doc_id", "text", "source", "n_chars")
-    return mix_sources(narrow, tempered_weights(), F.col("n_chars")).select("document.*")
+    return mix_sources(narrow, tempered_weights(), characters()).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
