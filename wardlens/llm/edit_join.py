@@ -36,11 +36,11 @@ def with_probes(
 ) -> DataFrame:
     """Repeat each row for every substring of ``text`` that could be a segment of a close text.
 
-    Adds the substring's ``start`` (from 0) and ``width``, its index ``key``, and ``own``, true for
-    the text's own segments. Each width has its own index, and a text probes those of all lengths
-    within ``max_edits`` of its own. Segments are laid out from the nearer end of the text. If the
-    i-th from that end is the one to survive, at most i edits need lie before it, which bounds how
-    far it can have moved.
+    Adds the ``segment`` that it could be, its ``start`` (from 0), ``width`` and index ``key``, and
+    ``own``, true for the text's own segments. Each width has its own index, and a text probes those
+    of all lengths within ``max_edits`` of its own. Segments are laid out from the nearer end of the
+    text. If the i-th from that end is the one to survive, at most i edits need lie before it, which
+    bounds how far it can have moved.
     """
     chars_per_grain = (max_edits + 1) * grain
     length, width = F.col("_length"), F.col("width")
@@ -49,24 +49,27 @@ def with_probes(
         return F.floor(some_length / chars_per_grain).cast("int") * grain
 
     layout = [
-        F.struct(F.lit(segment).alias("_segment"), F.lit(shift).alias("_shift"))
+        F.struct(F.lit(segment).alias("segment"), F.lit(shift).alias("_shift"))
         for segment in range(max_edits + 1)
         for reach in [min(segment, max_edits - segment)]
         for shift in range(-reach, reach + 1)
     ]
     narrowest = width_for(F.greatest(length - max_edits, F.lit(0)))
     widths = F.sequence(narrowest, width_for(length + max_edits), F.lit(grain))
-    segment, shift = F.col("_segment"), F.col("_shift")
+    segment, shift = F.col("segment"), F.col("_shift")
     from_end = length - (max_edits + 1 - segment) * width
     start = F.when(2 * segment <= max_edits, segment * width).otherwise(from_end) + shift
+    # With four bytes to every character, a substring is found without walking up to it.
+    substring = F.substr("_utf32", 4 * F.col("start") + 1, 4 * width)
     return (
-        rows.withColumn("_length", F.length(text))
+        rows.withColumn("_utf32", F.encode(text, "UTF-32"))
+        .withColumn("_length", F.shiftright(F.length("_utf32"), 2))
         .withColumn("width", F.explode(widths))
         .select("*", F.inline(F.array(*layout)))
         .withColumn("start", F.greatest(start, F.lit(0)))
-        .withColumn("key", F.xxhash64(width, segment, F.substr(text, F.col("start") + 1, width)))
+        .withColumn("key", F.xxhash64(width, segment, substring))
         .withColumn("own", (shift == 0) & (width == width_for(length)))
-        .drop("_length", "_segment", "_shift")
+        .drop("_utf32", "_length", "_shift")
     )
 
 

@@ -15,7 +15,8 @@ def text_or_empty(name: str = "text") -> Column:
 
 def has_word(text: Column) -> Column:
     """Whether a text holds anything but ASCII white space."""
-    return text.rlike(f"[^{WHITE_SPACE}]")
+    # The first character nearly always settles it, without decoding the text for the pattern.
+    return (F.ascii(text) > ord(" ")) | text.rlike(f"[^{WHITE_SPACE}]")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -64,18 +64,18 @@ def _suspect_positions(texts: DataFrame, max_edits: int, min_fuzzy_length: int)
     lines = lines.where(has_word(line)).withColumn("is_fuzzy", F.length(line) >= min_fuzzy_length)
     # A line that must repeat exactly has a single segment: all of it.
     key = F.when(F.col("is_fuzzy"), F.col("key")).otherwise(F.xxhash64(line))
-    entries = with_probes(lines, "line", max_edits).select("doc_id", "position", key.alias("key"))
+    entries = (
+        with_probes(lines, "line", max_edits)
+        .where(F.col("is_fuzzy") | (F.col("own") & (F.col("segment") == 0)))
+        .select("doc_id", "position", key.alias("key"))
+    )
     entries = settle(entries, "segment-keys")
 
-    holder = F.xxhash64("doc_id", "position")
-    shared = (
-        entries.groupBy("key")
-        .agg(F.count("*").alias("size"), (F.min(holder) < F.max(holder)).alias("is_shared"))
-        .where("is_shared")
-        .select("key", "size")
-    )
+    shared = entries.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     suspects = join_groups(entries, settle(shared, "shared-keys"), ["key"])
-    return suspects.groupBy("doc_id").agg(F.collect_set("position").alias("positions"))
+    # A document's suspects lie in as many tasks, so collecting before the shuffle saves nothing.
+    by_document = suspects.repartition("doc_id").select("doc_id", "position").distinct()
+    return by_document.groupBy("doc_id").agg(F.collect_list("position").alias("positions"))
 
 
 def _first_occurrences(texts: DataFrame, suspects: DataFrame) -> DataFrame:
