@@ -175,11 +175,6 @@ def _futile_cuts(parents: DataFrame, children: DataFrame, entry_cost: int) -> Da
     return settle(before.join(after, "bucket").where("after > before").select("bucket"), "futile")
 
 
-def _without_parents(buckets: DataFrame, parents: DataFrame) -> DataFrame:
-    marked = flag_orphans(buckets, parents.toDF("parent"), "parent", "stays")
-    return marked.where("stays").drop("stays")
-
-
 def _strip_shared_ends(entries: DataFrame) -> DataFrame:
     def shared(text: Column) -> Column:
         return common_prefix_length(text[0], text[1])
