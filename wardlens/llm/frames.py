@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.operators.joins import WEIGHT, join_lookup
+from wardlens.operators.joins import WEIGHT, join_lookup, join_salted
 from wardlens.sources.scratch import stage
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -48,8 +48,18 @@ def join_groups(
     ``groups.size`` counts each group's rows, so hot groups are salted without another pass. They
     are told apart by the first key alone, which should be narrow.
     """
-    sizes = groups.select(keys[0], F.col("size").alias(WEIGHT))
-    return join_lookup(rows, groups, keys, how, skewed_like=sizes)
+    return join_lookup(rows, groups, keys, how, skewed_like=_sizes(groups, keys[0]))
+
+
+def join_growing_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like ``join_groups``, but always shuffled, so that a trial has the plan of a full run."""
+    return join_salted(rows, groups, keys, how, skewed_like=_sizes(groups, keys[0]))
+
+
+def _sizes(groups: DataFrame, key: str) -> DataFrame:
+    return groups.select(key, F.col("size").alias(WEIGHT))
 
 
 def per_document(facts: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.bag_minhash import band_keys, shingle_bags, signatures, similarities
-from wardlens.llm.frames import join_groups, per_document, settle
+from wardlens.llm.frames import join_groups, join_growing_groups, per_document, settle
 from wardlens.llm.words import per_text, slices
 from wardlens.operators.components import connected_components
 from wardlens.operators.joins import join_lookup
@@ -134,7 +134,7 @@ def _assign_homes(nodes: DataFrame, settings: NearCopySettings) -> DataFrame:
     """
     entries = _by_bucket(nodes, "shingles")
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    entries = join_groups(entries, settle(shared, "shared-bands"), ["bucket"])
+    entries = join_growing_groups(entries, settle(shared, "shared-bands"), ["bucket"])
     suspects = settle(_by_node(entries, F.sum("size").alias("centrality")), "suspects")
 
     standing = F.struct((-F.col("centrality")).alias("rank"), "node").alias("standing")
