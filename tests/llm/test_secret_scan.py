@@ -62,6 +62,7 @@ def test_entropy_adds_the_keys_that_no_rule_knows(spark):
         "9F3A07C5E1B8D2460F7A",
         "a" * 300 + RANDOM_KEY + "a" * 300,
         f"token={RANDOM_KEY}",
+        "9F3A07C5E1B8D2460F7A-",
         "a1" * 15,
         "Thequickbrownfoxjumpsoverthelazydog",
     ]
@@ -69,7 +70,8 @@ def test_entropy_adds_the_keys_that_no_rule_knows(spark):
         [("entropy_base64", 6, 32)],
         [("entropy_hex", 0, 20)],
         [("hex", 0, 300), ("entropy_base64", 0, 626), ("hex", 324, 626)],
-        [("assign", 0, 32)],
+        [("assign", 0, 32), ("entropy_base64", 6, 32)],
+        [("entropy_hex", 0, 20), ("entropy_base64", 0, 21)],
         [],
         [],
     ]

@@ -57,8 +57,9 @@ def scan_secrets(
     Three rules find a value of 8 characters assigned to a name such as "password" (``assign``), a
     cloud access key (``access``) and 32 lower-case hex digits (``hex``). Besides, a run of a
     class's characters that has a letter and a digit is reported if any window of it reaches the
-    class's entropy. It is suppressed if a pattern of ``allow_list`` occurs in it, or if it ends
-    with a span that a rule or an earlier class has found and which covers it.
+    class's entropy, unless a pattern of ``allow_list`` occurs in it. Of runs that end together, the
+    longest stands, under its first class. A rule may have found the same string; the entropy span
+    then tells a real key from a word like "redacted".
 
     Positions count code points from 0, and the end is excluded. Spans are ordered by start, then by
     kind as listed. Each row is scanned on its own, whatever its id, and a null or empty text has no
@@ -71,13 +72,14 @@ def scan_secrets(
         return F.length(F.regexp_extract(match, _ASSIGNMENT, 2)) >= _SHORTEST_ASSIGNED_VALUE
 
     can_assign = text.contains("=") | text.contains(":")
+    runs = F.concat(*(_random_runs(text, of, allow_list) for of in classes))
     spans = F.concat(
         _spans(F.when(can_assign, text).otherwise(""), _ASSIGNMENT, "assign", has_long_value),
         _spans(F.when(text.contains("AKIA"), text).otherwise(""), _ACCESS_KEY, "access"),
         _spans(text, _HEX_KEY, "hex"),
-        *(_random_runs(text, character_class, allow_list) for character_class in classes),
+        _without_covered_runs(runs, kinds),
     )
-    return docs.withColumn("secrets", _in_order(_without_covered_runs(spans, kinds), kinds))
+    return docs.withColumn("secrets", _in_order(spans, kinds))
 
 
 def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
@@ -169,12 +171,11 @@ def _in_order(spans: Column, kinds: Sequence[str]) -> Column:
     return _sorted_by(spans, lambda span: [span["start"], _rank(span, kinds)])
 
 
-def _without_covered_runs(spans: Column, kinds: Sequence[str]) -> Column:
+def _without_covered_runs(runs: Column, kinds: Sequence[str]) -> Column:
     def sift(by_end: Column) -> Column:
-        def is_news(span: Column, at: Column) -> Column:
-            is_covered = F.get(by_end, at - 1)["end"].eqNullSafe(span["end"])
-            return span["kind"].isin(*RULE_KINDS) | ~is_covered
+        def is_first(run: Column, at: Column) -> Column:
+            return ~F.get(by_end, at - 1)["end"].eqNullSafe(run["end"])
 
-        return F.filter(by_end, is_news)
+        return F.filter(by_end, is_first)
 
-    return let(_sorted_by(spans, lambda s: [s["end"], s["start"], _rank(s, kinds)]), sift)
+    return let(_sorted_by(runs, lambda run: [run["end"], run["start"], _rank(run, kinds)]), sift)
