@@ -42,6 +42,7 @@ def join_salted(
     keys: Sequence[str],
     how: str = "left",
     skewed_like: DataFrame | None = None,
+    by_hash: bool = False,
 ) -> DataFrame:
     """A shuffled left or inner join that cuts each hot key into as many shards as it needs.
 
@@ -51,10 +52,13 @@ def join_salted(
     Finding the hot keys takes a pass over the key columns of ``rows``. To spare it, give
     ``skewed_like``: a cheaper table with some of those columns in about the same proportions.
     It affects only the balance of the tasks, never the result.
+
+    Spark picks the join's strategy, unless ``by_hash`` has each task hash its part of the lookup.
     """
     counted = rows if skewed_like is None else skewed_like
     counted_keys = [key for key in keys if key in counted.columns]
-    return _join_shards(rows, lookup, keys, how, _hot_keys(counted, counted_keys, _slots(rows)))
+    hot_keys = _hot_keys(counted, counted_keys, _slots(rows))
+    return _join_shards(rows, lookup, keys, how, hot_keys, by_hash)
 
 
 def join_members(
@@ -83,7 +87,12 @@ def _slots(rows: DataFrame) -> int:
 
 
 def _join_shards(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot_keys: DataFrame
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot_keys: DataFrame,
+    by_hash: bool = False,
 ) -> DataFrame:
     """``hot_keys`` has some of the keys and their ``_shards``, in at most a row per slot."""
     if how not in ("left", "inner"):
@@ -101,6 +110,7 @@ def _join_shards(
     copied = lookup.join(hot_keys, counted_keys, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
     )
+    copied = copied.hint("shuffle_hash") if by_hash else copied
     return sharded.join(copied, [*keys, "_shard"], how).drop("_shard")
 
 
