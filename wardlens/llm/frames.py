@@ -54,8 +54,8 @@ def join_groups(
 def join_growing_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Like ``join_groups``, but always shuffled, so that a trial has the plan of a full run."""
-    return join_salted(rows, groups, keys, how, skewed_like=_sizes(groups, keys[0]))
+    """Like ``join_groups``, but shuffled at every size, and without sorting the rows."""
+    return join_salted(rows, groups, keys, how, _sizes(groups, keys[0]), by_hash=True)
 
 
 def _sizes(groups: DataFrame, key: str) -> DataFrame:
