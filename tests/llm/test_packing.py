@@ -86,6 +86,11 @@ def test_empty_table(spark):
     assert pack_pieces(tokenize_pieces(docs), packing_groups(docs)).count() == 0
 
 
+def test_groups_outnumber_the_shuffle_tasks_rather_than_outgrow_their_bound(spark):
+    assert packing_groups(spark.range(40_000)) == 3
+    assert packing_groups(spark.range(1_000_000), max_documents=1000) == 1000
+
+
 def test_query_packs_all_ids_without_gaps_into_nearly_the_fewest_sequences(spark, corpus_dir):
     tokenizer, expected = load(), []
     for doc in pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist():

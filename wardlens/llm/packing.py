@@ -18,6 +18,9 @@ from wardlens.sizing import shuffle_partitions
 # A group this large wastes about one sequence in ten thousand.
 DOCUMENTS_PER_GROUP = 16_384
 
+# A document leaves at most one sequence open, so this bounds what a task holds to some 40 MB.
+MAX_DOCUMENTS_PER_GROUP = 1 << 20
+
 # Each group numbers its sequences within a range of this size.
 _SEQUENCES_PER_GROUP = 1 << 36
 
@@ -68,10 +71,15 @@ class OpenSequences:
         return int(left_over[best]) + length
 
 
-def packing_groups(docs: DataFrame) -> int:
-    """As many groups as the documents fill well, up to the session's number of shuffle tasks."""
-    wanted = math.ceil(docs.count() / DOCUMENTS_PER_GROUP)
-    return max(1, min(wanted, shuffle_partitions(docs.sparkSession)))
+def packing_groups(docs: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_GROUP) -> int:
+    """As many groups as the documents fill well, up to the session's number of shuffle tasks.
+
+    There are more wherever a group would otherwise stand for over ``max_documents``.
+    """
+    documents = docs.count()
+    well_filled = math.ceil(documents / DOCUMENTS_PER_GROUP)
+    fewest = math.ceil(documents / max_documents)
+    return max(1, fewest, min(well_filled, shuffle_partitions(docs.sparkSession)))
 
 
 def pack_pieces(
