@@ -71,6 +71,19 @@ def test_only_the_seed_changes_the_result(docs, request):
     assert mix_sources(docs, tempered_weights(0.5), seed=1).collect() != expected
 
 
+def test_a_much_repeated_source_is_copied_by_all_tasks_with_the_same_result(docs, monkeypatch):
+    def mix():
+        mixed = mix_sources(docs, fixed_weights({"web": 1, "books": 1}, others=8))
+        is_dealt = "hashpartitioning(draw" in mixed._jdf.queryExecution().executedPlan().toString()
+        return is_dealt, mixed.collect()
+
+    is_dealt, mixed = mix()
+    assert is_dealt
+    assert sum(row.source is None for row in mixed) == pytest.approx(8000, rel=0.05)
+    monkeypatch.setattr("wardlens.llm.mixing.MAX_RATE_IN_PLACE", math.inf)
+    assert mix() == (False, mixed)
+
+
 def test_odd_rows_pass_unchanged_and_clashing_columns_are_replaced(spark):
     odd = [(1, None, None), (2, "", "a"), (2, "", "a"), (None, "x" * 200_000, "a")]
     table = literal_table(spark, odd, SCHEMA).withColumns(

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.expressions import let
 from wardlens.llm.frames import boxed, join_groups, settle, unboxed
+from wardlens.sizing import shuffle_partitions
 
 # Gives a source its weight, from its name and its amount of data. Weights need not sum to 1.
 Weighting = Callable[[Column, Column], Column]
 
+# Up to this repetition rate, a document's copies are made by the task that reads it.
+MAX_RATE_IN_PLACE = 8
+
 
 def fixed_weights(weights: Mapping[str, float], others: float = 0.0) -> Weighting:
     """Weights by name. Every other source, the null one included, weighs ``others``."""
@@ -62,7 +66,8 @@ def mix_sources(
         (F.lit(1) if amount is None else F.greatest(amount, F.lit(1))).alias("amount"),
         F.xxhash64(F.lit(seed), F.coalesce("doc_id", F.xxhash64("text"))).alias("draw"),
     )
-    rated = join_groups(rows, _repetition_rates(rows, weighting, epochs), ["source"])
+    rates = _repetition_rates(rows, weighting, epochs)
+    rated = _spread_much_repeated(join_groups(rows, rates, ["source"]), rates)
     uniform = F.shiftrightunsigned("draw", 11) / float(1 << 53)
     repeats = F.array_repeat(F.lit(True), poisson_quantile(uniform, F.col("rate")))
     copies = rated.select("row", "draw", F.posexplode(repeats).alias("copy", "present"))
@@ -102,3 +107,16 @@ def _repetition_rates(rows: DataFrame, weighting: Weighting, epochs: float) -> D
     amount_per_weight = epochs * float(amount) / weight if weight else 0.0
     rate = F.zeroifnull("weight") * amount_per_weight / F.col("amount")
     return sources.select("source", "size", rate.alias("rate"))
+
+
+def _spread_much_repeated(rated: DataFrame, rates: DataFrame) -> DataFrame:
+    """Deal the documents of much repeated sources to all tasks before they are copied.
+
+    A small source with a large weight lies in a few files, yet may make up most of the result.
+    """
+    is_much_repeated = F.col("rate") > MAX_RATE_IN_PLACE
+    if rates.where(is_much_repeated).isEmpty():
+        return rated
+    tasks = shuffle_partitions(rated.sparkSession)
+    dealt = rated.where(is_much_repeated).repartition(tasks, "draw")
+    return rated.where(~is_much_repeated).union(dealt)
