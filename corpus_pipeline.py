@@ -4,6 +4,8 @@ A stage is a function of the session, the documents that the stage before it kep
 of input tables. All but the last return the columns of the documents.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from wardlens.llm.near_dedup import drop_near_copies
 from wardlens.llm.packing import pack_pieces, packing_groups
 from wardlens.llm.quality_rules import judge_quality, learn_quality_rules
 from wardlens.llm.tokens import tokenize_pieces
-from wardlens.sources.formats import write_parquet
+from wardlens.sources import filesystem
 from wardlens.sources.scratch import scratch_dir, scratch_scope
 
 
@@ -69,21 +71,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``. An empty table gives no rows.
 
-    Each stage is written to the shared folder as Parquet and read from there by the next, so the
-    loss of an executor never repeats an earlier stage. Its working tables are freed once it is
-    written.
+    Each stage is written as Parquet and read from there by the next, so the loss of an executor
+    never repeats an earlier stage. Its working tables are freed once it is written.
+
+    The stages' results lie in the shared folder until the application ends. Given a ``work_dir``,
+    they stay there instead, and a later run goes on after those that are finished. Each input
+    therefore needs a ``work_dir`` of its own.
     """
     docs = read_table(spark, sf_dir, "documents")
+    work_dir = work_dir or scratch_dir(spark, "pipeline")
     for name, apply in STAGES:
-        output = f"{scratch_dir(spark, name)}/rows"
-        with scratch_scope(spark), dropping_shuffle_files(spark):
-            docs = write_parquet(apply(spark, docs, sf_dir), output)
+        attempt = _finished_attempt(spark, f"{work_dir}/{name}")
+        if attempt is None:
+            attempt = f"{work_dir}/{name}/{uuid4().hex}"
+            with scratch_scope(spark), dropping_shuffle_files(spark):
+                apply(spark, docs, sf_dir).write.parquet(f"{attempt}/rows")
+            filesystem.touch(spark, f"{attempt}/finished")
+        docs = spark.read.parquet(f"{attempt}/rows")
     return docs
 
 
+def _finished_attempt(spark: SparkSession, stage_dir: str) -> str | None:
+    """Every attempt at a stage has a new folder, so a stopped one is neither read nor replaced."""
+    attempts = (f"{stage_dir}/{name}" for name in filesystem.list_names(spark, stage_dir))
+    return next((path for path in attempts if filesystem.exists(spark, f"{path}/finished")), None)
+
+
 def _beside(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator needs, beside the whole row, which no result can overwrite."""
     return docs.select(F.struct("*").alias("document"), *needed)

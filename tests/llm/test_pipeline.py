@@ -83,3 +83,22 @@ def test_empty_tables_give_no_sequences(spark, tmp_path):
     write_parquet(literal_table(spark, [], DOCUMENTS), f"{tmp_path}/documents.parquet")
     write_parquet(literal_table(spark, [], LABELS), f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_stopped_run_goes_on_after_its_finished_stages(spark, corpus_dir, tmp_path, monkeypatch):
+    started = []
+
+    def run(last_condition):
+        def keep(condition):
+            return lambda _spark, docs, _folder: started.append(condition) or docs.where(condition)
+
+        stages = [("first", keep("doc_id >= 1000000")), ("last", keep(last_condition))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, corpus_dir, work_dir=str(tmp_path))
+
+    failing = "assert_true(doc_id < 0, 'planted stop') IS NULL"
+    with pytest.raises(Exception, match="planted stop"):
+        run(failing)
+    for _ in range(2):
+        assert [row.doc_id for row in run("text = ''").collect()] == [1_000_000]
+    assert started == ["doc_id >= 1000000", failing, "text = ''"]
