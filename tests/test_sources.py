@@ -139,6 +139,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         scratch.shared_folder(session_on(master, None))
 
 
+def test_a_failed_block_leaves_nothing_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _spark: str(tmp_path))
+    with pytest.raises(InterruptedError):
+        with scratch.scratch_scope(spark), scratch.briefly_staged(spark.range(3), "batch") as batch:
+            scratch.stage(batch, "copy")
+            raise InterruptedError
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_a_scope_frees_what_was_staged_in_it_and_nothing_else(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     lasting = scratch.stage(spark.range(2), "lasting")

@@ -61,10 +61,20 @@ def new_folder_until_exit(spark: SparkSession, parent: str, label: str) -> str:
 
 
 @contextmanager
-def new_folder_until_done(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
-    """A uniquely named folder that is removed after the block, and kept if the block fails."""
+def new_folder_until_done(
+    spark: SparkSession, parent: str, label: str, keep_on_failure: bool = False
+) -> Iterator[str]:
+    """A uniquely named folder that is removed after the block.
+
+    With ``keep_on_failure``, a block that fails leaves it for a later run to recover from.
+    """
     path = f"{parent}/{label}.{uuid4().hex}"
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
-    yield path
-    file_system.delete(location, True)
+    is_kept = keep_on_failure
+    try:
+        yield path
+        is_kept = False
+    finally:
+        if not is_kept:
+            file_system.delete(location, True)

@@ -26,7 +26,9 @@ class _Journal:
         self._install = install
 
     def write(self, rows: DataFrame, label: str) -> None:
-        with filesystem.new_folder_until_done(self._spark, self._folder, label) as entry:
+        with filesystem.new_folder_until_done(
+            self._spark, self._folder, label, keep_on_failure=True
+        ) as entry:
             rows.write.parquet(f"{entry}/rows")
             filesystem.touch(self._spark, f"{entry}/ready")
             self._complete(entry, label)
