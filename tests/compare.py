@@ -1,12 +1,13 @@
 """Comparing Spark results with DuckDB's, and with each other."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.sources.schemas import SCHEMAS
 
@@ -55,6 +56,25 @@ def shuffles(result: DataFrame) -> list[tuple[set[str], int]]:
     return list(below(result._jdf.queryExecution().executedPlan()))
 
 
+def rows_moved(spark: SparkSession, job: Callable[[], object]) -> tuple[int, int]:
+    """Run a job, and give the numbers of rows that all its stages shuffled and wrote."""
+    context = spark.sparkContext._jsc.sc()
+
+    def mark() -> int:
+        group = uuid4().hex
+        spark.sparkContext.setJobGroup(group, "mark")
+        spark.range(1).collect()
+        context.clearJobGroup()
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        return max(tracker.getJobInfo(tracker.getJobIdsForGroup(group)[0]).stageIds)
+
+    first = mark()
+    job()
+    stages = [context.statusStore().lastStageAttempt(stage) for stage in range(first, mark())]
+    return sum(s.shuffleWriteRecords() for s in stages), sum(s.outputRecords() for s in stages)
+
+
 def _columns(table: pa.Table) -> list[tuple]:
     def kind(data_type: pa.DataType) -> object:
         return [data_type.value_type] if pa.types.is_list(data_type) else data_type

@@ -16,7 +16,7 @@ from tests.builders import (
     trust,
     weather_body,
 )
-from tests.compare import assert_same_rows, rows, run_sql
+from tests.compare import assert_same_rows, rows, rows_moved, run_sql
 from wardlens.crosscheck import statement
 from wardlens.ingest.cleaning import clean_extract
 from wardlens.quality.integrity import count_orphans
@@ -135,6 +135,18 @@ def test_a_second_merge_leaves_the_files_of_other_days(spark, tmp_path):
     assert other_day and other_day == set(tmp_path.glob(f"out/*/report_date={day(9)}/*"))
 
 
+def test_a_merge_shuffles_each_incoming_row_once(spark, tmp_path):
+    extract = [extracted("1", f"T{key}", f"Trust {key}") for key in range(2000)]
+    given = {"bed_extract": extract, "metric_map": METRIC_MAP}
+    folder = save_tables(tmp_path, fact_daily=[report(9, 1, "beds_open", 10)], **given)
+
+    def merge():
+        assert queries.merge_bed_revisions(spark, folder).count() == len(extract) + 1
+
+    shuffled, _ = rows_moved(spark, merge)
+    assert shuffled < 1.5 * len(extract)
+
+
 def test_every_mapped_sheet_is_loaded_as_a_plain_reading_finds_it(spark, small_dir, tmp_path):
     loaded = queries.load_all_service_sheets(spark, small_dir, str(tmp_path))
 

@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 # Even little data is shared among this many tasks, since every file costs time to open.
 _MIN_TASKS = 8
 
+# Up to this many tasks, Spark writes a shuffle without sorting it first, and so without spilling.
+_UNSORTED_SHUFFLE_TASKS = 200
+
+ROWS_PER_TASK = 500_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
@@ -32,3 +37,10 @@ def tasks_for(table: DataFrame, bytes_per_task: int) -> int:
     """Enough tasks to give each about ``bytes_per_task``, up to the session's number."""
     needed = math.ceil(estimated_bytes(table) / bytes_per_task)
     return min(max(needed, _MIN_TASKS), shuffle_partitions(table.sparkSession))
+
+
+def tasks_for_rows(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to sort or hash so many rows in memory, up to 200 or the session's number."""
+    session = shuffle_partitions(spark)
+    needed = max(math.ceil(rows / ROWS_PER_TASK), min(_MIN_TASKS, session))
+    return min(needed, max(session, _UNSORTED_SHUFFLE_TASKS))

@@ -98,11 +98,11 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def replace_partitions(
-    rows: DataFrame, path: str, columns: Sequence[str], file_format: str = "parquet"
+    rows: DataFrame, path: str, columns: Sequence[str], file_format: str = "parquet", **options: str
 ) -> None:
     """Replace the partitions that ``rows`` fall into, and leave all others as they are."""
     writer = _replacing(rows, file_format).option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*columns).save(path)
+    writer.options(**options).partitionBy(*columns).save(path)
 
 
 def write_snapshots(

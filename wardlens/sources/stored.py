@@ -1,12 +1,14 @@
 """Parquet tables that are updated in place, and survive a stop in the middle of it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardlens.functions.calendar import is_among
 from wardlens.functions.hashing import repeatable_hash
+from wardlens.operators.clustering import cluster
 from wardlens.sizing import tasks_for
 from wardlens.sources import filesystem
 from wardlens.sources.formats import replace_partitions, write_parquet
@@ -25,11 +27,11 @@ class _Journal:
         self._folder = folder
         self._install = install
 
-    def write(self, rows: DataFrame, label: str) -> None:
+    def write(self, rows: DataFrame, label: str, **options: str) -> None:
         with filesystem.new_folder_until_done(
             self._spark, self._folder, label, keep_on_failure=True
         ) as entry:
-            rows.write.parquet(f"{entry}/rows")
+            rows.write.options(**options).parquet(f"{entry}/rows")
             filesystem.touch(self._spark, f"{entry}/ready")
             self._complete(entry, label)
 
@@ -80,6 +82,8 @@ class StoredTable:
     The partition column must have few values, such as days, months or hash buckets, and no nulls.
     """
 
+    _WRITE_OPTIONS: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: str):
         self._spark = spark
         self._path = path
@@ -106,7 +110,7 @@ class StoredTable:
         """Fold in the rows that the table starts from. Later calls read and change nothing."""
         self.recover()
         if not self._is_applied(_SEED):
-            self._write(reduce(self.read().unionByName(rows.select(self._schema.names))), _SEED)
+            self._write(reduce(self._combine(self.read(), rows)), _SEED)
 
     def merge(self, changes: DataFrame, reduce: Transform, batch_id: int | None = None) -> list:
         """Fold rows into the table, and return the partitions that they belong to.
@@ -114,9 +118,8 @@ class StoredTable:
         ``reduce`` collapses stored and new rows to one per key. If folding the same rows twice
         would change the result, as with sums, pass ``batch_id``: each batch is applied once.
         """
-        changes = changes.select(self._schema.names)
         partitions = self.partitions_of(changes)
-        self.update(partitions, lambda stored: reduce(stored.unionByName(changes)), batch_id)
+        self.update(partitions, lambda stored: reduce(self._combine(stored, changes)), batch_id)
         return partitions
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
@@ -138,20 +141,68 @@ class StoredTable:
         """Complete an update that stopped midway. Call it before deriving changes from ``read``."""
         self._journal.recover()
 
+    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return stored.unionByName(changes.select(self._schema.names))
+
     def _is_applied(self, label: str) -> bool:
         return filesystem.exists(self._spark, f"{self._path}/_applied/{label}")
 
     def _write(self, rows: DataFrame, label: str) -> None:
-        self._journal.write(rows.select(self._schema.names), label)
+        self._journal.write(rows.select(self._schema.names), label, **self._WRITE_OPTIONS)
 
     def _install(self, saved: str, label: str) -> None:
         rows = self._read(saved)
         # A small partition goes to a single task, and a large one to as many as it needs.
         tasks = tasks_for(rows, _BYTES_PER_FILE)
         arranged = rows.repartitionByRange(tasks, self._partition, repeatable_hash(rows))
-        replace_partitions(arranged, self._path, [self._partition])
+        self._swap_in(arranged, label)
+
+    def _swap_in(self, rows: DataFrame, label: str) -> None:
+        replace_partitions(rows, self._path, [self._partition], **self._WRITE_OPTIONS)
         if label != _UNNUMBERED:
             filesystem.touch(self._spark, f"{self._path}/_applied/{label}")
 
     def _read(self, path: str) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(path).select(self._schema.names)
+
+
+class ClusteredTable(StoredTable):
+    """A stored table that is about as large as its input, so that every pass over it counts.
+
+    A merge shuffles once, into ranges of the partition column and ``cluster_by``, which belong to
+    the key. Each task then reduces its range and writes it. Other writes keep the tasks that their
+    rows come in. For ``label``, see ``cluster``.
+
+    An empty table has nothing to lose, so its first rows skip ``_pending`` unless they are a
+    numbered batch. A stopped ``seed`` is thus folded in again, which its ``reduce`` must allow.
+    """
+
+    _WRITE_OPTIONS = {"compression": "zstd"}
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: str,
+        cluster_by: str,
+        label: str | None = None,
+    ):
+        super().__init__(spark, path, schema, partition)
+        self._cluster = partial(cluster, by=[partition, cluster_by], label=label)
+
+    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return self._cluster(super()._combine(stored, changes))
+
+    def _write(self, rows: DataFrame, label: str) -> None:
+        if label in (_UNNUMBERED, _SEED) and self._is_empty():
+            self._swap_in(rows.select(self._schema.names), label)
+        else:
+            super()._write(rows, label)
+
+    def _install(self, saved: str, label: str) -> None:
+        self._swap_in(self._read(saved), label)
+
+    def _is_empty(self) -> bool:
+        names = filesystem.list_names(self._spark, self._path)
+        return not any(name.startswith(f"{self._partition}=") for name in names)

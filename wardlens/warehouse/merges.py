@@ -18,7 +18,7 @@ from wardlens.sources.files import spread_files
 from wardlens.sources.formats import write_csv
 from wardlens.sources.schemas import WEATHER_MEASURE_FIELDS, WEATHER_MEASURES
 from wardlens.sources.scratch import briefly_staged, stage
-from wardlens.sources.stored import StoredTable
+from wardlens.sources.stored import ClusteredTable, StoredTable
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
@@ -37,7 +37,10 @@ class CurrentBedValues:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = StoredTable(spark, f"{folder}/current_values", self.SCHEMA, "report_date")
+        path = f"{folder}/current_values"
+        self._table = ClusteredTable(
+            spark, path, self.SCHEMA, "report_date", cluster_by="trust_code", label="metric_name"
+        )
 
     def add_warehouse(self, fact_daily: DataFrame) -> None:
         """Start from the warehouse's own reports, unless the table has been started already."""
@@ -45,8 +48,9 @@ class CurrentBedValues:
 
     def add_revisions(self, readings: DataFrame) -> None:
         """Merge cleaned extract rows. Days for which there are none aren't rewritten."""
-        with briefly_staged(self._settle(self._versions(readings, INSERTED)), "values") as newest:
-            self._table.merge(newest, self._settle)
+        reports = readings.select(*self.KEY, "metric_value", "reported_at")
+        with briefly_staged(reports, "values") as incoming:
+            self._table.merge(self._versions(incoming, INSERTED), self._settle)
 
     def read(self) -> DataFrame:
         """The current values."""
