@@ -5,6 +5,7 @@ import json
 import zipfile
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime, time, timedelta
+from itertools import product
 from pathlib import Path
 from urllib.parse import quote
 from xml.sax.saxutils import escape, quoteattr
@@ -95,6 +96,12 @@ def beds(offset: int, key: int, occupied: float | None, capacity: float | None =
     ]
 
 
+def full_reports(days: int, trusts: int, metrics: int) -> list[dict]:
+    """A report of every metric from every trust on every day."""
+    grid = product(range(days), range(trusts), range(metrics))
+    return [report(offset, key, f"metric_{n}", key + n) for offset, key, n in grid]
+
+
 def mapping(region: str = "North", city: str = "Norton") -> dict:
     return {"region_name": region, "city": city, "is_proxy": False, "other_cities": []}
 

@@ -4,6 +4,7 @@ import inspect
 
 import pytest
 
+from tests.builders import full_reports, mapping, save_tables, temperature, trust
 from tests.compare import shuffles
 from wardlens.catalog import package_queries
 from wardlens.sources.tables import TableFolder
@@ -59,6 +60,27 @@ def test_enriching_shuffles_the_facts_once(spark, sample_dir, no_broadcasts):
     assert [records for columns, records in moved if "metric_value" in columns] == [facts]
 
 
+def test_enriching_sends_a_trusts_names_once_a_month(spark, tmp_path, no_broadcasts):
+    reports, trusts = full_reports(days=40, trusts=50, metrics=1), [trust(key) for key in range(50)]
+    folder = save_tables(tmp_path, fact_daily=reports, dim_org=trusts)
+    moved = shuffles(ANALYSES["enriched_metrics"](spark, folder))
+    assert max(records for columns, records in moved if "trust_name" in columns) == 2 * len(trusts)
+
+
+def test_the_weather_of_other_days_does_not_make_the_facts_move(spark, tmp_path):
+    folder = save_tables(
+        tmp_path,
+        fact_daily=full_reports(days=2, trusts=2, metrics=2),
+        dim_org=[trust(1)],
+        region_city=[mapping()],
+        weather=[temperature(offset, offset / 7) for offset in range(30_000)],
+    )
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "32k")
+    moved = shuffles(ANALYSES["enriched_metrics"](session, folder))
+    assert not any("metric_value" in columns for columns, _ in moved)
+
+
 def test_weather_is_not_copied_in_a_session_sized_for_a_cluster(spark, small_dir):
     wide = spark.newSession()
     wide.conf.set("spark.sql.shuffle.partitions", "20000")

@@ -1,14 +1,14 @@
 """Joins from many rows to a lookup table that has one or a few rows per key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.hashing import repeatable_hash
-from wardlens.sizing import fits_broadcast, shuffle_partitions
+from wardlens.sizing import fits_broadcast, shuffle_partitions, tasks_for_rows
 from wardlens.sources.scratch import stage
 
 # A row of a ``skewed_like`` table that has this column stands for that many rows.
@@ -82,6 +82,29 @@ def join_members(
     return _join_shards(rows, lookup, keys, "left", largest)
 
 
+def join_counted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    volumes: DataFrame,
+    together: Sequence[str] = (),
+    thin_out: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """A salted left join that sorts neither side, in as many tasks as the rows call for.
+
+    ``volumes`` has each key of ``rows`` with its ``WEIGHT``. Rows that agree in the key and in
+    ``together`` meet in one task, where ``thin_out`` may drop some before they are joined. It must
+    keep the key and the columns that it doesn't know; grouping by them takes no further shuffle.
+    """
+    keys, total = volumes.drop(WEIGHT).columns, volumes.agg(F.sum(WEIGHT)).first()[0]
+    tasks = tasks_for_rows(rows.sparkSession, total or 0)
+    slots = tasks * _SHARDS_PER_TASK
+    salt = F.xxhash64(*together) if together else _row_salt(rows)
+    sides = _shard(rows, lookup, keys, _hot_keys(volumes, keys, slots), salt, slots)
+    sharded, copied = (side.repartition(tasks, *keys, "_shard") for side in sides)
+    joined = thin_out(sharded).join(copied.hint("shuffle_hash"), [*keys, "_shard"], "left")
+    return joined.drop("_shard")
+
+
 def _slots(rows: DataFrame) -> int:
     return shuffle_partitions(rows.sparkSession) * _SHARDS_PER_TASK
 
@@ -97,12 +120,29 @@ def _join_shards(
     """``hot_keys`` has some of the keys and their ``_shards``, in at most a row per slot."""
     if how not in ("left", "inner"):
         raise ValueError(f"A salted join is 'left' or 'inner', not {how!r}")
-    slots, counted_keys = _slots(rows), hot_keys.drop("_shards").columns
+    sharded, copied = _shard(rows, lookup, keys, hot_keys, _row_salt(rows), _slots(rows))
+    copied = copied.hint("shuffle_hash") if by_hash else copied
+    return sharded.join(copied, [*keys, "_shard"], how).drop("_shard")
+
+
+def _row_salt(rows: DataFrame) -> Column:
+    # The partition number separates exact copies and, unlike rand(), is the same on a retry.
+    return F.xxhash64(repeatable_hash(rows), F.spark_partition_id())
+
+
+def _shard(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    hot_keys: DataFrame,
+    salt: Column,
+    slots: int,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_shard``: one for each row, and all of its key's for each lookup row."""
+    counted_keys = hot_keys.drop("_shards").columns
     hot_keys = F.broadcast(hot_keys)
     shards = F.coalesce("_shards", F.lit(1))
 
-    # The partition number separates exact copies and, unlike rand(), is the same on a retry.
-    salt = F.xxhash64(repeatable_hash(rows), F.spark_partition_id())
     has_null_key = reduce(or_, [F.col(key).isNull() for key in keys])
     sharded = rows.join(hot_keys, counted_keys, "left").select(
         *rows.columns, F.pmod(salt, F.when(has_null_key, slots).otherwise(shards)).alias("_shard")
@@ -110,8 +150,7 @@ def _join_shards(
     copied = lookup.join(hot_keys, counted_keys, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
     )
-    copied = copied.hint("shuffle_hash") if by_hash else copied
-    return sharded.join(copied, [*keys, "_shard"], how).drop("_shard")
+    return sharded, copied
 
 
 def _hot_keys(rows: DataFrame, keys: list[str], slots: int) -> DataFrame:

@@ -5,16 +5,17 @@ multiply a trust-day, and missing context never drops one.
 """
 
 from collections import ChainMap
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.joins import WEIGHT, join_by_date, join_lookup, join_members, join_salted
+from wardlens.operators.clustering import cluster
+from wardlens.operators.joins import WEIGHT, join_by_date, join_counted, join_lookup, join_members
 from wardlens.sizing import fits_broadcast
 from wardlens.sources.scratch import stage
 from wardlens.sources.tables import Tables
 from wardlens.views import search
-from wardlens.views.days import TRUST_DAY
 
 _REGIONAL_SEARCHES = {name: search.KEYWORDS[name] for name in ("trend_ae_wait", "trend_cold_flu")}
 
@@ -48,22 +49,42 @@ def with_city_days(
 
 
 def locate_reports(
-    reports: DataFrame, trusts: DataFrame, daily: DataFrame, superset: DataFrame | None = None
+    reports: DataFrame,
+    trusts: DataFrame,
+    daily: DataFrame,
+    superset: DataFrame | None = None,
+    together: Sequence[str] = (),
+    thin_out: Callable[[DataFrame], DataFrame] = lambda reports: reports,
 ) -> DataFrame:
-    """Add ``trust_cities`` and their ``daily`` weather to single reports; orphans stay.
+    """Add ``trust_cities`` and their ``daily`` weather to reports or trust-days; orphans stay.
 
-    Unless both can be broadcast, the context is put together per trust-day, so that the reports are
-    shuffled once. Those trust-days are taken from ``superset``, if that is cheaper to read.
+    Only the weather of the reports' dates is kept. Unless it and the trusts can be broadcast, the
+    context is put together per trust and month, so that the reports are shuffled once and a trust's
+    names aren't sent for every day. Dates and trusts are taken from ``superset``, if that is
+    cheaper to read. For ``together`` and ``thin_out``, see ``join_counted``.
     """
-    lookup, city_day = daily.withColumnRenamed("obs_date", "report_date"), ["city", "report_date"]
+    source = reports if superset is None else superset
+    dates = source.select("report_date").distinct()
+    lookup = daily.withColumnRenamed("obs_date", "report_date")
+    lookup = stage(join_by_date(lookup, dates, "report_date", "left_semi"), "reported-weather")
     if fits_broadcast(trusts) and fits_broadcast(lookup):
-        located = join_lookup(reports, trusts, ["org_key"])
-        return join_lookup(located, lookup, city_day).drop("city")
-
-    counted = (reports if superset is None else superset).groupBy(*TRUST_DAY)
-    volumes = stage(counted.agg(F.count("*").alias(WEIGHT)), "report-volumes")
-    days = join_members(volumes.drop(WEIGHT).join(trusts, "org_key"), lookup, city_day, trusts)
-    return join_salted(reports, days.drop("city"), TRUST_DAY, skewed_like=volumes)
+        kept = thin_out(cluster(reports, together) if together else reports)
+        located = join_lookup(kept, trusts, ["org_key"])
+        return join_lookup(located, lookup, ["city", "report_date"]).drop("city")
+
+    month = F.trunc("report_date", "month").alias("_month")
+    volumes = stage(source.groupBy("org_key", month).agg(F.count("*").alias(WEIGHT)), "volumes")
+    city_months = (
+        lookup.groupBy("city", "report_date")
+        .agg(F.collect_list(F.struct(*lookup.drop("city", "report_date").columns)).alias("rows"))
+        .groupBy("city", month)
+        .agg(F.map_from_entries(F.collect_list(F.struct("report_date", "rows"))).alias("_weather"))
+    )
+    reporting = volumes.drop(WEIGHT).join(trusts, "org_key")
+    months = join_members(reporting, city_months, ["city", "_month"], trusts).drop("city")
+    located = join_counted(reports.select("*", month), months, volumes, together, thin_out)
+    weather = F.inline_outer(F.try_element_at("_weather", "report_date"))
+    return located.select(*located.drop("_month", "_weather").columns, weather)
 
 
 def with_temperature(
@@ -74,10 +95,15 @@ def with_temperature(
     return with_city_days(rows, tables, daily, on)
 
 
+def regional_weather(tables: Tables) -> DataFrame:
+    """``city_days`` under the names ``region_temp_mean`` and ``region_rain_sum``."""
+    names = {"temp_mean": "region_temp_mean", "rain_sum": "region_rain_sum"}
+    return city_days(tables["weather"]).withColumnsRenamed(names)
+
+
 def with_regional_weather(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add ``region_temp_mean`` and ``region_rain_sum``."""
-    names = {"temp_mean": "region_temp_mean", "rain_sum": "region_rain_sum"}
-    return with_city_days(rows, tables, city_days(tables["weather"]).withColumnsRenamed(names))
+    return with_city_days(rows, tables, regional_weather(tables))
 
 
 def with_regional_searches(rows: DataFrame, tables: Tables) -> DataFrame:
