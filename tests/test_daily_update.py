@@ -2,8 +2,20 @@
 
 import pytest
 
-from tests.builders import at, beds, day, save_tables, searches, table, tables, trust
-from tests.compare import assert_same_rows, rows
+from tests.builders import (
+    at,
+    beds,
+    day,
+    full_reports,
+    mapping,
+    save_tables,
+    searches,
+    table,
+    tables,
+    temperature,
+    trust,
+)
+from tests.compare import assert_same_rows, rows, rows_moved
 from wardlens.cli import main
 from wardlens.plans.daily_update import StoredWarehouse
 from wardlens.sources.tables import TableFolder
@@ -81,3 +93,31 @@ def test_the_command_line_applies_one_extract_after_another(spark, tmp_path):
     assert stored["fact_daily"].count() == 15
     with pytest.raises(ValueError, match="already holds tables"):
         StoredWarehouse(spark, source).start(TableFolder(spark, source))
+
+
+def test_starting_shuffles_the_facts_once_and_saves_no_spare_copy(spark, tmp_path):
+    reports = full_reports(days=3, trusts=20, metrics=50)
+    given = tables(spark, fact_daily=reports, dim_org=[trust(key) for key in range(20)])
+    stored = StoredWarehouse(spark, str(tmp_path))
+
+    shuffled, written = rows_moved(spark, lambda: stored.start(given))
+    assert shuffled < 1.5 * len(reports) and written < 2.5 * len(reports)
+
+
+def test_a_refresh_without_broadcasts_rewrites_only_changed_days(spark, tmp_path, no_broadcasts):
+    first = [row for offset in range(20, 42) for key in (1, 2) for row in beds(offset, key, offset)]
+    late = [*beds(29, 1, 99), *beds(30, 3, 5), *beds(40, 2, 1), *beds(30, 9, 1)]
+    lookups = {
+        "dim_org": [trust(1), trust(2, region=None), trust(3, code="T1")],
+        "region_city": [mapping()],
+        "weather": [temperature(30, 2), temperature(30, 4), temperature(31, 7)],
+    }
+    store = CapacityStore(spark, str(tmp_path), tables(spark, **lookups))
+    store.build(table(spark, "fact_daily", first))
+    before = set(tmp_path.glob("features/*/*.parquet"))
+    store.refresh(table(spark, "fact_daily", late))
+
+    rebuilt = capacity_view(tables(spark, fact_daily=first + late, **lookups))
+    assert_same_rows(store.read().drop("is_new"), rebuilt)
+    rewritten = {path.parent.name for path in set(tmp_path.glob("features/*/*.parquet")) - before}
+    assert rewritten == {f"report_date={day(offset)}" for offset in range(29, 37)}

@@ -65,7 +65,8 @@ class StoredWarehouse:
             self._extend_dimensions(bed_extract, readings)
             tables = TableFolder(self._spark, self._folder)
             keyed = readings
-            for name, key in (("dim_org", "org_key"), ("dim_service", "service_key")):
+            # Services come first, so that their names stay out of any shuffle by organisation.
+            for name, key in (("dim_service", "service_key"), ("dim_org", "org_key")):
                 newest = dimensions.newest_keys(tables[name], key)
                 keyed = dimensions.with_key(keyed, newest, key, skewed_like=readings)
             facts = self._save(long_fact(keyed), f"fact_daily.parquet/delivery={_name(readings)}")

@@ -68,11 +68,15 @@ def capacity_columns(
     days: DataFrame, tables: Tables, thresholds: Thresholds = STANDARD
 ) -> DataFrame:
     """Add history, regional context, the critical care rate and the flu scenario to trust-days."""
+    in_context = with_regional_context(with_history(days, tables["dim_org"]), tables)
+    return with_care_figures(in_context, thresholds)
+
+
+def with_care_figures(days: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
+    """Add the critical care rate and the flu scenario."""
     cc_rate = occupancy_rate(F.col("cc_beds_occupied"), F.col("cc_beds_open"))
     flu_spike = scenario_uplift(F.col("flu_beds_occupied"), thresholds.flu_scenario)
-    return with_regional_context(with_history(days, tables["dim_org"]), tables).withColumns(
-        {"cc_occupancy_rate": cc_rate, "simulated_flu_beds_spike": flu_spike}
-    )
+    return days.withColumns({"cc_occupancy_rate": cc_rate, "simulated_flu_beds_spike": flu_spike})
 
 
 def model_features(capacity: DataFrame) -> DataFrame:

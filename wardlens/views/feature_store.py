@@ -3,14 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.calendar import date_literal
+from wardlens.functions.calendar import date_literal, is_among
 from wardlens.operators.joins import join_lookup
 from wardlens.operators.reshape import stack
-from wardlens.sources.scratch import briefly_staged
-from wardlens.sources.stored import StoredTable
+from wardlens.sources.scratch import briefly_staged, scratch_scope, stage
+from wardlens.sources.stored import ClusteredTable, StoredTable
 from wardlens.sources.tables import Tables
-from wardlens.views.capacity import EARLIER_ROWS, capacity_columns, with_history
-from wardlens.views.days import GA_MEASURES, TRUST_DAY, trust_days, with_occupancy
+from wardlens.views.capacity import EARLIER_ROWS, with_care_figures, with_history
+from wardlens.views.context import (
+    locate_reports,
+    regional_weather,
+    trust_cities,
+    with_regional_searches,
+)
+from wardlens.views.days import GA_MEASURES, TRUST_DAY, pivot_metrics, trust_days, with_occupancy
 
 
 class FeatureStore:
@@ -55,12 +61,8 @@ class FeatureStore:
         """Add the features to trust-days that have their labels and measures."""
         return with_history(with_occupancy(days), self._dim_org)
 
-    def _affected(self, incoming: DataFrame, dates: list) -> DataFrame:
-        """Rows with the codes whose features may change."""
-        return incoming
-
     def _changed_rows(self, incoming: DataFrame, dates: list) -> DataFrame:
-        codes = self._affected(incoming, dates).select("trust_code").distinct()
+        codes = incoming.select("trust_code").distinct()
         keys = join_lookup(self._dim_org, codes, ["trust_code"], "inner").select("org_key")
         whole_row = F.struct(*self._table.read().columns)
         stored = self._table.read().join(keys, "org_key", "left_semi").withColumn("was", whole_row)
@@ -79,10 +81,13 @@ class FeatureStore:
         return days.select(*TRUST_DAY, *self.LABELS, *self.MEASURES)
 
 
-class CapacityStore(FeatureStore):
-    """The whole capacity view, kept in the same way. A refresh also renews its dates' context."""
+class CapacityStore:
+    """The whole capacity view, with the promises of a ``FeatureStore``.
+
+    A date that is new to the calendar gives search interest to every trust of that day. A refresh
+    therefore works out whole days again, from their stored measures, and renews their context.
+    """
 
-    LABELS = ("trust_code", "trust_name", "region_name")
     MEASURES = (*GA_MEASURES, "cc_beds_open", "cc_beds_occupied", "flu_beds_occupied")
     SCHEMA = """
         report_date date, org_key bigint, trust_code string, trust_name string, region_name string,
@@ -94,15 +99,61 @@ class CapacityStore(FeatureStore):
     """
 
     def __init__(self, spark: SparkSession, folder: str, tables: Tables):
-        super().__init__(spark, folder, tables["dim_org"])
+        path = f"{folder}/features"
+        self._table = ClusteredTable(spark, path, self.SCHEMA, "report_date", "trust_code")
+        self._spark = spark
         self._tables = tables
 
-    def _derive(self, days: DataFrame) -> DataFrame:
-        return capacity_columns(with_occupancy(days), self._tables)
+    def build(self, reports: DataFrame) -> None:
+        """Write the first build."""
+        with scratch_scope(self._spark):
+            self._table.replace(self._derive(self._measures(reports, is_new=False), reports))
+
+    def refresh(self, reports: DataFrame) -> None:
+        """Apply new, late and corrected reports. Only days on which a row changes are rewritten."""
+        self._table.recover()
+        dates = self._table.partitions_of(reports)
+        if not dates:
+            return
+        stored, is_affected = self.read(), F.col("report_date") >= date_literal(dates[0])
+        incoming = self._measures(reports, is_new=True)
+        merged = (
+            stack([stored.where(is_affected).select(incoming.columns), incoming])
+            .groupBy(*TRUST_DAY)
+            .agg(*[F.max(m).alias(m) for m in self.MEASURES], F.min("is_new").alias("is_new"))
+        )
+        earlier = stored.where(~is_affected).select(*TRUST_DAY, "trust_code", *GA_MEASURES)
+        with scratch_scope(self._spark):
+            days = stage(stack([merged, _lead_in(earlier).drop("trust_code")]), "merged-days")
+            features = self._derive(days, days).where(is_affected).select(stored.columns)
+            renewed = stage(features, "renewed-days")
+            changed = _day_digests(renewed) - _day_digests(stored.where(is_affected))
+            if changed:
+                self._table.replace(renewed.where(is_among("report_date", [d[0] for d in changed])))
+
+    def read(self) -> DataFrame:
+        """The current features."""
+        return self._table.read()
 
-    def _affected(self, incoming: DataFrame, dates: list) -> DataFrame:
-        """A date that is new to the calendar gives search interest to every trust of that day."""
-        return stack([incoming, self._table.read(dates)])
+    def _measures(self, reports: DataFrame, is_new: bool) -> DataFrame:
+        days = pivot_metrics(reports)
+        return days.select(*TRUST_DAY, *self.MEASURES, F.lit(is_new).alias("is_new"))
+
+    def _derive(self, days: DataFrame, superset: DataFrame) -> DataFrame:
+        """Add labels, context and features to the measures of the known organisations."""
+        trusts = stage(trust_cities(self._tables).withColumn("known", F.lit(True)), "trust-cities")
+        located = locate_reports(days, trusts, regional_weather(self._tables), superset)
+        # With a trust's days next to each other, its names cost little in the history's shuffle.
+        known = located.where("known").sortWithinPartitions("org_key")
+        features = with_history(with_occupancy(known), self._tables["dim_org"])
+        return with_care_figures(with_regional_searches(features, self._tables))
+
+
+def _day_digests(features: DataFrame) -> set[tuple]:
+    """Each date with a digest of its rows. As JSON, a null differs from one in the next column."""
+    hashes = F.xxhash64(F.to_json(F.struct(*features.columns))).cast("decimal(38, 0)")
+    days = features.groupBy("report_date").agg(F.count("*"), F.sum(hashes))
+    return set(map(tuple, days.collect()))
 
 
 def _lead_in(earlier: DataFrame) -> DataFrame:
