@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import (
     beds,
     day,
+    full_reports,
     land,
     landed,
     mapping,
@@ -21,7 +22,7 @@ from tests.builders import (
     trust,
     weather_body,
 )
-from tests.compare import assert_same_rows, rows, run_sql
+from tests.compare import assert_same_rows, rows, rows_moved, run_sql
 from wardlens.crosscheck import statement
 from wardlens.sources.tables import TableFolder
 from wardlens.streaming import queries
@@ -148,6 +149,17 @@ def test_a_report_resent_in_a_later_batch_is_appended_once(spark, tmp_path):
     ]
 
 
+def test_one_shuffle_both_thins_out_and_enriches_a_batch(spark, tmp_path, no_broadcasts):
+    live = EnrichedReports(spark, str(tmp_path), tables(spark, dim_org=[trust(1)]))
+    reports = [*full_reports(days=3, trusts=10, metrics=100), report(0, None, "beds_open", None)]
+    batch = live.prepare(table(spark, "fact_daily", reports))
+
+    shuffled, _ = rows_moved(spark, lambda: live.apply(batch, 0))
+    live.apply(batch.union(batch), 1)
+    assert shuffled < 1.5 * len(reports)
+    assert_same_rows(live.read().select(batch.columns), batch)
+
+
 def test_a_late_row_is_compared_with_few_of_its_days_rows(spark, tmp_path, monkeypatch):
     def count_earlier(batch, earlier):
         compared.append(earlier.count())

@@ -1,6 +1,7 @@
 """CSV and Parquet output, whole or as a folder per partition, and reading it back unchanged."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from uuid import uuid4
 
@@ -27,6 +28,8 @@ _WRITE_OPTIONS = {
     },
 }
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 # A line in which every field that opens with a quote also closes it.
 _CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 _WHOLE_CSV_LINE = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
@@ -105,6 +108,17 @@ def replace_partitions(
     writer.options(**options).partitionBy(*columns).save(path)
 
 
+@contextmanager
+def open_partitions(spark: SparkSession, at_once: int) -> Iterator[None]:
+    """Within the block, a task writes to so many partitions side by side instead of sorting."""
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, max(at_once, int(before)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
 def write_snapshots(
     rows: DataFrame, path: str, file_format: str, empty_dates: Iterable[date] = ()
 ) -> None:

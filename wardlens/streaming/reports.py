@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.calendar import delay_days, is_among
 from wardlens.operators.reshape import keep_greatest, stack
 from wardlens.sizing import fits_broadcast
-from wardlens.sources.scratch import briefly_staged, stage
+from wardlens.sources.formats import open_partitions
+from wardlens.sources.scratch import briefly_staged, scratch_scope, stage
 from wardlens.sources.tables import Tables
 from wardlens.streaming.live import LiveTable, dates_in, months_of
 from wardlens.thresholds import ON_TIME_DAYS
@@ -50,6 +51,7 @@ class EnrichedReports(LiveTable):
 
     REPORT = ("report_date", "org_key", "trust_code", "metric_name", "metric_value", "reported_at")
     SENDING = ("report_date", "trust_code", "reported_at")
+    OPEN_MONTHS = 24
     SCHEMA = """
         report_date date, org_key bigint, trust_code string, metric_name string,
         metric_value double, reported_at timestamp_ntz, trust_name string, region_name string,
@@ -67,13 +69,13 @@ class EnrichedReports(LiveTable):
         return stream.select(*self.REPORT)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with briefly_staged(batch.select(*self.SENDING).distinct(), "sendings") as sendings:
+        with scratch_scope(self.spark):
+            sendings = stage(batch.select(*self.SENDING).distinct(), "sendings")
             dates = dates_in(sendings, "report_date")
-            temperatures = self._temperatures.where(is_among("obs_date", dates))
             fresh = self._not_yet_appended(batch, self._appended_before(batch_id, dates, sendings))
-            rows = locate_reports(fresh, self._trusts, temperatures, superset=batch)
-            rows = with_flu_interest(rows, self._trends, "trend_cold_flu")
-            self.append_once("enriched_reports", rows, "report_month", batch_id)
+            rows = with_flu_interest(fresh, self._trends, "trend_cold_flu")
+            with open_partitions(rows.sparkSession, self.OPEN_MONTHS):
+                self.append_once("enriched_reports", rows, "report_month", batch_id)
 
     def _appended_before(self, batch_id: int, dates: list[date], sendings: DataFrame) -> DataFrame:
         """The stored rows that a batch could repeat. A late row doesn't shuffle its whole day."""
@@ -88,13 +90,20 @@ class EnrichedReports(LiveTable):
         return earlier
 
     def _not_yet_appended(self, batch: DataFrame, earlier: DataFrame) -> DataFrame:
-        """One aggregate drops both the copies within the batch and those appended before it."""
+        """The batch's new reports in their context. One shuffle serves to find and to join them."""
+        both = stack([batch, earlier.select(*self.REPORT, "batch_id")])
+        context = self._trusts, self._temperatures
+        located = locate_reports(both, *context, together=self.SENDING, thin_out=self._drop_repeats)
+        return located.withColumn("report_month", F.trunc("report_date", "month"))
+
+    @staticmethod
+    def _drop_repeats(reports: DataFrame) -> DataFrame:
+        """One sort drops both the copies within the batch and those appended before it."""
+        copies = Window.partitionBy(*reports.drop("batch_id").columns).orderBy(F.desc("batch_id"))
         return (
-            stack([batch, earlier.select(*self.REPORT, "batch_id")])
-            .groupBy(*self.REPORT)
-            .agg(F.count("batch_id").alias("times_appended"))
-            .where(F.col("times_appended") == 0)
-            .select(*self.REPORT, F.trunc("report_date", "month").alias("report_month"))
+            reports.withColumn("copy", F.row_number().over(copies))
+            .where((F.col("copy") == 1) & F.isnull("batch_id"))
+            .drop("copy", "batch_id")
         )
 
     def read(self) -> DataFrame:
