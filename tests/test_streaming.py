@@ -265,3 +265,12 @@ def test_a_failed_download_is_counted_and_a_replay_keeps_its_files(spark, tmp_pa
     assert rows(spark.read.parquet(f"{tmp_path}/live/quarantine"), "reason") == [
         ("The body is empty",)
     ]
+
+
+def test_a_backlog_of_readings_is_shuffled_and_written_once(spark, tmp_path):
+    live, reports = LatestReadings(spark, str(tmp_path)), full_reports(3, trusts=100, metrics=10)
+    batch = live.prepare(table(spark, "fact_daily", reports))
+
+    shuffled, written = rows_moved(spark, lambda: live.apply(batch, 0))
+    assert shuffled < 1.5 * len(reports)
+    assert written == live.read().count() == len(reports)

@@ -10,6 +10,7 @@ from wardlens.operators.reshape import keep_greatest, stack
 from wardlens.sizing import fits_broadcast
 from wardlens.sources.formats import open_partitions
 from wardlens.sources.scratch import briefly_staged, scratch_scope, stage
+from wardlens.sources.stored import ClusteredTable
 from wardlens.sources.tables import Tables
 from wardlens.streaming.live import LiveTable, dates_in, months_of
 from wardlens.thresholds import ON_TIME_DAYS
@@ -28,7 +29,10 @@ class LatestReadings(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._readings = self.table("latest_readings", self.SCHEMA, "report_date")
+        path = f"{folder}/latest_readings"
+        self._readings = ClusteredTable(
+            spark, path, self.SCHEMA, "report_date", cluster_by="trust_code", label="metric_name"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         first_seen = F.col("reported_at").alias("first_reported_at")
