@@ -30,6 +30,14 @@ def test_csv_keeps_every_value(spark, tmp_path):
     assert rows(formats.write_csv(original, f"{tmp_path}/table")) == rows(original)
 
 
+def test_compressed_csv_keeps_every_value_and_its_line_breaks_are_found(spark, tmp_path):
+    original = literal_table(spark, enumerate(AWKWARD_TEXT), "n int, text string")
+    formats.write_csv(original, f"{tmp_path}/table", compression="gzip")
+
+    loaded = formats.read_foreign_csv(spark, f"{tmp_path}/table", "n int, text string")
+    assert list(tmp_path.glob("table/*.csv.gz")) and rows(loaded) == rows(original)
+
+
 def test_csv_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "table.csv").write_bytes(b"day,beds,rate,name\r\n2024-01-01,3,0.5,a\r\n")
     table = formats.read_csv(spark, f"{tmp_path}/table.csv")

@@ -81,9 +81,9 @@ def read_foreign_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_csv(spark, path, StructType(as_text)).withColumns({n: number(n) for n in whole})
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a CSV table, and return it as written."""
-    _replacing(rows, "csv").save(path)
+def write_csv(rows: DataFrame, path: str, compression: str = "none") -> DataFrame:
+    """Replace a CSV table, and return it as written. Readers undo a ``compression`` like 'gzip'."""
+    _replacing(rows, "csv").option("compression", compression).save(path)
     return read_csv(rows.sparkSession, path, rows.schema, line_breaks=True)
 
 
