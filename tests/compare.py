@@ -71,7 +71,11 @@ def rows_moved(spark: SparkSession, job: Callable[[], object]) -> tuple[int, int
 
     first = mark()
     job()
-    stages = [context.statusStore().lastStageAttempt(stage) for stage in range(first, mark())]
+    begun = range(first, mark())
+    # Past 1,000 stages Spark forgets a tenth: skipped ones, which moved no rows, then the oldest.
+    assert len(begun) < 800
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, begun)
+    stages = [context.statusStore().lastStageAttempt(stage) for stage in known]
     return sum(s.shuffleWriteRecords() for s in stages), sum(s.outputRecords() for s in stages)
 
 

@@ -1,9 +1,12 @@
 import math
 import os
 import random
+import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +45,36 @@ def test_remembering_words_changes_no_id(encoders, texts):
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
+def rare_words(seed, count):
+    """Random letters, made up for the test."""
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choices(ascii_lowercase, k=8)) for _ in range(count))
+
+
+def test_a_remembered_word_takes_little_more_than_its_letters_and_ids():
+    encoder, texts = TextEncoder(load()), pa.array([rare_words(0, 10_000)])
+    encoder.encode(pa.array(["Loads what is loaded on first use."]))
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert held < 60 * 10_000
+
+
+def test_forgetting_words_bounds_the_memory_and_changes_no_id(monkeypatch):
+    monkeypatch.setattr("wardlens.llm.tokens._MEMORY_BYTES", 50_000)
+    monkeypatch.setattr("wardlens.llm.tokens.SLICE_BYTES", 15_000)
+    plain, encoder, before = load(), TextEncoder(load()), pa.total_allocated_bytes()
+    for seed in [*range(12), 11, 0]:
+        text = f"The {rare_words(seed, 250)}, again."
+        ids = encoder.encode(pa.array([text]))[0].tolist()
+        assert ids == plain.encode(text, add_special_tokens=False).ids
+        assert pa.total_allocated_bytes() - before < 55_000
+
+
 @pytest.mark.parametrize("open_early", [False, True])
 def test_each_placement_makes_the_sum_of_squares_smallest(open_early):
     def squares(gaps):
@@ -81,6 +114,23 @@ def test_sequences_hold_every_piece_of_odd_rows(spark):
         assert sequences[piece.sequence_id][4 * piece.offset :].startswith(piece.ids)
 
 
+@pytest.fixture
+def packed_range(spark):
+    columns = ["id AS doc_id", "0 AS piece", "id % 7 + 1 AS length", "binary(string(id)) AS ids"]
+    return pack_pieces(spark.range(60).selectExpr(*columns), groups=2, capacity=10)
+
+
+def test_placing_pieces_sends_only_their_lengths_to_python(packed_range, capsys):
+    packed_range.explain()
+    calls = re.findall(r"(?:InArrow|EvalPython) \[?\w+\((.*?)\)", capsys.readouterr().out)
+    assert [re.findall(r"(\w+)#", arguments) for arguments in calls] == [["length"]]
+
+
+def test_a_later_filter_moves_no_piece(packed_range):
+    expected = [row for row in rows(packed_range, "doc_id", "offset") if row[0] % 7 == 0]
+    assert rows(packed_range.where("doc_id % 7 = 0"), "doc_id", "offset") == expected
+
+
 def test_empty_table(spark):
     docs = documents(spark, [])
     assert pack_pieces(tokenize_pieces(docs), packing_groups(docs)).count() == 0

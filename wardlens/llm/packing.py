@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.llm.frames import boxed, unboxed
 from wardlens.llm.tokens import SEQUENCE_TOKENS
 from wardlens.sizing import shuffle_partitions
 
@@ -88,29 +89,31 @@ def pack_pieces(
     """Give each piece a ``sequence_id`` and its ``offset`` there, filling sequences without gaps.
 
     Pieces are dealt evenly to ``groups`` tasks, whatever their ids or lengths. Each task streams
-    its pieces from the longest down, and holds only the numbers of its open sequences.
+    its pieces from the longest down, and holds only the numbers of its open sequences. Python sees
+    the lengths alone, so token ids stay in memory that Spark accounts for and can spill.
 
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Other columns
     are carried along, and any named like the results are replaced. Pieces of equal length go in
     the order of their ids, and a repeated row is packed each time. An empty table gives no rows.
     """
+
+    def place_group(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        sequences = OpenSequences(capacity, open_early)
+        for lengths in filter(len, batches):
+            places = map(sequences.place, lengths.fill_null(0).to_numpy().tolist())
+            numbers, offsets = np.array(list(places), np.int64).T
+            yield pa.StructArray.from_arrays([numbers, offsets], ["number", "offset"])
+
+    # A place depends on the pieces before it, so Spark must neither filter first nor drop the sort.
+    place = F.arrow_udf(place_group, "number bigint, offset bigint").asNondeterministic()
     ordered = (
         pieces.drop("sequence_id", "offset")
         .repartition(groups)
         .sortWithinPartitions(F.desc("length"), "doc_id", "piece")
-        .withColumn("sequence_id", F.spark_partition_id() * F.lit(_SEQUENCES_PER_GROUP))
-        .withColumn("offset", F.lit(0).cast("long"))
     )
-
-    def pack_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequences = OpenSequences(capacity, open_early)
-        for batch in filter(len, batches):
-            places = map(sequences.place, batch["length"].fill_null(0).to_numpy().tolist())
-            numbers, offsets = np.array(list(places), np.int64).T
-            ids = batch["sequence_id"].to_numpy() + numbers
-            yield pa.record_batch([*batch.columns[:-2], ids, offsets], batch.schema)
-
-    return ordered.mapInArrow(pack_group, ordered.schema)
+    first_id = F.spark_partition_id() * F.lit(_SEQUENCES_PER_GROUP)
+    results = {"sequence_id": first_id + F.col("place.number"), "offset": F.col("place.offset")}
+    return unboxed(boxed(ordered, place("length").alias("place")), results)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
+from collections import deque
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from wardlens.llm.expressions import text_or_empty
-from wardlens.llm.words import SLICE_BYTES, places_in_runs, slices, split_words
+from wardlens.llm.words import SLICE_BYTES, places_in_runs, release_memory, slices, split_words
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
@@ -22,9 +23,9 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 PIECE_FIELDS = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of words until they fill about this much memory.
-_MEMORY_BYTES = 192 << 20
-_BYTES_PER_ENTRY = 150
+# A worker remembers this many bytes of words and their ids, and forgets the oldest first.
+_MEMORY_BYTES = 32 << 20
+_KNOWN_WORDS = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
 _WORDS_PER_CALL = 200
 
 
@@ -50,6 +51,8 @@ def tokenize_pieces(
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        # The worker may have served other operators before.
+        release_memory()
         # A worker keeps a broadcast between its tasks, and with it the words that it has met.
         if "encoder" not in shared.value:
             shared.value["encoder"] = TextEncoder(Tokenizer.from_str(shared.value["json"]))
@@ -58,6 +61,7 @@ def tokenize_pieces(
                 ids, counts = shared.value["encoder"].encode(batch["text"][part])
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 yield _cut_pieces(batch["doc_id"][part], ids, counts + 1, piece_tokens)
+            release_memory()
 
     texts = docs.select(docs["doc_id"].cast("long"), text_or_empty().alias("text"))
     return texts.mapInArrow(encode_partition, PIECE_FIELDS)
@@ -74,8 +78,7 @@ class TextEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._known: deque[pa.RecordBatch] = deque()
         self._ends_word: dict[str, bool] = {}
 
         mark = getattr(tokenizer.model, "end_of_word_suffix", None)
@@ -93,7 +96,8 @@ class TextEncoder:
             return np.fromiter(chain(*each), ID_TYPE), np.array([len(ids) for ids in each])
 
         words = split_words(texts)
-        heads, tails = map(self._look_up, self._part_closing_marks(words.vocabulary))
+        parts = self._look_up(pa.concat_arrays(self._part_closing_marks(words.vocabulary)))
+        heads, tails = parts[: len(words.vocabulary)], parts[len(words.vocabulary) :]
         encoded = pc.binary_join_element_wise(heads, tails, pa.scalar(b"", pa.large_binary()))
         in_order = encoded.take(words.codes)
         _, offsets, content = in_order.buffers()
@@ -123,21 +127,32 @@ class TextEncoder:
         return self._ends_word[letter]
 
     def _look_up(self, parts: pa.Array) -> pa.Array:
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        coded = parts.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        new = np.flatnonzero(np.equal(found, None))
-        is_letters = pc.utf8_is_alpha(coded.dictionary.take(new)).to_numpy(zero_copy_only=False)
-        words, others = new[is_letters], new[~is_letters]
-        for some in np.array_split(words, len(words) // _WORDS_PER_CALL + 1):
-            found[some] = np.array(self._encode_together(distinct[some]), object)
-        found[others] = np.array(self._encode_apart(distinct[others]), object)
-
-        self._known.update(zip(distinct[new], found[new], strict=True))
-        self._known_bytes += _BYTES_PER_ENTRY * len(new) + 4 * sum(map(len, distinct[new]))
-        return pa.array(found, pa.large_binary()).take(coded.indices)
+        parts = parts.cast(pa.large_string())
+        distinct = parts.unique()
+        known = pa.Table.from_batches(self._known, _KNOWN_WORDS)
+        met = known.filter(pc.is_in(known["word"], distinct))
+        new = self._encode_new(distinct.filter(pc.invert(pc.is_in(distinct, met["word"]))))
+        self._remember(new)
+        found = pa.concat_batches([*met.to_batches(), new])
+        return found["ids"].take(pc.index_in(parts, found["word"]))
+
+    def _remember(self, new: pa.RecordBatch) -> None:
+        """Words stay in Arrow, as Python objects would take three times the memory."""
+        if self._known and self._known[-1].nbytes < SLICE_BYTES:
+            new = pa.concat_batches([self._known.pop(), new])
+        self._known.append(new)
+        while sum(batch.nbytes for batch in self._known) > _MEMORY_BYTES:
+            self._known.popleft()
+
+    def _encode_new(self, parts: pa.Array) -> pa.RecordBatch:
+        is_letters = pc.utf8_is_alpha(parts)
+        words, others = parts.filter(is_letters), parts.filter(pc.invert(is_letters))
+        ids = []
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words.slice(start, _WORDS_PER_CALL)
+            ids += self._encode_together(some.to_numpy(zero_copy_only=False))
+        ids += self._encode_apart(others.to_numpy(zero_copy_only=False))
+        return pa.record_batch([pa.concat_arrays([words, others]), ids], _KNOWN_WORDS)
 
     def _encode_apart(self, parts: np.ndarray) -> list[bytes]:
         return [np.array(self._ids(part), ID_TYPE).tobytes() for part in parts]

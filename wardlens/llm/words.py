@@ -53,6 +53,15 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, firsts, [*firsts[1:], len(texts)])
 
 
+def release_memory() -> None:
+    """Hand the memory of freed arrays back to the system, which a reused worker would keep.
+
+    Arrow's arrays come from its default pool, and numpy's from the system's allocator.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def per_text(compute: Callable[[pa.Array], Mapping], fields: str) -> Column:
     """A struct of ``fields``, which ``compute`` derives from batches of the column ``text``.
 
